@@ -1,5 +1,4 @@
-"""Flight-connection analytics and risk models on Apache Spark."""
+"""Flight-connection analytics and risk models on Apache Spark.
 
-from connrate.rules import ConnectionRules, Period, Periods
-
-__all__ = ["ConnectionRules", "Period", "Periods"]
+Nothing is imported here, so that ``connrate.portable`` also loads where Spark is not installed.
+"""

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
-def floor_to(expression: str, step: int) -> Column:
-    """The largest multiple of ``step`` at or below a SQL expression, in the same type."""
-    return F.expr(f"({expression}) - pmod({expression}, {step})")
-
-
 def totals(*columns: str) -> list[Column]:
     """Aggregates that add up count columns under their own names; 0 where there are no rows."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient that is 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+def ratio_or_zero(numerator: str, denominator: str) -> Column:
+    """The quotient of two SQL expressions; 0 where the denominator is 0."""
+    return F.expr(f"coalesce(try_divide({numerator}, {denominator}), 0D)")
+
+
+def share_within(column: str, *group: str) -> Column:
+    """A row's fraction of its group's total. Meant for summaries with a few rows per group."""
+    return F.try_divide(column, F.sum(column).over(Window.partitionBy(*group)))
+
+
+def success_rate() -> Column:
+    """The fraction of ``pairs`` that were ``made``."""
+    return F.expr("made / pairs AS success_rate")

@@ -44,9 +44,9 @@ def arrival_minutes(departure: str = "crs_dep_time", arrival: str = "crs_arr_tim
     return hhmm_minutes(arrival) + rolled
 
 
-def timestamp_at(minutes: Column | str, day: str = "flight_date") -> Column:
-    """The zoneless timestamp a whole number of minutes after the start of ``day``."""
-    return F.timestamp_add("MINUTE", minutes, F.col(day).cast("timestamp_ntz"))
+def timestamp_at(minutes: str, day: str = "flight_date") -> Column:
+    """The zoneless timestamp that lies a SQL expression's minutes after the start of ``day``."""
+    return F.expr(f"CAST({day} AS timestamp_ntz) + INTERVAL 1 SECOND * bigint(60 * ({minutes}))")
 
 
 def hour_of_day(minutes: str) -> Column:
@@ -54,6 +54,16 @@ def hour_of_day(minutes: str) -> Column:
     return F.expr(f"int(pmod({minutes}, {DAY_MINUTES}) div 60)")
 
 
-def nearest_clock_gap(minutes: Column) -> Column:
+def nearest_clock_gap(minutes: str) -> Column:
     """A difference of clock times taken the short way about the dial: -720 to 719."""
-    return F.pmod(minutes + HALF_DAY_MINUTES, F.lit(DAY_MINUTES)) - HALF_DAY_MINUTES
+    return F.expr(f"pmod(int({minutes}) + {HALF_DAY_MINUTES}, {DAY_MINUTES}) - {HALF_DAY_MINUTES}")
+
+
+def flight_month() -> Column:
+    """The first day of the month of the flight date."""
+    return F.expr("trunc(flight_date, 'month') AS flight_month")
+
+
+def travel_month() -> Column:
+    """The month of the flight date, 1 to 12."""
+    return F.expr("month(flight_date) AS travel_month")

@@ -26,13 +26,15 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_text(field: Column) -> Column:
-    """The content of a field without its quoting; null if it is empty."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.when(~field.isin("", '""'), unquoted.otherwise(field))
+def field_text(field: str) -> str:
+    """SQL for the content of a field without its quoting; null if it is empty."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return (
+        f"""CASE WHEN {field} IN ('', '""') THEN NULL"""
+        f""" WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    )
 
 
-def is_malformed_number(text: Column, type_name: str) -> Column:
+def is_malformed_number(column: str, type_name: str) -> Column:
     """Whether text is not a plain decimal 'int' or 'double'; null for null text."""
-    return ~text.rlike(_NUMBER_TEXT[type_name])
+    return F.expr(f"{column} NOT RLIKE r'{_NUMBER_TEXT[type_name]}'")

@@ -1,7 +1,7 @@
-"""The seven features and the label of a connection.
+"""The seven features and the label of a connection, and the class that a score stands for.
 
-The expressions read a pair of legs: the inbound flight A (``arr_minute``, ``arr_delay``, columns
-ending in ``_a``) and the onward flight B (``dep_minute``, ``dep_delay``, columns ending in ``_b``).
+The expressions read a pair of legs: the inbound flight A (``arr_minute``, ``arr_actual``, columns
+ending in ``_a``) and the onward flight B (``dep_minute``, ``dep_actual``, those ending in ``_b``).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ NUMERIC_FEATURES = (
     "is_same_airline",
 )
 FEATURES = CATEGORY_FEATURES + NUMERIC_FEATURES
+LAYOVER = "scheduled_layover_mins"
 LABEL = "made_connection"
 
 # Columns of the stored training and test ("gold") tables, in table order.
@@ -38,7 +39,7 @@ def layover_minutes() -> Column:
 
 def made_connection(transfer: int) -> Column:
     """1 if B really left at least ``transfer`` minutes after A landed; 0 if not or unknown."""
-    return F.expr(f"if(dep_minute + dep_delay >= arr_minute + arr_delay + {transfer}, 1, 0)")
+    return F.expr(f"if(dep_actual >= arr_actual + {transfer}, 1, 0)")
 
 
 def same_airline(
@@ -46,3 +47,8 @@ def same_airline(
 ) -> Column:
     """1 if both carriers are known and equal, else 0."""
     return F.expr(f"if({carrier_a} = {carrier_b}, 1, 0)")
+
+
+def predicted_label(score: str = "p1") -> Column:
+    """1 if the probability of a made connection is strictly above one half; null if unknown."""
+    return F.expr(f"int({score} > 0.5D)")

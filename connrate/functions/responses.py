@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +20,46 @@ def response_probabilities(response: Column) -> Column:
     An entry is a number, a list of class probabilities whose second one counts, or an object with
     either of those as its ``probability``. The first entry decides which form all must have.
     """
-    first = F.get_json_object(response, "$.predictions[0]")
-    holds_list = F.get_json_object(first, "$.probability").startswith("[")
-    return (
-        F.when(first.startswith("["), _decode(response, in_object=False, per_class=True))
-        .when(~first.startswith("{"), _decode(response, in_object=False, per_class=False))
-        .when(holds_list, _decode(response, in_object=True, per_class=True))
-        .otherwise(_decode(response, in_object=True, per_class=False))
+
+    def in_form_of(first: Column) -> Column:
+        holds_list = F.get_json_object(first, "$.probability").startswith("[")
+        return (
+            F.when(first.startswith("["), _decode(response, in_object=False, per_class=True))
+            .when(~first.startswith("{"), _decode(response, in_object=False, per_class=False))
+            .when(holds_list, _decode(response, in_object=True, per_class=True))
+            .otherwise(_decode(response, in_object=True, per_class=False))
+        )
+
+    decoded = _once(F.get_json_object(response, "$.predictions[0]"), in_form_of)
+    return _once(decoded, lambda values: F.when(_is_full(values), values))
+
+
+def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
+    """The probabilities if the response is read in one form, null for entries that lack one."""
+    value = "array<double>" if per_class else "double"
+    entry = f"struct<probability: {value}>" if in_object else value
+    schema = f"body struct<predictions: array<{entry}>>, characters int, unreadable string"
+    # The parser ignores whatever follows the outermost object. Inside an envelope it cannot.
+    characters = F.length(response)
+    envelope = F.concat(
+        F.lit('{"body":'), response, F.lit(',"characters":'), characters.cast("string"), F.lit("}")
     )
+
+    def probabilities(parsed: Column) -> Column:
+        entries = parsed["body"]["predictions"]
+        values = entries["probability"] if in_object else entries
+        if per_class:
+            values = F.transform(values, lambda each: F.when(_is_full(each), F.get(each, 1)))
+        return F.when(parsed["unreadable"].isNull() & (parsed["characters"] == characters), values)
+
+    return _once(F.from_json(envelope, schema, _STRICT_JSON), probabilities)
+
+
+def _is_full(values: Column) -> Column:
+    """Whether a list has entries and no null among them, which would sort first."""
+    return F.get(F.sort_array(values), 0).isNotNull()
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

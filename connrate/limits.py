@@ -23,16 +23,19 @@ class Limit:
 
 
 # Most rows of a summary (date spellings, crowded hub-days, routes) that is collected or broadcast.
-SUMMARY_ROWS = Limit("spark.connrate.summaryRows", 200_000)
+SUMMARY_ROWS = Limit("spark.connrate.summaryRows", 500_000)
+
+# Most rows that one task should have to hold or sort.
+TASK_ROWS = Limit("spark.connrate.taskRows", 1_000_000)
 
 # Arrivals plus departures above which one day at one hub is shared out among many tasks.
-CROWDED_LEGS = Limit("spark.connrate.crowdedLegs", 6_000)
+CROWDED_LEGS = Limit("spark.connrate.crowdedLegs", 3_000)
 
-# Arrivals, and departures, in one tile of a crowded hub-day.
-TILE_LEGS = Limit("spark.connrate.tileLegs", 1_000)
+# Arrivals, and departures, in one tile of a crowded hub-day whose connections are listed.
+TILE_LEGS = Limit("spark.connrate.tileLegs", 2_000)
 
-# How many pairs a join can compare for the cost of one lookup in a running count.
-PAIRS_PER_LOOKUP = Limit("spark.connrate.pairsPerLookup", 200)
+# Different arrivals, and departures, in one tile whose connections are only counted.
+TALLY_CELLS = Limit("spark.connrate.tallyCells", 50_000)
 
-# Most rows that one task sorts for a running total or writes for one group of copies.
-TASK_ROWS = Limit("spark.connrate.taskRows", 1_000_000)
+# Origins plus destinations up to which a month's route network is searched as a matrix.
+MATRIX_AIRPORTS = Limit("spark.connrate.matrixAirports", 3_000)

@@ -8,28 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connrate.limits import TASK_ROWS
-from connrate.session import task_slots
-
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
 
 
-def collapse_copies(rows: DataFrame, count_as: str = "copies") -> DataFrame:
-    """One row per group of identical rows, with its size. Copies merge before the shuffle."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as))
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per group of identical rows, with its size as ``copies``.
+
+    Copies merge before the shuffle. Rows that already have ``copies`` count that many times.
+    """
+    columns = [name for name in rows.columns if name != "copies"]
+    size = "sum(copies)" if "copies" in rows.columns else "count(*)"
+    return rows.groupBy(*columns).agg(F.expr(f"{size} AS copies"))
+
+
+def split_into_runs(groups: DataFrame, length: int) -> DataFrame:
+    """Cut each group into runs of at most ``length`` copies, which can go to different tasks."""
+    starts = groups.withColumn("first_copy", F.expr(f"explode(sequence(1L, copies, {length}L))"))
+    return starts.withColumn("copies", F.expr(f"least({length}L, copies - first_copy + 1)"))
 
 
-def expand_copies(groups: DataFrame, number_as: str, count: str = "copies") -> DataFrame:
-    """Repeat each row ``count`` times, numbered from 1. A large group is written by many tasks."""
-    spark = groups.sparkSession
-    per_task = TASK_ROWS.of(spark)
-    columns = [name for name in groups.columns if name != count]
-    runs = groups.where(f"{count} > 0").withColumn(
-        "run_start", F.expr(f"explode(sequence(1L, {count}, {per_task}L))")
-    )
-    numbers = F.expr(f"explode(sequence(run_start, least({count}, run_start + {per_task - 1})))")
-    spread = runs.repartition(task_slots(spark), *columns, "run_start")
-    return spread.select(*columns, numbers.alias(number_as))
+def expand_runs(runs: DataFrame) -> DataFrame:
+    """One row per copy again, with ``copy``, its number within the whole group from 1."""
+    numbers = F.expr("explode(sequence(first_copy, first_copy + copies - 1))")
+    return runs.withColumn("copy", numbers).drop("first_copy", "copies")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Container, Iterable, Mapping
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connrate.functions.clock import arrival_minutes, hhmm_minutes, parse_flight_date, timestamp_at
+from connrate.rules import Period
 from connrate.sources.local import collect_if_small, local_table
 
 IS_COMPLETED = "cancelled = 0 AND diverted = 0"
@@ -22,6 +26,7 @@ TIME_COLUMNS = (
     "crs_arr_time",
     "crs_elapsed_time",
 )
+IS_FULLY_TIMED = " AND ".join(f"{name} IS NOT NULL" for name in TIME_COLUMNS)
 
 
 def completed(reports: DataFrame) -> DataFrame:
@@ -31,67 +36,97 @@ def completed(reports: DataFrame) -> DataFrame:
 
 def fully_timed(reports: DataFrame) -> DataFrame:
     """Reports with all times and delays present, so that no unknown delay counts as a miss."""
-    return reports.dropna(subset=TIME_COLUMNS)
+    return reports.where(IS_FULLY_TIMED)
 
 
+def count_by_date(flights: DataFrame, count: str = "count(*)") -> dict[date, int]:
+    """Rows per flight date. The calendar bounds the size of the result."""
+    counts = flights.groupBy("flight_date").agg(F.expr(count)).collect()
+    return {flight_date: rows for flight_date, rows in counts if flight_date}
+
+
+def on_dates(flights: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The flights of some dates, whose number the calendar bounds."""
+    listed = local_table(flights.sparkSession, zip(dates), "flight_date date")
+    return flights.join(F.broadcast(listed), "flight_date", "left_semi")
+
+
+@dataclass(frozen=True)
 class Calendar:
-    """The date texts that occur in some reports, each parsed once.
+    """Reports with the number that each flight date has, and their date texts parsed once each.
 
     Parsing costs several times more than the rest of a scan, and ten years of reports hold only a
-    few thousand different texts. If there are too many to broadcast, every row is parsed instead.
+    few thousand different texts. If there are too many to broadcast, ``texts`` is None and every
+    row is parsed instead.
     """
 
-    def __init__(self, reports: DataFrame) -> None:
-        counts = reports.groupBy("fl_date").count()
-        parsed = counts.select("fl_date", parse_flight_date().alias("flight_date"), "count")
-        self._reports = reports
-        self._texts = collect_if_small(parsed)
-
-    @property
-    def busiest_day(self) -> int | None:
-        """The most reports that share a flight date, if known."""
-        if self._texts is None:
-            return None
-        per_day = Counter()
-        for _, flight_date, reports in self._texts:
-            per_day[flight_date] += reports if flight_date else 0
-        return max(per_day.values(), default=0)
-
-    def dated_reports(self) -> DataFrame:
-        """The reports with their ``flight_date``, null where the text is unreadable."""
-        if self._texts is None:
-            return self._reports.withColumn("flight_date", parse_flight_date())
-        dates = local_table(
-            self._reports.sparkSession,
-            [(text, flight_date) for text, flight_date, _ in self._texts if flight_date],
-            "fl_date string, flight_date date",
-        )
-        return self._reports.join(F.broadcast(dates), "fl_date", "left")
+    reports: DataFrame
+    days: Mapping[date, int]
+    texts: Mapping[str, date] | None
+
+    @classmethod
+    def of(cls, reports: DataFrame, period: Period | None = None) -> Calendar:
+        """Scan the date texts of the reports, or of those in one period."""
+        if period is not None:
+            years = range(period.first.year, period.last.year + 1)
+            return cls.of(_mentioning(reports, years)).on(period)
+        per_text = reports.groupBy("fl_date").count().withColumn("flight_date", parse_flight_date())
+        found = collect_if_small(per_text)
+        if found is None:
+            return cls(reports, count_by_date(per_text, "sum(count)"), None)
+        days, texts = Counter(), {}
+        for text, rows, flight_date in found:
+            if flight_date:
+                days[flight_date] += rows
+                texts[text] = flight_date
+        return cls(reports, days, texts)
+
+    def on(self, dates: Container[date]) -> Calendar:
+        """Keep only some flight dates."""
+        days = {day: rows for day, rows in self.days.items() if day in dates}
+        texts = self.texts and {text: day for text, day in self.texts.items() if day in days}
+        return Calendar(_mentioning(self.reports, {day.year for day in days}), days, texts)
+
+    def dated_reports(self, how: str = "inner") -> DataFrame:
+        """The reports of these days with ``flight_date``; 'left' adds those that have none."""
+        if self.texts is None:
+            parsed = self.reports.withColumn("flight_date", parse_flight_date())
+            return parsed if how == "left" else on_dates(parsed, self.days)
+        spark = self.reports.sparkSession
+        dates = local_table(spark, self.texts.items(), "fl_date string, flight_date date")
+        return self.reports.join(F.broadcast(dates), "fl_date", how)
+
+
+def _mentioning(reports: DataFrame, years: Iterable[int]) -> DataFrame:
+    """A filter on the raw text reaches the Parquet scan, which then skips the other years."""
+    mentions = " OR ".join(f"contains(fl_date, '/{year:04} ')" for year in sorted(years))
+    return reports.where(mentions or "false")
 
 
 def with_flight_date(reports: DataFrame) -> DataFrame:
     """Add ``flight_date``, null where the date text is unreadable."""
-    return Calendar(reports).dated_reports()
+    return Calendar.of(reports).dated_reports("left")
 
 
-def with_schedule(reports: DataFrame) -> DataFrame:
-    """Add ``dep_minute`` and ``arr_minute``: the schedule in minutes from the flight date."""
-    return reports.withColumns(
-        {"dep_minute": hhmm_minutes("crs_dep_time"), "arr_minute": arrival_minutes()}
+def with_minutes(reports: DataFrame) -> DataFrame:
+    """Add the scheduled and the actual times as minutes from the start of the flight date.
+
+    These are ``dep_minute`` and ``arr_minute``, ``dep_actual`` and ``arr_actual``. Actual times are
+    schedule plus delay, since the reported clock times cannot tell on which day a late flight left.
+    """
+    schedule = {"dep_minute": hhmm_minutes("crs_dep_time"), "arr_minute": arrival_minutes()}
+    return reports.withColumns(schedule).selectExpr(
+        "*", "dep_minute + dep_delay AS dep_actual", "arr_minute + arr_delay AS arr_actual"
     )
 
 
 def with_timeline(reports: DataFrame) -> DataFrame:
-    """Add the flight date, the schedule in minutes, and scheduled and actual timestamps.
-
-    Actual times are schedule plus delay and not the reported clock times, which cannot tell on
-    which day a late flight left.
-    """
-    return with_schedule(with_flight_date(reports)).withColumns(
+    """Add the flight date and the scheduled and actual timestamps."""
+    return with_minutes(with_flight_date(reports)).withColumns(
         {
             "schedule_dep": timestamp_at("dep_minute"),
             "schedule_arr": timestamp_at("arr_minute"),
-            "actual_dept": timestamp_at(F.expr("int(dep_minute + dep_delay)")),
-            "actual_arr": timestamp_at(F.expr("int(arr_minute + arr_delay)")),
+            "actual_dept": timestamp_at("dep_actual"),
+            "actual_arr": timestamp_at("arr_actual"),
         }
     )

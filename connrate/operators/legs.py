@@ -1,92 +1,160 @@
-"""The two sides of the connection join, and their division into quiet and crowded hub-days."""
+"""The two sides of the connection join, and their division into quiet and crowded hub-days.
+
+Only flights that share a hub and a flight date, a hub-day, can connect. Most hub-days are quiet:
+they have at most ``CROWDED_LEGS`` arrivals and departures, and one task deals with many of them.
+A crowded one may hold any share of all flights and is spread over many tasks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.limits import CROWDED_LEGS
-from connrate.operators.flights import Calendar, with_schedule
-from connrate.rules import DEFAULT_RULES, ConnectionRules
+from connrate.operators.copies import collapse_copies
+from connrate.operators.flights import Calendar, completed, count_by_date, with_minutes
+from connrate.rules import DEFAULT_RULES, ConnectionRules, Period
+from connrate.session import MOST_PARTITIONS, map_concurrently, partitions_for
 from connrate.sources.local import collect_if_small, local_table
+from connrate.sources.scratch import materialize
+
+HUB_DAY = ("flight_date", "hub")
+
+type HubDays = frozenset[tuple[date, str]]
+type Carried = Sequence[str | Column]
+
+# The size of a hub-day is estimated from a sample that has this many legs at the crowding limit.
+_SAMPLED_AT_LIMIT = 60
 
 _REPORT = "leg_report_id"
 
 
 @dataclass(frozen=True)
-class Legs:
-    """Flights seen twice: as arrivals at a hub and as departures from one.
+class Timetable:
+    """Flights with a date and times in minutes, and how they spread over days and hubs.
 
-    Both sides have the ``keys``, which must be equal for two legs to connect; one value of them
-    is called a hub-day. Arrivals add ``arr_minute`` and ``arr_delay``, departures ``dep_minute``
-    and ``dep_delay``. Any other column is carried along into the pairs.
+    ``crowded`` is None if there are too many crowded hub-days to broadcast their list. All are
+    then treated as crowded, which is right for any size.
     """
 
-    arrivals: DataFrame
-    departures: DataFrame
-    rules: ConnectionRules = DEFAULT_RULES
-    keys: tuple[str, ...] = ("hub", "flight_date")
-    # An upper bound on the legs of one hub-day, where one is known. It can save counting them.
-    most_legs: int | None = None
+    flights: DataFrame
+    days: Mapping[date, int]
+    crowded: HubDays | None
 
     @classmethod
-    def of_reports(
-        cls,
-        reports: DataFrame,
-        rules: ConnectionRules = DEFAULT_RULES,
-        *,
-        inbound: Sequence[str] = (),
-        outbound: Sequence[str] = (),
-        copies_once: bool = False,
-    ) -> Legs:
-        """The legs of raw reports. See ``of_flights`` for the options."""
-        calendar = Calendar(reports)
-        flights = with_schedule(calendar.dated_reports())
-        legs = cls.of_flights(
-            flights, rules, inbound=inbound, outbound=outbound, copies_once=copies_once
-        )
-        busiest = calendar.busiest_day
-        return legs if busiest is None else replace(legs, most_legs=2 * busiest)
+    def flown(cls, reports: DataFrame, period: Period | None = None) -> Timetable:
+        """The completed flights among raw reports."""
+        return cls.scheduled(completed(reports), period)
 
     @classmethod
-    def of_flights(
-        cls,
-        flights: DataFrame,
+    def scheduled(cls, reports: DataFrame, period: Period | None = None) -> Timetable:
+        """All raw reports that have a flight date, whether or not the flight took place."""
+        return cls.of_calendar(Calendar.of(reports, period))
+
+    @classmethod
+    def of_calendar(cls, calendar: Calendar) -> Timetable:
+        """The reports on a calendar's days."""
+        return cls.of_flights(with_minutes(calendar.dated_reports()), calendar.days)
+
+    @classmethod
+    def of_flights(cls, flights: DataFrame, days: Mapping[date, int] | None = None) -> Timetable:
+        """Flights that already have a flight date and the columns of ``with_minutes``."""
+        days = count_by_date(flights) if days is None else days
+        return cls(flights, days, _find_crowded(flights, max(days.values(), default=0)))
+
+    def during(self, period: Period) -> Timetable:
+        """Keep the flights of one period."""
+        return Timetable(
+            self.flights.where(period.covers()),
+            {day: flights for day, flights in self.days.items() if day in period},
+            self.crowded and frozenset(each for each in self.crowded if each[0] in period),
+        )
+
+    def legs(
+        self,
         rules: ConnectionRules = DEFAULT_RULES,
         *,
-        inbound: Sequence[str] = (),
-        outbound: Sequence[str] = (),
+        inbound: Carried = (),
+        outbound: Carried = (),
         copies_once: bool = False,
     ) -> Legs:
-        """The legs of flights that already have a flight date and a schedule in minutes.
+        """See every flight twice: as an arrival at a hub and as a departure from one.
 
-        The ``inbound`` columns are carried with the suffix ``_a`` and the ``outbound`` ones with
-        ``_b``. With ``copies_once``, rows that share a ``report_id`` count as one flight.
+        Arrivals carry the ``inbound`` columns along and departures the ``outbound`` ones. A plain
+        name gets the suffix ``_a`` or ``_b``; an expression keeps its alias. With ``copies_once``,
+        rows that share a ``report_id`` count as one flight.
         """
-        identity = [f"report_id AS {_REPORT}"] if copies_once else []
+        report = [F.col("report_id").alias(_REPORT)] if copies_once else []
 
-        def side(airport: str, event: str, carried: Sequence[str], suffix: str) -> DataFrame:
-            return flights.selectExpr(
-                f"{airport} AS hub",
-                "flight_date",
-                f"{event}_minute",
-                f"{event}_delay",
-                *(f"{name} AS {name}{suffix}" for name in carried),
-                *identity,
-            ).where(f"hub IS NOT NULL AND flight_date IS NOT NULL AND {event}_minute IS NOT NULL")
+        def side(airport: str, event: str, carried: Carried, suffix: str) -> DataFrame:
+            named = [F.expr(f"{c} AS {c}{suffix}") if isinstance(c, str) else c for c in carried]
+            usable = self.flights.where(f"{airport} IS NOT NULL AND {event}_minute IS NOT NULL")
+            hub, times = F.expr(f"{airport} AS hub"), (f"{event}_minute", f"{event}_actual")
+            return usable.select("flight_date", hub, *times, *named, *report)
 
-        return cls(side("dest", "arr", inbound, "_a"), side("origin", "dep", outbound, "_b"), rules)
+        arrivals = side("dest", "arr", inbound, "_a")
+        departures = side("origin", "dep", outbound, "_b")
+        return Legs(arrivals, departures, rules, self.days, self.crowded)
+
+
+@dataclass(frozen=True)
+class Legs:
+    """Arrivals and departures that may connect.
+
+    Both sides have the ``keys``, which must be equal for two legs to meet. Arrivals add
+    ``arr_minute`` and ``arr_actual``, departures ``dep_minute`` and ``dep_actual``. Any other
+    column is carried along. ``days`` and ``crowded`` are those of the ``Timetable``.
+    """
+
+    arrivals: DataFrame
+    departures: DataFrame
+    rules: ConnectionRules
+    days: Mapping[date, int]
+    crowded: HubDays | None
+    keys: tuple[str, ...] = HUB_DAY
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that both sides belong to."""
+        return self.arrivals.sparkSession
+
+    @property
+    def flight_count(self) -> int:
+        """How many flights the legs were taken from."""
+        return sum(self.days.values())
 
     def on_both(self, change: Callable[[DataFrame], DataFrame]) -> Legs:
         """Apply one transformation to the arrivals and to the departures."""
         return replace(self, arrivals=change(self.arrivals), departures=change(self.departures))
 
-    def where(self, condition: Column | str) -> Legs:
-        """Keep the hub-days that meet a condition on the keys."""
-        return self.on_both(lambda side: side.where(condition))
+    def where(self, arrivals: Column | str = "true", departures: Column | str = "true") -> Legs:
+        """Keep the legs that meet the condition given for their side."""
+        return replace(
+            self,
+            arrivals=self.arrivals.where(arrivals),
+            departures=self.departures.where(departures),
+        )
+
+    def known(self, *columns: str) -> Legs:
+        """Keep the legs that have no null in any of the named columns of their side."""
+
+        def not_null(side: DataFrame) -> str:
+            checks = [f"{name} IS NOT NULL" for name in columns if name in side.columns]
+            return " AND ".join(checks) or "true"
+
+        return self.where(not_null(self.arrivals), not_null(self.departures))
+
+    def as_scheduled(self) -> Legs:
+        """Take every flight to be on time. Where outcomes are not needed, more legs then merge."""
+        return replace(
+            self,
+            arrivals=self.arrivals.withColumn("arr_actual", F.expr("double(arr_minute)")),
+            departures=self.departures.withColumn("dep_actual", F.expr("double(dep_minute)")),
+        )
 
     def mirrored(self) -> Legs:
         """The same connections with time running backwards, so that the sides swap roles.
@@ -96,7 +164,7 @@ class Legs:
         """
 
         def mirror(side: DataFrame, event: str, as_event: str) -> DataFrame:
-            parts = ("minute", "delay")
+            parts = ("minute", "actual")
             negated = {f"{as_event}_{part}": F.expr(f"0 - {event}_{part}") for part in parts}
             return side.withColumns(negated).drop(*(f"{event}_{part}" for part in parts))
 
@@ -106,35 +174,54 @@ class Legs:
             departures=mirror(self.arrivals, "arr", "dep"),
         )
 
-    def split(self, limit: int | None = None) -> tuple[Legs, Legs | None]:
-        """The legs of quiet hub-days, and those of crowded ones or None if there are none.
+    def split(self) -> tuple[Legs, Legs | None]:
+        """The legs of quiet hub-days, and the cells of crowded ones or None if there are none.
 
-        A quiet hub-day has at most ``limit`` legs, so one task can pair it; these legs come back
-        partitioned by hub-day. If too many hub-days are crowded to broadcast their list, all are
-        treated as crowded, which is right for any size.
+        A cell is a group of identical legs with its size, ``copies``.
         """
-        spark = self.arrivals.sparkSession
-        limit = CROWDED_LEGS.of(spark) if limit is None else limit
-        if self.most_legs is not None and self.most_legs <= limit:
-            return self._by_hub_day(), None
-
-        hub_days = self.arrivals.select(*self.keys).union(self.departures.select(*self.keys))
-        sizes = hub_days.groupBy(*self.keys).count()
-        found = collect_if_small(sizes.where(f"count > {limit}").drop("count"))
-        if found is None:
-            quiet, crowded = self.where("false"), self
-        elif found:
-            listed = F.broadcast(local_table(spark, found, hub_days.schema))
-            quiet = self.on_both(lambda side: side.join(listed, list(self.keys), "left_anti"))
-            crowded = self.on_both(lambda side: side.join(listed, list(self.keys), "left_semi"))
+        if self.crowded is None:
+            quiet, crowded = replace(self.where("false", "false"), days={}), self
+        elif self.crowded:
+            schema = "flight_date date, hub string"
+            listed = F.broadcast(local_table(self.spark, self.crowded, schema))
+            quiet = self.on_both(lambda side: side.join(listed, list(HUB_DAY), "left_anti"))
+            crowded = self.on_both(lambda side: side.join(listed, list(HUB_DAY), "left_semi"))
         else:
-            return self._by_hub_day(), None
-        return quiet._by_hub_day(), crowded.on_both(_drop_report_copies)
+            return self, None
+        arrivals, departures = map_concurrently(
+            self.spark,
+            lambda side: materialize(collapse_copies(_one_per_report(side))),
+            (crowded.arrivals, crowded.departures),
+        )
+        return quiet, replace(crowded, arrivals=arrivals, departures=departures)
+
+    def colocated(self, more_rows: int = 0, by: Sequence[str] = ()) -> Legs:
+        """Shuffle both sides for the join, allowing for ``more_rows`` besides the flights.
+
+        Partitions of a known, bounded size are joined by hashing, which saves two sorts. If they
+        are formed ``by`` only the leading keys, a merge join keeps the pairs in key order.
+        """
+        partitions = partitions_for(self.spark, self.flight_count + more_rows)
+        method = "merge" if by or partitions == MOST_PARTITIONS else "shuffle_hash"
+        # Copies share their keys, so dropping them needs no shuffle besides the join's own.
+        placed = self.on_both(
+            lambda side: _one_per_report(side.repartition(partitions, *(by or self.keys)))
+        )
+        return replace(placed, departures=placed.departures.hint(method))
+
 
-    def _by_hub_day(self) -> Legs:
-        # Copies share their hub-day, so dropping them needs no shuffle besides the join's own.
-        return self.on_both(lambda side: _drop_report_copies(side.repartition(*self.keys)))
+def _find_crowded(flights: DataFrame, busiest_day: int) -> HubDays | None:
+    """Estimate which hub-days are crowded. A wrong guess near the limit changes no result."""
+    limit = CROWDED_LEGS.of(flights.sparkSession)
+    if 2 * busiest_day <= limit:
+        return frozenset()
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sampled = flights.sample(fraction, seed=0)
+    legs = sampled.selectExpr("flight_date", "explode(array(origin, dest)) AS hub")
+    sizes = legs.groupBy(*HUB_DAY).count().where(f"hub IS NOT NULL AND count > {limit * fraction}")
+    found = collect_if_small(sizes.drop("count"))
+    return None if found is None else frozenset(map(tuple, found))
 
 
-def _drop_report_copies(side: DataFrame) -> DataFrame:
+def _one_per_report(side: DataFrame) -> DataFrame:
     return side.distinct().drop(_REPORT) if _REPORT in side.columns else side

@@ -1,60 +1,99 @@
 """The connection join: every arrival with the departures in its layover window.
 
-Quiet hub-days take a plain merge join on the hub-day. In a crowded one, the day is cut into time
-slots so that a leg meets only legs of about the right time, and each slot is cut into tiles of
-bounded size. No hub, date, minute or group of copies then falls to a single task.
+Quiet hub-days are joined on the hub-day alone. A crowded one is cut into time slots, so that a leg
+meets only legs of about the right time, and each slot is cut into tiles of bounded size. No hub,
+date, minute or group of copies then falls to a single task. Both kinds go through one join.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from typing import NamedTuple
+from datetime import date, timedelta
+from math import ceil
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connrate.functions.clock import DAY_MINUTES
+from connrate.functions.clock import DAY_MINUTES, flight_month
 from connrate.functions.draws import row_hash
 from connrate.functions.features import LABEL, layover_minutes, made_connection
-from connrate.limits import TILE_LEGS
-from connrate.operators.copies import collapse_copies, expand_copies
-from connrate.operators.legs import Legs
-from connrate.session import task_slots
-from connrate.sources.scratch import materialize
+from connrate.limits import TASK_ROWS, TILE_LEGS
+from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
+from connrate.operators.legs import HUB_DAY, Legs
+from connrate.operators.tiles import Tiling, in_tiles
+from connrate.rules import ConnectionRules
 
 # Columns that tell every pair from every other, also among copies. Samples draw on them.
 PAIR_IDENTITY = ("identity_a", "identity_b")
 
+# Lets a join use a partitioning on some of its keys, which clustered pairs rely on.
+KEEP_CLUSTERING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+type Cluster = Literal["flight_date", "flight_month"]
+
 _SLOT_MINUTES = 60
+_NO_TILE = -1
+_PLACEMENT = ("slot", "first_slot", "tile", "lane", "flight_month")
+
+# How many meetings of two legs cost as much as shuffling one.
+_MEETINGS_PER_ROW = 50
 
 
 class Span(NamedTuple):
-    """A stretch of minutes, both ends included."""
+    """A stretch of minutes as SQL expressions, both ends included."""
 
-    first: Column
-    last: Column
+    first: str
+    last: str
 
 
-def pair_legs(legs: Legs) -> DataFrame:
-    """One row per connection: both legs, ``layover``, the label and ``PAIR_IDENTITY``."""
-    quiet, crowded = legs.split()
-    pairs = join_quiet(_identified(quiet, crowded=False))
-    if crowded is not None:
-        pairs = pairs.unionByName(join_tiled(_identified(crowded, crowded=True)))
-    return pairs
+def pair_legs(
+    legs: Legs, *, identified: bool = False, clustered_by: Cluster | None = None
+) -> DataFrame:
+    """One row per connection: the columns of both legs, ``layover`` and the label.
+
+    ``identified`` adds ``PAIR_IDENTITY``, which depends only on the legs and not on how they are
+    laid out. With ``clustered_by``, the pairs of a date or month come from few tasks and in order,
+    so a table partitioned that way is written, under ``KEEP_CLUSTERING``, without moving any pair.
+    """
+    quiet, cells = legs.split()
+    if cells is None and not identified:
+        return _join(_place(quiet, None, clustered_by))
+
+    tiling = None
+    if cells is not None:
+        run_length = ceil(TILE_LEGS.of(legs.spark) / 10)
+        runs = cells.on_both(lambda side: split_into_runs(side, run_length))
+        tiling = _in_time_tiles(runs, _window_spans(legs.rules), weight="copies")
+    singles = quiet.on_both(lambda side: side.selectExpr("*", "1L AS copies", "1L AS first_copy"))
+    placed = _place(singles, tiling, clustered_by)
+    if identified:
+        return _join(placed.on_both(_with_identity))
+    return _join(placed.on_both(lambda side: expand_runs(side).drop("copy")))
+
+
+def weighted_pairs(legs: Legs, spans: tuple[Span, Span] | None = None) -> DataFrame:
+    """Connections as from ``pair_legs``, except that a row stands for ``pairs`` identical ones."""
+    quiet, cells = legs.split()
+    if cells is None:
+        return join_quiet(quiet).selectExpr("*", "1L AS pairs")
+    tiling = _in_time_tiles(cells, spans or _window_spans(legs.rules))
+    singles = quiet.on_both(lambda side: side.selectExpr("*", "1L AS copies"))
+    joined = _join(_place(singles, tiling)).selectExpr("*", "copies_a * copies_b AS pairs")
+    return joined.drop("copies_a", "copies_b")
 
 
 def missed_pairs(legs: Legs) -> DataFrame:
-    """The missed connections. A row stands for ``pairs`` identical ones.
+    """The ``weighted_pairs`` that were missed.
 
     In crowded hub-days only the legs whose delays bring them close together are compared.
     """
-    quiet, crowded = legs.split()
-    pairs = join_quiet(quiet).withColumn("pairs", F.expr("1L"))
-    if crowded is not None:
-        close = join_tiled(as_cells(crowded), _miss_spans(legs))
-        pairs = pairs.unionByName(with_cell_pairs(close))
-    return pairs.where(f"{LABEL} = 0")
+    return weighted_pairs(legs, _miss_spans(legs.rules)).where(f"{LABEL} = 0")
+
+
+def join_quiet(legs: Legs) -> DataFrame:
+    """Pair the legs of hub-days that are known to be quiet."""
+    return _join(legs.colocated())
 
 
 def across_midnight(legs: Legs) -> Legs:
@@ -63,126 +102,107 @@ def across_midnight(legs: Legs) -> Legs:
     ``flight_date`` becomes that of the departure, and ``days_later`` counts the days added.
     """
     last_day = f"int((arr_minute + {legs.rules.max_layover}) div {DAY_MINUTES})"
+    moved = {
+        "flight_date": F.expr("date_add(flight_date, days_later)"),
+        "arr_minute": F.expr(f"arr_minute - days_later * {DAY_MINUTES}"),
+        "arr_actual": F.expr(f"arr_actual - days_later * {DAY_MINUTES}"),
+    }
     arrivals = (
         legs.arrivals.withColumn("days_later", F.expr(f"explode(sequence(0, {last_day}))"))
-        .withColumns(
-            {
-                "flight_date": F.expr("date_add(flight_date, days_later)"),
-                "arr_minute": F.expr(f"arr_minute - days_later * {DAY_MINUTES}"),
-            }
-        )
+        .withColumns(moved)
         .where(f"arr_minute + {legs.rules.min_layover} <= {DAY_MINUTES}")
     )
-    feeding_days = 3 + legs.rules.max_layover // DAY_MINUTES
-    most_legs = legs.most_legs and legs.most_legs * feeding_days
-    return replace(legs, arrivals=arrivals, most_legs=most_legs)
-
-
-def as_cells(legs: Legs) -> Legs:
-    """Merge identical legs into cells, whose sizes are ``copies_a`` and ``copies_b``."""
-    return replace(
-        legs,
-        arrivals=collapse_copies(legs.arrivals, "copies_a"),
-        departures=collapse_copies(legs.departures, "copies_b"),
-    ).on_both(materialize)
-
-
-def with_cell_pairs(joined_cells: DataFrame) -> DataFrame:
-    """Replace the sizes of two joined cells by ``pairs``, the connections between them."""
-    with_pairs = joined_cells.withColumn("pairs", F.expr("copies_a * copies_b"))
-    return with_pairs.drop("copies_a", "copies_b")
-
-
-def join_quiet(legs: Legs) -> DataFrame:
-    """Pair the legs of hub-days that each fit one task."""
-    return _connections(legs.arrivals.join(legs.departures.hint("merge"), list(legs.keys)), legs)
-
-
-def join_tiled(legs: Legs, spans: tuple[Span, Span] | None = None) -> DataFrame:
-    """Pair the legs of hub-days of any size. The rows of each side must all differ.
-
-    Each leg enters the time slots that its span of minutes touches: by default an arrival's
-    layover window and a departure's own minute. Within a slot both sides are dealt into stripes,
-    and each stripe of arrivals meets each stripe of departures in a tile of its own.
-    """
-    spark = legs.arrivals.sparkSession
-    arrival_span, departure_span = spans or _window_spans(legs)
-    arrivals = _in_slots(legs.arrivals, arrival_span, "first_slot_a")
-    departures = _in_slots(legs.departures, departure_span, "first_slot_b")
-
-    slot = [*legs.keys, "slot"]
-    stripes = F.ceil(F.count("*") / TILE_LEGS.of(spark))
-    layout = materialize(
-        arrivals.groupBy(*slot)
-        .agg(stripes.alias("stripes_a"))
-        .join(departures.groupBy(*slot).agg(stripes.alias("stripes_b")), slot)
+    reach = [timedelta(days) for days in range(3 + legs.rules.max_layover // DAY_MINUTES)]
+    crowded = legs.crowded and frozenset(
+        (min(day, date.max - later) + later, hub) for day, hub in legs.crowded for later in reach
     )
-    tile = [*slot, "stripe_a", "stripe_b"]
-
-    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(layout, slot)
-            .withColumn(f"stripe_{own}", F.pmod(row_hash(side.columns), F.col(f"stripes_{own}")))
-            .withColumn(f"stripe_{other}", F.expr(f"explode(sequence(0L, stripes_{other} - 1))"))
-            .drop("stripes_a", "stripes_b")
-            .repartition(task_slots(spark), *tile)
+    return replace(legs, arrivals=arrivals, crowded=crowded)
+
+
+def _place(quiet: Legs, tiling: Tiling | None, clustered_by: Cluster | None = None) -> Legs:
+    """Shuffle the quiet legs and the tiles of the crowded ones to where they are joined."""
+    legs, more_rows = quiet, 0
+    if tiling is not None:
+        no_tile = [f"{_NO_TILE}L AS {name}" for name in ("slot", "first_slot", "tile")]
+        whole, tiled = quiet.on_both(lambda side: side.selectExpr("*", *no_tile)), tiling.legs
+        legs = replace(
+            whole,
+            arrivals=whole.arrivals.unionByName(tiled.arrivals, allowMissingColumns=True),
+            departures=whole.departures.unionByName(tiled.departures, allowMissingColumns=True),
+            keys=tiled.keys,
         )
-
-    met = in_tiles(arrivals, "a", "b").join(in_tiles(departures, "b", "a").hint("merge"), tile)
-    met_once = met.where("slot = greatest(first_slot_a, first_slot_b)")
-    helpers = ("slot", "stripe_a", "stripe_b", "first_slot_a", "first_slot_b")
-    return _connections(met_once.drop(*helpers), legs)
-
-
-def _connections(candidates: DataFrame, legs: Legs) -> DataFrame:
-    rules = legs.rules
-    return candidates.withColumns(
-        {"layover": layover_minutes(), LABEL: made_connection(rules.transfer)}
-    ).where(f"layover >= {rules.min_layover} AND layover <= {rules.max_layover}")
+        more_rows = tiling.rows + tiling.meetings // _MEETINGS_PER_ROW
+    if clustered_by is None:
+        return legs.colocated(more_rows)
+    return _in_lanes(legs, clustered_by).colocated(more_rows, by=(clustered_by, "lane"))
+
+
+def _in_lanes(legs: Legs, clustered_by: Cluster) -> Legs:
+    """Divide each date or month into the fewest lanes that fit a task, and one for each tile."""
+    days = 31 if clustered_by == "flight_month" else 1
+    most_flights = sum(sorted(legs.days.values())[-days:])
+    lane = f"pmod(xxhash64(flight_date, hub), {most_flights // TASK_ROWS.of(legs.spark) + 1})"
+    if "tile" in legs.keys:
+        lane = f"if(tile = {_NO_TILE}, {lane}, xxhash64(flight_date, hub, tile))"
+    added = [F.expr(f"{lane} AS lane"), *([flight_month()] if days > 1 else [])]
+    keys = tuple(dict.fromkeys((clustered_by, "lane", *legs.keys)))
+    return replace(legs.on_both(lambda side: side.select("*", *added)), keys=keys)
+
+
+def _join(placed: Legs) -> DataFrame:
+    """Join placed legs. A column that both sides have besides the keys gets ``_a`` and ``_b``."""
+    rules, keys = placed.rules, list(placed.keys)
+    shared = set(placed.arrivals.columns) & set(placed.departures.columns) - set(keys)
+    arrivals = placed.arrivals.withColumnsRenamed({name: f"{name}_a" for name in shared})
+    departures = placed.departures.withColumnsRenamed({name: f"{name}_b" for name in shared})
+    connects = f"layover >= {rules.min_layover} AND layover <= {rules.max_layover}"
+    if "slot" in keys:
+        # Two legs that share several slots count in the first of them.
+        connects += " AND slot = greatest(first_slot_a, first_slot_b)"
+    return (
+        arrivals.join(departures, keys)
+        .withColumns({"layover": layover_minutes(), LABEL: made_connection(rules.transfer)})
+        .where(connects)
+        .drop("slot", "tile", "lane", "first_slot_a", "first_slot_b")
+    )
 
 
-def _identified(legs: Legs, crowded: bool) -> Legs:
+def _with_identity(runs: DataFrame) -> DataFrame:
     """Give every leg a 64-bit identity made from its columns and its number among its copies."""
+    numbered = expand_runs(collapse_copies(runs))
+    identity = row_hash(sorted(set(numbered.columns) - set(_PLACEMENT)))
+    return numbered.withColumn("identity", identity).drop("copy")
 
-    def identify(side: DataFrame, name: str) -> DataFrame:
-        columns = [*legs.keys, *sorted(set(side.columns) - set(legs.keys))]
-        if crowded:
-            numbered = expand_copies(materialize(collapse_copies(side)), "copy")
-        else:
-            among_copies = Window.partitionBy(*columns).orderBy(*legs.keys)
-            numbered = side.withColumn("copy", F.row_number().over(among_copies).cast("bigint"))
-        return numbered.select(*columns, row_hash([*columns, "copy"]).alias(name))
-
-    identity_a, identity_b = PAIR_IDENTITY
-    return replace(
-        legs,
-        arrivals=identify(legs.arrivals, identity_a),
-        departures=identify(legs.departures, identity_b),
-    )
 
+def _in_time_tiles(cells: Legs, spans: tuple[Span, Span], weight: str = "1") -> Tiling:
+    """Enter each leg in the time slots that its span touches, and tile every slot."""
+
+    def in_slots(side: DataFrame, span: Span) -> DataFrame:
+        first, last = (f"floor(({minute}) / {_SLOT_MINUTES})" for minute in span)
+        slots = f"explode(sequence({first}, {last})) AS slot"
+        return side.selectExpr("*", f"{first} AS first_slot", slots)
 
-def _in_slots(side: DataFrame, span: Span, first_slot: str) -> DataFrame:
-    first, last = (F.floor(minute / _SLOT_MINUTES) for minute in span)
-    slots = F.explode(F.sequence(first, last))
-    return side.select("*", first.alias(first_slot), slots.alias("slot"))
+    arrivals, departures = map(in_slots, (cells.arrivals, cells.departures), spans)
+    slotted = replace(cells, arrivals=arrivals, departures=departures, keys=(*HUB_DAY, "slot"))
+    return in_tiles(slotted, TILE_LEGS.of(cells.spark), weight)
 
 
-def _window_spans(legs: Legs) -> tuple[Span, Span]:
-    lands, leaves = F.col("arr_minute"), F.col("dep_minute")
-    window = Span(lands + legs.rules.min_layover, lands + legs.rules.max_layover)
-    return window, Span(leaves, leaves)
+def _window_spans(rules: ConnectionRules) -> tuple[Span, Span]:
+    """An arrival's layover window and a departure's own minute."""
+    window = Span(f"arr_minute + {rules.min_layover}", f"arr_minute + {rules.max_layover}")
+    return window, Span("dep_minute", "dep_minute")
 
 
-def _miss_spans(legs: Legs) -> tuple[Span, Span]:
+def _miss_spans(rules: ConnectionRules) -> tuple[Span, Span]:
     """Spans that overlap for every missed connection and for few others.
 
     An arrival's span runs from the start of its window until its passengers reach the next gate.
     A departure's reaches back as far as it left early. An unknown delay misses the whole window.
     """
-    window, (leaves, _) = _window_spans(legs)
-    at_gate = F.expr(f"arr_minute + arr_delay + {legs.rules.transfer}")
-    gone = F.greatest(F.expr("dep_minute + dep_delay"), leaves - legs.rules.window_minutes)
+    (opens, closes), _ = _window_spans(rules)
+    at_gate = f"least(arr_actual + {rules.transfer}, {closes})"
+    gone = f"greatest(dep_actual, dep_minute - {rules.window_minutes})"
     return (
-        Span(window.first, F.greatest(window.first, F.least(at_gate, window.last))),
-        Span(F.least(gone, leaves), leaves),
+        Span(opens, f"greatest({opens}, {at_gate})"),
+        Span(f"least({gone}, dep_minute)", "dep_minute"),
     )

@@ -1,36 +1,29 @@
 """Count connections and their outcomes at a cost that grows with the flights, not the pairs.
 
-Connections grow with the square of a hub's daily flights, so reports must not list them all.
-Three exact methods share the work, each where it is the cheapest:
-
-* Quiet hub-days are joined directly; a flight there has a bounded number of partners.
-* In crowded hub-days identical legs merge into cells, and few cells are joined with weights.
-* Many cells are swept: no pair is formed, and each arrival reads a few running counts.
+Connections grow with the square of a hub's daily flights, so reports must not list them all. In a
+quiet hub-day a flight has a bounded number of partners, and a join is the cheapest way to count
+them. In a crowded one no pair is formed: identical legs merge into cells before the shuffle, and
+each arrival reads its counts from a table of running totals. Both ways are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connrate.functions.arithmetic import floor_to, totals
+from connrate.functions.arithmetic import totals
 from connrate.functions.features import LABEL, made_connection
-from connrate.limits import PAIRS_PER_LOOKUP
-from connrate.operators.copies import stack
+from connrate.kernels.range_counts import count_tile
+from connrate.limits import TALLY_CELLS
 from connrate.operators.legs import Legs
-from connrate.operators.pairing import as_cells, join_quiet, join_tiled, with_cell_pairs
-from connrate.rules import ConnectionRules
-from connrate.sources.local import local_table
-from connrate.sources.scratch import materialize
-
-# Departures are counted in aligned blocks of these many scheduled minutes.
-_BLOCK_WIDTHS = (64, 16, 4, 1)
+from connrate.operators.pairing import join_quiet
+from connrate.operators.tiles import in_tiles
+from connrate.session import partitions_for
 
-# Stands in for an unknown delay: such a flight leaves before, or lands after, every other.
-_NEVER = "1e12"
+_LEG_MEASURES = ("arr_minute", "arr_actual", "dep_minute", "dep_actual", "copies")
 
 
 def made_with(transfer: int) -> str:
@@ -39,155 +32,72 @@ def made_with(transfer: int) -> str:
 
 
 def tally_connections(
-    legs: Legs, *, band: int | None = None, transfers: Sequence[int] = ()
+    legs: Legs,
+    *by: str | Column,
+    band: int | None = None,
+    transfers: Sequence[int] = (),
+    layovers: bool = False,
+) -> DataFrame:
+    """The counts of ``partial_tallies``, added up for every group that has a connection."""
+    parts = partial_tallies(legs, band=band, transfers=transfers, layovers=layovers)
+    measures = totals("pairs", "made", *map(made_with, transfers))
+    if layovers:
+        measures += [*totals("layover_total"), F.expr("min(shortest_made) AS shortest_made")]
+    return parts.groupBy(*by).agg(*measures)
+
+
+def partial_tallies(
+    legs: Legs, *, band: int | None = None, transfers: Sequence[int] = (), layovers: bool = False
 ) -> DataFrame:
     """Partial counts of connections, to be added up by whatever the caller groups on.
 
     Each row has the keys and carried columns of both legs and stands for at least one connection:
 
-    * ``pairs``: how many, and ``timed_pairs``: those with both delays known;
-    * ``made``: those made, and ``made_with(t)`` for each of the other ``transfers``;
-    * ``layover_total``: the sum of their layovers;
-    * ``shortest_made``: the least layover of those made, null if none was;
-    * ``layover_band``: their layover floored to a multiple of ``band``; 0 without one.
+    * ``pairs``: how many, ``made``: those made, and ``made_with(t)`` for other ``transfers``;
+    * with ``band``, ``layover_band``: their layover floored to a multiple of it;
+    * with ``layovers``, ``layover_total``: the sum of their layovers, and ``shortest_made``: the
+      least layover of those made, null if none was.
+
+    The work grows with the number of different values that departures carry. Where they carry
+    many more than arrivals, pass ``legs.mirrored()``.
     """
     outcomes = {"made": legs.rules.transfer, **{made_with(each): each for each in transfers}}
-    band = band or legs.rules.max_layover + 1
-    quiet, crowded = legs.split()
-    direct = _tally_joined(join_quiet(quiet).withColumn("pairs", F.expr("1L")), band, outcomes)
-    if crowded is None:
-        return direct
-
-    cover = list(_window_cover(legs.rules, band))
-    lookups_per_arrival = len(cover) // _BLOCK_WIDTHS[0]
-    few, many = _by_density(as_cells(crowded), lookups_per_arrival)
-    parts = [direct]
-    if few is not None:
-        parts.append(_tally_joined(with_cell_pairs(join_tiled(few)), band, outcomes))
-    if many is not None:
-        parts.append(_tally_swept(many, cover, outcomes))
-    return stack(parts)
-
-
-def _tally_joined(pairs: DataFrame, band: int, outcomes: dict[str, int]) -> DataFrame:
-    return pairs.withColumns(
-        {
-            "layover_band": floor_to("layover", band),
-            "timed_pairs": F.expr("if(arr_delay IS NULL OR dep_delay IS NULL, 0, pairs)"),
-            "layover_total": F.expr("layover * pairs"),
-            "shortest_made": F.expr(f"if({LABEL} = 1, layover, NULL)"),
-            **{name: made_connection(walk) * F.col("pairs") for name, walk in outcomes.items()},
-        }
-    ).drop("arr_minute", "arr_delay", "dep_minute", "dep_delay", "layover", LABEL)
-
-
-def _by_density(cells: Legs, lookups_per_arrival: int) -> tuple[Legs | None, Legs | None]:
-    """Divide the departures into groups that are cheaper to join and cheaper to sweep.
-
-    A group is a hub-day with one value of the carried columns. For the sweep those columns
-    become keys, and each arrival is offered to every dense group of its hub-day.
-    """
-    measures = ("dep_minute", "dep_delay", "copies_b")
-    group = [name for name in cells.departures.columns if name not in measures]
-    break_even = lookups_per_arrival * PAIRS_PER_LOOKUP.of(cells.departures.sparkSession)
-    groups = materialize(
-        cells.departures.groupBy(*group).agg(F.expr(f"count(*) > {break_even} AS is_dense"))
-    )
-    has_sparse, has_dense = groups.selectExpr("any(NOT is_dense)", "any(is_dense)").first()
-    dense = groups.where("is_dense").select(*group)
-    few = replace(cells, departures=cells.departures.join(dense, group, "left_anti"))
-    many = replace(
-        cells,
-        arrivals=cells.arrivals.join(dense, list(cells.keys)),
-        departures=cells.departures.join(dense, group, "left_semi"),
-        keys=tuple(group),
-    )
-    return few if has_sparse else None, many if has_dense else None
-
-
-def _window_cover(rules: ConnectionRules, band: int) -> Iterator[tuple[int, int, int, int]]:
-    """Cut the layover window into the fewest aligned blocks that each lie within one band.
-
-    The cut depends only on the arrival's phase, its minute within the widest block. Yields
-    (phase, layover at the start of the block, block width, layover band).
-    """
-    for phase in range(_BLOCK_WIDTHS[0]):
-        layover = rules.min_layover
-        while layover <= rules.max_layover:
-            layover_band = layover - layover % band
-            room = min(layover_band + band, rules.max_layover + 1) - layover
-            width = next(w for w in _BLOCK_WIDTHS if w <= room and (phase + layover) % w == 0)
-            yield phase, layover, width, layover_band
-            layover += width
+    quiet, cells = legs.split()
+    parts = _count_joined(quiet, outcomes, layovers)
+    if cells is not None:
+        first, end = legs.rules.min_layover, legs.rules.max_layover + 1
+        inner_edges = range(first - first % band + band, end, band) if band else ()
+        counted = _count_in_tiles(cells, [first, *inner_edges, end], outcomes, layovers)
+        parts = parts.unionByName(counted)
+    if band:
+        parts = parts.withColumn("layover_band", F.expr(f"band_start - band_start % {band}"))
+    return parts.drop("band_start")
+
+
+def _count_joined(quiet: Legs, outcomes: Mapping[str, int], layovers: bool) -> DataFrame:
+    counts = {"band_start": F.col("layover"), "pairs": F.expr("1L")}
+    counts |= {name: made_connection(walk).cast("bigint") for name, walk in outcomes.items()}
+    if layovers:
+        counts["layover_total"] = F.expr("bigint(layover)")
+        counts["shortest_made"] = F.expr(f"if({LABEL} = 1, layover, NULL)")
+    return join_quiet(quiet).withColumns(counts).drop(*_LEG_MEASURES, "layover", LABEL)
+
+
+def _count_in_tiles(
+    cells: Legs, edges: list[int], outcomes: Mapping[str, int], layovers: bool
+) -> DataFrame:
+    inbound = [name for name in cells.arrivals.columns if name not in _LEG_MEASURES]
+    outbound = [name for name in cells.departures.columns if name not in (*_LEG_MEASURES, *inbound)]
+    tiled, rows, _ = in_tiles(cells, TALLY_CELLS.of(cells.spark))
+    both = tiled.arrivals.unionByName(tiled.departures, allowMissingColumns=True)
 
+    types = {name: kind for name, kind in both.dtypes if name in (*inbound, *outbound)}
+    types |= {"band_start": "int", **dict.fromkeys(("pairs", *outcomes), "bigint")}
+    types |= {"layover_total": "bigint", "shortest_made": "int"} if layovers else {}
 
-def _tally_swept(cells: Legs, cover: list[tuple], outcomes: dict[str, int]) -> DataFrame:
-    """Count by sorting each block's departures by actual time, with the arrivals among them.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        return map(pa.record_batch, count_tile(tile, inbound, outbound, edges, outcomes, layovers))
 
-    An arrival then finds the block's departures that it could catch as a running count.
-    """
-    arrivals = cells.arrivals.withColumn(
-        "actual", F.expr(f"coalesce(arr_minute + arr_delay, {_NEVER})")
-    ).drop("arr_delay")
-    arrival = [*cells.keys, "arr_minute", "actual"]
-    events = _block_lookups(arrivals.select(*arrival).distinct(), cover).unionByName(
-        _block_departures(cells), allowMissingColumns=True
-    )
-
-    latest_first = Window.partitionBy(*cells.keys, "width", "block").orderBy(F.desc("actual"))
-    whole_block = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    catchable = {
-        name: latest_first.rangeBetween(Window.unboundedPreceding, -walk)
-        for name, walk in outcomes.items()
-    }
-    flights = F.sum("flights")
-    looked_up = events.select(
-        *arrival,
-        "layover_band",
-        flights.over(whole_block).alias("pairs"),
-        F.sum("timed_flights").over(whole_block).alias("timed_pairs"),
-        F.sum("minute_total").over(whole_block).alias("minute_total"),
-        F.min("first_minute").over(catchable["made"]).alias("first_minute"),
-        *(flights.over(frame).alias(name) for name, frame in catchable.items()),
-    ).where("arr_minute IS NOT NULL AND pairs > 0")
-
-    counts = ["pairs", "timed_pairs", *outcomes]
-    per_arrival = looked_up.groupBy(*arrival, "layover_band").agg(
-        *totals(*counts),
-        F.expr("sum(minute_total - arr_minute * pairs) AS layover_total"),
-        F.expr("min(first_minute - arr_minute) AS shortest_made"),
-    )
-    for_all_copies = {name: F.expr(f"{name} * copies_a") for name in [*counts, "layover_total"]}
-    tallied = arrivals.join(per_arrival, arrival).withColumns(for_all_copies)
-    return tallied.drop("arr_minute", "actual", "copies_a")
-
-
-def _block_lookups(arrivals: DataFrame, cover: list[tuple]) -> DataFrame:
-    """Each arrival once for every block of its window. The cover's size is fixed by the rules."""
-    schema = "phase int, layover int, width int, layover_band int"
-    blocks = F.broadcast(local_table(arrivals.sparkSession, cover, schema))
-    return (
-        arrivals.withColumn("phase", F.expr(f"pmod(arr_minute, {_BLOCK_WIDTHS[0]})"))
-        .join(blocks, "phase")
-        .withColumn("block", F.expr("arr_minute + layover"))
-        .drop("phase", "layover")
-    )
-
-
-def _block_departures(cells: Legs) -> DataFrame:
-    """The departures of every block of every width, counted by the time they really left."""
-    return (
-        cells.departures.withColumn("width", F.explode(F.lit(list(_BLOCK_WIDTHS))))
-        .groupBy(
-            *cells.keys,
-            "width",
-            F.expr("dep_minute - pmod(dep_minute, width) AS block"),
-            F.expr(f"coalesce(dep_minute + dep_delay, -{_NEVER}) AS actual"),
-        )
-        .agg(
-            F.expr("sum(copies_b) AS flights"),
-            F.expr("sum(if(dep_delay IS NULL, 0, copies_b)) AS timed_flights"),
-            F.expr("sum(dep_minute * copies_b) AS minute_total"),
-            F.expr("min(dep_minute) AS first_minute"),
-        )
-    )
+    tiles = both.repartition(partitions_for(cells.spark, rows), *tiled.keys).groupBy(*tiled.keys)
+    return tiles.applyInArrow(count, ", ".join(f"{name} {kind}" for name, kind in types.items()))

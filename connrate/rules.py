@@ -1,4 +1,4 @@
-"""Business rules: what counts as a connection, and which dates train and test a model."""
+"""Business rules: what counts as a connection, what trains a model, and what is called safe."""
 
 from __future__ import annotations
 
@@ -60,7 +60,10 @@ class Period:
         count = (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
         return [month_start(self.first, later) for later in range(count)]
 
-    def contains(self, column: str = "flight_date") -> Column:
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+    def covers(self, column: str = "flight_date") -> Column:
         """Whether the date in ``column`` lies in the period."""
         return F.col(column).between(self.first, self.last)
 
@@ -84,14 +87,52 @@ class Periods:
             Period.of_months(date(train_year + 1, 1, 1), test_months),
         )
 
+    @property
+    def span(self) -> Period:
+        """From the first training date to the last test date."""
+        return Period(self.train.first, self.test.last)
+
     def data_split(self, column: str = "flight_date") -> Column:
         """'train' or 'test' for a date in one of the periods; 'unused' for any other or null."""
         return (
-            F.when(self.train.contains(column), "train")
-            .when(self.test.contains(column), "test")
+            F.when(self.train.covers(column), "train")
+            .when(self.test.covers(column), "test")
             .otherwise("unused")
         )
 
 
+@dataclass(frozen=True)
+class GoldSampling:
+    """The shares of connections that the gold tables keep.
+
+    About 4% of connections are missed, so the two training shares leave the classes about equal.
+    """
+
+    missed: float = 0.05
+    made: float = 0.002
+    test: float = 0.1
+    seed: int = 67
+
+    @property
+    def by_label(self) -> dict[int, float]:
+        """The training shares by value of the label."""
+        return {0: self.missed, 1: self.made}
+
+
+@dataclass(frozen=True)
+class LayoverAdvice:
+    """How a safe layover is chosen.
+
+    It is the first one in ``grid`` whose chance of success is strictly above ``threshold``, or
+    ``fallback`` if there is none.
+    """
+
+    grid: range = range(5, 185, 2)
+    threshold: float = 0.8
+    fallback: int = 90
+
+
 DEFAULT_RULES = ConnectionRules()
 DEFAULT_PERIODS = Periods.for_year(2024)
+DEFAULT_SAMPLING = GoldSampling()
+DEFAULT_ADVICE = LayoverAdvice()

@@ -1,11 +1,22 @@
-"""Start a Spark session for the jobs, and ask a session how wide it is."""
+"""Start a Spark session for the jobs, and fit work to the session at hand."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from connrate.limits import TASK_ROWS
+
+MOST_PARTITIONS = 200_000
+
+# A task with fewer rows than this costs more to start than to run.
+_FEWEST_TASK_ROWS = 5_000
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,7 +35,38 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """A partition count for stages whose work is far larger than their input bytes suggest."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A partition count for a stage whose work is far larger than its input bytes suggest.
+
+    It fills whole waves of the cluster's cores and gives no task more than ``TASK_ROWS``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    needed = ceil(rows / TASK_ROWS.of(spark))
+    if needed > cores:
+        return min(ceil(needed / cores) * cores, MOST_PARTITIONS)
+    return max(1, needed, min(cores, rows // _FEWEST_TASK_ROWS))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings to the actions inside the block, and restore the earlier ones after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def map_concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark jobs of several independent steps at once, so that they share the cores."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [step.result() for step in started]

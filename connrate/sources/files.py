@@ -11,30 +11,26 @@ class SharedPath:
     """A path on HDFS, an object store or, in local mode, the local disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._location = str(location).rstrip("/")
+        self._location = str(location)
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
-    def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
-
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything in this folder matches a glob pattern."""
-        return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is there."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
+    def names(self) -> set[str]:
+        """The names in this folder; none if it does not exist."""
         if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+            return set()
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -53,17 +49,13 @@ class SharedPath:
             stream.close()
 
 
-class OwnFolder(SharedPath):
-    """A folder made here under a new, unique name: the only kind that the library removes."""
+class TemporaryFolder(SharedPath):
+    """A new folder with a unique name that is removed when the Spark application ends.
+
+    It is the only kind of path that the library removes.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._files.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the Spark application ends."""
         self._files.deleteOnExit(self._path)

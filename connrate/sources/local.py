@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from connrate.limits import SUMMARY_ROWS
@@ -19,8 +18,10 @@ def collect_if_small(summary: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of the given rows. It goes through Arrow, so no Python worker is started."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), struct.names), struct)

@@ -7,11 +7,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from connrate.sources.schemas import REPORTS, TableSchema
+from connrate.rules import Period
+from connrate.sources.schemas import (
+    AIRPORTS,
+    CARRIERS,
+    CORE_COLUMNS,
+    EXAMPLES,
+    REPORTS,
+    SCORES,
+    TableSchema,
+)
 
 CATALOG_PREFIX = "catalog:"
 
-# Suffixes of the monthly report tables.
+# Month names in the names of the monthly report tables.
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
@@ -32,14 +41,51 @@ def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataF
     return schema.conform(spark.read.parquet(table_path(location, schema)))
 
 
-def union_months(
-    spark: SparkSession, prefix: str, months: Sequence[str] = MONTH_NAMES
-) -> DataFrame:
-    """Stack the monthly report tables ``prefix + month`` of the catalog by column name.
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the on-time reports, the input of most jobs."""
+    return read_table(spark, data_dir, REPORTS)
 
-    Every month must have the core columns. Any other column is null for the months that lack it.
+
+def read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the stored training examples and the stored test examples."""
+    examples = read_table(spark, data_dir, EXAMPLES)
+    return examples.where("data_split = 'train'"), examples.where("data_split = 'test'")
+
+
+def read_known_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the holdout scores that have both an outcome and a score."""
+    scores = read_table(spark, data_dir, SCORES)
+    return scores.where("made_connection IS NOT NULL AND p1 IS NOT NULL")
+
+
+def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read both code lookups as one table of ``kind``, ``code`` and ``name``."""
+    airports = read_table(spark, data_dir, AIRPORTS).selectExpr("'airport' AS kind", "code", "name")
+    carriers = read_table(spark, data_dir, CARRIERS).selectExpr("'carrier'", "code", "description")
+    return airports.union(carriers)
+
+
+def month_labels(period: Period) -> list[str]:
+    """The labels of a period's monthly tables, such as ``2024_jan``."""
+    return [f"{month.year}_{MONTH_NAMES[month.month - 1]}" for month in period.months()]
+
+
+def union_months(spark: SparkSession, prefix: str, labels: Sequence[str]) -> DataFrame:
+    """Stack the catalog's monthly report tables ``prefix + label`` by column name.
+
+    Every month must have the core columns, which are cast to their declared types. Any other
+    column is null for the months that lack it. ``report_month`` is the label of a row's table.
     """
-    if not months:
+    if not labels:
         raise ValueError("name at least one month")
-    tables = [REPORTS.conform(spark.table(prefix + month)) for month in months]
-    return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
+    casts = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in CORE_COLUMNS.items()}
+
+    def month(label: str) -> DataFrame:
+        table = spark.table(prefix + label)
+        names = [name.lower() for name in table.columns if name.lower() != "report_month"]
+        typed = [casts.get(name, f"`{name}`") for name in names]
+        return REPORTS.conform(table.selectExpr(f"'{label}' AS report_month", *typed))
+
+    return reduce(
+        lambda stack, table: stack.unionByName(table, allowMissingColumns=True), map(month, labels)
+    )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from connrate.sources.files import OwnFolder
+from connrate.limits import SUMMARY_ROWS
+from connrate.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -26,9 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared one, which lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.remove_at_exit()
-    return str(folder)
+    return str(TemporaryFolder(spark, shared_folder(spark), purpose))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -44,8 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Materialize rows and compute one aggregate over them in the same pass."""
+def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+    """Materialize rows and compute one SQL aggregate over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
     return stored, observation.get["measure"]
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark a join's side of ``size`` rows for broadcast if that is at most ``SUMMARY_ROWS``.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    return F.broadcast(rows) if size <= SUMMARY_ROWS.of(rows.sparkSession) else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize the smaller side of a join, and broadcast it only if it proves small."""
+    return broadcast_if_small(*materialize_measured(rows))
