@@ -9,14 +9,20 @@ from __future__ import annotations
 from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
 from connrate.functions.features import CATEGORY_FEATURES, NUMERIC_FEATURES
 from connrate.limits import SUMMARY_ROWS
-from connrate.sources.local import collect_if_small, local_table
+from connrate.sources.local import local_table
 from connrate.sources.scratch import broadcast_if_small, materialize_measured
 
 # Put before every code, because Spark ML refuses an empty one and reserves one for unseen values.
@@ -49,14 +55,10 @@ def index_categories(train: DataFrame) -> DataFrame:
 
 def fit_encoder(train: DataFrame) -> PipelineModel:
     """Learn the stages that add the vector as ``features``."""
-    index = collect_if_small(index_categories(train).where("category IS NOT NULL"))
-    if index is None:
+    sizes = train.select(*map(F.approx_count_distinct, CATEGORY_FEATURES)).first()
+    if sum(sizes) > SUMMARY_ROWS.of(train.sparkSession):
         raise ValueError(f"too many different codes to encode one-hot; see {SUMMARY_ROWS.key}")
-    codes: dict[str, list[str]] = {}
-    for feature, _, category, _ in sorted(index):
-        codes.setdefault(feature, []).append(_CODE_MARK + category)
-
-    present = [name for name in CATEGORY_FEATURES if name in codes]
+    present = [name for name, size in zip(CATEGORY_FEATURES, sizes, strict=True) if size]
     marked, numbered, blocks = (
         [f"{name}_{form}" for name in present] for form in ("code", "index", "block")
     )
@@ -65,9 +67,7 @@ def fit_encoder(train: DataFrame) -> PipelineModel:
     if present:
         stages[:0] = [
             SQLTransformer(statement=f"SELECT *{marks} FROM __THIS__"),
-            StringIndexerModel.from_arrays_of_labels(
-                [codes[name] for name in present], marked, numbered, handleInvalid="keep"
-            ),
+            StringIndexer(inputCols=marked, outputCols=numbered, handleInvalid="keep"),
             OneHotEncoder(inputCols=numbered, outputCols=blocks),
         ]
     return Pipeline(stages=stages).fit(train)

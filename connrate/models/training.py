@@ -14,7 +14,7 @@ from connrate.functions.features import FEATURES, LABEL, NUMERIC_FEATURES
 from connrate.models.encoding import fit_encoder
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
 from connrate.session import map_concurrently, partitions_for
-from connrate.sources.scratch import shared_folder
+from connrate.sources.scratch import checkpointed
 
 # Equal training rows are dealt to the tasks in runs of this many.
 _RUN_ROWS = 1_000
@@ -58,20 +58,16 @@ class LabelledSet:
         """Learn the encoding once, and then several classifiers side by side."""
         if not self.has_both_classes:
             raise ValueError("the training rows must hold both made and missed connections")
-        spark = self.rows.sparkSession
-        # Boosting cuts its lineage in the context's checkpoint folder, which this makes sure of.
-        shared_folder(spark)
         encoder = fit_encoder(self.rows)
-        encoded = encoder.transform(self._in_fixed_order()).select("features", LABEL).persist()
+        # A fit runs hundreds of short stages, each of which would carry the whole lineage along.
+        encoded = checkpointed(encoder.transform(self._in_fixed_order()).select("features", LABEL))
 
         def fit_one(spec: ModelSpec) -> PipelineModel:
             classifier = spec.classifier(labelCol=LABEL, **spec.settings).fit(encoded)
-            return PipelineModel([*encoder.stages, classifier])
+            # A copy lacks the training summary, whose Spark session cannot always be serialized.
+            return PipelineModel([*encoder.stages, classifier.copy()])
 
-        try:
-            return map_concurrently(spark, fit_one, specs)
-        finally:
-            encoded.unpersist()
+        return map_concurrently(self.rows.sparkSession, fit_one, specs)
 
     def logistic_coefficients(self) -> dict[str, float]:
         """The unpenalised logistic regression on the numeric features, with its ``intercept``.

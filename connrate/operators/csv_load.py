@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file with a header: its field count, where each core column is, and any fault."""
     headers = lines.where("line_no = 1").withColumn("fields", split_fields(F.col("line_text")))
-    named = headers.selectExpr(
-        "file_id", f"transform(fields, field -> lower({field_text('field')})) AS names"
-    )
+    in_lower_case = f"translate({field_text('field')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    named = headers.selectExpr("file_id", f"transform(fields, field -> {in_lower_case}) AS names")
     faults = " ".join(
         f"WHEN array_position(names, '{name}') = 0 THEN 'header_lacks_{name}' "
         f"WHEN size(array_remove(names, '{name}')) < size(names) - 1 THEN 'header_repeats_{name}'"

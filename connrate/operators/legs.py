@@ -201,7 +201,8 @@ class Legs:
         Partitions of a known, bounded size are joined by hashing, which saves two sorts. If they
         are formed ``by`` only the leading keys, a merge join keeps the pairs in key order.
         """
-        partitions = partitions_for(self.spark, self.flight_count + more_rows)
+        # Spark would not keep a single partition for a join, but fall back on its default number.
+        partitions = max(2, partitions_for(self.spark, self.flight_count + more_rows))
         method = "merge" if by or partitions == MOST_PARTITIONS else "shuffle_hash"
         # Copies share their keys, so dropping them needs no shuffle besides the join's own.
         placed = self.on_both(

@@ -11,8 +11,21 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from connrate import limits
 from connrate.plans.definitions import with_shared_relations
 
+# Limits so low that the made-up tables take the ways meant for hot keys and huge groups.
+CRAMPED = {
+    limits.CROWDED_LEGS.key: 30,
+    limits.TILE_LEGS.key: 12,
+    limits.TALLY_CELLS.key: 20,
+    limits.TASK_ROWS.key: 150,
+    limits.MATRIX_AIRPORTS.key: 4,
+}
+
+# With this limit no summary may be collected or broadcast.
+NO_SUMMARIES = {limits.SUMMARY_ROWS.key: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
