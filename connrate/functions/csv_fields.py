@@ -6,35 +6,31 @@ that must quarantine faulty lines needs them refused, so the grammar is spelled
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_NUMBER_TEXT = {
-    "int": r"\A-?[0-9]{1,9}\z",
-    "double": r"\A-?[0-9]{1,9}(?:\.[0-9]++)?\z",
-}
+_NUMBER_TEXT = {"int": r"-?[0-9]{1,9}+", "double": r"-?[0-9]{1,9}+(?:\.[0-9]++)?"}
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
+    """The contents of a line's fields, without their quoting; null if the quoting is broken."""
     terminated = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(terminated, F.lit(rf"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
-        F.regexp_extract_all(terminated, F.lit(rf"({_FIELD}),"), 1),
+        terminated.rlike(rf"\A(?:{_FIELD},)++\z"), F.transform(fields, _unquoted)
     )
 
 
-def field_text(field: str) -> str:
-    """SQL for the content of a field without its quoting; null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL"""
-        f""" WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )
+def are_plain_numbers(types: Mapping[str, str]) -> Column:
+    """Whether each named text column is empty or a plain decimal of its type, 'int' or 'double'."""
+    pattern = ",".join(f"(?:{_NUMBER_TEXT[kind]})?" for kind in types.values())
+    return F.concat_ws(",", *types).rlike(rf"\A{pattern}\z")
 
 
-def is_malformed_number(column: str, type_name: str) -> Column:
-    """Whether text is not a plain decimal 'int' or 'double'; null for null text."""
-    return F.expr(f"{column} NOT RLIKE r'{_NUMBER_TEXT[type_name]}'")
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -38,11 +38,11 @@ def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
     """The probabilities if the response is read in one form, null for entries that lack one."""
     value = "array<double>" if per_class else "double"
     entry = f"struct<probability: {value}>" if in_object else value
-    schema = f"body struct<predictions: array<{entry}>>, characters int, unreadable string"
+    schema = f"body struct<predictions: array<{entry}>>, size int, unreadable string"
     # The parser ignores whatever follows the outermost object. Inside an envelope it cannot.
-    characters = F.length(response)
+    size = F.octet_length(response)
     envelope = F.concat(
-        F.lit('{"body":'), response, F.lit(',"characters":'), characters.cast("string"), F.lit("}")
+        F.lit('{"body":'), response, F.lit(',"size":'), size.cast("string"), F.lit("}")
     )
 
     def probabilities(parsed: Column) -> Column:
@@ -50,7 +50,7 @@ def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
         values = entries["probability"] if in_object else entries
         if per_class:
             values = F.transform(values, lambda each: F.when(_is_full(each), F.get(each, 1)))
-        return F.when(parsed["unreadable"].isNull() & (parsed["characters"] == characters), values)
+        return F.when(parsed["unreadable"].isNull() & (parsed["size"] == size), values)
 
     return _once(F.from_json(envelope, schema, _STRICT_JSON), probabilities)
 

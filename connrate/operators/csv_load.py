@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connrate.functions.csv_fields import field_text, is_malformed_number, split_fields
+from connrate.functions.csv_fields import are_plain_numbers, split_fields
+from connrate.session import is_read_by_few_tasks, partitions_for
 from connrate.sources.schemas import CORE_COLUMNS
 from connrate.sources.scratch import as_lookup
 
@@ -15,11 +16,14 @@ from connrate.sources.scratch import as_lookup
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Add the typed core columns to every line, or the ``reason`` why it is rejected.
 
-    A faulty header rejects its whole file; a sound one is consumed. Only the headers are shuffled
-    or broadcast, so a file of any length is parsed by as many tasks as read it.
+    A faulty header rejects its whole file; a sound one is consumed. The headers are joined to the
+    lines and no file is ever gathered, so one of any length is parsed by many tasks.
     """
-    with_layout = lines.join(as_lookup(_file_layouts(lines)), "file_id", "left")
-    body = with_layout.where("line_no != 1 OR header_fault IS NOT NULL")
+    layouts = as_lookup(_file_layouts(lines))
+    if is_read_by_few_tasks(lines):
+        tasks = partitions_for(lines.sparkSession, lines.count())
+        lines = lines.repartition(tasks, "file_id", "line_no")
+    body = lines.join(layouts, "file_id", "left").where("line_no != 1 OR header_fault IS NOT NULL")
     texts = body.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
         *lines.columns,
         """CASE WHEN header_fault IS NOT NULL THEN header_fault
@@ -27,26 +31,22 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
                 WHEN line_no < 1 THEN 'before_header'
                 WHEN fields IS NULL THEN 'broken_quoting'
                 WHEN size(fields) != field_count THEN 'wrong_field_count' END AS reason""",
-        *(f"{field_text(f'get(fields, at_{name})')} AS {name}" for name in CORE_COLUMNS),
+        *(f"get(fields, at_{name}) AS {name}" for name in CORE_COLUMNS),
     )
     numbers = {name: kind for name, kind in CORE_COLUMNS.items() if kind != "string"}
-    malformed = [
-        F.when(is_malformed_number(name, kind), f"malformed_{name}")
-        for name, kind in numbers.items()
+    malformed = F.when(~are_plain_numbers(numbers), "malformed_number")
+    values = [
+        f"CASE WHEN reason IS NULL AND {name} != '' THEN CAST({name} AS {kind}) END AS {name}"
+        for name, kind in CORE_COLUMNS.items()
     ]
-    judged = texts.withColumn("reason", F.coalesce("reason", *malformed))
-    return judged.withColumns(
-        {
-            name: F.expr(f"if(reason IS NULL, CAST({name} AS {kind}), NULL)")
-            for name, kind in numbers.items()
-        }
-    )
+    judged = texts.withColumn("reason", F.coalesce("reason", malformed))
+    return judged.selectExpr(*lines.columns, "reason", *values)
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file with a header: its field count, where each core column is, and any fault."""
     headers = lines.where("line_no = 1").withColumn("fields", split_fields(F.col("line_text")))
-    in_lower_case = f"translate({field_text('field')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    in_lower_case = f"translate(field, '{ascii_uppercase}', '{ascii_lowercase}')"
     named = headers.selectExpr("file_id", f"transform(fields, field -> {in_lower_case}) AS names")
     faults = " ".join(
         f"WHEN array_position(names, '{name}') = 0 THEN 'header_lacks_{name}' "

@@ -1,7 +1,7 @@
 """The two sides of the connection join, and their division into quiet and crowded hub-days.
 
 Only flights that share a hub and a flight date, a hub-day, can connect. Most hub-days are quiet:
-they have at most ``CROWDED_LEGS`` arrivals and departures, and one task deals with many of them.
+they have up to about ``CROWDED_LEGS`` arrivals and departures, and one task takes many of them.
 A crowded one may hold any share of all flights and is spread over many tasks.
 """
 
@@ -214,7 +214,7 @@ class Legs:
 def _find_crowded(flights: DataFrame, busiest_day: int) -> HubDays | None:
     """Estimate which hub-days are crowded. A wrong guess near the limit changes no result."""
     limit = CROWDED_LEGS.of(flights.sparkSession)
-    if 2 * busiest_day <= limit:
+    if busiest_day <= limit:
         return frozenset()
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sampled = flights.sample(fraction, seed=0)

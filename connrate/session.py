@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from math import ceil
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from connrate.limits import TASK_ROWS
 
@@ -47,6 +47,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, needed, min(cores, rows // _FEWEST_TASK_ROWS))
 
 
+def is_read_by_few_tasks(table: DataFrame) -> bool:
+    """Whether a scan may leave cores idle. A split is no smaller than a Parquet row group."""
+    return table.rdd.getNumPartitions() < 4 * table.sparkSession.sparkContext.defaultParallelism
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings to the actions inside the block, and restore the earlier ones after it."""

@@ -12,7 +12,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

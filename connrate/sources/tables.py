@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from connrate.session import configured
 from connrate.sources.files import SharedPath
 from connrate.sources.local import local_table
 from connrate.sources.readers import CATALOG_PREFIX
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table; empty if nothing has been written yet."""
@@ -49,26 +52,29 @@ class PartitionedTable:
     def read(self, values: Collection | None = None) -> DataFrame:
         """The whole table, or only some partitions without listing the files of the others."""
         if values is None:
-            return read_stored(self.spark, self.path, self.schema)
-        present = SharedPath(self.spark, self.path).names() & set(map(self._folder, values))
-        if not present:
+            folders = [self.path] if SharedPath(self.spark, self.path).exists() else []
+        else:
+            folders = self._folders_of(values)
+        if not folders:
             return local_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(present)))
+        # By default Spark starts a task for every partition that it lists.
+        with configured(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            return reader.parquet(*folders)
 
     def replace(self, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the other ones of ``values``."""
-        earlier_files = self._files(values)
+        earlier_files = self._files_of(values)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
-        stale_files = earlier_files and earlier_files & self._files(values)
-        stale_folders = {part for file in stale_files for part in file.split("/")}
-        for folder in stale_folders & set(map(self._folder, values)):
-            nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for folder, files in earlier_files.items():
+            if SharedPath(self.spark, folder).names() == files:
+                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
-    def _folder(self, value: object) -> str:
-        return f"{self.partition_by[0]}={value}"
+    def _folders_of(self, values: Collection) -> list[str]:
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        present = wanted and wanted & SharedPath(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in sorted(present)]
 
-    def _files(self, values: Collection) -> set[str]:
-        return set(self.read(values).inputFiles()) if values else set()
+    def _files_of(self, values: Collection) -> dict[str, set[str]]:
+        return {path: SharedPath(self.spark, path).names() for path in self._folders_of(values)}

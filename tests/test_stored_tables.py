@@ -53,7 +53,7 @@ def test_a_load_can_be_resumed_and_repeated(spark, odd_data, odd_rows, tmp_path)
     assert set(reasons) == {
         *("header_missing", "header_broken_quoting", "header_repeats_dest"),
         *("header_lacks_dest", "header_lacks_origin", "broken_quoting", "wrong_field_count"),
-        *("malformed_crs_dep_time", "malformed_dep_delay"),
+        "malformed_number",
     }
 
 
