@@ -76,7 +76,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--max-layover", type=int, help="longest layover in minutes")
     run.add_argument("--transfer", type=int, help="minutes needed to change gates")
     run.add_argument("--train-year", type=int, help="the year that models learn from")
-    run.add_argument("--test-months", type=int, help="months of the next year that judge them")
+    run.add_argument("--test-months", type=int, help="months of the next year that test them")
     return parser
 
 

@@ -31,4 +31,5 @@ def options_of(job: Job) -> list[str]:
 
 
 def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    arguments = inspect.getfullargspec(member).args if inspect.isfunction(member) else None
+    return arguments == ["spark", "data_dir"]

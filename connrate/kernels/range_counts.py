@@ -8,15 +8,16 @@ table of the departures gives its count with two lookups.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# One table spans at most this many minutes of actual time, which bounds its memory.
-_TABLE_MINUTES = 2048
+# One table spans this many different actual times, so that it stays in the processor's cache.
+_TABLE_TIMES = 256
 
+_BATCH_ROWS = 100_000
 _NO_MINUTE = 1 << 30
 
 
@@ -31,84 +32,122 @@ def count_tile(
     """Counts by the ``inbound`` and ``outbound`` columns and by ``band_start``, in batches.
 
     A band holds the layovers from one of the ``edges`` up to the next. ``transfers`` names the
-    counts of made connections and gives the transfer time of each.
+    counts of made connections and gives the transfer time of each. The tile holds the cells of
+    both sides, each with nulls in the other side's columns.
     """
-    is_arrival = pc.is_valid(tile["arr_minute"])
-    arrivals, arrival_keys, starts = _grouped(tile.filter(is_arrival), inbound)
-    lands, landed, copies = _times(arrivals, "arr", unknown=np.inf)
-    ready = {name: landed + minutes for name, minutes in transfers.items()}
-
-    departures = tile.filter(pc.invert(is_arrival))
-    table_no = pc.floor(pc.divide(departures["dep_actual"], _TABLE_MINUTES))
-    departures, departure_keys, cuts = _grouped(
-        departures.append_column("table_no", table_no), [*outbound, "table_no"]
-    )
-    departure_times = _times(departures, "dep", unknown=-np.inf)
-
-    for group, (first, last) in enumerate(pairwise(cuts)):
-        table = _DepartureTable(*(values[first:last] for values in departure_times))
-        rows = np.searchsorted(table.minutes, lands[:, None] + edges)
-        counts = {"pairs": table.count(rows)}
-        counts |= {name: table.count(rows, times) for name, times in ready.items()}
+    if tile["arr_minute"].null_count in (0, len(tile)):
+        return
+    arrivals = _Side(tile, "arr", inbound, unknown=np.inf)
+    departures = _Side(tile, "dep", outbound, unknown=-np.inf)
+    windows = _Probes(np.add.outer(edges, arrivals.minute))
+    ready = {name: _Probes(arrivals.actual + minutes) for name, minutes in transfers.items()}
+
+    def count_group(group: int) -> dict[str, np.ndarray]:
+        tables = list(_tables(departures, group, windows))
+        counts = {"pairs": sum(table.count() for table in tables)}
+        counts |= {name: sum(table.count(ready[name]) for table in tables) for name in ready}
         if layovers:
-            counts["layover_total"] = table.minute_total(rows) - counts["pairs"] * lands[:, None]
-        sums = {
-            name: np.add.reduceat(values * copies[:, None], starts[:-1])
-            for name, values in counts.items()
-        }
-        found = keys, bands = np.nonzero(sums["pairs"])
-        batch = {name: pa.array(values[found]) for name, values in sums.items()}
+            minutes = sum(table.minute_total() for table in tables)
+            counts["layover_total"] = minutes - counts["pairs"] * arrivals.minute
+        sums = {name: arrivals.per_group(np.add, n * arrivals.copies) for name, n in counts.items()}
         if layovers:
-            waits = table.first_minute(rows, ready["made"]) - lands[:, None]
-            shortest = np.minimum.reduceat(waits, starts[:-1])[found]
-            batch["shortest_made"] = pa.array(shortest, pa.int32(), mask=sums["made"][found] == 0)
-        batch["band_start"] = pa.array(np.take(edges, bands), pa.int32())
-        batch |= {name: arrival_keys[name].take(keys) for name in inbound}
-        batch |= {name: pa.repeat(departure_keys[name][group], len(keys)) for name in outbound}
-        yield batch
-
-
-class _DepartureTable:
-    """``counts[i, j]``: departures in the first i ``minutes`` that left at ``times[j]`` or later."""
-
-    def __init__(self, scheduled: np.ndarray, actual: np.ndarray, copies: np.ndarray) -> None:
-        self.minutes, row = np.unique(scheduled, return_inverse=True)
-        self.times, column = np.unique(actual, return_inverse=True)
-        self.counts = np.zeros((len(self.minutes) + 1, len(self.times) + 1), np.int64)
-        np.add.at(self.counts, (row + 1, column), copies)
-        latest_first = self.counts[:, ::-1]
-        np.cumsum(latest_first, axis=1, out=latest_first)
-        np.cumsum(self.counts, axis=0, out=self.counts)
-
-    def count(self, rows: np.ndarray, not_before: np.ndarray | None = None) -> np.ndarray:
-        """Departures between each two neighbouring ``rows``, or only those not gone too early."""
-        columns = 0 if not_before is None else np.searchsorted(self.times, not_before)[:, None]
-        return np.diff(self.counts[rows, columns])
-
-    def minute_total(self, rows: np.ndarray) -> np.ndarray:
-        """The sum of the scheduled minutes of the departures between neighbouring ``rows``."""
-        running = np.cumsum(np.diff(self.counts[:, 0]) * self.minutes)
-        return np.diff(np.append(0, running)[rows])
-
-    def first_minute(self, rows: np.ndarray, not_before: np.ndarray) -> np.ndarray:
-        """From each row but the last on, the first scheduled minute with a catchable departure."""
-        first = np.full(self.counts.shape, _NO_MINUTE, np.int32)
-        np.copyto(first[:-1], self.minutes[:, None], where=self.counts[1:] > self.counts[:-1])
-        np.minimum.accumulate(first[::-1], out=first[::-1])
-        return first[rows[:, :-1], np.searchsorted(self.times, not_before)[:, None]]
+            first = np.min([table.first_minute(ready["made"]) for table in tables], axis=0)
+            sums["shortest_made"] = arrivals.per_group(np.minimum, first - arrivals.minute)
+        found = band, group_a = np.nonzero(sums["pairs"])
+        where = {"band": band, "group_a": group_a, "group_b": np.full(len(band), group)}
+        return where | {name: values[found] for name, values in sums.items()}
+
+    groups_per_batch = _BATCH_ROWS // (len(arrivals.groups) * len(edges)) + 1
+    for groups in batched(range(len(departures.groups)), groups_per_batch):
+        parts = list(map(count_group, groups))
+        batch = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        batch["band_start"] = pa.array(np.take(edges, batch.pop("band")), pa.int32())
+        if layovers:
+            none_made = batch["made"] == 0
+            batch["shortest_made"] = pa.array(batch["shortest_made"], pa.int32(), mask=none_made)
+        keys = arrivals.keys_of(batch.pop("group_a")) | departures.keys_of(batch.pop("group_b"))
+        yield keys | batch
+
+
+class _Side:
+    """The arrivals or the departures of a tile, in ``groups`` of equal keys."""
+
+    def __init__(self, tile: pa.Table, event: str, keys: Sequence[str], unknown: float) -> None:
+        cells = tile.filter(pc.is_valid(tile[f"{event}_minute"]))
+        rows, bounds, self._keys = np.arange(len(cells)), [0, len(cells)], {}
+        if keys:
+            numbered = cells.append_column("row", pa.array(rows))
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            members = groups["row_list"].combine_chunks()
+            rows, bounds = members.flatten().to_numpy(), members.offsets.to_numpy()
+            self._keys = {name: groups[name].combine_chunks() for name in keys}
+        self._starts = bounds[:-1]
+        self.groups = [slice(*ends) for ends in pairwise(bounds)]
+        self.minute = cells[f"{event}_minute"].to_numpy()[rows]
+        self.actual = cells[f"{event}_actual"].fill_null(unknown).to_numpy()[rows]
+        self.copies = cells["copies"].to_numpy()[rows]
+
+    def per_group(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """Combine values that are given per band and cell into one per band and group."""
+        return combine.reduceat(values, self._starts, axis=1)
+
+    def keys_of(self, groups: np.ndarray) -> dict[str, pa.Array]:
+        """The key columns of the groups with these numbers."""
+        return {name: values.take(groups) for name, values in self._keys.items()}
+
 
+class _Probes:
+    """Values that are looked up in many tables, and are therefore sorted once."""
 
-def _grouped(
-    cells: pa.Table, keys: Sequence[str]
-) -> tuple[pa.Table, dict[str, pa.Array], np.ndarray]:
-    """The cells group by group, the keys of the groups, and where each group starts and ends."""
-    numbered = cells.append_column("row", pa.array(np.arange(len(cells))))
-    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
-    rows = groups["row_list"].combine_chunks()
-    group_keys = {name: groups[name].combine_chunks() for name in keys}
-    return cells.take(rows.flatten()), group_keys, rows.offsets.to_numpy()
+    def __init__(self, values: np.ndarray) -> None:
+        self._distinct, places = np.unique(values, return_inverse=True)
+        self._places = places.reshape(values.shape)
+
+    def below_in(self, ascending: np.ndarray) -> np.ndarray:
+        """For each value, how many entries of a sorted array are below it."""
+        return ascending.searchsorted(self._distinct).take(self._places)
+
+
+class _Table:
+    """A summed-area table of some departures. Its answers have a row for each band of layovers.
+
+    Entry (i, j) counts the departures in the first i scheduled minutes that really left at the
+    j-th actual time or later.
+    """
+
+    def __init__(
+        self, minute: np.ndarray, actual: np.ndarray, copies: np.ndarray, windows: _Probes
+    ) -> None:
+        self._minutes, self._times = np.unique(minute), np.unique(actual)
+        cells = np.zeros((len(self._minutes) + 1, len(self._times) + 1), np.int64)
+        places = self._minutes.searchsorted(minute) + 1, self._times.searchsorted(actual)
+        np.add.at(cells, places, copies)
+        cells[:, ::-1].cumsum(axis=1, out=cells[:, ::-1])
+        self._sums = cells.cumsum(axis=0, out=cells)
+        self._edges = windows.below_in(self._minutes)
+
+    def count(self, ready: _Probes | None = None) -> np.ndarray:
+        """The departures in each band, or only those not gone before an arrival is ready."""
+        column = ready.below_in(self._times) if ready else 0
+        return np.diff(self._sums.take(self._edges * self._sums.shape[1] + column), axis=0)
+
+    def minute_total(self) -> np.ndarray:
+        """The sum of the scheduled minutes of the departures in each band."""
+        running = np.cumsum(np.diff(self._sums[:, 0]) * self._minutes)
+        return np.diff(np.append(0, running).take(self._edges), axis=0)
+
+    def first_minute(self, ready: _Probes) -> np.ndarray:
+        """From the start of each band on, the first scheduled minute with a catchable departure."""
+        first = np.full(self._sums.shape, _NO_MINUTE, np.int32)
+        np.copyto(first[:-1], self._minutes[:, None], where=self._sums[1:] > self._sums[:-1])
+        np.minimum.accumulate(first[::-1], out=first[::-1])
+        return first[self._edges[:-1], ready.below_in(self._times)]
 
 
-def _times(cells: pa.Table, event: str, unknown: float) -> tuple[np.ndarray, ...]:
-    actual = cells[f"{event}_actual"].fill_null(unknown)
-    return cells[f"{event}_minute"].to_numpy(), actual.to_numpy(), cells["copies"].to_numpy()
+def _tables(departures: _Side, group: int, windows: _Probes) -> Iterator[_Table]:
+    """The tables that together hold one group of departures."""
+    rows = departures.groups[group]
+    cells = departures.minute[rows], departures.actual[rows], departures.copies[rows]
+    table_no = np.unique(cells[1]).searchsorted(cells[1]) // _TABLE_TIMES
+    for number in range(table_no.max() + 1):
+        yield _Table(*(values[table_no == number] for values in cells), windows)

@@ -48,14 +48,14 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1").withColumn("fields", split_fields(F.col("line_text")))
     in_lower_case = f"translate(field, '{ascii_uppercase}', '{ascii_lowercase}')"
     named = headers.selectExpr("file_id", f"transform(fields, field -> {in_lower_case}) AS names")
-    faults = " ".join(
-        f"WHEN array_position(names, '{name}') = 0 THEN 'header_lacks_{name}' "
-        f"WHEN size(array_remove(names, '{name}')) < size(names) - 1 THEN 'header_repeats_{name}'"
-        for name in CORE_COLUMNS
-    )
+    core = f"array{tuple(CORE_COLUMNS)}"
+    lacking = f"array_except({core}, names)"
+    repeated = f"filter({core}, name -> size(array_remove(names, name)) < size(names) - 1)"
     return named.selectExpr(
         "file_id",
         "size(names) AS field_count",
-        f"CASE WHEN names IS NULL THEN 'header_broken_quoting' {faults} END AS header_fault",
+        f"""coalesce(CASE WHEN names IS NULL THEN 'header_broken_quoting' END,
+                     'header_lacks_' || get({lacking}, 0),
+                     'header_repeats_' || get({repeated}, 0)) AS header_fault""",
         *(f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in CORE_COLUMNS),
     )

@@ -24,7 +24,7 @@ from connrate.sources.scratch import materialize
 
 HUB_DAY = ("flight_date", "hub")
 
-type HubDays = frozenset[tuple[date, str]]
+type HubDaySizes = Mapping[tuple[date, str], int]
 type Carried = Sequence[str | Column]
 
 # The size of a hub-day is estimated from a sample that has this many legs at the crowding limit.
@@ -37,13 +37,13 @@ _REPORT = "leg_report_id"
 class Timetable:
     """Flights with a date and times in minutes, and how they spread over days and hubs.
 
-    ``crowded`` is None if there are too many crowded hub-days to broadcast their list. All are
-    then treated as crowded, which is right for any size.
+    ``crowded`` has the estimated legs of each crowded hub-day. It is None if there are too many to
+    broadcast their list; all hub-days are then treated as crowded, which is right for any size.
     """
 
     flights: DataFrame
     days: Mapping[date, int]
-    crowded: HubDays | None
+    crowded: HubDaySizes | None
 
     @classmethod
     def flown(cls, reports: DataFrame, period: Period | None = None) -> Timetable:
@@ -71,7 +71,7 @@ class Timetable:
         return Timetable(
             self.flights.where(period.covers()),
             {day: flights for day, flights in self.days.items() if day in period},
-            self.crowded and frozenset(each for each in self.crowded if each[0] in period),
+            self.crowded and {key: legs for key, legs in self.crowded.items() if key[0] in period},
         )
 
     def legs(
@@ -114,7 +114,7 @@ class Legs:
     departures: DataFrame
     rules: ConnectionRules
     days: Mapping[date, int]
-    crowded: HubDays | None
+    crowded: HubDaySizes | None
     keys: tuple[str, ...] = HUB_DAY
 
     @property
@@ -174,26 +174,26 @@ class Legs:
             departures=mirror(self.arrivals, "arr", "dep"),
         )
 
-    def split(self) -> tuple[Legs, Legs | None]:
+    def split(self, above: int = 0) -> tuple[Legs, Legs | None]:
         """The legs of quiet hub-days, and the cells of crowded ones or None if there are none.
 
-        A cell is a group of identical legs with its size, ``copies``.
+        A cell is a group of identical legs with its size, ``copies``. Crowded hub-days with at most
+        ``above`` legs stay among the quiet ones.
         """
         if self.crowded is None:
             quiet, crowded = replace(self.where("false", "false"), days={}), self
-        elif self.crowded:
-            schema = "flight_date date, hub string"
-            listed = F.broadcast(local_table(self.spark, self.crowded, schema))
+        elif chosen := [hub_day for hub_day, legs in self.crowded.items() if legs > above]:
+            listed = F.broadcast(local_table(self.spark, chosen, "flight_date date, hub string"))
             quiet = self.on_both(lambda side: side.join(listed, list(HUB_DAY), "left_anti"))
             crowded = self.on_both(lambda side: side.join(listed, list(HUB_DAY), "left_semi"))
         else:
             return self, None
-        arrivals, departures = map_concurrently(
-            self.spark,
-            lambda side: materialize(collapse_copies(_one_per_report(side))),
-            (crowded.arrivals, crowded.departures),
-        )
-        return quiet, replace(crowded, arrivals=arrivals, departures=departures)
+        return quiet, crowded.on_both(lambda side: collapse_copies(_one_per_report(side)))
+
+    def stored(self) -> Legs:
+        """Materialize both sides, for a step that reads them more than once."""
+        sides = map_concurrently(self.spark, materialize, (self.arrivals, self.departures))
+        return replace(self, arrivals=sides[0], departures=sides[1])
 
     def colocated(self, more_rows: int = 0, by: Sequence[str] = ()) -> Legs:
         """Shuffle both sides for the join, allowing for ``more_rows`` besides the flights.
@@ -211,17 +211,17 @@ class Legs:
         return replace(placed, departures=placed.departures.hint(method))
 
 
-def _find_crowded(flights: DataFrame, busiest_day: int) -> HubDays | None:
+def _find_crowded(flights: DataFrame, busiest_day: int) -> HubDaySizes | None:
     """Estimate which hub-days are crowded. A wrong guess near the limit changes no result."""
     limit = CROWDED_LEGS.of(flights.sparkSession)
     if busiest_day <= limit:
-        return frozenset()
+        return {}
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sampled = flights.sample(fraction, seed=0)
     legs = sampled.selectExpr("flight_date", "explode(array(origin, dest)) AS hub")
     sizes = legs.groupBy(*HUB_DAY).count().where(f"hub IS NOT NULL AND count > {limit * fraction}")
-    found = collect_if_small(sizes.drop("count"))
-    return None if found is None else frozenset(map(tuple, found))
+    found = collect_if_small(sizes)
+    return None if found is None else {(day, hub): int(n / fraction) for day, hub, n in found}
 
 
 def _one_per_report(side: DataFrame) -> DataFrame:

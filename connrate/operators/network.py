@@ -183,6 +183,6 @@ def sum_along_routes(routes: DataFrame, root: DataFrame) -> DataFrame:
             .join(reached, "airport", "left_anti")
             .selectExpr("airport", str(hops), "best.origin", "best.total_shift")
         )
-        reached, farthest = materialize_measured(reached.union(level).hint("rebalance"), "max(hops)")
+        reached, farthest = materialize_measured(reached.union(level), "max(hops)")
         if farthest != hops:
             return reached

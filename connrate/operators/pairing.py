@@ -7,8 +7,10 @@ date, minute or group of copies then falls to a single task. Both kinds go throu
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 from math import ceil
 from typing import Literal, NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from connrate.functions.clock import DAY_MINUTES, flight_month
 from connrate.functions.draws import row_hash
 from connrate.functions.features import LABEL, layover_minutes, made_connection
-from connrate.limits import TASK_ROWS, TILE_LEGS
+from connrate.limits import CROWDED_LEGS, TASK_ROWS, TILE_LEGS
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
 from connrate.operators.legs import HUB_DAY, Legs
 from connrate.operators.tiles import Tiling, in_tiles
@@ -32,6 +34,9 @@ KEEP_CLUSTERING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 type Cluster = Literal["flight_date", "flight_month"]
 
+# A hub-day is tiled from this many times the legs that make it crowded.
+_TILED_FROM = 3
+
 _SLOT_MINUTES = 60
 _NO_TILE = -1
 _PLACEMENT = ("slot", "first_slot", "tile", "lane", "flight_month")
@@ -56,7 +61,7 @@ def pair_legs(
     laid out. With ``clustered_by``, the pairs of a date or month come from few tasks and in order,
     so a table partitioned that way is written, under ``KEEP_CLUSTERING``, without moving any pair.
     """
-    quiet, cells = legs.split()
+    quiet, cells = _split(legs)
     if cells is None and not identified:
         return _join(_place(quiet, None, clustered_by))
 
@@ -74,7 +79,7 @@ def pair_legs(
 
 def weighted_pairs(legs: Legs, spans: tuple[Span, Span] | None = None) -> DataFrame:
     """Connections as from ``pair_legs``, except that a row stands for ``pairs`` identical ones."""
-    quiet, cells = legs.split()
+    quiet, cells = _split(legs)
     if cells is None:
         return join_quiet(quiet).selectExpr("*", "1L AS pairs")
     tiling = _in_time_tiles(cells, spans or _window_spans(legs.rules))
@@ -113,12 +118,19 @@ def across_midnight(legs: Legs) -> Legs:
         .where(f"arr_minute + {legs.rules.min_layover} <= {DAY_MINUTES}")
     )
     reach = [timedelta(days) for days in range(3 + legs.rules.max_layover // DAY_MINUTES)]
-    crowded = legs.crowded and frozenset(
-        (min(day, date.max - later) + later, hub) for day, hub in legs.crowded for later in reach
-    )
+    crowded = None if legs.crowded is None else Counter()
+    for ((day, hub), size), later in product((legs.crowded or {}).items(), reach):
+        fed = min(day, date.max - later) + later, hub
+        crowded[fed] = max(crowded[fed], size)
     return replace(legs, arrivals=arrivals, crowded=crowded)
 
 
+def _split(legs: Legs) -> tuple[Legs, Legs | None]:
+    """Pairs have to be listed either way, so tiles pay off only for the more crowded hub-days."""
+    quiet, cells = legs.split(above=_TILED_FROM * CROWDED_LEGS.of(legs.spark))
+    return quiet, cells and cells.stored()
+
+
 def _place(quiet: Legs, tiling: Tiling | None, clustered_by: Cluster | None = None) -> Legs:
     """Shuffle the quiet legs and the tiles of the crowded ones to where they are joined."""
     legs, more_rows = quiet, 0

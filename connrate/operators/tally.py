@@ -88,7 +88,11 @@ def _count_in_tiles(
 ) -> DataFrame:
     inbound = [name for name in cells.arrivals.columns if name not in _LEG_MEASURES]
     outbound = [name for name in cells.departures.columns if name not in (*_LEG_MEASURES, *inbound)]
-    tiled, rows, _ = in_tiles(cells, TALLY_CELLS.of(cells.spark))
+    tile_size = TALLY_CELLS.of(cells.spark)
+    if cells.crowded and max(cells.crowded.values()) <= tile_size:
+        tiled, rows = cells, sum(cells.crowded.values())
+    else:
+        tiled, rows, _ = in_tiles(cells.stored(), tile_size)
     both = tiled.arrivals.unionByName(tiled.departures, allowMissingColumns=True)
 
     types = {name: kind for name, kind in both.dtypes if name in (*inbound, *outbound)}

@@ -112,7 +112,7 @@ def pair_preview(
             break
     rows = first.selectExpr("*", f"explode(sequence(1, least(pairs, {size})))")
     row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
-    return rows.select(row_no, *_PREVIEW_COLUMNS).where(f"row_no <= {size}")
+    return rows.orderBy(*order).limit(size).select(row_no, *_PREVIEW_COLUMNS)
 
 
 def _described_legs(reports: DataFrame, rules: ConnectionRules, *carried: str) -> Legs:

@@ -25,21 +25,20 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies merge before the join, so a case has at most one row per model.
     """
     scores = read_known_scores(spark, data_dir).select("case_id", "model_name", LABEL, "p1")
-    judged = scores.distinct().withColumn("is_right", predicted_label() == F.col(LABEL))
-    first, second = (
-        judged.selectExpr("case_id", f"model_name model_{side}", f"p1 p1_{side}", f"is_right {side}")
-        for side in "ab"
-    )
+    is_right = predicted_label() == F.col(LABEL)
+    calls = scores.distinct().select("case_id", "model_name", "p1", is_right)
+    first = calls.toDF("case_id", "model_a", "p1_a", "right_a")
+    second = calls.toDF("case_id", "model_b", "p1_b", "right_b")
     return (
         first.join(second, "case_id")
         .where("model_a < model_b")
         .groupBy("model_a", "model_b")
         .agg(
             F.expr("count(*) AS shared_cases"),
-            F.expr("count_if(a AND b) AS both_right"),
-            F.expr("count_if(a AND NOT b) AS only_a_right"),
-            F.expr("count_if(b AND NOT a) AS only_b_right"),
-            F.expr("count_if(NOT a AND NOT b) AS both_wrong"),
+            F.expr("count_if(right_a AND right_b) AS both_right"),
+            F.expr("count_if(right_a AND NOT right_b) AS only_a_right"),
+            F.expr("count_if(right_b AND NOT right_a) AS only_b_right"),
+            F.expr("count_if(NOT right_a AND NOT right_b) AS both_wrong"),
             F.expr("avg(abs(p1_a - p1_b)) AS mean_abs_gap"),
         )
     )

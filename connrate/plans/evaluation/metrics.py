@@ -66,7 +66,8 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                      1, 0, made - true_pos, made, 1, 1, true_pos, made)
             AS ({LABEL}, prediction, row_count, label_rows)""",
     )
-    return cells.selectExpr("* EXCEPT (label_rows)", "try_divide(row_count, label_rows) label_share")
+    share = F.try_divide("row_count", "label_rows")
+    return cells.withColumn("label_share", share).drop("label_rows")
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

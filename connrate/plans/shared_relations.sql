@@ -36,7 +36,8 @@ WITH dated AS (
     SELECT * FROM reports WHERE is_flown
 ), winners AS (
     SELECT * FROM revisions
-    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY revised_at DESC, revision_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY report_id ORDER BY revised_at DESC, revision_id DESC) = 1
 ), scheduled_pairs AS (
     SELECT a.flight_date, a.data_split, a.dest AS hub, a.origin AS origin_a, b.dest AS dest_b,
            a.report_id AS report_id_a, b.report_id AS report_id_b,

@@ -1,4 +1,4 @@
-"""Train, judge, log and save the models."""
+"""Train, evaluate, log and save the models."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from connrate.sources.files import SharedPath
+from connrate.sources.local import local_table
 from connrate.sources.readers import table_path
 from connrate.sources.schemas import TableSchema
 from connrate.sources.tables import PartitionedTable
 
+type Transformation = Callable[[DataFrame], DataFrame]
+
 # Without a number of files, a batch takes this many bytes of input for each core.
 _BYTES_PER_CORE = 512 << 20
 
@@ -42,6 +46,11 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
 
 
+def schema_after(prepare: Transformation, stream: DataFrame) -> StructType:
+    """The schema of the stream's batches after a transformation that may run Spark jobs."""
+    return prepare(local_table(stream.sparkSession, [], stream.schema)).schema
+
+
 def month_of(column: str) -> Column:
     """The ``month`` by which streamed rows are stored, as yyyymm; 0 for a null date."""
     return F.expr(f"coalesce(year({column}) * 100 + month({column}), 0) AS month")
@@ -92,33 +101,48 @@ class BatchTable:
         return Arrivals(self.read(months).where(f"batch = {batch}"), months)
 
 
-def keep_running_totals(
-    stream: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    group: Sequence[str],
-    measures: Mapping[str, tuple[str, str]],
-    finish: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Keep a table of aggregates per ``group`` current, counting rows with equal ``keys`` once.
+@dataclass(frozen=True)
+class RunningTotals:
+    """Aggregates per ``group`` over a stream, in which rows with equal ``keys`` count once.
 
-    ``measures`` gives each total its SQL aggregate over rows and the function that merges two such
-    totals. A batch stores the totals of its new rows, merges those of all batches for the months it
-    touches, and replaces these months of the result table with what ``finish`` makes of them.
+    ``prepare`` turns a batch into the rows to count, with their ``month``. ``measures`` gives each
+    total its SQL aggregate over rows and the function that merges two such totals. ``finish`` turns
+    merged totals into rows of the result.
     """
-    spark, group = stream.sparkSession, ["month", *group]
-    of_rows = [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in measures.items()]
-    of_totals = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in measures.items()]
-    shape = stream.groupBy(*group).agg(*of_rows)
-    seen = BatchTable(spark, f"{folder}/seen", stream.schema)
-    increments = BatchTable(spark, f"{folder}/increments", shape.schema)
-    result = PartitionedTable(spark, f"{folder}/result", finish(shape).schema, ("month",))
-
-    def update(rows: DataFrame, batch: int) -> None:
-        new, months = seen.add_unseen(rows, keys, batch)
-        increments.write(new.groupBy(*group).agg(*of_rows), batch)
-        merged = increments.read(months).groupBy(*group).agg(*of_totals)
-        result.replace(finish(merged).hint("rebalance", "month"))
-
-    run_batches(stream, folder, update)
-    return result.read().drop("month")
+
+    prepare: Transformation
+    keys: Sequence[str]
+    group: Sequence[str]
+    measures: Mapping[str, tuple[str, str]]
+    finish: Transformation
+
+    def keep_current(self, stream: DataFrame, folder: str) -> DataFrame:
+        """Update the result table after every waiting batch, and return it.
+
+        A batch stores the totals of its new rows. The months that it touches are then rebuilt from
+        the totals of all batches, which are far fewer than the rows.
+        """
+        spark = stream.sparkSession
+        no_rows = local_table(spark, [], schema_after(self.prepare, stream))
+        no_totals = self._totals_of(no_rows)
+        seen = BatchTable(spark, f"{folder}/seen", no_rows.schema)
+        increments = BatchTable(spark, f"{folder}/increments", no_totals.schema)
+        schema = self.finish(no_totals).schema
+        result = PartitionedTable(spark, f"{folder}/result", schema, ("month",))
+
+        def update(rows: DataFrame, batch: int) -> None:
+            new, months = seen.add_unseen(self.prepare(rows), self.keys, batch)
+            increments.write(self._totals_of(new), batch)
+            current = self.finish(self._merged(increments.read(months)))
+            result.replace(current.hint("rebalance", "month"))
+
+        run_batches(stream, folder, update)
+        return result.read().drop("month")
+
+    def _totals_of(self, rows: DataFrame) -> DataFrame:
+        totals = [f"{aggregate} AS {name}" for name, (aggregate, _) in self.measures.items()]
+        return rows.groupBy("month", *self.group).agg(*map(F.expr, totals))
+
+    def _merged(self, totals: DataFrame) -> DataFrame:
+        merged = [f"{merge}({name}) AS {name}" for name, (_, merge) in self.measures.items()]
+        return totals.groupBy("month", *self.group).agg(*map(F.expr, merged))

@@ -14,29 +14,13 @@ from connrate.plans.serving.predictions import saved_model
 from connrate.rules import DEFAULT_ADVICE, LayoverAdvice
 from connrate.sources.schemas import SCENARIOS, SCORES
 from connrate.sources.scratch import output_folder
-from connrate.streaming.batches import (
-    BatchTable,
-    keep_running_totals,
-    month_of,
-    read_stream,
-    run_batches,
-)
+from connrate.streaming.batches import BatchTable, RunningTotals, month_of, read_stream, run_batches
 
 _ANSWERS = (
     "scenario_id bigint, safe_layover int, reached boolean, p1_at_safe double, best_p1 double,"
     " month int"
 )
 
-_MONITOR_MEASURES = {
-    "cases": ("count(*)", "sum"),
-    "incomplete": (f"count_if({LABEL} IS NULL OR p1 IS NULL)", "sum"),
-    "true_pos": (f"count_if(prediction = 1 AND {LABEL} = 1)", "sum"),
-    "false_pos": (f"count_if(prediction = 1 AND {LABEL} = 0)", "sum"),
-    "true_neg": (f"count_if(prediction = 0 AND {LABEL} = 0)", "sum"),
-    "false_neg": (f"count_if(prediction = 0 AND {LABEL} = 1)", "sum"),
-    "squared_error": (f"sum(pow(p1 - {LABEL}, 2))", "sum"),
-}
-
 
 def stream_scenario_risk(
     spark: SparkSession,
@@ -80,20 +64,37 @@ def stream_model_monitor(
 
     Cases without an outcome or a score are counted as ``incomplete`` and not judged.
     """
-    scores = read_stream(spark, data_dir, SCORES, files_per_batch).select(
+    monitor = RunningTotals(
+        prepare=_predictions_by_day,
+        keys=["case_id", "model_name"],
+        group=["model_name", "score_date"],
+        measures={
+            "cases": ("count(*)", "sum"),
+            "incomplete": (f"count_if({LABEL} IS NULL OR p1 IS NULL)", "sum"),
+            "true_pos": (f"count_if(prediction = 1 AND {LABEL} = 1)", "sum"),
+            "false_pos": (f"count_if(prediction = 1 AND {LABEL} = 0)", "sum"),
+            "true_neg": (f"count_if(prediction = 0 AND {LABEL} = 0)", "sum"),
+            "false_neg": (f"count_if(prediction = 0 AND {LABEL} = 1)", "sum"),
+            "squared_error": (f"sum(pow(p1 - {LABEL}, 2))", "sum"),
+        },
+        finish=_with_rates,
+    )
+    scores = read_stream(spark, data_dir, SCORES, files_per_batch)
+    return monitor.keep_current(scores, f"{output_folder(spark, output_dir)}/model_monitor")
+
+
+def _predictions_by_day(scores: DataFrame) -> DataFrame:
+    return scores.select(
         *("case_id", "model_name", LABEL, "p1"),
         predicted_label().alias("prediction"),
         F.expr("CAST(scored_at AS date) AS score_date"),
         month_of("scored_at"),
     )
 
-    def with_rates(totals: DataFrame) -> DataFrame:
-        return totals.selectExpr(
-            "* EXCEPT (squared_error)",
-            "try_divide(true_pos + true_neg, cases - incomplete) AS accuracy",
-            "try_divide(squared_error, cases - incomplete) AS brier",
-        )
 
-    folder = f"{output_folder(spark, output_dir)}/model_monitor"
-    keys, group = ["case_id", "model_name"], ["model_name", "score_date"]
-    return keep_running_totals(scores, folder, keys, group, _MONITOR_MEASURES, with_rates)
+def _with_rates(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        "* EXCEPT (squared_error)",
+        "try_divide(true_pos + true_neg, cases - incomplete) AS accuracy",
+        "try_divide(squared_error, cases - incomplete) AS brier",
+    )

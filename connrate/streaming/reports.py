@@ -5,25 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connrate.functions.clock import parse_flight_date, timestamp_at
+from connrate.functions.clock import timestamp_at
 from connrate.functions.features import GOLD_COLUMNS
 from connrate.operators.copies import stack
-from connrate.operators.flights import completed, count_by_date, on_dates, with_minutes
+from connrate.operators.flights import (
+    Calendar,
+    completed,
+    count_by_date,
+    on_dates,
+    with_minutes,
+    with_timeline,
+)
 from connrate.operators.gold import GOLD_SCHEMA, feature_legs, with_features
 from connrate.operators.legs import Timetable
 from connrate.operators.pairing import pair_legs
 from connrate.operators.revisions import ReportTable
 from connrate.rules import DEFAULT_RULES, ConnectionRules
 from connrate.sources.readers import read_reports
-from connrate.sources.schemas import REPORTS, REVISIONS
+from connrate.sources.schemas import CORE_COLUMNS, REPORTS, REVISIONS
 from connrate.sources.scratch import output_folder
 from connrate.sources.tables import PartitionedTable
 from connrate.streaming.batches import (
     BatchTable,
-    keep_running_totals,
+    RunningTotals,
     month_of,
     read_stream,
     run_batches,
+    schema_after,
 )
 
 _STATUS = """
@@ -33,13 +41,7 @@ _STATUS = """
          WHEN diverted != 0 THEN 'diverted'
          ELSE 'flown' END"""
 
-_TRAFFIC_MEASURES = {
-    "scheduled": ("count(*)", "sum"),
-    "cancellations": ("count_if(cancelled = 1)", "sum"),
-    "departed": ("count(delay)", "sum"),
-    "total_delay": ("sum(delay)", "sum"),
-    "max_dep_delay": ("max(delay)", "max"),
-}
+_READ = ("report_id", *CORE_COLUMNS)
 
 
 def stream_report_ingest(
@@ -49,20 +51,28 @@ def stream_report_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving reports to a flight table, each once, with its status and how late it came."""
+    """Append arriving reports to a flight table, each once, with its status and its lateness."""
     folder = f"{output_folder(spark, output_dir)}/report_ingest"
-    schedule = {"schedule_dep": timestamp_at("dep_minute"), "schedule_arr": timestamp_at("arr_minute")}
-    flights = _flight_stream(spark, data_dir, files_per_batch).withColumns(schedule).select(
+    reports = read_stream(spark, data_dir, REPORTS, files_per_batch).select(*_READ, "loaded_at")
+    table = BatchTable(spark, f"{folder}/flights", schema_after(_with_status, reports))
+
+    def append(rows: DataFrame, batch: int) -> None:
+        table.add_unseen(_with_status(rows), ["report_id"], batch)
+
+    run_batches(reports, folder, append)
+    return table.read().drop("month", "batch")
+
+
+def _with_status(reports: DataFrame) -> DataFrame:
+    return with_timeline(reports).select(
         "report_id",
         "flight_date",
-        *schedule,
+        "schedule_dep",
+        "schedule_arr",
         F.expr(f"{_STATUS} AS status"),
         F.expr("datediff(CAST(loaded_at AS date), flight_date) AS load_lag_days"),
         month_of("flight_date"),
     )
-    table = BatchTable(spark, f"{folder}/flights", flights.schema)
-    run_batches(flights, folder, lambda rows, batch: table.add_unseen(rows, ["report_id"], batch))
-    return table.read().drop("month", "batch")
 
 
 def stream_hub_traffic(
@@ -73,27 +83,38 @@ def stream_hub_traffic(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep departures, cancellations and delays per airport and hour, as a view of congestion."""
-    departures = (
-        _flight_stream(spark, data_dir, files_per_batch)
-        .select(
-            "report_id",
-            F.expr("origin AS airport"),
-            timestamp_at("dep_minute - dep_minute % 60").alias("hour_start"),
-            "cancelled",
-            F.expr("if(cancelled = 0, dep_delay, NULL) AS delay"),
-        )
-        .where("airport IS NOT NULL AND hour_start IS NOT NULL")
-        .select("*", month_of("hour_start"))
+    traffic = RunningTotals(
+        prepare=_departures_by_hour,
+        keys=["report_id"],
+        group=["airport", "hour_start"],
+        measures={
+            "scheduled": ("count(*)", "sum"),
+            "cancellations": ("count_if(cancelled = 1)", "sum"),
+            "departed": ("count(delay)", "sum"),
+            "total_delay": ("sum(delay)", "sum"),
+            "max_dep_delay": ("max(delay)", "max"),
+        },
+        finish=_with_mean_delay,
     )
+    reports = read_stream(spark, data_dir, REPORTS, files_per_batch).select(*_READ)
+    return traffic.keep_current(reports, f"{output_folder(spark, output_dir)}/hub_traffic")
 
-    def with_mean(totals: DataFrame) -> DataFrame:
-        means = totals.withColumn("total_delay", F.expr("try_divide(total_delay, departed)"))
-        return means.withColumnRenamed("total_delay", "mean_dep_delay")
 
-    folder = f"{output_folder(spark, output_dir)}/hub_traffic"
-    return keep_running_totals(
-        departures, folder, ["report_id"], ["airport", "hour_start"], _TRAFFIC_MEASURES, with_mean
+def _departures_by_hour(reports: DataFrame) -> DataFrame:
+    flights = with_minutes(Calendar.of(reports).dated_reports())
+    departures = flights.dropna(subset=["origin", "dep_minute"]).select(
+        "report_id",
+        F.expr("origin AS airport"),
+        timestamp_at("dep_minute - dep_minute % 60").alias("hour_start"),
+        "cancelled",
+        F.expr("if(cancelled = 0, dep_delay, NULL) AS delay"),
     )
+    return departures.select("*", month_of("hour_start"))
+
+
+def _with_mean_delay(totals: DataFrame) -> DataFrame:
+    means = totals.withColumn("total_delay", F.expr("try_divide(total_delay, departed)"))
+    return means.withColumnRenamed("total_delay", "mean_dep_delay")
 
 
 def stream_connection_features(
@@ -110,17 +131,13 @@ def stream_connection_features(
     the earlier arrivals, so every pair forms exactly once.
     """
     folder = f"{output_folder(spark, output_dir)}/connection_features"
-    flights = completed(_flight_stream(spark, data_dir, files_per_batch)).select(
-        *("report_id", "flight_date", "op_unique_carrier", "origin", "dest"),
-        *("dep_minute", "dep_actual", "arr_minute", "arr_actual"),
-        month_of("flight_date"),
-    )
-    stored = BatchTable(spark, f"{folder}/flights", flights.schema)
+    reports = read_stream(spark, data_dir, REPORTS, files_per_batch).select(*_READ)
+    stored = BatchTable(spark, f"{folder}/flights", schema_after(_flown_flights, reports))
     schema = f"report_id_a bigint, report_id_b bigint, {GOLD_SCHEMA}, batch bigint"
     features = PartitionedTable(spark, f"{folder}/features", schema, ("batch",))
 
     def connect(rows: DataFrame, batch: int) -> None:
-        new, months = stored.add_unseen(rows, ["report_id"], batch)
+        new, months = stored.add_unseen(_flown_flights(rows), ["report_id"], batch)
         timetable = Timetable.of_flights(on_dates(stored.read(months), count_by_date(new)))
         legs = feature_legs(timetable, rules, carried=["report_id", "batch"])
         meetings = [legs.where(arrivals=f"batch_a = {batch}")]
@@ -131,10 +148,18 @@ def stream_connection_features(
             pairs.selectExpr("report_id_a", "report_id_b", *GOLD_COLUMNS, f"{batch} AS batch")
         )
 
-    run_batches(flights, folder, connect)
+    run_batches(reports, folder, connect)
     return features.read().drop("batch")
 
 
+def _flown_flights(reports: DataFrame) -> DataFrame:
+    return with_minutes(Calendar.of(completed(reports)).dated_reports()).select(
+        *("report_id", "flight_date", "op_unique_carrier", "origin", "dest"),
+        *("dep_minute", "dep_actual", "arr_minute", "arr_actual"),
+        month_of("flight_date"),
+    )
+
+
 def stream_report_revisions(
     spark: SparkSession,
     data_dir: str,
@@ -155,8 +180,3 @@ def stream_report_revisions(
         *("report_id", "revisions", "revision_id", "withdrawn"),
         *("fl_date", "cancelled", "dep_delay", "arr_delay"),
     )
-
-
-def _flight_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    reports = read_stream(spark, data_dir, REPORTS, files_per_batch)
-    return with_minutes(reports.withColumn("flight_date", parse_flight_date()))

@@ -56,7 +56,7 @@ def write_table(folder: Path, name: str, rows: Sequence[Mapping], part: int = 0)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: Sequence[Mapping]) -> str:
-    """Write a data folder, each table dealt over some files. Tables that are not given are empty."""
+    """Write a data folder, each table dealt over some files. Tables not given are empty."""
     for name in TABLES:
         for part in range(files):
             write_table(folder, name, tables.get(name, [])[part::files], part)
@@ -64,7 +64,7 @@ def write_tables(folder: Path, files: int = 1, **tables: Sequence[Mapping]) -> s
 
 
 def report(report_id: int, origin: str, dest: str, leaves: int, lands: int, **changes) -> dict:
-    """A completed flight on 5 January 2024 that kept to its schedule, unless ``changes`` say not."""
+    """A completed and punctual flight on 5 January 2024, with any ``changes``."""
     return {
         "report_id": report_id,
         "report_month": "2024_jan",
@@ -167,8 +167,10 @@ def _revisions(random: Random, reports: list[dict]) -> list[dict]:
 def _file_lines() -> list[dict]:
     header = ",".join(CORE_COLUMNS)
     line = "1/5/2024 12:00:00 AM,X1,AAA,HUB,0945,950,5.00,1300,1255,-5,0.00,0,195"
-    numbers = ("", '""', '"7"', "-0", "1.", ".5", "1.50", "+5", "1e3", " 5", "1234567890", "٣", "NaN")
-    codes = ('"A,B"', '"A""B"', '""""', '""', " A ", 'A"B', '"A', '"A"B', '"A" ', '"' + "x," * 4000 + '"')
+    numbers = ("", '""', '"7"', '"1,2"', "-0", "1.", ".5", "1.50", "+5", "1e3", " 5", "٣", "NaN")
+    numbers += ("123456789", "1234567890")
+    codes = ('"A,B"', '"A""B"', '""""', '""', " A ", 'A"B', '"A', '"A"B', '"A" ')
+    codes += ('"' + 'x,""' * 4000 + '"',)
     backwards = [",".join(reversed(text.split(","))) for text in (header.upper(), line)]
     files = [
         [header, line, line, "", header, line + ",", line.rpartition(",")[0], "," * 12],
@@ -264,7 +266,7 @@ def _calls(random: Random) -> list[dict]:
     curves = [[random.random() for _ in range(size)] for size in (1, 8, 90, 95)]
     curves += [[0.8] * 90, [0.1] * 90 + [0.9], [0.1] * 89 + [0.9, 0.1], [0, 1, 1], [-2, 1e-30, 7]]
     responses = [
-        json.dumps({"id": {"predictions": "x"}, "predictions": list(map(form, curve))}, indent=indent)
+        json.dumps({"id": {"predictions": 1}, "predictions": [*map(form, curve)]}, indent=indent)
         for form, indent in zip(forms, (None, 1, None, "\t"), strict=True)
         for curve in curves
     ]
@@ -284,11 +286,12 @@ def _calls(random: Random) -> list[dict]:
 
 
 def _run_metric(random: Random) -> dict:
+    metrics = ("AUC_ROC", "auc_roc", "AUC_PR", "F1_Score", "Precision", "Recall")
     return {
         "run_id": random.randrange(6),
         "experiment_id": random.choice((1, 1, 1, 2, 3, 4, 5, 6, 7)),
         "run_name": "run",
-        "metric": random.choice(("AUC_ROC", "auc_roc", "AUC_PR", "F1_Score", "Precision", "Recall")),
+        "metric": random.choice(metrics),
         "metric_value": random.choice((None, 0.0, 0.5, 0.75, 0.75)),
         "logged_at": _START + timedelta(seconds=random.randrange(2)),
     }

@@ -16,7 +16,7 @@ from connrate.plans.definitions import with_shared_relations
 
 # Limits so low that the made-up tables take the ways meant for hot keys and huge groups.
 CRAMPED = {
-    limits.CROWDED_LEGS.key: 30,
+    limits.CROWDED_LEGS.key: 14,
     limits.TILE_LEGS.key: 12,
     limits.TALLY_CELLS.key: 20,
     limits.TASK_ROWS.key: 150,

@@ -129,7 +129,7 @@ def test_preview_looks_beyond_first_routes_that_lead_nowhere(spark, tmp_path):
     dead_ends = [report(n, f"A{n}", "END", 800, 1000) for n in range(50)]
     connected = [report(50, "ZZZ", "HUB", 800, 1000), report(51, "HUB", "BBB", 1100, 1300)]
     preview = pair_preview(spark, write_tables(tmp_path, ontime_reports=dead_ends + connected * 2))
-    assert_same_rows(rows_of(preview.select("row_no", "origin_a")), [(n, "ZZZ") for n in (1, 2, 3, 4)])
+    assert rows_of(preview.select("row_no", "origin_a")) == [(n, "ZZZ") for n in (1, 2, 3, 4)]
 
 
 def test_features_take_one_equi_join_and_two_shuffles_of_pruned_scans(spark, odd_data, capsys):

@@ -9,6 +9,7 @@ from math import ceil
 import numpy as np
 import pytest
 
+from connrate.limits import CROWDED_LEGS
 from connrate.plans.definitions import definition_sql
 from connrate.plans.evaluation.metrics import approx_curve_areas, model_report
 from connrate.plans.network.routes import hub_rank
@@ -23,7 +24,9 @@ from connrate.session import configured
 from tests.made_up import report, write_tables
 from tests.support import CRAMPED, NO_SUMMARIES, assert_same_rows, rows_of, run_sql, sql_rows
 
-both_layouts = pytest.mark.parametrize("limits", [{}, CRAMPED], ids=["quiet", "crowded"])
+every_layout = pytest.mark.parametrize(
+    "limits", [{}, {CROWDED_LEGS.key: 1}, CRAMPED], ids=["quiet", "crowded", "tiled"]
+)
 
 
 def sorted_quantiles(rows, percents):
@@ -41,7 +44,7 @@ def test_delay_quantiles(spark, odd_data):
     assert_same_rows(rows_of(approx_delay_quantiles(spark, odd_data)), expected)
 
 
-@both_layouts
+@every_layout
 def test_needed_layover(spark, odd_data, limits):
     needed = sql_rows(odd_data, "SELECT hub, 30 + layover - time_left FROM pairs")
     expected = sorted_quantiles((row for row in needed if None not in row), (80, 95))
@@ -49,7 +52,7 @@ def test_needed_layover(spark, odd_data, limits):
         assert_same_rows(rows_of(approx_needed_layover(spark, odd_data)), expected)
 
 
-@both_layouts
+@every_layout
 def test_distinct_markets(spark, odd_data, limits):
     exact = sql_rows(
         odd_data,
@@ -62,7 +65,7 @@ def test_distinct_markets(spark, odd_data, limits):
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
-@both_layouts
+@every_layout
 def test_hub_success(spark, odd_data, limits):
     exact = sql_rows(odd_data, "SELECT hub, count(*), avg(made_connection) FROM pairs GROUP BY hub")
     with configured(spark, limits):
@@ -131,7 +134,8 @@ def decoded_by_hand(response):
 
 @pytest.fixture(scope="module")
 def curves(odd_rows):
-    return {call["call_id"]: decoded_by_hand(call["response"]) for call in odd_rows["endpoint_calls"]}
+    calls = odd_rows["endpoint_calls"]
+    return {call["call_id"]: decoded_by_hand(call["response"]) for call in calls}
 
 
 def test_responses_are_decoded_or_reported(spark, odd_data, curves, tmp_path):

@@ -17,8 +17,7 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 minutes = st.integers(-20, 40)
 actual_times = st.none() | st.integers(-20, 40).map(float) | st.sampled_from((-5000.0, 5000.0))
 cells = st.lists(
-    st.tuples(st.sampled_from(("x", "y", None)), minutes, actual_times, st.integers(1, 10**6)),
-    min_size=1,
+    st.tuples(st.sampled_from(("x", "y", None)), minutes, actual_times, st.integers(1, 10**6))
 )
 airports = st.sampled_from("ABCDEF")
 

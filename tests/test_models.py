@@ -1,4 +1,4 @@
-"""Models learn, are judged as Spark's own evaluators judge them, and survive saving and export."""
+"""Models learn, get the metrics of Spark's own evaluators, and survive saving and export."""
 
 from __future__ import annotations
 
@@ -83,7 +83,8 @@ def test_full_models_rank_held_out_connections_about_as_well_as_the_layover(spar
     scored = rows_of(job(spark, data))
     assert_same_rows((row[:2] for row in scored), (row[:2] for row in test))
     assert all(0 <= p1 <= 1 and prediction == (p1 > 0.5) for *_, p1, prediction in scored)
-    by_model, by_layover = (roc_area(*list(zip(*rows, strict=True))[1:3]) for rows in (scored, test))
+    by_model = roc_area([row[1] for row in scored], [row[2] for row in scored])
+    by_layover = roc_area([row[1] for row in test], [row[2] for row in test])
     assert by_model >= by_layover - 0.07
 
 
@@ -108,7 +109,7 @@ def test_logged_metrics_are_those_of_sparks_evaluators(spark, trained):
 
 def test_a_fit_depends_neither_on_row_order_nor_on_test_rows(spark, odd_rows, trained, tmp_path):
     flipped = [
-        row | {"made_connection": 1 - row["made_connection"]} if row["data_split"] == "test" else row
+        row | {"made_connection": row["made_connection"] ^ (row["data_split"] == "test")}
         for row in reversed(odd_rows["connection_examples"])
     ]
     again = train_gbt(spark, write_tables(tmp_path, connection_examples=flipped), spec=FEW_TREES)
@@ -151,7 +152,8 @@ def test_training_rows_of_one_class_give_an_error_or_null_measures(spark, odd_ro
 def test_reloaded_models_score_alike_and_replace_older_copies(spark, odd_data, tmp_path):
     older = tmp_path / "models" / "gbt" / "older"
     older.mkdir(parents=True)
-    scores = rows_of(model_save_reload(spark, odd_data, output_dir=tmp_path, specs=(FEW_TREES, SMALL_FOREST)))
+    specs = (FEW_TREES, SMALL_FOREST)
+    scores = rows_of(model_save_reload(spark, odd_data, output_dir=tmp_path, specs=specs))
     assert len({row[:2] for row in scores}) == len(scores) == 2 * 500
     assert all(abs(fitted - reloaded) <= 1e-12 for *_, fitted, reloaded in scores)
     assert not older.exists()
@@ -171,7 +173,8 @@ def test_the_whole_experiment_logs_and_saves_both_models(spark, tmp_path):
         rescored = score(load_model(f"{tmp_path}/models/{row.model_name}"), test)
         labels, scores = zip(*rows_of(rescored.select("made_connection", "p1")), strict=True)
         assert row.auc_roc == logged[row.model_name, "AUC_ROC"] > 0.62
-        assert (row.test_rows, row.auc_roc) == (len(labels), pytest.approx(roc_area(labels, scores)))
+        assert row.auc_roc == pytest.approx(roc_area(labels, scores))
+        assert row.test_rows == len(labels)
         assert row.is_champion == (row.auc_roc == max(other.auc_roc for other in result))
 
 
@@ -191,8 +194,8 @@ def test_serving_model_is_saved_with_its_signature(spark, tmp_path):
 
 def test_curves_are_those_of_scoring_every_layover(spark, odd_data, model_path):
     records = score(load_model(model_path), scenario_grid(spark, odd_data))
-    curves = {}
-    for scenario, layover, p1 in sorted(rows_of(records.select("scenario_id", "scheduled_layover_mins", "p1"))):
+    points, curves = rows_of(records.select("scenario_id", "scheduled_layover_mins", "p1")), {}
+    for scenario, layover, p1 in sorted(points):
         curves.setdefault(scenario, {})[int(layover)] = p1
     safe = {
         scenario: next((layover for layover, p1 in curve.items() if p1 > 0.8), None)
@@ -206,7 +209,10 @@ def test_curves_are_those_of_scoring_every_layover(spark, odd_data, model_path):
     )
     assert_same_rows(
         rows_of(stream_scenario_risk(spark, odd_data, model_path=model_path, files_per_batch=2)),
-        [(n, at or 90, bool(at), curves[n].get(at), max(curves[n].values())) for n, at in safe.items()],
+        [
+            (n, at or 90, bool(at), curves[n].get(at), max(curves[n].values()))
+            for n, at in safe.items()
+        ],
     )
 
 
@@ -222,7 +228,9 @@ def test_every_holdout_connection_is_scored_by_its_features_alone(spark, odd_dat
     assert_same_rows(rows_of(scored), expected)
 
 
-def test_the_exported_model_scores_alike_in_a_process_without_spark(spark, odd_data, odd_rows, model_path, tmp_path):
+def test_the_exported_model_scores_alike_in_a_process_without_spark(
+    spark, odd_data, odd_rows, model_path, tmp_path
+):
     checked = export_portable_model(spark, odd_data, output_dir=tmp_path, model_path=model_path)
     scores = {example: p1 for example, p1, *_ in rows_of(checked.where("difference < 1e-12"))}
     assert len(scores) == 500
@@ -241,7 +249,8 @@ assert "pyspark" not in sys.modules
 
 
 def test_tuning_judges_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, odd_rows, tmp_path):
-    tuned = tune_gbt(spark, odd_data, output_dir=tmp_path, depths=(2, 5), tree_counts=(4, 6)).collect()
+    grid = {"depths": (2, 5), "tree_counts": (4, 6)}
+    tuned = tune_gbt(spark, odd_data, output_dir=tmp_path, **grid).collect()
     assert [row.is_best for row in tuned].count(True) == 1
     assert max(tuned, key=lambda row: row.auc_roc).is_best
     assert sorted(logged_metrics(spark, tmp_path).values()) == sorted(row.auc_roc for row in tuned)
@@ -259,7 +268,7 @@ def test_tuning_judges_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, od
 
 
 def test_importance_finds_the_two_features_that_made_the_labels(spark, odd_data, trained):
-    ranked = feature_importance(spark, odd_data, spec=FEW_TREES).orderBy("importance_rank").collect()
+    ranked = feature_importance(spark, odd_data, spec=FEW_TREES).sort("importance_rank").collect()
     assert [row.feature for row in ranked[:2]] == ["scheduled_layover_mins", "dest_a"]
     assert ranked[0].base_auc == pytest.approx(logged_metrics(spark, trained[0])["gbt", "AUC_ROC"])
     assert all(abs(row.importance) < 0.02 for row in ranked[2:])

@@ -48,7 +48,9 @@ def test_a_flag_without_effect_is_refused(command, capsys):
     assert "hub_rank does not take --train-year" in capsys.readouterr().err
 
 
-def test_monthly_tables_are_stacked_by_name_in_any_case_order_and_width(spark, command, two_flights, tmp_path):
+def test_monthly_tables_are_stacked_by_name_in_any_case_order_and_width(
+    spark, command, two_flights, tmp_path
+):
     reports = read_reports(spark, two_flights)
     first, second, *others = month_labels(Periods.for_year(2024, 1).span)
     assert (first, others[-1]) == ("2024_jan", "2025_jan")
@@ -61,8 +63,9 @@ def test_monthly_tables_are_stacked_by_name_in_any_case_order_and_width(spark, c
     for label in others:
         reports.limit(0).createOrReplaceTempView(f"m_{label}")
 
-    stacked = union_months(spark, "m_", [first, second]).select("report_month", "report_id", "origin")
-    assert rows_of(stacked) == [("2024_jan", None, "AAA"), ("2024_feb", 2, "HUB")]
+    stacked = union_months(spark, "m_", [first, second])
+    rows = rows_of(stacked.select("report_month", "report_id", "origin"))
+    assert rows == [("2024_jan", None, "AAA"), ("2024_feb", 2, "HUB")]
     command(f"run connection_features --monthly-tables m_ --test-months 1 --result {tmp_path}/rows")
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 1
 

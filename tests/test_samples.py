@@ -28,7 +28,9 @@ from tests.support import (
     sql_rows,
 )
 
-ALL_GOLD_ROWS = f"SELECT data_split, {', '.join(GOLD_COLUMNS)} FROM pairs WHERE data_split != 'unused'"
+ALL_GOLD_ROWS = (
+    f"SELECT data_split, {', '.join(GOLD_COLUMNS)} FROM pairs WHERE data_split != 'unused'"
+)
 
 
 def test_gold_tables_sample_each_split_and_label_at_its_rate(spark, tmp_path):
@@ -84,7 +86,8 @@ def test_exploration_counts_every_stage_and_stores_its_sample(spark, odd_data, t
         odd_data,
         "SELECT count(*), count_if(is_flown), count_if(is_flown AND is_fully_timed) FROM reports",
     )
-    pairs = sql_rows(odd_data, f"SELECT {', '.join(NUMERIC_GOLD_COLUMNS)} FROM pairs WHERE is_fully_timed")
+    columns = ", ".join(NUMERIC_GOLD_COLUMNS)
+    pairs = sql_rows(odd_data, f"SELECT {columns} FROM pairs WHERE is_fully_timed")
     made = sum(row[-1] for row in pairs)
     stored = rows_of(spark.read.parquet(f"{tmp_path}/exploration_sample"))
     assert summary == (*stages, len(pairs), made, len(pairs) - made, len(stored))
@@ -141,6 +144,7 @@ def test_strata_without_a_fraction_are_left_out(spark):
 
 
 def test_donors_are_a_permutation(cramped):
-    donors = dict(rows_of(with_donor(cramped.range(1000), ["id"], ["id"], 5, 1000).select("id", "donor.id")))
+    rows = with_donor(cramped.range(1000), ["id"], ["id"], seed=5, size=1000)
+    donors = dict(rows_of(rows.select("id", "donor.id")))
     assert sorted(donors.values()) == list(range(1000))
     assert all(row != donor for row, donor in donors.items())

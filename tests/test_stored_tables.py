@@ -82,7 +82,9 @@ def test_merging_revisions_again_changes_nothing_and_spares_other_partitions(spa
     assert len(before & files_in(tmp_path / "current_reports")) == 1
 
 
-def test_a_merge_that_stops_while_publishing_is_finished_later(spark, odd_data, tmp_path, monkeypatch):
+def test_a_merge_that_stops_while_publishing_is_finished_later(
+    spark, odd_data, tmp_path, monkeypatch
+):
     table = ReportTable(spark, str(tmp_path))
     table.start_from(read_reports(spark, odd_data))
     replace = PartitionedTable.replace
@@ -140,7 +142,7 @@ def test_backfill_skips_finished_months_and_replaces_a_half_written_one(spark, o
     assert len(files) == result.count()
 
 
-def test_model_report_keeps_earlier_runs_in_a_log_that_champions_are_picked_from(spark, odd_data, tmp_path):
+def test_the_run_log_keeps_earlier_runs_and_yields_a_champion(spark, odd_data, tmp_path):
     first = rows_of(model_report(spark, odd_data, output_dir=tmp_path))
     assert_same_rows(rows_of(model_report(spark, odd_data, output_dir=tmp_path)), first)
     log = spark.read.parquet(f"{tmp_path}/run_metrics.parquet")

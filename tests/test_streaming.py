@@ -19,7 +19,9 @@ STREAMS = (
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_is_replayed(spark, odd_data, tmp_path, monkeypatch, job):
+def test_a_batch_that_was_written_but_not_committed_is_replayed(
+    spark, odd_data, tmp_path, monkeypatch, job
+):
     run_batches, handled = batches.run_batches, []
 
     def stopping_once(stream, folder, handle):
