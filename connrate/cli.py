@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from connrate.jobs import Job, all_jobs, options_of
+from connrate.models.encoding import Encoding
 from connrate.rules import DEFAULT_PERIODS, ConnectionRules, Periods
 from connrate.session import build_session
 from connrate.sources.readers import CATALOG_PREFIX, month_labels, union_months
@@ -16,6 +18,7 @@ from connrate.sources.schemas import REPORTS
 _OPTION_OF_FLAG = {
     "output": "output_dir",
     "model": "model_path",
+    "encoding": "encoding",
     "files_per_batch": "files_per_batch",
     "min_layover": "rules",
     "max_layover": "rules",
@@ -70,6 +73,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables and models that the job keeps")
     run.add_argument("--result", help="new folder for the result; without it, a few rows are shown")
     run.add_argument("--model", help="a saved model to use instead of training one")
+    run.add_argument("--encoding", choices=get_args(Encoding), help="how a model takes the codes")
     run.add_argument("--master", help="Spark master, if not given to spark-submit")
     run.add_argument("--files-per-batch", type=int, help="input files in one batch of a stream")
     run.add_argument("--min-layover", type=int, help="shortest layover in minutes")

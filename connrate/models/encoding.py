@@ -2,11 +2,16 @@
 
 The vector has one block per category feature, with a slot for each training value from the most
 to the least frequent, and then the four numbers. A null or unseen value leaves its block empty.
+
+Spark's tree learners store and visit every slot of every row, empty or not. For large training sets
+a block can therefore be replaced by one number, the share of the code's connections that were made.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import accumulate
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -14,21 +19,37 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexer,
     StringIndexerModel,
+    TargetEncoder,
+    TargetEncoderModel,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
-from connrate.functions.features import CATEGORY_FEATURES, NUMERIC_FEATURES
-from connrate.limits import SUMMARY_ROWS
+from connrate.functions.features import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
+from connrate.limits import ONE_HOT_CELLS, SUMMARY_ROWS
 from connrate.sources.local import local_table
 from connrate.sources.scratch import broadcast_if_small, materialize_measured
 
+# 'by_size' is 'one_hot' up to ``ONE_HOT_CELLS`` and 'made_share' beyond.
+Encoding = Literal["one_hot", "made_share", "by_size"]
+
+# A code's share is pulled towards the overall one with the weight of this many rows.
+_PRIOR_ROWS = 50.0
+
 # Put before every code, because Spark ML refuses an empty one and reserves one for unseen values.
 _CODE_MARK = "="
 
 
+class Slot(NamedTuple):
+    """The feature in one slot of the vector; for a category also the value that each code gives."""
+
+    feature: str
+    by_code: Mapping[str, float] | None = None
+    other_codes: float = 0.0
+
+
 def category_values(examples: DataFrame, *keep: str) -> DataFrame:
     """Each example once per category feature, as ``feature`` and its value ``category``."""
     values = ", ".join(f"'{name}', {name}" for name in CATEGORY_FEATURES)
@@ -53,40 +74,56 @@ def index_categories(train: DataFrame) -> DataFrame:
     return counts.select("feature", index, "category", "train_rows")
 
 
-def fit_encoder(train: DataFrame) -> PipelineModel:
+def fit_encoder(train: DataFrame, encoding: Encoding = "one_hot") -> PipelineModel:
     """Learn the stages that add the vector as ``features``."""
-    sizes = train.select(*map(F.approx_count_distinct, CATEGORY_FEATURES)).first()
+    if encoding not in get_args(Encoding):
+        raise ValueError(f"the encoding must be one of {get_args(Encoding)}")
+    rows, *sizes = train.agg(F.count("*"), *map(F.approx_count_distinct, CATEGORY_FEATURES)).first()
     if sum(sizes) > SUMMARY_ROWS.of(train.sparkSession):
-        raise ValueError(f"too many different codes to encode one-hot; see {SUMMARY_ROWS.key}")
+        raise ValueError(f"too many different codes for a model to hold; see {SUMMARY_ROWS.key}")
     present = [name for name, size in zip(CATEGORY_FEATURES, sizes, strict=True) if size]
     marked, numbered, blocks = (
         [f"{name}_{form}" for name in present] for form in ("code", "index", "block")
     )
+    is_large = rows * sum(sizes) > ONE_HOT_CELLS.of(train.sparkSession)
+    if encoding == "made_share" or (encoding == "by_size" and is_large):
+        to_blocks = TargetEncoder(labelCol=LABEL, smoothing=_PRIOR_ROWS, handleInvalid="keep")
+    else:
+        to_blocks = OneHotEncoder()
     marks = "".join(f", concat('{_CODE_MARK}', {name}) AS {name}_code" for name in present)
-    stages = [VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol="features")]
-    if present:
-        stages[:0] = [
-            SQLTransformer(statement=f"SELECT *{marks} FROM __THIS__"),
-            StringIndexer(inputCols=marked, outputCols=numbered, handleInvalid="keep"),
-            OneHotEncoder(inputCols=numbered, outputCols=blocks),
-        ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def slot_meanings(model: PipelineModel) -> list[tuple[str, str | None]]:
-    """For each slot of a fitted model's vector its feature and, in a one-hot block, its code."""
-    one_hot = [
-        (column.removesuffix("_code"), label.removeprefix(_CODE_MARK))
-        for stage in model.stages
-        if isinstance(stage, StringIndexerModel)
-        for column, labels in zip(stage.getInputCols(), stage.labelsArray, strict=True)
-        for label in labels
+    for_codes = [
+        SQLTransformer(statement=f"SELECT *{marks} FROM __THIS__"),
+        StringIndexer(inputCols=marked, outputCols=numbered, handleInvalid="keep"),
+        to_blocks.setParams(inputCols=numbered, outputCols=blocks),
     ]
-    return [*one_hot, *((name, None) for name in NUMERIC_FEATURES)]
+    assembler = VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol="features")
+    return Pipeline(stages=[*for_codes, assembler] if present else [assembler]).fit(train)
+
+
+def slot_meanings(model: PipelineModel) -> list[Slot]:
+    """What each slot of a fitted model's vector holds."""
+    stages, slots = {type(stage): stage for stage in model.stages}, []
+    if indexer := stages.get(StringIndexerModel):
+        for column, labels in zip(indexer.getInputCols(), indexer.labelsArray, strict=True):
+            feature = column.removesuffix("_code")
+            codes = [label.removeprefix(_CODE_MARK) for label in labels]
+            if shares := stages.get(TargetEncoderModel):
+                slots.append(_share_slot(shares, feature, codes))
+            else:
+                slots += [Slot(feature, {code: 1.0}) for code in codes]
+    return [*slots, *map(Slot, NUMERIC_FEATURES)]
+
+
+def _share_slot(encoder: TargetEncoderModel, feature: str, codes: list[str]) -> Slot:
+    """Read the shares off the encoder by passing it every index, the spare one last."""
+    indexes = SparkSession.active().range(len(codes) + 1, numPartitions=1)
+    inputs = indexes.selectExpr(*(f"double(id) AS {name}" for name in encoder.getInputCols()))
+    *known, other = (row[f"{feature}_block"] for row in encoder.transform(inputs).collect())
+    return Slot(feature, dict(zip(codes, known, strict=True)), other)
 
 
 def with_sparse_vector(examples: DataFrame, train: DataFrame) -> DataFrame:
-    """Add the vector in plain columns: ``vector_size``, the non-zero ``slots``, ``slot_values``."""
+    """Add the one-hot vector as ``vector_size``, the non-zero ``slots`` and ``slot_values``."""
     per_feature = ", ".join(f"count_if(feature = '{name}')" for name in CATEGORY_FEATURES)
     index, sizes = materialize_measured(
         index_categories(train).where("category IS NOT NULL"), f"struct({per_feature})"

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from connrate import portable
 from connrate.functions.features import FEATURES
-from connrate.models.encoding import slot_meanings
+from connrate.models.encoding import Slot, slot_meanings
 from connrate.portable import PortableModel
 
 # The scorer's code travels with the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(portable)
 
 # A split or a leaf in a model's description, which lists each tree's nodes in preorder.
-_NODE = re.compile(r"If \(feature (?P<slot>\d+) (?:<=|in) (?P<test>\S+)\)|Predict: (?P<leaf>\S+)")
+_NODE = re.compile(
+    r"If \(feature (?P<slot>\d+) (?:<= (?P<at_most>\S+)|in \{(?P<equals>\S+)\})\)"
+    r"|Predict: (?P<leaf>\S+)"
+)
 
 
 def is_boosted(model: PipelineModel) -> bool:
@@ -49,13 +52,19 @@ def portable_score(model: PortableModel) -> Column:
     return F.arrow_udf(probabilities, "double")(*FEATURES)
 
 
-def _tree(nodes: Iterator[re.Match], slots: Sequence[tuple[str, str | None]], scale: float) -> dict:
+def _tree(nodes: Iterator[re.Match], slots: Sequence[Slot], scale: float) -> dict:
     node = next(nodes)
     if node["leaf"]:
         return {"log_odds": scale * float(node["leaf"])}
-    feature, code = slots[int(node["slot"])]
+    feature, by_code, other_codes = slots[int(node["slot"])]
     first, second = _tree(nodes, slots, scale), _tree(nodes, slots, scale)
-    if code is None:
-        return {"feature": feature, "at_most": float(node["test"]), "yes": first, "no": second}
-    yes, no = (first, second) if node["test"] == "{1.0}" else (second, first)
-    return {"feature": feature, "equals": code, "yes": yes, "no": no}
+    if by_code is None:
+        return {"feature": feature, "at_most": float(node["at_most"]), "yes": first, "no": second}
+
+    def goes_first(value: float) -> bool:
+        return value == float(node["equals"]) if node["equals"] else value <= float(node["at_most"])
+
+    others_first = goes_first(other_codes)
+    codes = [code for code, value in by_code.items() if goes_first(value) != others_first]
+    yes, no = (second, first) if others_first else (first, second)
+    return {"feature": feature, "among": codes, "yes": yes, "no": no}

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from connrate.functions.features import FEATURES, LABEL, NUMERIC_FEATURES
-from connrate.models.encoding import fit_encoder
+from connrate.models.encoding import Encoding, fit_encoder
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
 from connrate.session import map_concurrently, partitions_for
 from connrate.sources.scratch import checkpointed
@@ -50,15 +50,15 @@ class LabelledSet:
         self.size = sum(counts.values())
         self.has_both_classes = {0, 1} <= counts.keys()
 
-    def fit(self, spec: ModelSpec) -> PipelineModel:
+    def fit(self, spec: ModelSpec, encoding: Encoding) -> PipelineModel:
         """Learn the encoding and one classifier. The result scores raw features."""
-        return self.fit_each([spec])[0]
+        return self.fit_each([spec], encoding)[0]
 
-    def fit_each(self, specs: Sequence[ModelSpec]) -> list[PipelineModel]:
+    def fit_each(self, specs: Sequence[ModelSpec], encoding: Encoding) -> list[PipelineModel]:
         """Learn the encoding once, and then several classifiers side by side."""
         if not self.has_both_classes:
             raise ValueError("the training rows must hold both made and missed connections")
-        encoder = fit_encoder(self.rows)
+        encoder = fit_encoder(self.rows, encoding)
         # A fit runs hundreds of short stages, each of which would carry the whole lineage along.
         encoded = checkpointed(encoder.transform(self._in_fixed_order()).select("features", LABEL))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connrate.functions.csv_fields import are_plain_numbers, split_fields
-from connrate.session import is_read_by_few_tasks, partitions_for
+from connrate.session import spread_over_cores
 from connrate.sources.schemas import CORE_COLUMNS
 from connrate.sources.scratch import as_lookup
 
@@ -19,11 +19,8 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     A faulty header rejects its whole file; a sound one is consumed. The headers are joined to the
     lines and no file is ever gathered, so one of any length is parsed by many tasks.
     """
-    layouts = as_lookup(_file_layouts(lines))
-    if is_read_by_few_tasks(lines):
-        tasks = partitions_for(lines.sparkSession, lines.count())
-        lines = lines.repartition(tasks, "file_id", "line_no")
-    body = lines.join(layouts, "file_id", "left").where("line_no != 1 OR header_fault IS NOT NULL")
+    with_layout = spread_over_cores(lines).join(as_lookup(_file_layouts(lines)), "file_id", "left")
+    body = with_layout.where("line_no != 1 OR header_fault IS NOT NULL")
     texts = body.withColumn("fields", split_fields(F.col("line_text"))).selectExpr(
         *lines.columns,
         """CASE WHEN header_fault IS NOT NULL THEN header_fault
@@ -39,8 +36,8 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
         f"CASE WHEN reason IS NULL AND {name} != '' THEN CAST({name} AS {kind}) END AS {name}"
         for name, kind in CORE_COLUMNS.items()
     ]
-    judged = texts.withColumn("reason", F.coalesce("reason", malformed))
-    return judged.selectExpr(*lines.columns, "reason", *values)
+    checked = texts.withColumn("reason", F.coalesce("reason", malformed))
+    return checked.selectExpr(*lines.columns, "reason", *values)
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Judging models by their scores on past connections and by their logged runs."""
+"""Evaluating models by their scores on past connections and by their logged runs."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from connrate.functions.responses import response_probabilities
 from connrate.operators.itineraries import with_safe_layover
 from connrate.rules import DEFAULT_ADVICE, LayoverAdvice
-from connrate.session import is_read_by_few_tasks
+from connrate.session import spread_over_cores
 from connrate.sources.readers import read_table
 from connrate.sources.schemas import ENDPOINT_CALLS
 from connrate.sources.scratch import materialize_measured, output_folder
@@ -58,9 +58,6 @@ def served_safe_layover(
 
 
 def _with_curve(spark: SparkSession, data_dir: str, advice: LayoverAdvice) -> DataFrame:
-    """Responses are decoded where they are read, unless that would keep only a few cores busy."""
     calls = read_table(spark, data_dir, ENDPOINT_CALLS).select("call_id", "response")
-    if is_read_by_few_tasks(calls):
-        calls = calls.repartition(spark.sparkContext.defaultParallelism)
     curve = F.slice(response_probabilities(F.col("response")), 1, len(advice.grid))
-    return calls.withColumn("curve", curve)
+    return spread_over_cores(calls).withColumn("curve", curve)

@@ -41,7 +41,7 @@ def saved_model(
     if model_path is None:
         train, _ = read_examples(spark, data_dir)
         model_path = model_folder(output_dir, BOOSTED_TREES.name)
-        save_model(spark, LabelledSet(train).fit(BOOSTED_TREES), model_path)
+        save_model(spark, LabelledSet(train).fit(BOOSTED_TREES, "by_size"), model_path)
     return load_model(model_path)
 
 

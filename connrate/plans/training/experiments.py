@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from connrate.functions.clock import flight_month
 from connrate.functions.features import FEATURES, GOLD_COLUMNS, LABEL, NUMERIC_FEATURES
+from connrate.models.encoding import Encoding
 from connrate.models.export import portable_score, to_portable
 from connrate.models.scoring import score
 from connrate.models.store import log_runs
@@ -33,7 +34,7 @@ from connrate.rules import (
     Periods,
     month_start,
 )
-from connrate.session import map_concurrently
+from connrate.session import map_concurrently, spread_over_cores
 from connrate.sources.local import local_table
 from connrate.sources.readers import read_examples, read_reports
 from connrate.sources.scratch import materialize, output_folder
@@ -47,6 +48,7 @@ def tune_gbt(
     depths: Sequence[int] = (3, 5),
     tree_counts: Sequence[int] = (10, 25, 50),
     first_validation_month: int = 10,
+    encoding: Encoding = "by_size",
 ) -> DataFrame:
     """Choose the depth and the number of boosted trees on the last months of the training year.
 
@@ -63,13 +65,13 @@ def tune_gbt(
     areas = {}
     if fit.has_both_classes and validation.has_both_classes:
         specs = [BOOSTED_TREES.with_settings(maxDepth=d, maxIter=max(tree_counts)) for d in depths]
-        longest = dict(zip(depths, map(to_portable, fit.fit_each(specs)), strict=True))
+        longest = dict(zip(depths, map(to_portable, fit.fit_each(specs, encoding)), strict=True))
         scores = [
             portable_score(PortableModel(longest[depth].trees[:trees])).alias(name)
             for name, (depth, trees) in settings.items()
         ]
-        scored = validation.rows.select(LABEL, *scores).unpivot(LABEL, None, "variant", "p1")
-        areas = _roc_areas(scored)
+        scored = spread_over_cores(validation.rows).select(LABEL, *scores)
+        areas = _roc_areas(scored.unpivot(LABEL, None, "variant", "p1"))
 
     best = max(settings, key=lambda name: areas.get(name, 0))
     results = local_table(
@@ -87,7 +89,12 @@ def tune_gbt(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, spec: ModelSpec = BOOSTED_TREES, seed: int = 67
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ModelSpec = BOOSTED_TREES,
+    encoding: Encoding = "by_size",
+    seed: int = 67,
 ) -> DataFrame:
     """Show how much the model's ROC area on the test examples depends on each feature.
 
@@ -103,7 +110,7 @@ def feature_importance(
             LABEL,
             *(f"if(variant = '{name}', donor.{name}, {name}) AS {name}" for name in FEATURES),
         )
-        areas = _roc_areas(score(train.fit(spec), variants))
+        areas = _roc_areas(score(train.fit(spec, encoding), variants))
 
     base = areas.get("base")
     lost = {name: base - areas[name] for name in FEATURES if areas}
@@ -124,11 +131,12 @@ def rolling_backtest(
     periods: Periods = DEFAULT_PERIODS,
     sampling: GoldSampling = DEFAULT_SAMPLING,
     spec: ModelSpec = BOOSTED_TREES,
+    encoding: Encoding = "by_size",
     train_months: int = 12,
 ) -> DataFrame:
     """Retrain before each month of the test period, to see whether quality holds over time.
 
-    Each model learns from an undersampled ``train_months`` before its month and is judged on all
+    Each model learns from an undersampled ``train_months`` before its month and is tested on all
     of that month's connections. The training windows overlap, so they share one stored sample.
     """
     windows = {
@@ -151,7 +159,7 @@ def rolling_backtest(
         if train.has_both_classes and 0 < missed < pairs:
             legs = feature_legs(timetable.during(Period.of_months(month)), rules)
             rows = with_features(weighted_pairs(legs)).selectExpr(*GOLD_COLUMNS, "pairs AS copies")
-            scored = score(train.fit(spec), collapse_copies(rows))
+            scored = score(train.fit(spec, encoding), collapse_copies(rows))
             (area,) = _roc_areas(scored.selectExpr("*", "'month' AS variant")).values()
         return month, train_pairs, pairs, missed, train.size, area
 

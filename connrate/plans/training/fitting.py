@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.features import LABEL
+from connrate.models.encoding import Encoding
 from connrate.models.scoring import score
 from connrate.models.store import load_model, log_runs, model_folder, save_model, save_signature
 from connrate.models.training import BOOSTED_TREES, RANDOM_FOREST, LabelledSet, ModelSpec
@@ -29,7 +30,7 @@ from connrate.rules import (
     GoldSampling,
     Periods,
 )
-from connrate.session import map_concurrently
+from connrate.session import map_concurrently, spread_over_cores
 from connrate.sources.local import local_table
 from connrate.sources.readers import read_examples, read_reports
 from connrate.sources.scratch import materialize, output_folder
@@ -41,9 +42,10 @@ def train_random_forest(
     *,
     output_dir: str | None = None,
     spec: ModelSpec = RANDOM_FOREST,
+    encoding: Encoding = "one_hot",
 ) -> DataFrame:
     """Train a random forest on the stored examples, log and save it, and return its test scores."""
-    return _train_on_examples(spark, data_dir, output_folder(spark, output_dir), spec)
+    return _train_on_examples(spark, data_dir, output_folder(spark, output_dir), spec, encoding)
 
 
 def train_gbt(
@@ -52,18 +54,21 @@ def train_gbt(
     *,
     output_dir: str | None = None,
     spec: ModelSpec = BOOSTED_TREES,
+    encoding: Encoding = "one_hot",
 ) -> DataFrame:
     """Train boosted trees on the stored examples, log and save them, and return the test scores."""
-    return _train_on_examples(spark, data_dir, output_folder(spark, output_dir), spec)
+    return _train_on_examples(spark, data_dir, output_folder(spark, output_dir), spec, encoding)
 
 
 def _train_on_examples(
-    spark: SparkSession, data_dir: str, output: str, spec: ModelSpec
+    spark: SparkSession, data_dir: str, output: str, spec: ModelSpec, encoding: Encoding
 ) -> DataFrame:
     train, test = read_examples(spark, data_dir)
-    model = LabelledSet(train).fit(spec)
+    model = LabelledSet(train).fit(spec, encoding)
     save_model(spark, model, model_folder(output, spec.name))
-    scored = materialize(score(model, test).select("example_id", LABEL, "p1", "prediction"))
+    scored = materialize(
+        score(model, spread_over_cores(test)).select("example_id", LABEL, "p1", "prediction")
+    )
     named = scored.withColumn("model_name", F.lit(spec.name))
     metrics = metric_rows(classification_metrics(named, ["model_name"]), WEIGHTED_METRICS)
     log_runs(metrics, output, "stored_examples")
@@ -76,6 +81,7 @@ def train_serving_model(
     *,
     output_dir: str | None = None,
     spec: ModelSpec = BOOSTED_TREES,
+    encoding: Encoding = "by_size",
 ) -> DataFrame:
     """Train the model for serving on thinned examples, and report its metrics for the made class.
 
@@ -85,7 +91,7 @@ def train_serving_model(
     output = output_folder(spark, output_dir)
     sample = materialize(uniform_example_sample(spark, data_dir))
     train, test = (LabelledSet(sample.where(f"data_split = '{s}'")) for s in ("train", "test"))
-    models = {"serving": train.fit(spec)} if train.has_both_classes else {}
+    models = {"serving": train.fit(spec, encoding)} if train.has_both_classes else {}
     for name, model in models.items():
         save_model(spark, model, model_folder(output, name))
         save_signature(model, train.rows, model_folder(output, name))
@@ -111,6 +117,7 @@ def compare_models_end_to_end(
     periods: Periods = DEFAULT_PERIODS,
     sampling: GoldSampling = DEFAULT_SAMPLING,
     specs: Sequence[ModelSpec] = (BOOSTED_TREES, RANDOM_FOREST),
+    encoding: Encoding = "one_hot",
 ) -> DataFrame:
     """Run the whole experiment: from raw reports to gold tables, models and out-of-time metrics.
 
@@ -121,7 +128,7 @@ def compare_models_end_to_end(
     gold = store_gold_tables(read_reports(spark, data_dir), output, rules, periods, sampling)
     train, test = map(LabelledSet, gold)
     names = [spec.name for spec in specs]
-    models = _fit_and_save(train, specs, output) if train.has_both_classes else {}
+    models = _fit_and_save(train, specs, encoding, output) if train.has_both_classes else {}
     metrics = _measure(names, models, test, WEIGHTED_METRICS)
     log_runs(metric_rows(metrics, WEIGHTED_METRICS), output, "end_to_end")
 
@@ -145,6 +152,7 @@ def model_save_reload(
     *,
     output_dir: str | None = None,
     specs: Sequence[ModelSpec] = (BOOSTED_TREES, RANDOM_FOREST),
+    encoding: Encoding = "by_size",
 ) -> DataFrame:
     """Save the fitted models, load them again, and give both copies' scores on the test examples.
 
@@ -152,11 +160,12 @@ def model_save_reload(
     """
     output = output_folder(spark, output_dir)
     train, test = read_examples(spark, data_dir)
-    fitted = _fit_and_save(LabelledSet(train), specs, output)
+    fitted = _fit_and_save(LabelledSet(train), specs, encoding, output)
 
     def score_twice(name: str) -> DataFrame:
-        once = score(fitted[name], test).selectExpr(*test.columns, "p1 AS p1_fitted")
-        twice = score(load_model(model_folder(output, name)), once)
+        once = score(fitted[name], spread_over_cores(test))
+        reloaded = load_model(model_folder(output, name))
+        twice = score(reloaded, once.selectExpr(*test.columns, "p1 AS p1_fitted"))
         return twice.select(
             F.lit(name).alias("model_name"), "example_id", "p1_fitted", F.expr("p1 AS p1_reloaded")
         )
@@ -165,10 +174,10 @@ def model_save_reload(
 
 
 def _fit_and_save(
-    train: LabelledSet, specs: Sequence[ModelSpec], output: str
+    train: LabelledSet, specs: Sequence[ModelSpec], encoding: Encoding, output: str
 ) -> dict[str, PipelineModel]:
     spark = train.rows.sparkSession
-    models = dict(zip((spec.name for spec in specs), train.fit_each(specs), strict=True))
+    models = dict(zip((spec.name for spec in specs), train.fit_each(specs, encoding), strict=True))
     map_concurrently(
         spark, lambda name: save_model(spark, models[name], model_folder(output, name)), models
     )

@@ -17,9 +17,9 @@ _LAYOVER = "scheduled_layover_mins"
 class PortableModel:
     """Trees over the raw features, whose leaves add up to the log odds of a made connection.
 
-    A leaf is ``{"log_odds": x}``. Any other node names a ``feature``, tests whether it ``equals`` a
-    code or is ``at_most`` a number, and goes on to ``yes`` or ``no``. The one-hot encoding is thus
-    part of the trees: a null or unseen code equals none of theirs.
+    A leaf is ``{"log_odds": x}``. Any other node names a ``feature``, tests whether that is
+    ``among`` some codes or ``at_most`` a number, and goes on to ``yes`` or ``no``. The encoding is
+    thus part of the trees: a null or unseen code is among none of theirs.
     """
 
     def __init__(self, trees: Sequence[dict]) -> None:
@@ -48,8 +48,7 @@ class PortableModel:
             if "log_odds" in node:
                 log_odds[rows] += node["log_odds"]
             elif rows.size:
-                values = columns[node["feature"]][rows]
-                holds = values == node["equals"] if "equals" in node else values <= node["at_most"]
+                holds = _holds(node, columns[node["feature"]][rows])
                 pending += [(node["yes"], rows[holds]), (node["no"], rows[~holds])]
         return 1 / (1 + np.exp(-log_odds))
 
@@ -68,3 +67,10 @@ class PortableModel:
             if "feature" in node:
                 yield node
                 pending += [node["yes"], node["no"]]
+
+
+def _holds(split: dict, values: np.ndarray) -> np.ndarray:
+    if "at_most" in split:
+        return values <= split["at_most"]
+    codes = set(split["among"])
+    return np.array([value in codes for value in values.tolist()])

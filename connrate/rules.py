@@ -70,7 +70,7 @@ class Period:
 
 @dataclass(frozen=True)
 class Periods:
-    """An out-of-time split: models learn from ``train`` and are judged on the later ``test``."""
+    """An out-of-time split: models learn from ``train`` and are tested on the later ``test``."""
 
     train: Period
     test: Period

@@ -20,6 +20,9 @@ _FEWEST_TASK_ROWS = 5_000
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stages with the same code then share one compiled class, which the JVM has to warm up once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression costs more than many small jobs.
@@ -47,9 +50,13 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, needed, min(cores, rows // _FEWEST_TASK_ROWS))
 
 
-def is_read_by_few_tasks(table: DataFrame) -> bool:
-    """Whether a scan may leave cores idle. A split is no smaller than a Parquet row group."""
-    return table.rdd.getNumPartitions() < 4 * table.sparkSession.sparkContext.defaultParallelism
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Deal a scan's rows to all cores if it has few splits, before work that is costly per row.
+
+    One task reads a whole Parquet row group, so even a large file may keep only one core busy.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < 4 * cores else table
 
 
 @contextmanager

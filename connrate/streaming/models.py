@@ -62,7 +62,7 @@ def stream_model_monitor(
 ) -> DataFrame:
     """Keep each model's daily confusion counts, accuracy and Brier score as its scores arrive.
 
-    Cases without an outcome or a score are counted as ``incomplete`` and not judged.
+    Cases without an outcome or a score are counted as ``incomplete`` and nowhere else.
     """
     monitor = RunningTotals(
         prepare=_predictions_by_day,

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 
 import connrate
 from connrate.functions.features import FEATURES, NUMERIC_FEATURES
+from connrate.limits import ONE_HOT_CELLS
 from connrate.models.encoding import fit_encoder, with_sparse_vector
 from connrate.models.scoring import score
 from connrate.models.store import load_model
@@ -39,6 +40,7 @@ from connrate.plans.training.fitting import (
     train_serving_model,
 )
 from connrate.rules import GoldSampling
+from connrate.session import configured
 from connrate.sources.readers import read_examples
 from connrate.streaming.models import stream_scenario_risk
 from tests.made_up import write_tables
@@ -248,7 +250,20 @@ assert "pyspark" not in sys.modules
     assert float(printed) == pytest.approx(scores[example["example_id"]], abs=1e-12)
 
 
-def test_tuning_judges_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, odd_rows, tmp_path):
+def test_large_training_sets_get_one_slot_per_feature_and_still_export(spark, odd_data, tmp_path):
+    with configured(spark, {ONE_HOT_CELLS.key: 1000}):
+        scored = train_gbt(spark, odd_data, output_dir=tmp_path, spec=FEW_TREES, encoding="by_size")
+    _, labels, scores, _ = zip(*rows_of(scored), strict=True)
+    assert roc_area(labels, scores) > 0.85
+    assert load_model(f"{tmp_path}/models/gbt").stages[-1].numFeatures == len(FEATURES)
+    exported = export_portable_model(spark, odd_data, model_path=f"{tmp_path}/models/gbt")
+    assert_same_rows(
+        rows_of(exported.select("example_id", "p1_portable")),
+        rows_of(scored.select("example_id", "p1")),
+    )
+
+
+def test_tuning_scores_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, odd_rows, tmp_path):
     grid = {"depths": (2, 5), "tree_counts": (4, 6)}
     tuned = tune_gbt(spark, odd_data, output_dir=tmp_path, **grid).collect()
     assert [row.is_best for row in tuned].count(True) == 1
