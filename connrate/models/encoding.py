@@ -9,7 +9,7 @@ a block can therefore be replaced by one number, the share of the code's connect
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Literal, NamedTuple, get_args
 
@@ -23,6 +23,7 @@ from pyspark.ml.feature import (
     TargetEncoderModel,
     VectorAssembler,
 )
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,26 +79,49 @@ def fit_encoder(train: DataFrame, encoding: Encoding = "one_hot") -> PipelineMod
     """Learn the stages that add the vector as ``features``."""
     if encoding not in get_args(Encoding):
         raise ValueError(f"the encoding must be one of {get_args(Encoding)}")
-    rows, *sizes = train.agg(F.count("*"), *map(F.approx_count_distinct, CATEGORY_FEATURES)).first()
-    if sum(sizes) > SUMMARY_ROWS.of(train.sparkSession):
+    per_code = category_values(train).groupBy("feature", "category").count()
+    sizes = per_code.groupBy("feature").agg(F.count("category"), F.sum("count")).collect()
+    if sum(codes for _, codes, _ in sizes) > SUMMARY_ROWS.of(train.sparkSession):
         raise ValueError(f"too many different codes for a model to hold; see {SUMMARY_ROWS.key}")
-    present = [name for name, size in zip(CATEGORY_FEATURES, sizes, strict=True) if size]
-    marked, numbered, blocks = (
-        [f"{name}_{form}" for name in present] for form in ("code", "index", "block")
-    )
-    is_large = rows * sum(sizes) > ONE_HOT_CELLS.of(train.sparkSession)
-    if encoding == "made_share" or (encoding == "by_size" and is_large):
-        to_blocks = TargetEncoder(labelCol=LABEL, smoothing=_PRIOR_ROWS, handleInvalid="keep")
-    else:
-        to_blocks = OneHotEncoder()
-    marks = "".join(f", concat('{_CODE_MARK}', {name}) AS {name}_code" for name in present)
-    for_codes = [
-        SQLTransformer(statement=f"SELECT *{marks} FROM __THIS__"),
-        StringIndexer(inputCols=marked, outputCols=numbered, handleInvalid="keep"),
-        to_blocks.setParams(inputCols=numbered, outputCols=blocks),
+    if encoding == "by_size":
+        cells = sum(codes * rows for _, codes, rows in sizes)
+        encoding = "one_hot" if cells <= ONE_HOT_CELLS.of(train.sparkSession) else "made_share"
+
+    present = sorted((name for name, codes, _ in sizes if codes), key=CATEGORY_FEATURES.index)
+    inputs = [*_columns(present, "block"), *NUMERIC_FEATURES]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return Pipeline(stages=[*_block_stages(present, encoding), assembler]).fit(train)
+
+
+def _block_stages(features: Sequence[str], encoding: Encoding) -> list[Params]:
+    """The stages that turn each category feature into its part of the vector, its block."""
+    if not features:
+        return []
+
+    def derive(expression: str) -> SQLTransformer:
+        added = ", ".join(map(expression.format, features))
+        return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+    codes, indexes, blocks = (_columns(features, form) for form in ("code", "index", "block"))
+    numbering = [
+        derive(f"concat('{_CODE_MARK}', {{0}}) AS {{0}}_code"),
+        StringIndexer(inputCols=codes, outputCols=indexes, handleInvalid="keep"),
     ]
-    assembler = VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol="features")
-    return Pipeline(stages=[*for_codes, assembler] if present else [assembler]).fit(train)
+    if encoding == "one_hot":
+        return [*numbering, OneHotEncoder(inputCols=indexes, outputCols=blocks)]
+    shares = TargetEncoder(
+        inputCols=indexes,
+        outputCols=_columns(features, "share"),
+        labelCol=LABEL,
+        smoothing=_PRIOR_ROWS,
+        handleInvalid="keep",
+    )
+    # The encoder tags its shares as categories. Trees must see numbers, and a sum has no such tag.
+    return [*numbering, shares, derive("{0}_share + 0 AS {0}_block")]
+
+
+def _columns(features: Sequence[str], form: str) -> list[str]:
+    return [f"{name}_{form}" for name in features]
 
 
 def slot_meanings(model: PipelineModel) -> list[Slot]:
@@ -118,7 +142,7 @@ def _share_slot(encoder: TargetEncoderModel, feature: str, codes: list[str]) ->
     """Read the shares off the encoder by passing it every index, the spare one last."""
     indexes = SparkSession.active().range(len(codes) + 1, numPartitions=1)
     inputs = indexes.selectExpr(*(f"double(id) AS {name}" for name in encoder.getInputCols()))
-    *known, other = (row[f"{feature}_block"] for row in encoder.transform(inputs).collect())
+    *known, other = (row[f"{feature}_share"] for row in encoder.transform(inputs).collect())
     return Slot(feature, dict(zip(codes, known, strict=True)), other)
 
 

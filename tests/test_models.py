@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.functions import vector_to_array
 
 import connrate
-from connrate.functions.features import FEATURES, NUMERIC_FEATURES
+from connrate.functions.features import FEATURES, LABEL, LAYOVER, NUMERIC_FEATURES
 from connrate.limits import ONE_HOT_CELLS
 from connrate.models.encoding import fit_encoder, with_sparse_vector
 from connrate.models.scoring import score
@@ -254,8 +254,11 @@ def test_large_training_sets_get_one_slot_per_feature_and_still_export(spark, od
     with configured(spark, {ONE_HOT_CELLS.key: 1000}):
         scored = train_gbt(spark, odd_data, output_dir=tmp_path, spec=FEW_TREES, encoding="by_size")
     _, labels, scores, _ = zip(*rows_of(scored), strict=True)
-    assert roc_area(labels, scores) > 0.85
-    assert load_model(f"{tmp_path}/models/gbt").stages[-1].numFeatures == len(FEATURES)
+    _, test = read_examples(spark, odd_data)
+    by_layover = zip(*rows_of(test.select(LABEL, LAYOVER)), strict=True)
+    assert roc_area(labels, scores) > roc_area(*by_layover)
+    importances = load_model(f"{tmp_path}/models/gbt").stages[-1].featureImportances.toArray()
+    assert dict(zip(FEATURES, importances, strict=True))["dest_a"] > 0.05
     exported = export_portable_model(spark, odd_data, model_path=f"{tmp_path}/models/gbt")
     assert_same_rows(
         rows_of(exported.select("example_id", "p1_portable")),
