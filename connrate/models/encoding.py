@@ -148,9 +148,9 @@ def _share_slot(encoder: TargetEncoderModel, feature: str, codes: list[str]) ->
 
 def with_sparse_vector(examples: DataFrame, train: DataFrame) -> DataFrame:
     """Add the one-hot vector as ``vector_size``, the non-zero ``slots`` and ``slot_values``."""
-    per_feature = ", ".join(f"count_if(feature = '{name}')" for name in CATEGORY_FEATURES)
-    index, sizes = materialize_measured(
-        index_categories(train).where("category IS NOT NULL"), f"struct({per_feature})"
+    index, *sizes = materialize_measured(
+        index_categories(train).where("category IS NOT NULL"),
+        *(f"count_if(feature = '{name}')" for name in CATEGORY_FEATURES),
     )
     *block_starts, first_number = accumulate(sizes, initial=0)
 

@@ -41,7 +41,7 @@ class LayoverAdvisor:
 
     def advise(self, itineraries: DataFrame) -> DataFrame:
         """Add ``curve`` and the columns of ``with_safe_layover`` to ``valid_itineraries``."""
-        itineraries, count = materialize_measured(itineraries)
+        itineraries, count = materialize_measured(itineraries, "count(*)")
         partitions = partitions_for(itineraries.sparkSession, count * len(self._layovers))
         records = at_layovers(itineraries.repartition(partitions, "scenario_id"), self._layovers)
         points = F.expr(f"sort_array(collect_list(struct({LAYOVER}, p1))) AS points")

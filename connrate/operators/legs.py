@@ -195,19 +195,22 @@ class Legs:
         sides = map_concurrently(self.spark, materialize, (self.arrivals, self.departures))
         return replace(self, arrivals=sides[0], departures=sides[1])
 
-    def colocated(self, more_rows: int = 0, by: Sequence[str] = ()) -> Legs:
-        """Shuffle both sides for the join, allowing for ``more_rows`` besides the flights.
+    def colocated(self, tile_rows: int = 0, by: Sequence[str] = ()) -> Legs:
+        """Shuffle both sides for the join. ``tile_rows`` is the work of any tiles, in rows.
 
         Partitions of a known, bounded size are joined by hashing, which saves two sorts. If they
         are formed ``by`` only the leading keys, a merge join keeps the pairs in key order.
         """
-        # Spark would not keep a single partition for a join, but fall back on its default number.
-        partitions = max(2, partitions_for(self.spark, self.flight_count + more_rows))
-        method = "merge" if by or partitions == MOST_PARTITIONS else "shuffle_hash"
+        wanted = partitions_for(self.spark, self.flight_count + tile_rows)
+        # A join takes no fewer partitions than the session's default. Where that is more than
+        # enough, adaptive execution may merge them, unless they hold tiles: few bytes, much work.
+        default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = [max(wanted, default)] if tile_rows or wanted >= default else []
         # Copies share their keys, so dropping them needs no shuffle besides the join's own.
         placed = self.on_both(
-            lambda side: _one_per_report(side.repartition(partitions, *(by or self.keys)))
+            lambda side: _one_per_report(side.repartition(*count, *(by or self.keys)))
         )
+        method = "merge" if by or wanted == MOST_PARTITIONS else "shuffle_hash"
         return replace(placed, departures=placed.departures.hint(method))
 
 

@@ -29,9 +29,10 @@ _RANK_TOLERANCE = 1e-12
 
 def shortest_paths(routes: DataFrame) -> DataFrame:
     """The fewest ``legs`` from each ``origin`` to each other ``dest``, per ``flight_month``."""
-    routes, (size, airports) = materialize_measured(
+    routes, size, airports = materialize_measured(
         routes.select("flight_month", "origin", "dest").where("origin != dest").distinct(),
-        "struct(count(*), approx_count_distinct(origin) + approx_count_distinct(dest))",
+        "count(*)",
+        "approx_count_distinct(origin) + approx_count_distinct(dest)",
     )
     spark = routes.sparkSession
     if airports > MATRIX_AIRPORTS.of(spark):
@@ -51,8 +52,8 @@ def _shortest_paths_by_joins(routes: DataFrame) -> DataFrame:
     while True:
         longer = levels[-1].withColumnRenamed("dest", "via").join(onward, ["flight_month", "via"])
         reached = longer.where("origin != dest").select(*routes.columns).distinct()
-        level, size = materialize_measured(reached.join(stack(levels), routes.columns, "left_anti"))
-        if size == 0:
+        level = materialize(reached.join(stack(levels), routes.columns, "left_anti"))
+        if level.isEmpty():
             return stack(levels)
         levels.append(level.withColumn("legs", F.lit(len(levels) + 1)))
 
@@ -126,7 +127,7 @@ def page_rank(routes: DataFrame, damping: float) -> DataFrame:
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and below 1")
-    routes, size = materialize_measured(routes)
+    routes, size = materialize_measured(routes, "count(*)")
     spark = routes.sparkSession
     ends = routes.selectExpr(
         "stack(2, origin, flights, 0L, dest, 0L, flights) AS (airport, leaving, landing)"
@@ -143,9 +144,7 @@ def page_rank(routes: DataFrame, damping: float) -> DataFrame:
 
 
 def _page_rank_by_joins(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
-    airports, (size, senders) = materialize_measured(
-        airports, "struct(count(*), count_if(departures > 0))"
-    )
+    airports, size, senders = materialize_measured(airports, "count(*)", "count_if(departures > 0)")
     ranks = airports.withColumn("score", F.lit(1 / size))
     sent, change = senders / size, 1.0
     while change > _RANK_TOLERANCE:
@@ -158,8 +157,8 @@ def _page_rank_by_joins(routes: DataFrame, airports: DataFrame, damping: float)
         updated = ranks.join(inflow, "airport", "left").select(
             *airports.columns, F.col("score").alias("earlier"), score.alias("score")
         )
-        ranks, (sent, change) = materialize_measured(
-            updated, "struct(sum(if(departures > 0, score, 0)), sum(abs(score - earlier)))"
+        ranks, sent, change = materialize_measured(
+            updated, "sum(if(departures > 0, score, 0))", "sum(abs(score - earlier))"
         )
     return ranks.drop("earlier")
 

@@ -133,7 +133,7 @@ def _split(legs: Legs) -> tuple[Legs, Legs | None]:
 
 def _place(quiet: Legs, tiling: Tiling | None, clustered_by: Cluster | None = None) -> Legs:
     """Shuffle the quiet legs and the tiles of the crowded ones to where they are joined."""
-    legs, more_rows = quiet, 0
+    legs, tile_rows = quiet, 0
     if tiling is not None:
         no_tile = [f"{_NO_TILE}L AS {name}" for name in ("slot", "first_slot", "tile")]
         whole, tiled = quiet.on_both(lambda side: side.selectExpr("*", *no_tile)), tiling.legs
@@ -143,10 +143,10 @@ def _place(quiet: Legs, tiling: Tiling | None, clustered_by: Cluster | None = No
             departures=whole.departures.unionByName(tiled.departures, allowMissingColumns=True),
             keys=tiled.keys,
         )
-        more_rows = tiling.rows + tiling.meetings // _MEETINGS_PER_ROW
+        tile_rows = tiling.rows + tiling.meetings // _MEETINGS_PER_ROW
     if clustered_by is None:
-        return legs.colocated(more_rows)
-    return _in_lanes(legs, clustered_by).colocated(more_rows, by=(clustered_by, "lane"))
+        return legs.colocated(tile_rows)
+    return _in_lanes(legs, clustered_by).colocated(tile_rows, by=(clustered_by, "lane"))
 
 
 def _in_lanes(legs: Legs, clustered_by: Cluster) -> Legs:

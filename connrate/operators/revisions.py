@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.sources.files import SharedPath
 from connrate.sources.schemas import CORE_COLUMNS, REVISIONS
-from connrate.sources.scratch import as_lookup, materialize
-from connrate.sources.tables import PartitionedTable, read_stored
+from connrate.sources.scratch import broadcast_if_small, materialize
+from connrate.sources.tables import PartitionedTable
 
 # Runs of this many neighbouring report ids share a partition, and the runs take turns among a
 # fixed number of partitions. Ids follow the loading order, so revisions of a few days touch few.
@@ -17,85 +17,70 @@ _PARTITIONS = 1024
 _ID_BLOCK = f"int(pmod(report_id div {_RUN_IDS}, {_PARTITIONS})) AS id_block"
 
 
-def winning_revisions(versions: DataFrame, *also: Column) -> DataFrame:
-    """Per report its latest version: by ``revised_at``, then ``revision_id``, nulls first.
-
-    Further aggregates over a report's versions can be given as ``also``.
-    """
+def winning_revisions(revisions: DataFrame) -> DataFrame:
+    """Each report's latest revision, ties going to the highest id, and how many it has."""
     latest = F.max(F.struct("revised_at", "revision_id", "withdrawn", *CORE_COLUMNS))
-    winners = versions.groupBy("report_id").agg(latest.alias("latest"), *also)
-    return winners.select("*", "latest.*").drop("latest")
+    per_report = revisions.groupBy("report_id")
+    winners = per_report.agg(latest.alias("latest"), F.expr("count(*) AS revisions"))
+    return winners.select("report_id", "latest.*", "revisions")
 
 
 class ReportTable:
     """One row per report id in its latest version, with the number of its revisions.
 
-    A withdrawn report stays as a marker without values, so that an older revision arriving later
-    cannot revive it. Merging the same revisions again, in any order or grouping, changes nothing.
+    Every revision is first added to a journal, and a report's row is then rebuilt from all of its
+    revisions there. Merging them again, or in another order or grouping, thus changes nothing. A
+    withdrawn report stays as a marker without values.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        schema = f"{REVISIONS.ddl}, revisions bigint, id_block int"
-        self._table = PartitionedTable(spark, f"{folder}/current_reports", schema, ("id_block",))
-        seen_schema = "report_id bigint, revision_id bigint, id_block int"
-        self._seen = PartitionedTable(spark, f"{folder}/revisions_seen", seen_schema, ("id_block",))
-        self._staging = f"{folder}/current_reports_staging"
+        def table(name: str, columns: str) -> PartitionedTable:
+            schema = f"{columns}, id_block int"
+            return PartitionedTable(spark, f"{folder}/{name}", schema, ("id_block",))
+
+        self._table = table("current_reports", f"{REVISIONS.ddl}, revisions bigint")
+        self._journal = table("revision_journal", REVISIONS.ddl)
+        # Lists the partitions that are being rewritten. It appears once the table has been filled.
+        self._unfinished = SharedPath(spark, f"{self._table.path}/_UNFINISHED")
 
     def read(self) -> DataFrame:
         """All rows, the markers of withdrawn reports included."""
         return self._table.read()
 
     def start_from(self, reports: DataFrame) -> None:
-        """Store the reports as first filed, unless an earlier run has; then finish its work."""
-        loaded = SharedPath(self._spark, f"{self._table.path}/_LOADED")
-        if not loaded.exists():
-            filed = reports.select("report_id", *CORE_COLUMNS).distinct()
-            rows = filed.selectExpr(
-                "*",
-                "bigint(NULL) AS revision_id",
-                "CAST(NULL AS timestamp_ntz) AS revised_at",
-                "false AS withdrawn",
-                "0L AS revisions",
-                _ID_BLOCK,
-            )
-            self._table.replace(rows.hint("rebalance", "id_block"))
-            loaded.write_text("")
-        self._publish()
+        """Fill a new table with the reports as filed, or repair one after a stopped merge."""
+        filed = reports.selectExpr("report_id", *CORE_COLUMNS, _ID_BLOCK)
+        if not self._unfinished.exists():
+            self._store_as_filed(filed)
+            self._unfinished.write_text("")
+        elif blocks := [int(block) for block in self._unfinished.read_text().split()]:
+            self._store_as_filed(filed.where(F.col("id_block").isin(blocks)))
+            self._rewrite(blocks)
 
     def merge(self, revisions: DataFrame) -> None:
         """Update, insert and withdraw reports, rewriting only the partitions that hold them."""
-        self._publish()
-        changes, blocks = self._changes(revisions)
-        if not blocks:
-            return
-        stored, changed_ids = self._table.read(blocks), as_lookup(changes.select("report_id"))
-        versions = stored.join(changed_ids, "report_id", "left_semi").unionByName(changes)
-        merged = winning_revisions(versions, F.expr("max(revisions) AS revisions"))
-        emptied = {name: F.expr(f"if(withdrawn, NULL, {name})") for name in CORE_COLUMNS}
-        rows = stored.join(changed_ids, "report_id", "left_anti").unionByName(
-            merged.withColumns(emptied).selectExpr("*", _ID_BLOCK)
+        entries = revisions.selectExpr(*REVISIONS.required, _ID_BLOCK)
+        if blocks := [block for (block,) in entries.select("id_block").distinct().collect()]:
+            self._journal.append(entries.hint("rebalance", "id_block"))
+            self._rewrite(blocks)
+
+    def _store_as_filed(self, filed: DataFrame) -> None:
+        rows = filed.distinct().selectExpr(
+            "*",
+            "bigint(NULL) AS revision_id",
+            "CAST(NULL AS timestamp_ntz) AS revised_at",
+            "false AS withdrawn",
+            "0L AS revisions",
         )
-        writer = rows.hint("rebalance", "id_block").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._staging, None, "id_block")
-        self._marker("_STAGED").write_text("")
-        self._publish()
-
-    def _changes(self, revisions: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Each report's latest revision with the count of all seen so far, and their partitions."""
-        ids = revisions.selectExpr("report_id", "revision_id", _ID_BLOCK)
-        blocks = [block for (block,) in ids.select("id_block").distinct().collect()]
-        ids.hint("rebalance", "id_block").write.parquet(self._seen.path, "append", "id_block")
-        seen = self._seen.read(blocks).groupBy("report_id")
-        counts = seen.agg(F.expr("count(DISTINCT revision_id) AS revisions"))
-        changes = winning_revisions(revisions).join(counts, "report_id").selectExpr("*", _ID_BLOCK)
-        return materialize(changes), blocks
-
-    def _publish(self) -> None:
-        """Copy staged partitions into the table. If that is cut short, the next run repeats it."""
-        if self._marker("_STAGED").exists() and not self._marker("_PUBLISHED").exists():
-            self._table.replace(read_stored(self._spark, self._staging, self._table.schema))
-            self._marker("_PUBLISHED").write_text("")
-
-    def _marker(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._staging}/{name}")
+        self._table.replace(rows.hint("rebalance", "id_block"))
+
+    def _rewrite(self, blocks: list[int]) -> None:
+        """Bring some partitions in line with the journal."""
+        emptied = {name: F.expr(f"if(withdrawn, NULL, {name})") for name in CORE_COLUMNS}
+        latest = winning_revisions(self._journal.read(blocks).distinct()).withColumns(emptied)
+        changed = materialize(latest.selectExpr("*", _ID_BLOCK))
+        changed_ids = broadcast_if_small(changed.select("report_id"), changed.count())
+        unchanged = self._table.read(blocks).join(changed_ids, "report_id", "left_anti")
+        self._unfinished.write_text(" ".join(map(str, blocks)))
+        self._table.replace(unchanged.unionByName(changed).hint("rebalance", "id_block"))
+        self._unfinished.write_text("")

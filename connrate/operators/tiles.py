@@ -33,9 +33,11 @@ def in_tiles(legs: Legs, stripe_size: int, weight: str = "1") -> Tiling:
     )
     sizes = weights.groupBy(*keys).agg(F.expr("sum(a) AS size_a"), F.expr("sum(b) AS size_b"))
     stripes = {f"stripes_{side}": F.expr(f"ceil(size_{side} / {stripe_size})") for side in "ab"}
-    layout, (layout_rows, rows, meetings) = materialize_measured(
+    layout, layout_rows, rows, meetings = materialize_measured(
         sizes.where("size_a > 0 AND size_b > 0").withColumns(stripes),
-        "struct(count(*), sum(size_a * stripes_b + size_b * stripes_a), sum(1D * size_a * size_b))",
+        "count(*)",
+        "sum(1D * size_a * stripes_b + 1D * size_b * stripes_a)",
+        "sum(1D * size_a * size_b)",
     )
     layout = broadcast_if_small(layout.select(*keys, *stripes), layout_rows)
 
@@ -49,4 +51,4 @@ def in_tiles(legs: Legs, stripe_size: int, weight: str = "1") -> Tiling:
 
     arrivals, departures = deal(legs.arrivals, "a", "b"), deal(legs.departures, "b", "a")
     tiled = replace(legs, arrivals=arrivals, departures=departures, keys=(*keys, "tile"))
-    return Tiling(tiled, rows or 0, int(meetings or 0))
+    return Tiling(tiled, int(rows or 0), int(meetings or 0))

@@ -20,12 +20,7 @@ from connrate.sources.files import SharedPath
 from connrate.sources.local import local_table
 from connrate.sources.readers import read_reports, read_table
 from connrate.sources.schemas import CORE_COLUMNS, REVISIONS
-from connrate.sources.scratch import (
-    broadcast_if_small,
-    materialize,
-    materialize_measured,
-    output_folder,
-)
+from connrate.sources.scratch import broadcast_if_small, materialize, output_folder
 from connrate.sources.tables import append_to_table, read_stored
 
 _PAIR_COUNTS = ("count(*) AS pairs", f"sum({LABEL}) AS made")
@@ -52,8 +47,8 @@ def refresh_revised_days(
         history.write(feature_legs(as_filed, rules, copies_once=True))
         loaded.write_text("")
 
-    winners, count = materialize_measured(winning_revisions(read_table(spark, data_dir, REVISIONS)))
-    revised_ids = broadcast_if_small(winners.select("report_id"), count)
+    winners = materialize(winning_revisions(read_table(spark, data_dir, REVISIONS)))
+    revised_ids = broadcast_if_small(winners.select("report_id"), winners.count())
     restated = winners.where("NOT withdrawn").select(*reports.columns)
     both_versions = reports.join(revised_ids, "report_id", "left_semi").union(restated)
     touched = set(Calendar.of(both_versions).days)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from connrate.functions.features import LABEL, LAYOVER, NUMERIC_GOLD_COLUMNS
 from connrate.operators.flights import IS_COMPLETED, IS_FULLY_TIMED, fully_timed
@@ -56,8 +55,7 @@ def exploration_sample(
     spark: SparkSession, data_dir: str, *, rules: ConnectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Draw 1% of the connections among fully timed reports, with the numeric features and label."""
-    timetable = Timetable.flown(fully_timed(read_reports(spark, data_dir)))
-    return _for_exploration(drawable_connections(timetable, rules))
+    return _for_exploration(Timetable.flown(fully_timed(read_reports(spark, data_dir))), rules)
 
 
 def explore_connections(
@@ -69,17 +67,13 @@ def explore_connections(
 ) -> DataFrame:
     """Count what is left after each cleaning stage and the connections by label, in one row.
 
-    The job also stores the ``exploration_sample``. The connections are counted while it is drawn,
-    so the flights are joined only once.
+    The job also stores the ``exploration_sample`` as a table of that name.
     """
     reports = read_reports(spark, data_dir)
-    counted = Observation()
-    connections = drawable_connections(Timetable.flown(fully_timed(reports)), rules).observe(
-        counted, F.expr("count(*) AS pairs"), F.expr(f"coalesce(sum({LABEL}), 0) AS made")
-    )
+    timetable = Timetable.flown(fully_timed(reports))
+    pairs, made = tally_connections(timetable.legs(rules)).first()
     output = output_folder(spark, output_dir)
-    sample = overwrite_table(_for_exploration(connections), output, "exploration_sample")
-    pairs, made = counted.get["pairs"], counted.get["made"]
+    sample = overwrite_table(_for_exploration(timetable, rules), output, "exploration_sample")
     return reports.selectExpr(
         "count(*) AS raw_rows",
         f"count_if({IS_COMPLETED}) AS completed_rows",
@@ -91,7 +85,8 @@ def explore_connections(
     )
 
 
-def _for_exploration(connections: DataFrame) -> DataFrame:
+def _for_exploration(timetable: Timetable, rules: ConnectionRules) -> DataFrame:
+    connections = drawable_connections(timetable, rules)
     kept = uniform_sample(connections, EXPLORATION_FRACTION, PAIR_IDENTITY, EXPLORATION_SEED)
     return kept.select(*NUMERIC_GOLD_COLUMNS)
 

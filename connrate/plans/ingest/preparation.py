@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connrate.limits import TASK_ROWS
+from connrate.limits import SUMMARY_ROWS, TASK_ROWS
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs, stack
 from connrate.operators.flights import (
     IS_COMPLETED,
@@ -18,7 +18,7 @@ from connrate.operators.flights import (
 from connrate.rules import DEFAULT_PERIODS, Period, Periods
 from connrate.session import map_concurrently, partitions_for
 from connrate.sources.readers import read_reports
-from connrate.sources.scratch import broadcast_if_small, materialize_measured, output_folder
+from connrate.sources.scratch import materialize_measured, output_folder
 from connrate.sources.tables import overwrite_table
 
 # What can be wrong with a report. It is quarantined under the first fault that applies.
@@ -52,20 +52,24 @@ def validate_reports(
 
 
 def _unusable_rows(reports: DataFrame) -> DataFrame:
-    """Faulty and repeated rows with their ``heading``. Only these are shuffled in full."""
-    per_id = reports.groupBy("report_id").agg(F.expr("count(*) AS filings"))
-    repeated, (ids, repeated_rows) = materialize_measured(
-        per_id.where("filings > 1"), "struct(count(*), coalesce(sum(filings), 0))"
-    )
+    """Faulty and repeated rows with their ``heading``.
+
+    A first pass over the ids finds the repeated ones. If they are few enough to broadcast, sound
+    rows are set aside at once and only the others are shuffled in full.
+    """
+    spark = reports.sparkSession
     fault = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _FAULTS.items())
-    suspects = (
-        with_minutes(with_flight_date(reports))
-        .selectExpr(*(f"`{name}`" for name in reports.columns), f"CASE {fault} END AS heading")
-        .join(broadcast_if_small(repeated, ids), "report_id", "left")
-        .where("heading IS NOT NULL OR filings > 1")
-        .drop("filings")
+    suspects = with_minutes(with_flight_date(reports)).select(
+        *reports.columns, F.expr(f"CASE {fault} END AS heading")
     )
-    spark = reports.sparkSession
+    per_id = reports.groupBy("report_id").agg(F.expr("count(*) AS filings"))
+    repeated, repeated_ids, repeated_rows = materialize_measured(
+        per_id.where("filings > 1"), "count(*)", "coalesce(sum(filings), 0)"
+    )
+    if repeated_ids <= SUMMARY_ROWS.of(spark):
+        marked = suspects.join(F.broadcast(repeated), "report_id", "left")
+        suspects = marked.where("heading IS NOT NULL OR filings > 1").drop("filings")
+
     runs = split_into_runs(collapse_copies(suspects), TASK_ROWS.of(spark))
     if repeated_rows > TASK_ROWS.of(spark):
         runs = runs.repartition(partitions_for(spark, repeated_rows), "report_id", "first_copy")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.limits import SUMMARY_ROWS
@@ -51,11 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-    """Materialize rows and compute one SQL aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return stored, observation.get["measure"]
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Materialize rows, and return them with the values of some SQL aggregates over them."""
+    stored = materialize(rows)
+    return stored, *stored.selectExpr(*measures).first()
 
 
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
@@ -68,4 +67,4 @@ def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and broadcast it only if it proves small."""
-    return broadcast_if_small(*materialize_measured(rows))
+    return broadcast_if_small(*materialize_measured(rows, "count(*)"))

@@ -62,6 +62,10 @@ class PartitionedTable:
         with configured(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             return reader.parquet(*folders)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions."""
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+
     def replace(self, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the other ones of ``values``."""
         earlier_files = self._files_of(values)

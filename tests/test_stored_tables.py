@@ -82,7 +82,7 @@ def test_merging_revisions_again_changes_nothing_and_spares_other_partitions(spa
     assert len(before & files_in(tmp_path / "current_reports")) == 1
 
 
-def test_a_merge_that_stops_while_publishing_is_finished_later(
+def test_a_merge_that_stops_with_rows_lost_is_repaired_by_the_next_run(
     spark, odd_data, tmp_path, monkeypatch
 ):
     table = ReportTable(spark, str(tmp_path))
