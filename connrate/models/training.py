@@ -14,7 +14,7 @@ from connrate.functions.features import FEATURES, LABEL, NUMERIC_FEATURES
 from connrate.models.encoding import Encoding, fit_encoder
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
 from connrate.session import map_concurrently, partitions_for
-from connrate.sources.scratch import checkpointed
+from connrate.sources.scratch import materialize
 
 # Equal training rows are dealt to the tasks in runs of this many.
 _RUN_ROWS = 1_000
@@ -59,8 +59,7 @@ class LabelledSet:
         if not self.has_both_classes:
             raise ValueError("the training rows must hold both made and missed connections")
         encoder = fit_encoder(self.rows, encoding)
-        # A fit runs hundreds of short stages, each of which would carry the whole lineage along.
-        encoded = checkpointed(encoder.transform(self._in_fixed_order()).select("features", LABEL))
+        encoded = self._stored_vectors(encoder)
 
         def fit_one(spec: ModelSpec) -> PipelineModel:
             classifier = spec.classifier(labelCol=LABEL, **spec.settings).fit(encoded)
@@ -81,13 +80,15 @@ class LabelledSet:
         slopes = zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist(), strict=True)
         return {"intercept": model.intercept, **dict(slopes)}
 
-    def _in_fixed_order(self) -> DataFrame:
-        """The rows spread evenly, in an order that follows from their values alone.
+    def _stored_vectors(self, encoder: PipelineModel) -> DataFrame:
+        """The encoded rows, spread evenly and in an order that follows from their values alone.
 
         Tree learners draw random numbers by position. This way a fit does not depend on the input's
-        files, and a partition that is rebuilt after a lost executor gets the same draws.
+        files, and a partition that is read again after a lost executor gets the same draws.
         """
+        spark = self.rows.sparkSession
         runs = split_into_runs(collapse_copies(self.rows.select(*FEATURES, LABEL)), _RUN_ROWS)
-        partitions = partitions_for(self.rows.sparkSession, self.size)
-        dealt = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
-        return expand_runs(dealt)
+        dealt = runs.repartition(partitions_for(spark, self.size), *runs.columns)
+        in_order = expand_runs(dealt.sortWithinPartitions(*runs.columns))
+        stored = materialize(encoder.transform(in_order).select("features", LABEL))
+        return spark.read.schema(stored.schema).parquet(*sorted(stored.inputFiles()))

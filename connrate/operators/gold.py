@@ -89,7 +89,8 @@ def store_gold_tables(
         else:
             connections = drawable_connections(Timetable.flown(reports, periods.test), rules)
             kept = uniform_sample(connections, sampling.test, PAIR_IDENTITY, sampling.seed)
-        return overwrite_table(kept.select(*GOLD_COLUMNS), output_dir, f"{split}_gold")
+        rows = kept.select(F.xxhash64(*PAIR_IDENTITY).alias("example_id"), *GOLD_COLUMNS)
+        return overwrite_table(rows, output_dir, f"{split}_gold")
 
     return map_concurrently(reports.sparkSession, store, ("train", "test"))
 

@@ -12,8 +12,7 @@ from connrate.models.encoding import category_values, index_categories, with_spa
 from connrate.operators.legs import Timetable
 from connrate.operators.tally import partial_tallies, tally_connections
 from connrate.rules import DEFAULT_PERIODS, DEFAULT_RULES, ConnectionRules, Periods
-from connrate.sources.readers import read_examples, read_reports, read_table
-from connrate.sources.schemas import EXAMPLES
+from connrate.sources.readers import read_all_examples, read_examples, read_reports
 
 # Layovers are compared between periods in bands of this many minutes.
 _DRIFT_BAND = 30
@@ -123,14 +122,14 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The encoding is learned from the training examples alone.
     """
-    examples = read_table(spark, data_dir, EXAMPLES)
+    examples = read_all_examples(spark, data_dir)
     encoded = with_sparse_vector(examples, examples.where("data_split = 'train'"))
     return encoded.select("example_id", "vector_size", "slots", "slot_values")
 
 
 def training_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the carriers, origins and hubs of the examples, and flag those that training lacks."""
-    values = category_values(read_table(spark, data_dir, EXAMPLES), "data_split")
+    values = category_values(read_all_examples(spark, data_dir), "data_split")
     counts = values.groupBy("feature", F.expr("category AS code")).agg(
         F.expr("count_if(data_split = 'train') AS train_rows"),
         F.expr("count_if(data_split = 'test') AS test_rows"),

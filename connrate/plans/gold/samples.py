@@ -19,7 +19,7 @@ from connrate.rules import (
     GoldSampling,
     Periods,
 )
-from connrate.sources.readers import read_reports, read_table
+from connrate.sources.readers import read_all_examples, read_reports
 from connrate.sources.schemas import EXAMPLES
 from connrate.sources.scratch import output_folder
 from connrate.sources.tables import overwrite_table
@@ -48,7 +48,8 @@ def build_gold_tables(
     """
     output = output_folder(spark, output_dir)
     train, test = store_gold_tables(read_reports(spark, data_dir), output, rules, periods, sampling)
-    return train.selectExpr("'train' AS data_split", "*").union(test.selectExpr("'test'", "*"))
+    both = train.selectExpr("'train' AS data_split", "*").union(test.selectExpr("'test'", "*"))
+    return both.drop("example_id")
 
 
 def exploration_sample(
@@ -117,7 +118,7 @@ def balanced_class_sample(
 
 def uniform_example_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the stored examples to 10% of the training rows and 1% of the test rows."""
-    examples = read_table(spark, data_dir, EXAMPLES).select(*EXAMPLES.required)
+    examples = read_all_examples(spark, data_dir).select(*EXAMPLES.required)
     return stratified_sample(
         examples, "data_split", THINNING_FRACTIONS, ["example_id"], THINNING_SEED
     )

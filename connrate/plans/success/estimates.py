@@ -79,7 +79,11 @@ def approx_distinct_markets(
 def approx_hub_success(
     spark: SparkSession, data_dir: str, *, rules: ConnectionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Give each hub's number of connections and its success rate without listing them."""
+    """Give each hub's number of connections and its success rate, in time linear in its flights.
+
+    The crowded hub-days, where pairs pile up, are read from running totals and no pair is formed.
+    That costs little more than a sample would and has no error, even for the smallest hub.
+    """
     legs = Timetable.flown(read_reports(spark, data_dir)).legs(rules)
     return tally_connections(legs, "hub").selectExpr(
         "hub", "pairs AS est_pairs", "made / pairs AS est_success_rate"

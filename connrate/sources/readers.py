@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from connrate.rules import Period
+from connrate.sources.files import SharedPath
 from connrate.sources.schemas import (
     AIRPORTS,
     CARRIERS,
@@ -46,9 +47,30 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REPORTS)
 
 
+def read_all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labelled examples: the two gold tables if they are there, or else their own table.
+
+    The output of ``build_gold_tables`` can thus be the input of the training jobs.
+    """
+    location = str(data_dir)
+    if location.startswith(CATALOG_PREFIX):
+        prefix, read = location.removeprefix(CATALOG_PREFIX), spark.table
+        has_gold = spark.catalog.tableExists(f"{prefix}train_gold")
+    else:
+        prefix, read = f"{location}/", spark.read.parquet
+        has_gold = SharedPath(spark, f"{prefix}train_gold").exists()
+    if not has_gold:
+        return read_table(spark, data_dir, EXAMPLES)
+    train, test = (
+        read(f"{prefix}{split}_gold").selectExpr("*", f"'{split}' AS data_split")
+        for split in ("train", "test")
+    )
+    return EXAMPLES.conform(train.unionByName(test))
+
+
 def read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Read the stored training examples and the stored test examples."""
-    examples = read_table(spark, data_dir, EXAMPLES)
+    """Read the training examples and the test examples."""
+    examples = read_all_examples(spark, data_dir)
     return examples.where("data_split = 'train'"), examples.where("data_split = 'test'")
 
 

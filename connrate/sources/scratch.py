@@ -37,12 +37,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, keeping their partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by way of a Parquet table in a scratch folder."""
     spark = rows.sparkSession

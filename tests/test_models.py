@@ -20,6 +20,7 @@ from connrate.models.encoding import fit_encoder, with_sparse_vector
 from connrate.models.scoring import score
 from connrate.models.store import load_model
 from connrate.models.training import BOOSTED_TREES, RANDOM_FOREST
+from connrate.plans.gold.samples import build_gold_tables
 from connrate.plans.serving.advice import scenario_grid
 from connrate.plans.serving.predictions import (
     export_portable_model,
@@ -180,6 +181,14 @@ def test_the_whole_experiment_logs_and_saves_both_models(spark, tmp_path):
         assert row.is_champion == (row.auc_roc == max(other.auc_roc for other in result))
 
 
+def test_gold_tables_can_be_trained_on(spark, odd_data, tmp_path):
+    sampling = GoldSampling(missed=0.5, made=0.2, test=1)
+    gold = build_gold_tables(spark, odd_data, output_dir=tmp_path, sampling=sampling)
+    ids, labels, scores, _ = zip(*rows_of(train_gbt(spark, tmp_path, spec=FEW_TREES)), strict=True)
+    assert len(set(ids)) == gold.where("data_split = 'test'").count()
+    assert roc_area(labels, scores) > 0.5
+
+
 def test_serving_model_is_saved_with_its_signature(spark, tmp_path):
     data = given_tables("sf0.1")
     (row,) = train_serving_model(spark, data, output_dir=tmp_path, spec=FEW_TREES).collect()
