@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -33,6 +34,7 @@ class ModelSpec:
         return replace(self, settings={**self.settings, **changes})
 
 
+# The two models of the experiment, with their standard sizes, learning rate and seed.
 RANDOM_FOREST = ModelSpec(
     "random_forest", RandomForestClassifier, {"numTrees": 50, "maxDepth": 10, "seed": 67}
 )
@@ -91,4 +93,5 @@ class LabelledSet:
         dealt = runs.repartition(partitions_for(spark, self.size), *runs.columns)
         in_order = expand_runs(dealt.sortWithinPartitions(*runs.columns))
         stored = materialize(encoder.transform(in_order).select("features", LABEL))
-        return spark.read.schema(stored.schema).parquet(*sorted(stored.inputFiles()))
+        files = sorted(map(unquote, stored.inputFiles()))
+        return spark.read.schema(stored.schema).parquet(*files)

@@ -26,6 +26,7 @@ def join_next_event(
     stretch, slot = (waits * (longest_wait + 1) for waits in (_STRETCH_WAITS, _SLOT_WAITS))
     earliest = f"event_time - {longest_wait}"
     stretches = f"sequence(floor(({earliest}) / {stretch}), floor(event_time / {stretch}))"
+    slots = f"sequence(floor(first_ready / {slot}), floor(last_ready / {slot}))"
     in_order = Window.partitionBy(*keys, "stretch").orderBy("event_time")
     answers = (
         events.groupBy(*keys, "event_time")
@@ -40,9 +41,7 @@ def join_next_event(
             f"least(event_time, (stretch + 1) * {stretch} - 1) AS last_ready",
         )
         .where("first_ready <= last_ready")
-        .selectExpr(
-            "*", f"explode(sequence(floor(first_ready / {slot}), floor(last_ready / {slot}))) slot"
-        )
+        .withColumn("slot", F.expr(f"explode({slots})"))
     )
     matches = [f"{key} = event_{key}" for key in keys]
     matches += [f"floor(ready / {slot}) = slot", "ready >= first_ready", "ready <= last_ready"]

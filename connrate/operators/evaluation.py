@@ -68,32 +68,29 @@ def classification_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame
     * ``weighted_precision``, ``weighted_recall``, ``weighted_f1``: their means by class size.
     """
     missed_below = "(all_missed - false_pos + missed)"
-    made_below = "(all_made - true_pos + made)"
+    precision_below = f"{missed_below} / ({missed_below} + all_made - true_pos + made)"
+    squared_error = "made * pow(1 - threshold, 2) + missed * pow(threshold, 2)"
     called_made = predicted_label("threshold")
-    sums = score_curve(scored, group).groupBy(*group).agg(
+    points = score_curve(scored, group)
+    sums = points.groupBy(*group).agg(
         *totals("made", "missed"),
         *_curve_areas(),
         _mean_over("made", _PRECISION).alias("average_precision_made"),
-        _mean_over("missed", f"{missed_below} / ({missed_below} + {made_below})").alias(
-            "average_precision_missed"
-        ),
-        F.expr(
-            "sum(made * pow(1 - threshold, 2) + missed * pow(threshold, 2)) / sum(made + missed)"
-        ).alias("brier"),
+        _mean_over("missed", precision_below).alias("average_precision_missed"),
+        F.expr(f"sum({squared_error}) / sum(made + missed) AS brier"),
         F.sum(called_made * F.col("made")).alias("right_made"),
         F.sum((1 - called_made) * F.col("missed")).alias("right_missed"),
     )
-    by_class = {}
+    by_class, weighted = {}, {}
     for own, other in (("made", "missed"), ("missed", "made")):
         called = f"right_{own} + {other} - right_{other}"
         by_class[f"precision_{own}"] = ratio_or_zero(f"right_{own}", called)
         by_class[f"recall_{own}"] = ratio_or_zero(f"right_{own}", own)
         by_class[f"f1_{own}"] = ratio_or_zero(f"2 * right_{own}", f"{called} + {own}")
-    weighted = [
-        f"(made * {measure}_made + missed * {measure}_missed) / (made + missed) weighted_{measure}"
-        for measure in ("precision", "recall", "f1")
-    ]
-    return sums.withColumns(by_class).selectExpr("*", *weighted)
+    for measure in ("precision", "recall", "f1"):
+        by_size = f"made * {measure}_made + missed * {measure}_missed"
+        weighted[f"weighted_{measure}"] = F.expr(f"({by_size}) / (made + missed)")
+    return sums.withColumns(by_class).withColumns(weighted)
 
 
 def metric_rows(metrics: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -45,14 +45,14 @@ def with_safe_layover(curves: DataFrame, advice: LayoverAdvice) -> DataFrame:
     Adds ``safe_layover``; ``reached``, false if it is only the fallback; ``p1_at_safe``; and
     ``falls_back``, true if a longer layover is not safe any more. All are null for a null curve.
     """
-    grid, is_safe = advice.grid, f"p -> p > {advice.threshold}D"
-    placed = curves.selectExpr(
-        "*", f"int(array_position(transform(curve, {is_safe}), true)) AS place"
-    )
-    return placed.selectExpr(
+    is_safe = f"p -> p > {advice.threshold}D"
+    first_safe = f"int(array_position(transform(curve, {is_safe}), true)) AS place"
+    layover_there = f"{advice.grid.start} + {advice.grid.step} * (place - 1)"
+    stays_safe = f"forall(slice(curve, place, size(curve)), {is_safe})"
+    return curves.selectExpr("*", first_safe).selectExpr(
         *curves.columns,
-        f"if(place = 0, {advice.fallback}, {grid.start} + {grid.step} * (place - 1)) safe_layover",
+        f"if(place = 0, {advice.fallback}, {layover_there}) AS safe_layover",
         "place > 0 AS reached",
         "get(curve, place - 1) AS p1_at_safe",
-        f"if(place = 0, false, NOT forall(slice(curve, place, size(curve)), {is_safe})) falls_back",
+        f"if(place = 0, false, NOT {stays_safe}) AS falls_back",
     )

@@ -169,7 +169,9 @@ def sum_along_routes(routes: DataFrame, root: DataFrame) -> DataFrame:
     Every reachable airport gets its fewest ``hops``, the ``via_airport`` one hop nearer whose route
     to it has most ``flights`` (ties: lowest code), and the ``total_shift`` along that way.
     """
-    start = root.selectExpr("airport", "0 hops", "string(NULL) via_airport", "0 total_shift")
+    start = root.selectExpr(
+        "airport", "0 AS hops", "string(NULL) AS via_airport", "0 AS total_shift"
+    )
     reached, hops = materialize(start), 0
     while True:
         frontier = reached.where(f"hops = {hops}").selectExpr("airport AS origin", "total_shift")

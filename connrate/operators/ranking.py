@@ -44,8 +44,8 @@ def quantiles_of_counts(
         }
     )
     quantiles = [
-        F.expr(f"min({value}) FILTER (WHERE 100 * at_or_below >= {percent} * in_group) p{percent}")
-        for percent in percents
+        F.expr(f"min({value}) FILTER (WHERE 100 * at_or_below >= {level} * in_group) AS p{level}")
+        for level in percents
     ]
     return ranked.groupBy(*group).agg(*totals(count), *quantiles)
 

@@ -34,10 +34,11 @@ def class_balance(
         inbound=[F.expr("arr_actual IS NULL AS unknown_a")],
         outbound=[F.expr("dep_actual IS NULL AS unknown_b")],
     )
+    untimed = F.expr("sum(if(unknown_a OR unknown_b, pairs, 0)) AS untimed")
     per_split = (
         partial_tallies(legs)
         .groupBy(periods.data_split().alias("data_split"))
-        .agg(*totals("pairs", "made"), F.expr("sum(if(unknown_a OR unknown_b, pairs, 0)) untimed"))
+        .agg(*totals("pairs", "made"), untimed)
     )
     per_label = per_split.selectExpr(
         "data_split",
@@ -64,10 +65,11 @@ def feature_drift(
     timetable = Timetable.flown(read_reports(spark, data_dir), periods.span)
     split = periods.data_split().alias("data_split")
     # Two small tallies, because the combinations of all six features are as many as the pairs.
+    carrier = "op_unique_carrier"
+    codes = timetable.legs(rules, inbound=[carrier, "origin"], outbound=[carrier])
+    hours = timetable.legs(rules, outbound=[hour_of_day("dep_minute").alias("hub_congestion_hour")])
     by_codes = tally_connections(
-        timetable.legs(
-            rules, inbound=["op_unique_carrier", "origin"], outbound=["op_unique_carrier"]
-        ),
+        codes.as_scheduled(),
         split,
         "op_unique_carrier_a",
         "origin_a",
@@ -75,7 +77,7 @@ def feature_drift(
         same_airline().alias("is_same_airline"),
     )
     by_times = tally_connections(
-        timetable.legs(rules, outbound=[hour_of_day("dep_minute").alias("hub_congestion_hour")]),
+        hours.as_scheduled(),
         split,
         "hub_congestion_hour",
         F.expr(f"layover_band AS {LAYOVER}"),

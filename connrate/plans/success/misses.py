@@ -40,7 +40,8 @@ def riskiest_connections(
 
     timetable = Timetable.flown(read_reports(spark, data_dir))
     legs = timetable.legs(rules, inbound=flight("a"), outbound=flight("b")).known(*_CONNECTION)
-    misses = materialize(missed_pairs(legs).groupBy(*_CONNECTION).agg(F.expr("sum(pairs) missed")))
+    per_connection = missed_pairs(legs).groupBy(*_CONNECTION)
+    misses = materialize(per_connection.agg(F.expr("sum(pairs) AS missed")))
     leaders = top_per_group(misses, ["hub"], [F.desc("missed")], top, "place")
     bars = leaders.groupBy("hub").agg(F.expr("min(missed) AS bar"))
     contenders = as_lookup(misses.join(bars, "hub").where("missed >= bar").drop("bar"))

@@ -128,7 +128,9 @@ def cancellation_adjusted_success(
         F.expr("sum(if(flown_a AND flown_b, made, 0)) AS made"),
     )
     return per_hub.selectExpr(
-        "*", "try_divide(made, flown_pairs) AS flown_rate", "made / scheduled_pairs scheduled_rate"
+        "*",
+        "try_divide(made, flown_pairs) AS flown_rate",
+        "made / scheduled_pairs AS scheduled_rate",
     )
 
 
