@@ -28,14 +28,18 @@ class LayoverAdvisor:
     """Gives itineraries a model's probability at every layover of a grid, and the safe layover.
 
     A tree's score changes only at its thresholds. Of the grid's layovers between two neighbouring
-    thresholds only the first is scored, which is exact and several times cheaper.
+    thresholds only the first is scored, which is exact and several times cheaper. An itinerary's
+    codes are encoded once for all its layovers.
     """
 
     def __init__(self, model: PipelineModel, advice: LayoverAdvice) -> None:
         thresholds = to_portable(model).thresholds(LAYOVER) if is_boosted(model) else advice.grid
         steps = [bisect_left(thresholds, layover) for layover in advice.grid]
         distinct_steps = sorted(set(steps))
-        self._model, self._advice = model, advice
+        *for_codes, assembler, classifier = model.stages
+        self._code_encoder = PipelineModel(for_codes)
+        self._scorer = PipelineModel([assembler, classifier])
+        self._advice = advice
         self._layovers = [advice.grid[steps.index(step)] for step in distinct_steps]
         self._places = [distinct_steps.index(step) for step in steps]
 
@@ -43,11 +47,11 @@ class LayoverAdvisor:
         """Add ``curve`` and the columns of ``with_safe_layover`` to ``valid_itineraries``."""
         itineraries, count = materialize_measured(itineraries, "count(*)")
         partitions = partitions_for(itineraries.sparkSession, count * len(self._layovers))
-        records = at_layovers(itineraries.repartition(partitions, "scenario_id"), self._layovers)
+        encoded = self._code_encoder.transform(itineraries.repartition(partitions, "scenario_id"))
         points = F.expr(f"sort_array(collect_list(struct({LAYOVER}, p1))) AS points")
         places = ", ".join(map(str, self._places))
         curves = (
-            score(self._model, records)
+            score(self._scorer, at_layovers(encoded, self._layovers))
             .groupBy(*itineraries.columns)
             .agg(points)
             .withColumn("curve", F.expr(f"transform(array({places}), place -> points[place].p1)"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Collection, Container, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from connrate.functions.clock import arrival_minutes, hhmm_minutes, parse_flight_date, timestamp_at
 from connrate.rules import Period
 from connrate.sources.local import collect_if_small, local_table
+from connrate.sources.scratch import broadcast_if_small
+
+_LITERAL_DATES = 400
 
 IS_COMPLETED = "cancelled = 0 AND diverted = 0"
 
@@ -45,10 +48,13 @@ def count_by_date(flights: DataFrame, count: str = "count(*)") -> dict[date, int
     return {flight_date: rows for flight_date, rows in counts if flight_date}
 
 
-def on_dates(flights: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The flights of some dates, whose number the calendar bounds."""
+def on_dates(flights: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The flights of some dates. A few dates make a filter that a Parquet scan can skip by."""
+    if len(dates) <= _LITERAL_DATES:
+        literals = ", ".join(f"DATE '{day}'" for day in dates)
+        return flights.where(f"flight_date IN ({literals or 'NULL'})")
     listed = local_table(flights.sparkSession, zip(dates), "flight_date date")
-    return flights.join(F.broadcast(listed), "flight_date", "left_semi")
+    return flights.join(broadcast_if_small(listed, len(dates)), "flight_date", "left_semi")
 
 
 @dataclass(frozen=True)
