@@ -19,6 +19,7 @@ from connrate.rules import (
     GoldSampling,
     Periods,
 )
+from connrate.session import run_concurrently
 from connrate.sources.readers import read_all_examples, read_reports
 from connrate.sources.schemas import EXAMPLES
 from connrate.sources.scratch import output_folder
@@ -72,9 +73,12 @@ def explore_connections(
     """
     reports = read_reports(spark, data_dir)
     timetable = Timetable.flown(fully_timed(reports))
-    pairs, made = tally_connections(timetable.legs(rules)).first()
     output = output_folder(spark, output_dir)
-    sample = overwrite_table(_for_exploration(timetable, rules), output, "exploration_sample")
+    (pairs, made), sample = run_concurrently(
+        spark,
+        lambda: tally_connections(timetable.legs(rules)).first(),
+        lambda: overwrite_table(_for_exploration(timetable, rules), output, "exploration_sample"),
+    )
     return reports.selectExpr(
         "count(*) AS raw_rows",
         f"count_if({IS_COMPLETED}) AS completed_rows",

@@ -30,7 +30,7 @@ from connrate.rules import (
     GoldSampling,
     Periods,
 )
-from connrate.session import map_concurrently, spread_over_cores
+from connrate.session import map_concurrently, run_concurrently, spread_over_cores
 from connrate.sources.local import local_table
 from connrate.sources.readers import read_examples, read_reports
 from connrate.sources.scratch import materialize, output_folder
@@ -65,9 +65,11 @@ def _train_on_examples(
 ) -> DataFrame:
     train, test = read_examples(spark, data_dir)
     model = LabelledSet(train).fit(spec, encoding)
-    save_model(spark, model, model_folder(output, spec.name))
-    scored = materialize(
-        score(model, spread_over_cores(test)).select("example_id", LABEL, "p1", "prediction")
+    scores = score(model, spread_over_cores(test)).select("example_id", LABEL, "p1", "prediction")
+    scored, _ = run_concurrently(
+        spark,
+        lambda: materialize(scores),
+        lambda: save_model(spark, model, model_folder(output, spec.name)),
     )
     named = scored.withColumn("model_name", F.lit(spec.name))
     metrics = metric_rows(classification_metrics(named, ["model_name"]), WEIGHTED_METRICS)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,8 @@ def map_concurrently[Item, Result](
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [step.result() for step in started]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Like ``map_concurrently``, for steps that have nothing in common."""
+    return map_concurrently(spark, lambda step: step(), steps)
