@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from connrate.functions.clock import parse_flight_date
+from connrate.operators.flights import on_dates
 from connrate.operators.legs import Timetable
 from connrate.operators.pairing import pair_legs
 from connrate.operators.tally import tally_connections
@@ -149,6 +150,13 @@ def test_a_period_reaches_the_scan(spark, odd_data, capsys):
     assert set(timetable.days) == {date(2025, 1, 1), date(2025, 3, 31)}
 
 
+@pytest.mark.parametrize("count", [0, 3, 500])
+def test_flights_are_kept_for_any_number_of_dates(spark, count):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(1000)]
+    flights = local_table(spark, zip(days), "flight_date date")
+    assert_same_rows(rows_of(on_dates(flights, days[:count])), zip(days[:count]))
+
+
 def test_rules_refuse_nonsense():
     with pytest.raises(ValueError, match="layover limits"):
         ConnectionRules(min_layover=90, max_layover=60)

@@ -65,6 +65,17 @@ def test_distinct_markets(spark, odd_data, limits):
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
+def test_distinct_markets_beyond_what_a_sketch_counts_exactly(spark, tmp_path):
+    february = {"fl_date": "2/5/2024 12:00:00 AM"}
+    reports = [report(n, f"A{n}", "HUB", 800, 1000) for n in range(300)]
+    reports += [report(1000 + n, f"A{n}", "HUB", 800, 1000, **february) for n in range(200, 400)]
+    reports += [report(2000 + n, "HUB", f"B{n}", 1100, 1300) for n in range(300)]
+    reports += [report(3000 + n, "HUB", f"B{n}", 1100, 1300, **february) for n in range(300)]
+    markets = approx_distinct_markets(spark, write_tables(tmp_path, ontime_reports=reports))
+    expected = {"2024-01": 90_000, "2024-02": 60_000, "all": 120_000}
+    assert dict(rows_of(markets.drop("hub"))) == pytest.approx(expected, rel=0.05)
+
+
 @every_layout
 def test_hub_success(spark, odd_data, limits):
     exact = sql_rows(odd_data, "SELECT hub, count(*), avg(made_connection) FROM pairs GROUP BY hub")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from connrate.models.store import model_folder, save_model
+from connrate.models.training import BOOSTED_TREES, LabelledSet
 from connrate.plans.definitions import definition_sql
+from connrate.plans.serving.predictions import itinerary_risk
+from connrate.sources.readers import read_examples
 from connrate.streaming import batches, models, reports
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMS = (
     reports.stream_report_ingest,
@@ -18,10 +22,9 @@ STREAMS = (
 )
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_is_replayed(
-    spark, odd_data, tmp_path, monkeypatch, job
-):
+@pytest.fixture
+def run_with_a_stop(spark, odd_data, tmp_path, monkeypatch):
+    """Run a job file by file, stopping it after its second batch is written but not committed."""
     run_batches, handled = batches.run_batches, []
 
     def stopping_once(stream, folder, handle):
@@ -33,11 +36,34 @@ def test_a_batch_that_was_written_but_not_committed_is_replayed(
 
         run_batches(stream, folder, handle_and_stop)
 
+    def run(job):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
+        job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
+        with_nothing_new = job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
+        assert handled == [0, 1, 1, 2]
+        return with_nothing_new
+
     for module in (batches, models, reports):
         monkeypatch.setattr(module, "run_batches", stopping_once)
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
-    job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
-    with_nothing_new = job(spark, odd_data, output_dir=tmp_path, files_per_batch=1)
-    assert handled == [0, 1, 1, 2]
-    assert_matches_sql(with_nothing_new, odd_data, definition_sql(job))
+    return run
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_restart_loses_and_doubles_nothing(odd_data, run_with_a_stop, job):
+    assert_matches_sql(run_with_a_stop(job), odd_data, definition_sql(job))
+
+
+def test_requests_are_answered_once_by_the_model_saved_for_the_stream(
+    spark, odd_data, tmp_path, run_with_a_stop
+):
+    train, _ = read_examples(spark, odd_data)
+    model = LabelledSet(train).fit(BOOSTED_TREES.with_settings(maxIter=2), "one_hot")
+    path = model_folder(f"{tmp_path}/scenario_risk", BOOSTED_TREES.name)
+    save_model(spark, model, path)
+    streamed = run_with_a_stop(models.stream_scenario_risk).drop("p1_at_safe")
+    at_once = itinerary_risk(spark, odd_data, model_path=path)
+    assert_same_rows(
+        rows_of(streamed),
+        rows_of(at_once.selectExpr("scenario_id", "safe_layover", "reached", "array_max(curve)")),
+    )
