@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from connrate.functions.binding import once
+
 _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
@@ -30,8 +30,8 @@ def response_probabilities(response: Column) -> Column:
             .otherwise(_decode(response, in_object=True, per_class=False))
         )
 
-    decoded = _once(F.get_json_object(response, "$.predictions[0]"), in_form_of)
-    return _once(decoded, lambda values: F.when(_is_full(values), values))
+    decoded = once(F.get_json_object(response, "$.predictions[0]"), in_form_of)
+    return once(decoded, lambda values: F.when(_is_full(values), values))
 
 
 def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
@@ -52,14 +52,9 @@ def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
             values = F.transform(values, lambda each: F.when(_is_full(each), F.get(each, 1)))
         return F.when(parsed["unreadable"].isNull() & (parsed["size"] == size), values)
 
-    return _once(F.from_json(envelope, schema, _STRICT_JSON), probabilities)
+    return once(F.from_json(envelope, schema, _STRICT_JSON), probabilities)
 
 
 def _is_full(values: Column) -> Column:
     """Whether a list has entries and no null among them, which would sort first."""
     return F.get(F.sort_array(values), 0).isNotNull()
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

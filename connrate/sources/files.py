@@ -42,9 +42,13 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, and any missing folders above it."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a file that fits in memory, and any missing folders above it."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -59,3 +63,7 @@ class TemporaryFolder(SharedPath):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Free its space now."""
+        self._files.delete(self._path, True)
