@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Most words that a worker remembers, which take about 150 MB.
-_REMEMBERED_WORDS = 900_000
+# Most words that a worker remembers, which take about 100 MB.
+_REMEMBERED_WORDS = 700_000
 
 # Latin letters and the marks after them. The two are remembered apart, and the letters in one case.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
