@@ -1,6 +1,6 @@
 """Sizes at which jobs change strategy. Each can be set in the Spark configuration.
 
-They decide how work is laid out, not what an exact job returns.
+They decide how work is laid out, not what a job returns.
 """
 
 from __future__ import annotations
@@ -39,6 +39,3 @@ TALLY_CELLS = Limit("spark.connrate.tallyCells", 50_000)
 
 # Origins plus destinations up to which a month's route network is searched as a matrix.
 MATRIX_AIRPORTS = Limit("spark.connrate.matrixAirports", 3_000)
-
-# Training rows times category codes up to which the encoding 'by_size' is one-hot.
-ONE_HOT_CELLS = Limit("spark.connrate.oneHotCells", 50_000_000)

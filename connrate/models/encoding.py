@@ -3,8 +3,8 @@
 The vector has one block per category feature, with a slot for each training value from the most
 to the least frequent, and then the four numbers. A null or unseen value leaves its block empty.
 
-Spark's tree learners store and visit every slot of every row, empty or not. For large training sets
-a block can therefore be replaced by one number, the share of the code's connections that were made.
+Spark's tree learners store and visit every slot of every row, empty or not. The encoding
+'made_share' therefore has one number per block: the share of the code's connections that were made.
 """
 
 from __future__ import annotations
@@ -29,12 +29,10 @@ from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
 from connrate.functions.features import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
-from connrate.limits import ONE_HOT_CELLS, SUMMARY_ROWS
 from connrate.sources.local import local_table
 from connrate.sources.scratch import broadcast_if_small, materialize_measured
 
-# 'by_size' is 'one_hot' up to ``ONE_HOT_CELLS`` and 'made_share' beyond.
-Encoding = Literal["one_hot", "made_share", "by_size"]
+Encoding = Literal["one_hot", "made_share"]
 
 # A code's share is pulled towards the overall one with the weight of this many rows.
 _PRIOR_ROWS = 50.0
@@ -79,15 +77,8 @@ def fit_encoder(train: DataFrame, encoding: Encoding = "one_hot") -> PipelineMod
     """Learn the stages that add the vector as ``features``."""
     if encoding not in get_args(Encoding):
         raise ValueError(f"the encoding must be one of {get_args(Encoding)}")
-    per_code = category_values(train).groupBy("feature", "category").count()
-    sizes = per_code.groupBy("feature").agg(F.count("category"), F.sum("count")).collect()
-    if sum(codes for _, codes, _ in sizes) > SUMMARY_ROWS.of(train.sparkSession):
-        raise ValueError(f"too many different codes for a model to hold; see {SUMMARY_ROWS.key}")
-    if encoding == "by_size":
-        cells = sum(codes * rows for _, codes, rows in sizes)
-        encoding = "one_hot" if cells <= ONE_HOT_CELLS.of(train.sparkSession) else "made_share"
-
-    present = sorted((name for name, codes, _ in sizes if codes), key=CATEGORY_FEATURES.index)
+    known = train.select(*(F.count(name).alias(name) for name in CATEGORY_FEATURES)).first()
+    present = [name for name in CATEGORY_FEATURES if known[name]]
     inputs = [*_columns(present, "block"), *NUMERIC_FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     return Pipeline(stages=[*_block_stages(present, encoding), assembler]).fit(train)

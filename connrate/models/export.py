@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from connrate import portable
 from connrate.functions.features import FEATURES
 from connrate.models.encoding import Slot, slot_meanings
 from connrate.portable import PortableModel
+from connrate.sources.scratch import scratch_folder
 
 # The scorer's code travels with the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(portable)
 
-# A split or a leaf in a model's description, which lists each tree's nodes in preorder.
-_NODE = re.compile(
-    r"If \(feature (?P<slot>\d+) (?:<= (?P<at_most>\S+)|in \{(?P<equals>\S+)\})\)"
-    r"|Predict: (?P<leaf>\S+)"
-)
-
 
 def is_boosted(model: PipelineModel) -> bool:
     """Whether the model can be exported."""
@@ -37,9 +31,15 @@ def to_portable(model: PipelineModel) -> PortableModel:
     if not is_boosted(model):
         raise ValueError("only boosted trees can be exported")
     booster, slots = model.stages[-1], slot_meanings(model)
-    nodes = _NODE.finditer(booster.toDebugString)
+    spark = SparkSession.active()
+    saved = f"{scratch_folder(spark, 'export')}/booster"
+    booster.save(saved)
+    trees = [{} for _ in booster.treeWeights]
+    for tree, node in spark.read.parquet(f"{saved}/data").select("treeID", "nodeData").collect():
+        trees[tree][node.id] = node
     # Spark's trees add up to half the log odds.
-    return PortableModel([_tree(nodes, slots, 2 * weight) for weight in booster.treeWeights])
+    weighted = zip(trees, booster.treeWeights, strict=True)
+    return PortableModel([_tree(nodes, 0, slots, 2 * weight) for nodes, weight in weighted])
 
 
 def portable_score(model: PortableModel) -> Column:
@@ -52,17 +52,18 @@ def portable_score(model: PortableModel) -> Column:
     return F.arrow_udf(probabilities, "double")(*FEATURES)
 
 
-def _tree(nodes: Iterator[re.Match], slots: Sequence[Slot], scale: float) -> dict:
-    node = next(nodes)
-    if node["leaf"]:
-        return {"log_odds": scale * float(node["leaf"])}
-    feature, by_code, other_codes = slots[int(node["slot"])]
-    first, second = _tree(nodes, slots, scale), _tree(nodes, slots, scale)
+def _tree(nodes: Mapping[int, Row], top: int, slots: Sequence[Slot], scale: float) -> dict:
+    node = nodes[top]
+    if node.leftChild < 0:
+        return {"log_odds": scale * node.prediction}
+    slot, bounds, categories = node.split
+    feature, by_code, other_codes = slots[slot]
+    first, second = (_tree(nodes, child, slots, scale) for child in (node.leftChild, node.rightChild))
     if by_code is None:
-        return {"feature": feature, "at_most": float(node["at_most"]), "yes": first, "no": second}
+        return {"feature": feature, "at_most": bounds[0], "yes": first, "no": second}
 
     def goes_first(value: float) -> bool:
-        return value == float(node["equals"]) if node["equals"] else value <= float(node["at_most"])
+        return value in bounds if categories > 0 else value <= bounds[0]
 
     others_first = goes_first(other_codes)
     codes = [code for code, value in by_code.items() if goes_first(value) != others_first]

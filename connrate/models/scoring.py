@@ -5,8 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.features import LAYOVER, predicted_label
@@ -24,6 +25,19 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", predicted_label())
 
 
+def first_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """A boosted model as it was after ``count`` trees. Only Spark's JVM class can be built so."""
+    *encoder, booster = model.stages
+    gateway, whole = SparkSession.active().sparkContext._gateway, booster._java_obj
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
+        gateway.jvm.System.arraycopy(source, 0, target, 0, count)
+    shorter = ml.classification.GBTClassificationModel(booster.uid, trees, weights)
+    return PipelineModel([*encoder, GBTClassificationModel(shorter)])
+
+
 class LayoverAdvisor:
     """Gives itineraries a model's probability at every layover of a grid, and the safe layover.
 

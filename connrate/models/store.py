@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from datetime import UTC, datetime
 from uuid import uuid4
 from zlib import crc32
@@ -22,10 +23,29 @@ _EXAMPLE_INPUTS = 5
 
 
 def model_folder(output_dir: str, name: str) -> str:
-    """Where a job keeps the model of that name."""
+    """Where a job keeps the latest model of that name."""
     return f"{output_dir}/models/{name}"
 
 
+def run_folder(output_dir: str, run_id: int | str) -> str:
+    """Where the model of one logged run stays for good."""
+    return f"{output_dir}/runs/{run_id}"
+
+
+def keep_with_runs(logged: DataFrame, output_dir: str, names: Collection[str]) -> None:
+    """Copy the models that were just saved under these names to the runs just ``logged``."""
+    for name, run_id in set(logged.select("run_name", "run_id").collect()):
+        if name in names:
+            latest = SharedPath(logged.sparkSession, model_folder(output_dir, name))
+            latest.copy_to(run_folder(output_dir, run_id))
+
+
+def load_run(spark: SparkSession, output_dir: str, run_id: int | str) -> PipelineModel | None:
+    """The model of a logged run; None if the run has none."""
+    folder = run_folder(output_dir, run_id)
+    return load_model(folder) if is_saved(spark, folder) else None
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a model with its encoding, in place of any older copy."""
     model.write().overwrite().save(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from math import ceil
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -14,11 +14,17 @@ from pyspark.sql import DataFrame
 from connrate.functions.features import FEATURES, LABEL, NUMERIC_FEATURES
 from connrate.models.encoding import Encoding, fit_encoder
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
-from connrate.session import map_concurrently, partitions_for
-from connrate.sources.scratch import materialize
+from connrate.session import map_concurrently
+from connrate.sources.scratch import shared_folder
 
 # Equal training rows are dealt to the tasks in runs of this many.
-_RUN_ROWS = 1_000
+_RUN_ROWS = 100
+
+# Rows per partition of a training set, on average. Like the seed, these are part of the model's
+# definition and therefore no settings. A task holds its rows densely, 4 bytes for each slot.
+MOST_PARTITION_ROWS = 50_000
+_FEWEST_PARTITION_ROWS = 5_000
+_PARTITIONS_OF_SMALL_SETS = 8
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,7 @@ class LabelledSet:
         if not self.has_both_classes:
             raise ValueError("the training rows must hold both made and missed connections")
         encoder = fit_encoder(self.rows, encoding)
-        encoded = self._stored_vectors(encoder)
+        encoded = self.encoded_rows(encoder)
 
         def fit_one(spec: ModelSpec) -> PipelineModel:
             classifier = spec.classifier(labelCol=LABEL, **spec.settings).fit(encoded)
@@ -82,16 +88,16 @@ class LabelledSet:
         slopes = zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist(), strict=True)
         return {"intercept": model.intercept, **dict(slopes)}
 
-    def _stored_vectors(self, encoder: PipelineModel) -> DataFrame:
-        """The encoded rows, spread evenly and in an order that follows from their values alone.
+    def encoded_rows(self, encoder: PipelineModel) -> DataFrame:
+        """The vectors and labels, in partitions and an order that follow from the rows alone.
 
-        Tree learners draw random numbers by position. This way a fit does not depend on the input's
-        files, and a partition that is read again after a lost executor gets the same draws.
+        Tree learners draw random numbers by partition and position. This way a fit depends neither
+        on the input's files nor on the cluster or its settings. The checkpoint keeps the partitions
+        as they are, also when one is read again after a lost executor.
         """
-        spark = self.rows.sparkSession
+        shared_folder(self.rows.sparkSession)
+        spread = min(_PARTITIONS_OF_SMALL_SETS, self.size // _FEWEST_PARTITION_ROWS)
+        partitions = max(1, spread, ceil(self.size / MOST_PARTITION_ROWS))
         runs = split_into_runs(collapse_copies(self.rows.select(*FEATURES, LABEL)), _RUN_ROWS)
-        dealt = runs.repartition(partitions_for(spark, self.size), *runs.columns)
-        in_order = expand_runs(dealt.sortWithinPartitions(*runs.columns))
-        stored = materialize(encoder.transform(in_order).select("features", LABEL))
-        files = sorted(map(unquote, stored.inputFiles()))
-        return spark.read.schema(stored.schema).parquet(*files)
+        dealt = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
+        return encoder.transform(expand_runs(dealt)).select("features", LABEL).checkpoint()

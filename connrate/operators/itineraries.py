@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from connrate.functions.features import LAYOVER
 from connrate.rules import LayoverAdvice
 
 
+def menus(lookups: DataFrame, train: DataFrame) -> DataFrame:
+    """The lookup entries of the training rows' origins and carriers, numbered by display label."""
+    trained = train.selectExpr(
+        "stack(2, 'airport', origin_a, 'carrier', op_unique_carrier_a) AS (kind, code)"
+    ).distinct()
+    entries = lookups.join(trained, ["kind", "code"], "left_semi").distinct()
+    by_label = Window.partitionBy("kind").orderBy(F.asc_nulls_last("label"), "code")
+    return entries.selectExpr("*", "code || ' - ' || name AS label").select(
+        "kind", F.row_number().over(by_label).alias("menu_position"), "code", "name", "label"
+    )
+
+
 def valid_itineraries(scenarios: DataFrame, *keep: str) -> DataFrame:
     """The complete requests, each once: ``scenario_id`` and all features but the layover.
 

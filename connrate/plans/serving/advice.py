@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
 from connrate.functions.features import LAYOVER
-from connrate.operators.itineraries import at_layovers, valid_itineraries
+from connrate.operators.itineraries import at_layovers, menus, valid_itineraries
 from connrate.operators.legs import Timetable
 from connrate.operators.tally import tally_connections
 from connrate.rules import DEFAULT_ADVICE, DEFAULT_RULES, ConnectionRules, LayoverAdvice
 from connrate.sources.readers import read_examples, read_lookups, read_reports, read_table
 from connrate.sources.schemas import SCENARIOS
+from connrate.sources.scratch import as_lookup
 
 
 def selection_menus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +22,7 @@ def selection_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     Only codes that the model has seen as an origin or a carrier in training are offered.
     """
     train, _ = read_examples(spark, data_dir)
-    trained = train.selectExpr(
-        "stack(2, 'airport', origin_a, 'carrier', op_unique_carrier_a) AS (kind, code)"
-    ).distinct()
-    entries = read_lookups(spark, data_dir).join(trained, ["kind", "code"], "left_semi").distinct()
-    by_label = Window.partitionBy("kind").orderBy(F.asc_nulls_last("label"), "code")
-    return entries.selectExpr("*", "code || ' - ' || name AS label").select(
-        "kind", F.row_number().over(by_label).alias("menu_position"), "code", "name", "label"
-    )
+    return menus(read_lookups(spark, data_dir), train)
 
 
 def scenario_grid(
@@ -68,7 +62,7 @@ def historical_safe_layover(
     timetable = Timetable.flown(read_reports(spark, data_dir))
     legs = timetable.legs(rules, inbound=[F.expr("op_unique_carrier AS carrier")]).known("carrier")
     is_safe = f"pairs >= {min_pairs} AND made / pairs > {advice.threshold}D"
-    history = (
+    history = as_lookup(
         tally_connections(legs, "hub", "carrier", "layover_band", band=band)
         .groupBy("hub", "carrier")
         .agg(*totals("pairs"), F.expr(f"min(layover_band) FILTER (WHERE {is_safe}) AS safe"))

@@ -1,7 +1,7 @@
 """Put a saved model to work.
 
 Each job takes the ``model_path`` of a model that a training job saved. Without one, it first
-trains the model on the stored examples and saves it.
+trains the model on the stored examples with the given ``encoding``, and saves it.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from connrate.functions.features import LABEL
+from connrate.models.encoding import Encoding
 from connrate.models.export import portable_score, to_portable
 from connrate.models.scoring import LayoverAdvisor, score
 from connrate.models.store import load_model, model_folder, save_model
 from connrate.models.training import BOOSTED_TREES, LabelledSet
 from connrate.operators.gold import feature_legs, with_features
-from connrate.operators.itineraries import valid_itineraries
+from connrate.operators.itineraries import valid_itineraries, with_safe_layover
 from connrate.operators.legs import Timetable
 from connrate.operators.pairing import pair_legs
 from connrate.portable import PortableModel
@@ -23,7 +24,9 @@ from connrate.rules import (
     DEFAULT_ADVICE,
     DEFAULT_PERIODS,
     DEFAULT_RULES,
+    DEFAULT_SAMPLING,
     ConnectionRules,
+    GoldSampling,
     LayoverAdvice,
     Periods,
 )
@@ -35,13 +38,13 @@ from connrate.sources.tables import overwrite_table
 
 
 def saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str, model_path: str | None
+    spark: SparkSession, data_dir: str, output_dir: str, model_path: str | None, encoding: Encoding
 ) -> PipelineModel:
     """Load the model at ``model_path``, or train the boosted trees, save them and load those."""
     if model_path is None:
         train, _ = read_examples(spark, data_dir)
         model_path = model_folder(output_dir, BOOSTED_TREES.name)
-        save_model(spark, LabelledSet(train).fit(BOOSTED_TREES, "by_size"), model_path)
+        save_model(spark, LabelledSet(train).fit(BOOSTED_TREES, encoding), model_path)
     return load_model(model_path)
 
 
@@ -51,24 +54,56 @@ def itinerary_risk(
     *,
     output_dir: str | None = None,
     model_path: str | None = None,
+    encoding: Encoding = "made_share",
     advice: LayoverAdvice = DEFAULT_ADVICE,
 ) -> DataFrame:
     """Give every valid itinerary its chance of success at each layover, and the shortest safe one.
 
     ``reached`` is false where no layover of the grid is safe and the fallback is given.
     """
-    model = saved_model(spark, data_dir, output_folder(spark, output_dir), model_path)
+    model = saved_model(spark, data_dir, output_folder(spark, output_dir), model_path, encoding)
     itineraries = valid_itineraries(read_table(spark, data_dir, SCENARIOS))
     answers = LayoverAdvisor(model, advice).advise(itineraries)
     return answers.select("scenario_id", "curve", "safe_layover", "reached")
 
 
+def calibrated_itinerary_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    encoding: Encoding = "made_share",
+    rules: ConnectionRules = DEFAULT_RULES,
+    sampling: GoldSampling = DEFAULT_SAMPLING,
+    advice: LayoverAdvice = DEFAULT_ADVICE,
+) -> DataFrame:
+    """Give every valid itinerary its real chance of success at each layover, and the safe one.
+
+    Undersampling the made connections lowered the odds in ``raw_curve``, and ``curve`` raises them
+    again. The safe layover is ``extrapolated`` if it is shorter than any that training sees.
+    """
+    raw = itinerary_risk(
+        spark, data_dir, output_dir=output_dir, model_path=model_path, encoding=encoding, advice=advice
+    )
+    factor = sampling.missed / sampling.made
+    corrected = f"transform(curve, p -> {factor}D * p / ({factor - 1}D * p + 1)) AS curve"
+    curves = raw.selectExpr("scenario_id", "curve AS raw_curve", corrected)
+    return with_safe_layover(curves, advice).selectExpr(
+        *curves.columns,
+        "safe_layover",
+        "reached",
+        f"safe_layover < {rules.min_layover} AS extrapolated",
+    )
+
+
 def score_holdout_connections(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
     model_path: str | None = None,
+    encoding: Encoding = "made_share",
     rules: ConnectionRules = DEFAULT_RULES,
     periods: Periods = DEFAULT_PERIODS,
 ) -> DataFrame:
@@ -77,7 +112,7 @@ def score_holdout_connections(
     Pairs are scored in the tasks that form them. Copies of a report count once.
     """
     output = output_folder(spark, output_dir)
-    model = saved_model(spark, data_dir, output, model_path)
+    model = saved_model(spark, data_dir, output, model_path, encoding)
     timetable = Timetable.flown(read_reports(spark, data_dir), periods.test)
     legs = feature_legs(timetable, rules, carried=["report_id"], copies_once=True)
     scored = score(model, with_features(pair_legs(legs)))
@@ -91,6 +126,7 @@ def export_portable_model(
     *,
     output_dir: str | None = None,
     model_path: str | None = None,
+    encoding: Encoding = "made_share",
 ) -> DataFrame:
     """Export the boosted trees and their encoding as one JSON file that is scored without Spark.
 
@@ -98,7 +134,7 @@ def export_portable_model(
     the result gives each test example's score from Spark and from the file as read back.
     """
     output = output_folder(spark, output_dir)
-    model = saved_model(spark, data_dir, output, model_path)
+    model = saved_model(spark, data_dir, output, model_path, encoding)
     file = SharedPath(spark, f"{output}/portable_model.json")
     file.write_text(to_portable(model).to_json())
     from_file = portable_score(PortableModel.from_json(file.read_text()))

@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from connrate.functions.clock import flight_month
 from connrate.functions.features import FEATURES, GOLD_COLUMNS, LABEL, NUMERIC_FEATURES
 from connrate.models.encoding import Encoding
-from connrate.models.export import portable_score, to_portable
-from connrate.models.scoring import score
+from connrate.models.scoring import first_trees, score
 from connrate.models.store import log_runs
 from connrate.models.training import BOOSTED_TREES, LabelledSet, ModelSpec
-from connrate.operators.copies import collapse_copies
+from connrate.operators.copies import collapse_copies, stack
 from connrate.operators.evaluation import classification_metrics, metric_rows
 from connrate.operators.gold import feature_legs, training_sample, with_features
 from connrate.operators.legs import Timetable
 from connrate.operators.pairing import weighted_pairs
 from connrate.operators.sampling import with_donor
 from connrate.operators.tally import tally_connections
-from connrate.portable import PortableModel
 from connrate.rules import (
     DEFAULT_PERIODS,
     DEFAULT_RULES,
@@ -34,7 +32,7 @@ from connrate.rules import (
     Periods,
     month_start,
 )
-from connrate.session import map_concurrently, spread_over_cores
+from connrate.session import map_concurrently
 from connrate.sources.local import local_table
 from connrate.sources.readers import read_examples, read_reports
 from connrate.sources.scratch import materialize, output_folder
@@ -48,7 +46,7 @@ def tune_gbt(
     depths: Sequence[int] = (3, 5),
     tree_counts: Sequence[int] = (10, 25, 50),
     first_validation_month: int = 10,
-    encoding: Encoding = "by_size",
+    encoding: Encoding = "made_share",
 ) -> DataFrame:
     """Choose the depth and the number of boosted trees on the last months of the training year.
 
@@ -65,13 +63,14 @@ def tune_gbt(
     areas = {}
     if fit.has_both_classes and validation.has_both_classes:
         specs = [BOOSTED_TREES.with_settings(maxDepth=d, maxIter=max(tree_counts)) for d in depths]
-        longest = dict(zip(depths, map(to_portable, fit.fit_each(specs, encoding)), strict=True))
-        scores = [
-            portable_score(PortableModel(longest[depth].trees[:trees])).alias(name)
+        longest = dict(zip(depths, fit.fit_each(specs, encoding), strict=True))
+        scored = stack(
+            score(first_trees(longest[depth], trees), validation.rows).selectExpr(
+                f"'{name}' AS variant", LABEL, "p1"
+            )
             for name, (depth, trees) in settings.items()
-        ]
-        scored = spread_over_cores(validation.rows).select(LABEL, *scores)
-        areas = _roc_areas(scored.unpivot(LABEL, None, "variant", "p1"))
+        )
+        areas = _roc_areas(scored)
 
     best = max(settings, key=lambda name: areas.get(name, 0))
     results = local_table(
@@ -93,7 +92,7 @@ def feature_importance(
     data_dir: str,
     *,
     spec: ModelSpec = BOOSTED_TREES,
-    encoding: Encoding = "by_size",
+    encoding: Encoding = "made_share",
     seed: int = 67,
 ) -> DataFrame:
     """Show how much the model's ROC area on the test examples depends on each feature.
@@ -131,7 +130,7 @@ def rolling_backtest(
     periods: Periods = DEFAULT_PERIODS,
     sampling: GoldSampling = DEFAULT_SAMPLING,
     spec: ModelSpec = BOOSTED_TREES,
-    encoding: Encoding = "by_size",
+    encoding: Encoding = "made_share",
     train_months: int = 12,
 ) -> DataFrame:
     """Retrain before each month of the test period, to see whether quality holds over time.

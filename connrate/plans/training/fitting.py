@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from connrate.functions.features import LABEL
 from connrate.models.encoding import Encoding
+from connrate.models.runs import measure
 from connrate.models.scoring import score
-from connrate.models.store import load_model, log_runs, model_folder, save_model, save_signature
+from connrate.models.store import (
+    keep_with_runs,
+    load_model,
+    log_runs,
+    model_folder,
+    save_model,
+    save_signature,
+)
 from connrate.models.training import BOOSTED_TREES, RANDOM_FOREST, LabelledSet, ModelSpec
 from connrate.operators.copies import stack
 from connrate.operators.evaluation import (
@@ -73,7 +81,7 @@ def _train_on_examples(
     )
     named = scored.withColumn("model_name", F.lit(spec.name))
     metrics = metric_rows(classification_metrics(named, ["model_name"]), WEIGHTED_METRICS)
-    log_runs(metrics, output, "stored_examples")
+    keep_with_runs(log_runs(metrics, output, "stored_examples"), output, [spec.name])
     return scored
 
 
@@ -83,7 +91,7 @@ def train_serving_model(
     *,
     output_dir: str | None = None,
     spec: ModelSpec = BOOSTED_TREES,
-    encoding: Encoding = "by_size",
+    encoding: Encoding = "made_share",
 ) -> DataFrame:
     """Train the model for serving on thinned examples, and report its metrics for the made class.
 
@@ -97,8 +105,9 @@ def train_serving_model(
     for name, model in models.items():
         save_model(spark, model, model_folder(output, name))
         save_signature(model, train.rows, model_folder(output, name))
-    metrics = _measure(["serving"], models, test, MADE_CLASS_METRICS)
-    log_runs(metric_rows(metrics, MADE_CLASS_METRICS), output, "serving")
+    metrics = measure(["serving"], models, test, MADE_CLASS_METRICS)
+    logged = log_runs(metric_rows(metrics, MADE_CLASS_METRICS), output, "serving")
+    keep_with_runs(logged, output, models)
     return metrics.selectExpr(
         f"{train.size}L AS train_rows",
         f"{test.size}L AS test_rows",
@@ -131,8 +140,9 @@ def compare_models_end_to_end(
     train, test = map(LabelledSet, gold)
     names = [spec.name for spec in specs]
     models = _fit_and_save(train, specs, encoding, output) if train.has_both_classes else {}
-    metrics = _measure(names, models, test, WEIGHTED_METRICS)
-    log_runs(metric_rows(metrics, WEIGHTED_METRICS), output, "end_to_end")
+    metrics = measure(names, models, test, WEIGHTED_METRICS)
+    logged = log_runs(metric_rows(metrics, WEIGHTED_METRICS), output, "end_to_end")
+    keep_with_runs(logged, output, models)
 
     areas = dict(metrics.select("model_name", "auc_roc").collect())
     champion = max(names, key=lambda name: areas[name] or 0)
@@ -154,7 +164,7 @@ def model_save_reload(
     *,
     output_dir: str | None = None,
     specs: Sequence[ModelSpec] = (BOOSTED_TREES, RANDOM_FOREST),
-    encoding: Encoding = "by_size",
+    encoding: Encoding = "made_share",
 ) -> DataFrame:
     """Save the fitted models, load them again, and give both copies' scores on the test examples.
 
@@ -184,23 +194,3 @@ def _fit_and_save(
         spark, lambda name: save_model(spark, models[name], model_folder(output, name)), models
     )
     return models
-
-
-def _measure(
-    names: Sequence[str],
-    models: Mapping[str, PipelineModel],
-    test: LabelledSet,
-    metrics: Mapping[str, str],
-) -> DataFrame:
-    """One row of metrics per name; nulls if it has no model or the test rows lack a class."""
-    columns = list(metrics.values())
-    rows = {name: (name, *[None] * len(columns)) for name in names}
-    if models and test.has_both_classes:
-        scored = stack(
-            score(model, test.rows).select(F.lit(name).alias("model_name"), LABEL, "p1")
-            for name, model in models.items()
-        )
-        measured = classification_metrics(materialize(scored), ["model_name"])
-        rows |= {row[0]: row for row in measured.select("model_name", *columns).collect()}
-    schema = ", ".join(["model_name string", *(f"{column} double" for column in columns)])
-    return local_table(test.rows.sparkSession, rows.values(), schema)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -40,6 +41,14 @@ class PortableModel:
     def probabilities(self, records: Mapping[str, object]) -> np.ndarray:
         """The chance of a made connection per record. A feature is a column or a single value."""
         columns = dict(zip(records, np.broadcast_arrays(*map(np.atleast_1d, records.values()))))
+        numbered = cache(lambda feature: _numbered(columns[feature]))
+
+        def test(split: dict, rows: np.ndarray) -> np.ndarray:
+            if "at_most" in split:
+                return columns[split["feature"]][rows] <= split["at_most"]
+            numbers, column = numbered(split["feature"])
+            return _is_among(split["among"], numbers)[column[rows]]
+
         log_odds = np.zeros(len(columns[_LAYOVER]))
         every_row = np.arange(len(log_odds))
         pending = [(tree, every_row) for tree in self.trees]
@@ -48,7 +57,7 @@ class PortableModel:
             if "log_odds" in node:
                 log_odds[rows] += node["log_odds"]
             elif rows.size:
-                holds = _holds(node, columns[node["feature"]][rows])
+                holds = test(node, rows)
                 pending += [(node["yes"], rows[holds]), (node["no"], rows[~holds])]
         return 1 / (1 + np.exp(-log_odds))
 
@@ -69,8 +78,14 @@ class PortableModel:
                 pending += [node["yes"], node["no"]]
 
 
-def _holds(split: dict, values: np.ndarray) -> np.ndarray:
-    if "at_most" in split:
-        return values <= split["at_most"]
-    codes = set(split["among"])
-    return np.array([value in codes for value in values.tolist()])
+def _numbered(values: np.ndarray) -> tuple[dict[object, int], np.ndarray]:
+    """A number for each different code, and the column as those numbers."""
+    codes = values.tolist()
+    numbers = {code: number for number, code in enumerate(dict.fromkeys(codes))}
+    return numbers, np.fromiter(map(numbers.get, codes), np.intp, len(codes))
+
+
+def _is_among(codes: Sequence[str], numbers: Mapping[object, int]) -> np.ndarray:
+    listed = np.zeros(len(numbers), bool)
+    listed[[numbers[code] for code in numbers.keys() & codes]] = True
+    return listed

@@ -11,7 +11,7 @@ class SharedPath:
     """A path on HDFS, an object store or, in local mode, the local disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._location = str(location)
+        self._spark, self._location = spark, str(location)
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,6 +32,12 @@ class SharedPath:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
+    def copy_to(self, location: str) -> None:
+        """Copy a small file or folder to a new path on the same file system."""
+        target = SharedPath(self._spark, location)._path
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._path, self._files, target, False, self._files.getConf())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.features import LABEL, predicted_label
+from connrate.models.encoding import Encoding
 from connrate.models.scoring import LayoverAdvisor
 from connrate.models.store import is_saved, model_folder
 from connrate.models.training import BOOSTED_TREES
@@ -29,6 +30,7 @@ def stream_scenario_risk(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     model_path: str | None = None,
+    encoding: Encoding = "made_share",
     advice: LayoverAdvice = DEFAULT_ADVICE,
 ) -> DataFrame:
     """Answer each valid itinerary request once, as it arrives, with a safe layover.
@@ -39,7 +41,7 @@ def stream_scenario_risk(
     own_model = model_folder(folder, BOOSTED_TREES.name)
     if model_path is None and is_saved(spark, own_model):
         model_path = own_model
-    advisor = LayoverAdvisor(saved_model(spark, data_dir, folder, model_path), advice)
+    advisor = LayoverAdvisor(saved_model(spark, data_dir, folder, model_path, encoding), advice)
     answers = BatchTable(spark, f"{folder}/answers", _ANSWERS)
 
     def answer(requests: DataFrame, batch: int) -> None:

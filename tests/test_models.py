@@ -15,10 +15,9 @@ from pyspark.ml.functions import vector_to_array
 
 import connrate
 from connrate.functions.features import FEATURES, LABEL, LAYOVER, NUMERIC_FEATURES
-from connrate.limits import ONE_HOT_CELLS
 from connrate.models.encoding import fit_encoder, with_sparse_vector
 from connrate.models.scoring import score
-from connrate.models.store import load_model
+from connrate.models.store import load_model, load_run
 from connrate.models.training import BOOSTED_TREES, RANDOM_FOREST
 from connrate.plans.gold.samples import build_gold_tables
 from connrate.plans.serving.advice import scenario_grid
@@ -41,7 +40,6 @@ from connrate.plans.training.fitting import (
     train_serving_model,
 )
 from connrate.rules import GoldSampling
-from connrate.session import configured
 from connrate.sources.readers import read_examples
 from connrate.streaming.models import stream_scenario_risk
 from tests.made_up import write_tables
@@ -184,23 +182,32 @@ def test_the_whole_experiment_logs_and_saves_both_models(spark, tmp_path):
 def test_gold_tables_can_be_trained_on(spark, odd_data, tmp_path):
     sampling = GoldSampling(missed=0.5, made=0.2, test=1)
     gold = build_gold_tables(spark, odd_data, output_dir=tmp_path, sampling=sampling)
-    ids, labels, scores, _ = zip(*rows_of(train_gbt(spark, tmp_path, spec=FEW_TREES)), strict=True)
+    scored = train_gbt(spark, f"gold:{tmp_path}", spec=FEW_TREES)
+    ids, labels, scores, _ = zip(*rows_of(scored), strict=True)
     assert len(set(ids)) == gold.where("data_split = 'test'").count()
     assert roc_area(labels, scores) > 0.5
 
 
 def test_serving_model_is_saved_with_its_signature(spark, tmp_path):
-    data = given_tables("sf0.1")
-    (row,) = train_serving_model(spark, data, output_dir=tmp_path, spec=FEW_TREES).collect()
+    # The test examples are repeated under new ids, so that a hundredth of them is still 2,000 rows.
+    data = str(tmp_path / "data")
+    spark.read.parquet(f"{given_tables('sf0.1')}/connection_examples.parquet").selectExpr(
+        "explode(sequence(10 * example_id, 10 * example_id + if(data_split = 'test', 9, 0)))"
+        " AS example_id",
+        "* EXCEPT (example_id)",
+    ).write.parquet(f"{data}/connection_examples.parquet")
+    (row,) = train_serving_model(spark, data, output_dir=tmp_path).collect()
     sizes = dict(sql_rows(data, "SELECT data_split, count(*) FROM connection_examples GROUP BY 1"))
     assert_plausible_count(row.train_rows, 0.1 * sizes["train"])
     assert_plausible_count(row.test_rows, 0.01 * sizes["test"])
-    assert row.auc_roc > 0.65
+    assert min(row.train_rows, row.test_rows) >= 2000 and row.auc_roc >= 0.75
     assert row.f1_made == pytest.approx(2 / (1 / row.precision_made + 1 / row.recall_made))
     assert logged_metrics(spark, tmp_path)["serving", "AUC_PR"] == row.average_precision
     signature = json.loads((tmp_path / "models" / "serving" / "signature.json").read_text())
     assert signature["outputs"] == {"p1": "double", "prediction": "int"}
     assert [tuple(example) for example in signature["example_inputs"]] == [FEATURES] * 5
+    run_id = spark.read.parquet(f"{tmp_path}/run_metrics.parquet").first().run_id
+    assert load_run(spark, tmp_path, run_id).stages[-1].getNumTrees == 50
 
 
 def test_curves_are_those_of_scoring_every_layover(spark, odd_data, model_path):
@@ -259,9 +266,8 @@ assert "pyspark" not in sys.modules
     assert float(printed) == pytest.approx(scores[example["example_id"]], abs=1e-12)
 
 
-def test_large_training_sets_get_one_slot_per_feature_and_still_export(spark, odd_data, tmp_path):
-    with configured(spark, {ONE_HOT_CELLS.key: 1000}):
-        scored = train_gbt(spark, odd_data, output_dir=tmp_path, spec=FEW_TREES, encoding="by_size")
+def test_made_shares_give_one_slot_per_feature_and_still_export(spark, odd_data, tmp_path):
+    scored = train_gbt(spark, odd_data, output_dir=tmp_path, spec=FEW_TREES, encoding="made_share")
     _, labels, scores, _ = zip(*rows_of(scored), strict=True)
     _, test = read_examples(spark, odd_data)
     by_layover = zip(*rows_of(test.select(LABEL, LAYOVER)), strict=True)
@@ -276,7 +282,7 @@ def test_large_training_sets_get_one_slot_per_feature_and_still_export(spark, od
 
 
 def test_tuning_scores_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, odd_rows, tmp_path):
-    grid = {"depths": (2, 5), "tree_counts": (4, 6)}
+    grid = {"depths": (2, 5), "tree_counts": (4, 6), "encoding": "one_hot"}
     tuned = tune_gbt(spark, odd_data, output_dir=tmp_path, **grid).collect()
     assert [row.is_best for row in tuned].count(True) == 1
     assert max(tuned, key=lambda row: row.auc_roc).is_best
@@ -295,7 +301,8 @@ def test_tuning_scores_a_shorter_ensemble_as_if_fitted_alone(spark, odd_data, od
 
 
 def test_importance_finds_the_two_features_that_made_the_labels(spark, odd_data, trained):
-    ranked = feature_importance(spark, odd_data, spec=FEW_TREES).sort("importance_rank").collect()
+    importance = feature_importance(spark, odd_data, spec=FEW_TREES, encoding="one_hot")
+    ranked = importance.sort("importance_rank").collect()
     assert [row.feature for row in ranked[:2]] == ["scheduled_layover_mins", "dest_a"]
     assert ranked[0].base_auc == pytest.approx(logged_metrics(spark, trained[0])["gbt", "AUC_ROC"])
     assert all(abs(row.importance) < 0.02 for row in ranked[2:])
