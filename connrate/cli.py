@@ -11,8 +11,10 @@ from connrate.jobs import Job, all_jobs, options_of
 from connrate.models.encoding import Encoding
 from connrate.rules import DEFAULT_PERIODS, ConnectionRules, Periods
 from connrate.session import build_session
-from connrate.sources.readers import CATALOG_PREFIX, month_labels, union_months
+from connrate.sources.months import month_labels, month_tables, union_months
+from connrate.sources.readers import CATALOG_PREFIX
 from connrate.sources.schemas import REPORTS
+from connrate.sources.scratch import materialize
 
 # The job option that each flag sets.
 _OPTION_OF_FLAG = {
@@ -48,8 +50,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("connrate").setLevel(logging.INFO)
     spark = build_session(f"connrate {args.job}", args.master)
     if args.monthly_tables:
-        reports = union_months(spark, args.monthly_tables, month_labels(periods.span))
-        reports.createOrReplaceTempView(REPORTS.name)
+        tables = month_tables(args.monthly_tables, month_labels(periods.span), args.bare_year)
+        materialize(union_months(spark, tables)).createOrReplaceTempView(REPORTS.name)
     result = job(spark, args.data or CATALOG_PREFIX, **options)
     if args.result:
         result.write.parquet(args.result)
@@ -64,12 +66,17 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs, metavar="JOB")
     source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder of the input tables, or catalog:PREFIX")
+    source.add_argument(
+        "--data",
+        help="folder of the input tables, or catalog:PREFIX; after gold:, its gold tables are the"
+        " examples",
+    )
     source.add_argument(
         "--monthly-tables",
         metavar="PREFIX",
         help="stack the catalog tables PREFIX2024_jan ... of the training and test period",
     )
+    run.add_argument("--bare-year", type=int, help="the year of monthly tables named PREFIXjan ...")
     run.add_argument("--output", help="folder for the tables and models that the job keeps")
     run.add_argument("--result", help="new folder for the result; without it, a few rows are shown")
     run.add_argument("--model", help="a saved model to use instead of training one")

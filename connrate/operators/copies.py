@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from connrate.limits import TASK_ROWS
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name."""
@@ -34,3 +36,9 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     """One row per copy again, with ``copy``, its number within the whole group from 1."""
     numbers = F.expr("explode(sequence(first_copy, first_copy + copies - 1))")
     return runs.withColumn("copy", numbers).drop("first_copy", "copies")
+
+
+def spread_copies(groups: DataFrame) -> DataFrame:
+    """Like ``expand_runs`` for whole groups, of which a large one is shared out among many tasks."""
+    runs = split_into_runs(groups, TASK_ROWS.of(groups.sparkSession) // 10 + 1)
+    return expand_runs(runs.repartition(*runs.columns))

@@ -2,27 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from connrate.rules import Period
-from connrate.sources.files import SharedPath
-from connrate.sources.schemas import (
-    AIRPORTS,
-    CARRIERS,
-    CORE_COLUMNS,
-    EXAMPLES,
-    REPORTS,
-    SCORES,
-    TableSchema,
-)
+from connrate.sources.schemas import AIRPORTS, CARRIERS, EXAMPLES, REPORTS, SCORES, TableSchema
 
 CATALOG_PREFIX = "catalog:"
-
-# Month names in the names of the monthly report tables.
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+GOLD_PREFIX = "gold:"
 
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
@@ -36,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataF
     ``data_dir`` is a folder, or ``catalog:PREFIX`` for the catalog tables and views whose names
     start with that prefix, as in ``catalog:flights.``.
     """
-    location = str(data_dir)
+    location = str(data_dir).removeprefix(GOLD_PREFIX)
     if location.startswith(CATALOG_PREFIX):
         return schema.conform(spark.table(location.removeprefix(CATALOG_PREFIX) + schema.name))
     return schema.conform(spark.read.parquet(table_path(location, schema)))
@@ -48,19 +33,17 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the labelled examples: the two gold tables if they are there, or else their own table.
+    """Read the labelled examples.
 
-    The output of ``build_gold_tables`` can thus be the input of the training jobs.
+    With ``gold:`` before the location, they are the two tables that ``build_gold_tables`` put there.
     """
-    location = str(data_dir)
+    if not str(data_dir).startswith(GOLD_PREFIX):
+        return read_table(spark, data_dir, EXAMPLES)
+    location = data_dir.removeprefix(GOLD_PREFIX)
     if location.startswith(CATALOG_PREFIX):
         prefix, read = location.removeprefix(CATALOG_PREFIX), spark.table
-        has_gold = spark.catalog.tableExists(f"{prefix}train_gold")
     else:
         prefix, read = f"{location}/", spark.read.parquet
-        has_gold = SharedPath(spark, f"{prefix}train_gold").exists()
-    if not has_gold:
-        return read_table(spark, data_dir, EXAMPLES)
     train, test = (
         read(f"{prefix}{split}_gold").selectExpr("*", f"'{split}' AS data_split")
         for split in ("train", "test")
@@ -85,29 +68,3 @@ def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = read_table(spark, data_dir, AIRPORTS).selectExpr("'airport' AS kind", "code", "name")
     carriers = read_table(spark, data_dir, CARRIERS).selectExpr("'carrier'", "code", "description")
     return airports.union(carriers)
-
-
-def month_labels(period: Period) -> list[str]:
-    """The labels of a period's monthly tables, such as ``2024_jan``."""
-    return [f"{month.year}_{MONTH_NAMES[month.month - 1]}" for month in period.months()]
-
-
-def union_months(spark: SparkSession, prefix: str, labels: Sequence[str]) -> DataFrame:
-    """Stack the catalog's monthly report tables ``prefix + label`` by column name.
-
-    Every month must have the core columns, which are cast to their declared types. Any other
-    column is null for the months that lack it. ``report_month`` is the label of a row's table.
-    """
-    if not labels:
-        raise ValueError("name at least one month")
-    casts = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in CORE_COLUMNS.items()}
-
-    def month(label: str) -> DataFrame:
-        table = spark.table(prefix + label)
-        names = [name.lower() for name in table.columns if name.lower() != "report_month"]
-        typed = [casts.get(name, f"`{name}`") for name in names]
-        return REPORTS.conform(table.selectExpr(f"'{label}' AS report_month", *typed))
-
-    return reduce(
-        lambda stack, table: stack.unionByName(table, allowMissingColumns=True), map(month, labels)
-    )

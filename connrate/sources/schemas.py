@@ -72,6 +72,7 @@ REPORTS = TableSchema(
     {
         "report_id": "bigint",
         "report_month": "string",
+        "tail_num": "string",
         "loaded_at": "timestamp_ntz",
         "op_carrier_fl_num": "int",
         **dict.fromkeys(DELAY_CAUSES, "double"),

@@ -8,9 +8,12 @@ import pytest
 
 from connrate.cli import main
 from connrate.jobs import all_jobs
+from connrate.plans.ingest.adoption import adopt_months
+from connrate.plans.success.misses import inbound_flight_exposure
 from connrate.rules import Periods
 from connrate.session import configured
-from connrate.sources.readers import month_labels, read_reports, union_months
+from connrate.sources.months import month_labels, month_tables, union_months
+from connrate.sources.readers import read_reports
 from connrate.sources.schemas import CORE_COLUMNS, SchemaError
 from connrate.sources.scratch import materialize, shared_folder
 from tests.made_up import report, write_tables
@@ -63,15 +66,34 @@ def test_monthly_tables_are_stacked_by_name_in_any_case_order_and_width(
     for label in others:
         reports.limit(0).createOrReplaceTempView(f"m_{label}")
 
-    stacked = union_months(spark, "m_", [first, second])
-    rows = rows_of(stacked.select("report_month", "report_id", "origin"))
-    assert rows == [("2024_jan", None, "AAA"), ("2024_feb", 2, "HUB")]
+    stacked = union_months(spark, month_tables("m_", [first, second]))
+    rows = rows_of(stacked.select("report_month", "supplied_id", "origin"))
+    assert set(rows) == {("2024_jan", None, "AAA"), ("2024_feb", 2, "HUB")}
     command(f"run connection_features --monthly-tables m_ --test-months 1 --result {tmp_path}/rows")
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 1
 
     reports.drop("dest").createOrReplaceTempView(f"m_{second}")
     with pytest.raises(SchemaError, match="dest is missing"):
-        union_months(spark, "m_", [first, second])
+        union_months(spark, month_tables("m_", [first, second]))
+
+
+def test_adopted_flights_get_lasting_ids_and_are_not_taken_for_copies(spark, two_flights, tmp_path):
+    def adopt(*labels):
+        adopted = adopt_months(spark, month_tables("a_", labels, 2024), output_dir=tmp_path)
+        return sorted(rows_of(adopted.select("report_month", "origin", "onward_pairs", "report_id")))
+
+    reports = read_reports(spark, two_flights)
+    nameless = reports.union(reports.where("report_id = 2")).select(*CORE_COLUMNS)
+    nameless.createOrReplaceTempView("a_jan")
+    january = adopt("2024_jan")
+    assert [row[1:3] for row in january] == [("AAA", 2), ("HUB", 0), ("HUB", 0)]
+    assert inbound_flight_exposure(spark, tmp_path).count() == 3
+
+    nameless.repartition(3).createOrReplaceTempView("a_jan")
+    reports.union(reports).where("report_id = 1").createOrReplaceTempView("a_2025_jan")
+    assert adopt("2025_jan", "2024_jan") == january + [("2025_jan", "AAA", 2, 1)] * 2
+    with pytest.raises(SchemaError, match="a_feb of the month 2024_feb is missing"):
+        adopt("2024_feb")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
