@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from connrate.sources.files import SharedPath
 from connrate.sources.schemas import CORE_COLUMNS, REVISIONS
-from connrate.sources.scratch import broadcast_if_small, materialize
+from connrate.sources.scratch import broadcast_if_small, materialize, materialize_measured
 from connrate.sources.tables import PartitionedTable
 
 # Runs of this many neighbouring report ids share a partition, and the runs take turns among a
@@ -48,31 +48,33 @@ class ReportTable:
         return self._table.read()
 
     def start_from(self, reports: DataFrame) -> None:
-        """Fill a new table with the reports as filed, or repair one after a stopped merge."""
+        """Add the reports that the table lacks, after repairing what a stopped merge left."""
         filed = reports.selectExpr("report_id", *CORE_COLUMNS, _ID_BLOCK)
         if not self._unfinished.exists():
-            self._store_as_filed(filed)
+            self._table.replace(_unrevised(filed))
             self._unfinished.write_text("")
-        elif blocks := [int(block) for block in self._unfinished.read_text().split()]:
-            self._store_as_filed(filed.where(F.col("id_block").isin(blocks)))
+            return
+        if blocks := [int(block) for block in self._unfinished.read_text().split()]:
+            self._table.replace(_unrevised(filed.where(F.col("id_block").isin(blocks))))
             self._rewrite(blocks)
+        unknown = filed.select("report_id").distinct().join(self.read(), "report_id", "left_anti")
+        unknown, count = materialize_measured(unknown, "count(*)")
+        if count:
+            added = filed.join(broadcast_if_small(unknown, count), "report_id", "left_semi")
+            self._table.append(_unrevised(added))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Update, insert and withdraw reports, rewriting only the partitions that hold them."""
-        entries = revisions.selectExpr(*REVISIONS.required, _ID_BLOCK)
-        if blocks := [block for (block,) in entries.select("id_block").distinct().collect()]:
-            self._journal.append(entries.hint("rebalance", "id_block"))
-            self._rewrite(blocks)
-
-    def _store_as_filed(self, filed: DataFrame) -> None:
-        rows = filed.distinct().selectExpr(
-            "*",
-            "bigint(NULL) AS revision_id",
-            "CAST(NULL AS timestamp_ntz) AS revised_at",
-            "false AS withdrawn",
-            "0L AS revisions",
+        """Apply the revisions that the journal lacks, rewriting only the partitions they touch."""
+        entries = revisions.selectExpr(*REVISIONS.required, _ID_BLOCK).distinct()
+        entries, blocks = materialize_measured(entries, "collect_set(id_block)")
+        unseen, blocks = materialize_measured(
+            entries.join(self._journal.read(blocks), "revision_id", "left_anti"),
+            "collect_set(id_block)",
         )
-        self._table.replace(rows.hint("rebalance", "id_block"))
+        if blocks:
+            self._unfinished.write_text(" ".join(map(str, blocks)))
+            self._journal.append(unseen.hint("rebalance", "id_block"))
+            self._rewrite(blocks)
 
     def _rewrite(self, blocks: list[int]) -> None:
         """Bring some partitions in line with the journal."""
@@ -81,6 +83,16 @@ class ReportTable:
         changed = materialize(latest.selectExpr("*", _ID_BLOCK))
         changed_ids = broadcast_if_small(changed.select("report_id"), changed.count())
         unchanged = self._table.read(blocks).join(changed_ids, "report_id", "left_anti")
-        self._unfinished.write_text(" ".join(map(str, blocks)))
         self._table.replace(unchanged.unionByName(changed).hint("rebalance", "id_block"))
         self._unfinished.write_text("")
+
+
+def _unrevised(filed: DataFrame) -> DataFrame:
+    rows = filed.distinct().selectExpr(
+        "*",
+        "bigint(NULL) AS revision_id",
+        "CAST(NULL AS timestamp_ntz) AS revised_at",
+        "false AS withdrawn",
+        "0L AS revisions",
+    )
+    return rows.hint("rebalance", "id_block")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -10,6 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connrate.functions.draws import row_hash
 from connrate.functions.features import LABEL, LAYOVER
 from connrate.operators.flights import Calendar, completed
 from connrate.operators.gold import GoldHistory, feature_legs
@@ -33,32 +35,37 @@ def refresh_revised_days(
     output_dir: str | None = None,
     rules: ConnectionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Bring the gold rows stored by date up to date, rebuilding only the dates that were revised.
+    """Bring the gold rows stored by date up to date, rebuilding only the dates that changed.
 
-    The first run stores the rows of the reports as filed. A revision touches the date that its
-    report had and the one it has now. The result counts the table's rows by date and hub.
+    The first run stores the rows of the reports as filed. A checksum of each date's reports is kept
+    with them, so a run rebuilds just the dates with new, revised or withdrawn reports, and writes
+    nothing if there are none. The result counts the table's rows by date and hub. A date counts as
+    ``refreshed`` if a revised report had it or has it now.
     """
     reports = read_reports(spark, data_dir).select("report_id", *CORE_COLUMNS)
     path = f"{output_folder(spark, output_dir)}/gold_by_date"
-    history, calendar = GoldHistory(spark, path, "flight_date"), Calendar.of(reports)
-    loaded = SharedPath(spark, f"{path}/_LOADED")
-    if not loaded.exists():
-        as_filed = Timetable.of_calendar(replace(calendar, reports=completed(reports)))
-        history.write(feature_legs(as_filed, rules, copies_once=True))
-        loaded.write_text("")
+    history, record = GoldHistory(spark, path, "flight_date"), SharedPath(spark, f"{path}/_SOURCES")
+    if not record.exists():
+        as_filed = Calendar.of(completed(reports))
+        history.write(feature_legs(Timetable.of_calendar(as_filed), rules, copies_once=True))
+        record.write_text(json.dumps(_checksums(as_filed, rules)))
 
     winners = materialize(winning_revisions(read_table(spark, data_dir, REVISIONS)))
     revised_ids = broadcast_if_small(winners.select("report_id"), winners.count())
     restated = winners.where("NOT withdrawn").select(*reports.columns)
     both_versions = reports.join(revised_ids, "report_id", "left_semi").union(restated)
-    touched = set(Calendar.of(both_versions).days)
-    # A date that only a since overruled revision had touched must be rebuilt as well.
-    rebuilt = _remember_dates(SharedPath(spark, f"{path}/_REVISED_DATES"), touched)
-
-    on_those_dates = calendar.on(rebuilt).dated_reports().select(*reports.columns)
-    current = on_those_dates.join(revised_ids, "report_id", "left_anti").union(restated)
-    timetable = Timetable.scheduled(materialize(completed(current)))
-    history.write(feature_legs(timetable, rules, copies_once=True), replacing=rebuilt)
+    touched = Calendar.of(both_versions).days
+    unrevised = reports.join(revised_ids, "report_id", "left_anti")
+    current = Calendar.of(completed(unrevised.union(restated)))
+
+    built, wanted = json.loads(record.read_text()), _checksums(current, rules)
+    if stale := [day for day in built | wanted if built.get(day) != wanted.get(day)]:
+        # Should this run stop half-way, the next one rebuilds these dates whatever it finds.
+        record.write_text(json.dumps(built | dict.fromkeys(stale, "unfinished")))
+        days = set(map(date.fromisoformat, stale))
+        timetable = Timetable.of_calendar(current.on(days))
+        history.write(feature_legs(timetable, rules, copies_once=True), replacing=days)
+        record.write_text(json.dumps(wanted))
 
     flags = local_table(spark, [(day, True) for day in touched], "flight_date date, flag boolean")
     counts = history.read().groupBy("flight_date", "dest_a").agg(*map(F.expr, _PAIR_COUNTS))
@@ -67,12 +74,12 @@ def refresh_revised_days(
     )
 
 
-def _remember_dates(record: SharedPath, dates: set[date]) -> set[date]:
-    """Add dates to those that earlier runs have listed in a file, and return them all."""
-    earlier = record.read_text().split() if record.exists() else ()
-    every = dates | set(map(date.fromisoformat, earlier))
-    record.write_text("\n".join(map(str, sorted(every))))
-    return every
+def _checksums(calendar: Calendar, rules: ConnectionRules) -> dict[str, str]:
+    """Per flight date, a sum of hashes of all that its gold rows are built from."""
+    hashes = F.xxhash64(row_hash(["report_id", *CORE_COLUMNS]), F.lit(repr(rules)))
+    per_date = calendar.dated_reports().groupBy("flight_date")
+    sums = per_date.agg(F.sum(hashes.cast("decimal(28)"))).collect()
+    return {str(day): str(total) for day, total in sums}
 
 
 class Backfill:
@@ -116,7 +123,7 @@ def backfill_gold_history(
     *,
     output_dir: str | None = None,
     rules: ConnectionRules = DEFAULT_RULES,
-    months_per_step: int = 36,
+    months_per_step: int = 12,
 ) -> DataFrame:
     """Store the gold rows of the whole history by month, going on where an earlier run stopped.
 
@@ -137,13 +144,15 @@ def backfill_with_restart(
 ) -> DataFrame:
     """Run the backfill with a stop half-way and a restart, as a drill of its recovery.
 
-    The first run stops after writing a month that it has not yet recorded. The second skips the
+    The first run stops with only a part of one month's connections written. The second skips the
     recorded months, replaces that one and writes the rest.
     """
     output = output_folder(spark, output_dir)
     stopped = Backfill(read_reports(spark, data_dir), output, rules)
     pending = stopped.pending()
     first_half = pending[: (len(pending) + 1) // 2]
-    stopped.write(first_half)
+    stopped.write(first_half[:-1])
     stopped.record(first_half[:-1])
+    short_layovers = replace(rules, max_layover=(rules.min_layover + rules.max_layover) // 2)
+    Backfill(read_reports(spark, data_dir), output, short_layovers).write(first_half[-1:])
     return backfill_gold_history(spark, data_dir, output_dir=output, rules=rules)

@@ -41,8 +41,8 @@ def apply_report_revisions(
 ) -> DataFrame:
     """Merge restated, late and withdrawn reports into the stored report table, and return it.
 
-    The first run fills the table from the reports as filed. ``revision_id`` names the revision that
-    a report's values come from.
+    Every run adds the reports and applies the revisions that are new, and writes nothing if there
+    are none. ``revision_id`` names the revision that a report's values come from.
     """
     table = ReportTable(spark, output_folder(spark, output_dir))
     table.start_from(read_reports(spark, data_dir))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from connrate.session import configured
+from connrate.session import configured, map_concurrently
 from connrate.sources.files import SharedPath
 from connrate.sources.local import local_table
 from connrate.sources.readers import CATALOG_PREFIX
@@ -71,14 +72,17 @@ class PartitionedTable:
         earlier_files = self._files_of(values)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
-        for folder, files in earlier_files.items():
-            if SharedPath(self.spark, folder).names() == files:
-                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+        untouched = earlier_files & self._files_of(values)
+        emptied = {unquote(file.split("/")[-1 - len(self.partition_by)]) for file in untouched}
+        nothing = rows.drop(*self.partition_by).limit(0)
+        map_concurrently(
+            self.spark, lambda name: nothing.write.parquet(f"{self.path}/{name}", "overwrite"), emptied
+        )
 
     def _folders_of(self, values: Collection) -> list[str]:
         wanted = {f"{self.partition_by[0]}={value}" for value in values}
         present = wanted and wanted & SharedPath(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in sorted(present)]
 
-    def _files_of(self, values: Collection) -> dict[str, set[str]]:
-        return {path: SharedPath(self.spark, path).names() for path in self._folders_of(values)}
+    def _files_of(self, values: Collection) -> set[str]:
+        return set(self.read(values).inputFiles()) if values else set()

@@ -20,12 +20,13 @@ from connrate.plans.gold.history import (
     refresh_revised_days,
 )
 from connrate.plans.ingest.loading import apply_report_revisions, load_monthly_files
-from connrate.plans.ingest.preparation import validate_reports
+from connrate.plans.ingest.preparation import out_of_time_split, validate_reports
 from connrate.rules import DEFAULT_RULES, ConnectionRules
 from connrate.session import configured
 from connrate.sources.readers import read_reports, read_table
 from connrate.sources.schemas import REVISIONS
 from connrate.sources.tables import PartitionedTable
+from connrate.streaming.reports import stream_report_revisions
 from tests.made_up import report, write_table, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -34,6 +35,10 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def state_of(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def revision(revision_id, of, withdrawn=False, **changes):
     stamp = {"revision_id": revision_id, "revised_at": datetime(2024, 2, revision_id)}
     return of | stamp | {"withdrawn": withdrawn} | changes
@@ -76,10 +81,36 @@ def test_merging_revisions_again_changes_nothing_and_spares_other_partitions(spa
         report_revisions=[revision(1, near, withdrawn=True), revision(2, near, arr_delay=9.0)],
     )
     first = rows_of(apply_report_revisions(spark, data, output_dir=tmp_path))
-    before = files_in(tmp_path / "current_reports")
-    assert_same_rows(rows_of(apply_report_revisions(spark, data, output_dir=tmp_path)), first)
     assert {row[:2] for row in first} == {(1, 2), (10**7, None)}
-    assert len(before & files_in(tmp_path / "current_reports")) == 1
+    before, stored = state_of(tmp_path), files_in(tmp_path / "current_reports")
+    assert_same_rows(rows_of(apply_report_revisions(spark, data, output_dir=tmp_path)), first)
+    assert state_of(tmp_path) == before
+
+    write_table(Path(data), "report_revisions", [revision(3, near, arr_delay=1.0)], part=1)
+    apply_report_revisions(spark, data, output_dir=tmp_path)
+    assert len(stored & files_in(tmp_path / "current_reports")) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [apply_report_revisions, stream_report_revisions, refresh_revised_days]
+)
+def test_a_later_run_takes_in_the_reports_added_since(spark, tmp_path, job):
+    first = [report(1, "AAA", "HUB", 800, 1000), report(2, "HUB", "BBB", 1100, 1300)]
+    revisions = [revision(1, first[0], arr_delay=45.0)]
+    data = write_tables(tmp_path / "data", ontime_reports=first, report_revisions=revisions)
+    job(spark, data, output_dir=tmp_path)
+    next_day = {"fl_date": "1/6/2024 12:00:00 AM"}
+    later = [row | next_day | {"report_id": row["report_id"] + 10} for row in first]
+    write_table(Path(data), "ontime_reports", [*later, first[1] | {"report_id": 3}], part=1)
+    assert_matches_sql(job(spark, data, output_dir=tmp_path), data, definition_sql(job))
+
+
+def test_a_new_split_replaces_the_stored_one(spark, tmp_path):
+    for report_id in (1, 2):
+        reports = [report(report_id, "AAA", "HUB", 800, 1000)]
+        data = write_tables(tmp_path / f"data{report_id}", ontime_reports=reports)
+        out_of_time_split(spark, data, output_dir=tmp_path)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/train_reports").select("report_id")) == [(2,)]
 
 
 def test_a_merge_that_stops_with_rows_lost_is_repaired_by_the_next_run(
@@ -118,7 +149,9 @@ def test_refresh_rewrites_only_revised_dates_and_clears_emptied_ones(spark, tmp_
 
     assert refresh() == {2: (2, True), 3: (1, False), 4: (1, False)}
     untouched = files_in(tmp_path / "gold_by_date" / "flight_date=2024-01-04")
+    before = state_of(tmp_path)
     assert refresh() == {2: (2, True), 3: (1, False), 4: (1, False)}
+    assert state_of(tmp_path) == before
 
     write_table(Path(data), "report_revisions", [revision(2, arrivals[0], **on(3))], part=1)
     assert refresh() == {2: (1, False), 3: (2, True), 4: (1, False)}
