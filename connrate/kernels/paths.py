@@ -1,4 +1,4 @@
-"""Searches through one month's routes or one day's flights, and ranks on a small network."""
+"""Searches through one month's routes or one day's flights."""
 
 from __future__ import annotations
 
@@ -57,19 +57,6 @@ def journey_ends(
     return ends.filter(fewest > 0)
 
 
-def stationary_scores(routes: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    """The PageRank ``score`` of each ``airport``, by power iteration over weighted routes."""
-    airports, origin, dest = _numbered(routes)
-    flights, count = routes["flights"].to_numpy(), len(airports)
-    share = flights / np.bincount(origin, flights, count)[origin]
-    scores, change = np.full(count, 1 / count), np.inf
-    while change > tolerance:
-        followed = damping * np.bincount(dest, scores[origin] * share, count)
-        updated = followed + (1 - followed.sum()) / count
-        scores, change = updated, np.abs(updated - scores).sum()
-    return pa.table({"airport": airports, "score": scores})
-
-
 def _numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The airport codes, and the number of each row's origin and dest among them."""
     codes = pa.concat_arrays(links["origin"].chunks + links["dest"].chunks).dictionary_encode()

@@ -10,7 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connrate.functions.clock import arrival_minutes, hhmm_minutes, parse_flight_date, timestamp_at
+from connrate.functions.arithmetic import totals
+from connrate.functions.clock import (
+    arrival_minutes,
+    hhmm_minutes,
+    nearest_clock_gap,
+    parse_flight_date,
+    timestamp_at,
+)
 from connrate.rules import Period
 from connrate.sources.local import collect_if_small, local_table
 from connrate.sources.scratch import broadcast_if_small
@@ -136,3 +143,20 @@ def with_timeline(reports: DataFrame) -> DataFrame:
             "actual_arr": timestamp_at("arr_actual"),
         }
     )
+
+
+def route_clock_shifts(flights: DataFrame) -> DataFrame:
+    """Per route, the most frequent ``shift`` between its two clocks and the ``flights`` that tell.
+
+    A flight's local times differ by its filed duration plus that shift. Ties go to the smallest.
+    """
+    shift = nearest_clock_gap("arr_minute - dep_minute - crs_elapsed_time").alias("shift")
+    return (
+        flights.select("report_id", "origin", "dest", shift)
+        .where("shift IS NOT NULL")
+        .distinct()
+        .groupBy("origin", "dest", "shift")
+        .agg(F.expr("count(*) AS flights"))
+        .groupBy("origin", "dest")
+        .agg(F.expr("min(struct(-flights, shift)).shift AS shift"), *totals("flights"))
+    )

@@ -1,6 +1,6 @@
 """Searches and ranks on the network of routes and flights.
 
-Each has two exact forms. Where a check shows that a month or a day is small, it is searched inside
+A search has two exact forms. Where a check shows that a month or a day is small, it is searched in
 one task, with many of them side by side. Otherwise the search proceeds by joins, one level at a
 time, and every level is written to the shared folder so that the lineage stays short.
 """
@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connrate.functions.clock import DAY_MINUTES
-from connrate.kernels.paths import fewest_legs_between, journey_ends, stationary_scores
-from connrate.limits import MATRIX_AIRPORTS, SUMMARY_ROWS, TASK_ROWS
+from connrate.kernels.paths import fewest_legs_between, journey_ends
+from connrate.limits import MATRIX_AIRPORTS, TASK_ROWS
 from connrate.operators.copies import stack
 from connrate.rules import ConnectionRules
 from connrate.session import partitions_for
 from connrate.sources.local import local_table
 from connrate.sources.scratch import as_lookup, materialize, materialize_measured
 
-_RANK_TOLERANCE = 1e-12
+# Scores are stored after every few moves, and final once those moves change them less than this.
+_MOVES_PER_TABLE = 8
+_RANK_TOLERANCE = 1e-10
 
 
 def shortest_paths(routes: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def shortest_paths(routes: DataFrame) -> DataFrame:
 
 
 def _shortest_paths_by_joins(routes: DataFrame) -> DataFrame:
-    onward = routes.selectExpr("flight_month", "origin AS via", "dest")
+    onward = as_lookup(routes.selectExpr("flight_month", "origin AS via", "dest"))
     levels = [routes.withColumn("legs", F.lit(1))]
     while True:
         longer = levels[-1].withColumnRenamed("dest", "via").join(onward, ["flight_month", "via"])
@@ -127,40 +129,48 @@ def page_rank(routes: DataFrame, damping: float) -> DataFrame:
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and below 1")
-    routes, size = materialize_measured(routes, "count(*)")
-    spark = routes.sparkSession
+    routes = materialize(routes)
     ends = routes.selectExpr(
         "stack(2, origin, flights, 0L, dest, 0L, flights) AS (airport, leaving, landing)"
     )
-    airports = ends.groupBy("airport").agg(
-        F.expr("sum(leaving) AS departures"), F.expr("sum(landing) AS arrivals")
-    )
+    totals = (F.expr("sum(leaving) AS departures"), F.expr("sum(landing) AS arrivals"))
+    airports, size = materialize_measured(ends.groupBy("airport").agg(*totals), "count(*)")
     if size == 0:
         return airports.selectExpr("*", "0D AS score")
-    if size > SUMMARY_ROWS.of(spark):
-        return _page_rank_by_joins(routes, airports, damping)
-    scores = stationary_scores(routes.toArrow(), damping, _RANK_TOLERANCE)
-    return airports.join(F.broadcast(spark.createDataFrame(scores)), "airport")
-
 
-def _page_rank_by_joins(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
-    airports, size, senders = materialize_measured(airports, "count(*)", "count_if(departures > 0)")
-    ranks = airports.withColumn("score", F.lit(1 / size))
-    sent, change = senders / size, 1.0
+    moves = materialize(_moves(routes, airports, size, damping))
+    ranks = airports.selectExpr("'=' || airport AS state", f"1D / {size} AS score")
+    change, at_airports = 1.0, 1.0
     while change > _RANK_TOLERANCE:
-        inflow = (
-            routes.join(ranks, F.expr("origin = airport"))
-            .groupBy(F.expr("dest AS airport"))
-            .agg(F.expr("sum(score * flights / departures) AS inflow"))
-        )
-        score = F.expr("coalesce(inflow, 0D)") * damping + (1 - damping * sent) / size
-        updated = ranks.join(inflow, "airport", "left").select(
-            *airports.columns, F.col("score").alias("earlier"), score.alias("score")
-        )
-        ranks, sent, change = materialize_measured(
-            updated, "sum(if(departures > 0, score, 0))", "sum(abs(score - earlier))"
-        )
-    return ranks.drop("earlier")
+        earlier = ranks
+        for _ in range(_MOVES_PER_TABLE):
+            flows = moves.join(ranks.hint("shuffle_hash"), "state")
+            ranks = flows.groupBy("next").agg(F.expr("sum(score * chance)")).toDF("state", "score")
+        ranks = materialize(ranks)
+        both = ranks.join(earlier.toDF("state", "earlier"), "state")
+        change, at_airports = both.selectExpr(
+            "sum(abs(score - earlier))", "sum(score) FILTER (WHERE state != 'jump')"
+        ).first()
+    scored = airports.join(ranks, F.expr("state = '=' || airport"))
+    return scored.selectExpr(*airports.columns, f"score / {at_airports}D AS score")
+
+
+def _moves(routes: DataFrame, airports: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from each ``state`` to the ``next``.
+
+    Jumps pass through a state of their own, so a move needs no total over all airports. Time spent
+    there scales all scores alike. It is left at about the rate at which the walk settles fastest.
+    """
+    leaves = max(damping, 0.5)
+    flown = routes.join(airports, F.expr("origin = airport")).selectExpr(
+        "'=' || origin AS state", "'=' || dest AS next", f"{damping}D * flights / departures AS chance"
+    )
+    jumps = airports.selectExpr(
+        f"""stack(3, '=' || airport, 'jump', if(departures > 0, 1 - {damping}D, 1D),
+                     'jump', '=' || airport, {leaves}D / {size},
+                     'jump', 'jump', (1 - {leaves}D) / {size})"""
+    )
+    return flown.union(jumps).groupBy("state", "next").agg(F.expr("sum(chance) AS chance"))
 
 
 def sum_along_routes(routes: DataFrame, root: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
-from connrate.functions.clock import flight_month, nearest_clock_gap, timestamp_at
-from connrate.operators.flights import Calendar, completed, with_minutes
+from connrate.functions.clock import flight_month, timestamp_at
+from connrate.operators.flights import Calendar, completed, route_clock_shifts, with_minutes
 from connrate.operators.network import (
     page_rank,
     reachable_airports,
@@ -69,16 +69,7 @@ def airport_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     route's most frequent shift is added up along the fewest routes from the busiest origin.
     """
     flights = with_minutes(read_reports(spark, data_dir)).where("origin != dest")
-    shift = nearest_clock_gap("arr_minute - dep_minute - crs_elapsed_time").alias("shift")
-    routes = materialize(
-        flights.select("report_id", "origin", "dest", shift)
-        .where("shift IS NOT NULL")
-        .distinct()
-        .groupBy("origin", "dest", "shift")
-        .agg(F.expr("count(*) AS flights"))
-        .groupBy("origin", "dest")
-        .agg(F.expr("min(struct(-flights, shift)).shift AS shift"), *totals("flights"))
-    )
+    routes = materialize(route_clock_shifts(flights))
     offsets = sum_along_routes(routes, _busiest_origin(routes))
     return offsets.withColumnRenamed("total_shift", "offset_mins")
 
