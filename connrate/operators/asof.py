@@ -13,7 +13,7 @@ _SLOT_WAITS = 2
 
 
 def join_next_event(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], longest_wait: int
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], longest_wait: int, spread_by: str
 ) -> DataFrame:
     """Add to each row the first event from its ``ready`` time to ``longest_wait`` after it.
 
@@ -22,7 +22,11 @@ def join_next_event(
 
     Each event answers for the times since the one before it, so a row matches at most one. Events
     are first reduced to one per time, which bounds what any task sorts or compares.
+
+    Both sides have ``lanes``, a number that follows from the keys. A key's rows are dealt into that
+    many lanes by a hash of ``spread_by``, and its few answers are repeated in each.
     """
+    keys = [*keys, "lanes"]
     stretch, slot = (waits * (longest_wait + 1) for waits in (_STRETCH_WAITS, _SLOT_WAITS))
     earliest = f"event_time - {longest_wait}"
     stretches = f"sequence(floor(({earliest}) / {stretch}), floor(event_time / {stretch}))"
@@ -42,8 +46,10 @@ def join_next_event(
         )
         .where("first_ready <= last_ready")
         .withColumn("slot", F.expr(f"explode({slots})"))
+        .withColumn("lane", F.expr("explode(sequence(0L, event_lanes - 1))"))
     )
     matches = [f"{key} = event_{key}" for key in keys]
     matches += [f"floor(ready / {slot}) = slot", "ready >= first_ready", "ready <= last_ready"]
+    matches += [f"pmod(xxhash64({spread_by}), lanes) = lane"]
     joined = rows.join(answers, F.expr(" AND ".join(matches)), "left")
     return joined.select(*rows.columns, "event_time", "event_id")

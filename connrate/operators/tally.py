@@ -9,6 +9,7 @@ each arrival reads its counts from a table of running totals. Both ways are exac
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from connrate.functions.arithmetic import totals
 from connrate.functions.features import LABEL, made_connection
 from connrate.kernels.range_counts import count_tile
+from connrate.kernels.window_counts import count_by_hub
 from connrate.limits import TALLY_CELLS
 from connrate.operators.legs import Legs
 from connrate.operators.pairing import join_quiet
@@ -74,6 +76,38 @@ def partial_tallies(
     return parts.drop("band_start")
 
 
+def hub_totals(legs: Legs) -> DataFrame:
+    """The ``pairs`` and ``made`` of every hub that has a connection, without any join of legs.
+
+    Quiet hub-days and the tiles of crowded ones are dealt into batches that each fit a task. There
+    the departures are sorted, and every arrival counts its window in logarithmic time.
+    """
+
+    def both_sides(part: Legs) -> DataFrame:
+        return part.arrivals.unionByName(part.departures, allowMissingColumns=True)
+
+    quiet, cells = legs.split()
+    both, rows = both_sides(quiet).selectExpr("*", "1L AS copies", "0L AS tile"), 2 * legs.flight_count
+    if cells is not None:
+        tiling = in_tiles(cells.stored(), TALLY_CELLS.of(legs.spark))
+        both, rows = both.unionByName(both_sides(tiling.legs)), rows + tiling.rows
+    keys, limits = [*legs.keys, "tile"], astuple(legs.rules)
+
+    def count(batch: pa.Table) -> pa.Table:
+        return count_by_hub(batch, keys, *limits)
+
+    batches = partitions_for(legs.spark, rows)
+    return (
+        both.withColumn("batch", F.pmod(F.hash(*keys), batches))
+        .repartitionById(batches, "batch")
+        .groupBy("batch")
+        .applyInArrow(count, "hub string, pairs bigint, made bigint")
+        .where("pairs > 0")
+        .groupBy("hub")
+        .agg(*totals("pairs", "made"))
+    )
+
+
 def _count_joined(quiet: Legs, outcomes: Mapping[str, int], layovers: bool) -> DataFrame:
     counts = {"band_start": F.col("layover"), "pairs": F.expr("1L")}
     counts |= {name: made_connection(walk).cast("bigint") for name, walk in outcomes.items()}

@@ -9,7 +9,7 @@ from connrate.functions.clock import flight_month, travel_month
 from connrate.operators.flights import Calendar, completed
 from connrate.operators.legs import Timetable
 from connrate.operators.ranking import quantiles_of_counts
-from connrate.operators.tally import partial_tallies, tally_connections
+from connrate.operators.tally import hub_totals, partial_tallies, tally_connections
 from connrate.rules import DEFAULT_RULES, ConnectionRules
 from connrate.session import configured
 from connrate.sources.readers import read_reports
@@ -18,8 +18,8 @@ from connrate.sources.scratch import materialize
 # 2^14 registers give a distinct count a standard error of 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
-# Sketches that a task keeps in memory. Beyond Spark's default of 128 it would sort its pairs.
-_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 50_000}
+# Sketches that a task keeps in memory, 128 MB at most. Beyond them it sorts its pairs, which spills.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8_000}
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,10 @@ def approx_hub_success(
 ) -> DataFrame:
     """Give each hub's number of connections and its success rate, in time linear in its flights.
 
-    The crowded hub-days, where pairs pile up, are read from running totals and no pair is formed.
-    That costs little more than a sample would and has no error, even for the smallest hub.
+    No pair is formed: each arrival reads its counts from running totals of the departures. That
+    costs little more than a sample would and has no error, even for the smallest hub.
     """
     legs = Timetable.flown(read_reports(spark, data_dir)).legs(rules)
-    return tally_connections(legs, "hub").selectExpr(
+    return hub_totals(legs).selectExpr(
         "hub", "pairs AS est_pairs", "made / pairs AS est_success_rate"
     )

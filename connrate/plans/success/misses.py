@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import share_within
 from connrate.functions.clock import DAY_MINUTES
 from connrate.functions.features import layover_minutes
+from connrate.limits import CROWDED_LEGS
 from connrate.operators.asof import join_next_event
 from connrate.operators.copies import collapse_copies
 from connrate.operators.flights import completed
@@ -16,6 +19,7 @@ from connrate.operators.pairing import missed_pairs
 from connrate.operators.ranking import top_per_group
 from connrate.operators.tally import partial_tallies, tally_connections
 from connrate.rules import DEFAULT_RULES, ConnectionRules
+from connrate.sources.local import local_table
 from connrate.sources.readers import read_reports
 from connrate.sources.schemas import DELAY_CAUSES
 from connrate.sources.scratch import as_lookup, materialize
@@ -43,7 +47,7 @@ def riskiest_connections(
     per_connection = missed_pairs(legs).groupBy(*_CONNECTION)
     misses = materialize(per_connection.agg(F.expr("sum(pairs) AS missed")))
     leaders = top_per_group(misses, ["hub"], [F.desc("missed")], top, "place")
-    bars = leaders.groupBy("hub").agg(F.expr("min(missed) AS bar"))
+    bars = as_lookup(leaders.groupBy("hub").agg(F.expr("min(missed) AS bar")))
     contenders = as_lookup(misses.join(bars, "hub").where("missed >= bar").drop("bar"))
 
     order = [F.desc("missed"), "pairs", *_CONNECTION]
@@ -145,10 +149,24 @@ def missed_connection_rebooking(
         f"{midnight} + floor(dep_actual) AS event_time",
         "report_id AS event_id",
     ).dropna()
+    sides = (_with_lanes(side, timetable) for side in (stranded, departures))
     wait = longest_stay - rules.transfer
-    return join_next_event(stranded, departures, ["hub", "dest_b"], wait).selectExpr(
+    return join_next_event(*sides, ["hub", "dest_b"], wait, "report_id_a, report_id_b").selectExpr(
         "report_id_a",
         "report_id_b",
         "event_id AS report_id_c",
         "int(event_time - planned) AS extra_wait_mins",
     )
+
+
+def _with_lanes(rows: DataFrame, timetable: Timetable) -> DataFrame:
+    """Add ``lanes``: how many quiet hub-days the most crowded day of a row's hub is worth."""
+    quiet = CROWDED_LEGS.of(rows.sparkSession)
+    if timetable.crowded is None:
+        return rows.withColumn("lanes", F.lit(ceil(max(timetable.days.values()) / quiet)))
+    by_size = sorted(timetable.crowded.items(), key=lambda hub_day: hub_day[1])
+    lanes = {hub: ceil(legs / quiet) for (_, hub), legs in by_size}
+    if not lanes:
+        return rows.withColumn("lanes", F.lit(1))
+    listed = F.broadcast(local_table(rows.sparkSession, lanes.items(), "hub string, lanes int"))
+    return rows.join(listed, "hub", "left").fillna({"lanes": 1})

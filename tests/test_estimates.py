@@ -83,6 +83,11 @@ def test_hub_success(spark, odd_data, limits):
         assert_same_rows(rows_of(approx_hub_success(spark, odd_data)), exact)
 
 
+def test_hub_success_joins_nothing_but_the_dates(spark, odd_data):
+    plan = approx_hub_success(spark, odd_data)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("fl_date" in line for line in plan.splitlines() if "Join" in line)
+
+
 def test_curve_areas_hold_also_where_all_scores_share_a_bin(spark, odd_data):
     exact = {row[:2]: row[2] for row in run_sql(odd_data, definition_sql(model_report))[1]}
     sizes = dict(sql_rows(odd_data, "SELECT model_name, count(*) FROM scores GROUP BY ALL"))
@@ -112,12 +117,12 @@ def test_hub_rank_is_the_fixed_point(spark, odd_data, empty_data):
     assert hub_rank(spark, empty_data).isEmpty()
 
 
-def test_hub_rank_of_a_network_too_large_to_collect(spark, tmp_path):
+def test_hub_rank_with_a_dead_end_and_without_broadcasts(spark, tmp_path):
     routes = ["AB", "AB", "BA", "BC", "CA", "AD", "EA"]
     reports = [report(n, *route, 800, 900) for n, route in enumerate(routes)]
     data = write_tables(tmp_path, ontime_reports=reports)
     with configured(spark, NO_SUMMARIES):
-        assert_same_rows(rows_of(hub_rank(spark, data, damping=0.1)), solved_ranks(data, 0.1))
+        assert_same_rows(rows_of(hub_rank(spark, data)), solved_ranks(data, 0.85))
 
 
 def decoded_by_hand(response):
