@@ -12,6 +12,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_END = "end_of_response"
 
 
 def response_probabilities(response: Column) -> Column:
@@ -38,19 +39,21 @@ def _decode(response: Column, in_object: bool, per_class: bool) -> Column:
     """The probabilities if the response is read in one form, null for entries that lack one."""
     value = "array<double>" if per_class else "double"
     entry = f"struct<probability: {value}>" if in_object else value
-    schema = f"body struct<predictions: array<{entry}>>, size int, unreadable string"
-    # The parser ignores whatever follows the outermost object. Inside an envelope it cannot.
+    schema = f"parts array<struct<predictions: array<{entry}>, {_END}: int>>, unreadable string"
+    # The parser ignores whatever follows the outermost object. In a list that must hold just the
+    # response and an end mark, it cannot.
     size = F.octet_length(response)
-    envelope = F.concat(
-        F.lit('{"body":'), response, F.lit(',"size":'), size.cast("string"), F.lit("}")
-    )
+    end_mark = F.concat(F.lit(f',{{"{_END}":'), size.cast("string"), F.lit("}]}"))
+    envelope = F.concat(F.lit('{"parts":['), response, end_mark)
 
     def probabilities(parsed: Column) -> Column:
-        entries = parsed["body"]["predictions"]
+        parts = parsed["parts"]
+        is_whole = (F.size(parts) == 2) & (F.get(parts, 1)[_END] == size)
+        entries = F.get(parts, 0)["predictions"]
         values = entries["probability"] if in_object else entries
         if per_class:
             values = F.transform(values, lambda each: F.when(_is_full(each), F.get(each, 1)))
-        return F.when(parsed["unreadable"].isNull() & (parsed["size"] == size), values)
+        return F.when(parsed["unreadable"].isNull() & is_whole, values)
 
     return once(F.from_json(envelope, schema, _STRICT_JSON), probabilities)
 
