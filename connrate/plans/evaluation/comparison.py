@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connrate.functions.features import LABEL, predicted_label
+from connrate.operators.evaluation import score_curve
+from connrate.operators.skew import join_in_lanes
 from connrate.sources.readers import read_known_scores, read_table
 from connrate.sources.schemas import RUN_METRICS
+from connrate.sources.scratch import materialize
 
 # The column that shows each logged metric.
 _METRIC_COLUMNS = {
@@ -44,6 +47,42 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def auc_gap_significance(spark: SparkSession, data_dir: str, *, z: float = 1.96) -> DataFrame:
+    """Test for every two models whether their ROC areas differ by more than ``z`` standard errors.
+
+    This is DeLong's test on the cases that both scored. A case's placement, the share of the other
+    class that it is ranked rightly against, is read off the model's curve and not found by pairing.
+    """
+    models = ["model_a", "model_b"]
+    scores = read_known_scores(spark, data_dir).select("case_id", LABEL, "model_name", "p1").distinct()
+    first, second = (scores.toDF("case_id", LABEL, f"model_{side}", f"p1_{side}") for side in "ab")
+    cases = first.join(second, ["case_id", LABEL]).where("model_a < model_b")
+    for side in "ab":
+        cases = materialize(cases.withColumnRenamed(f"p1_{side}", "p1"))
+        placements = score_curve(cases, models).selectExpr(
+            *models,
+            "threshold AS p1",
+            "try_divide(all_missed - false_pos + missed / 2, all_missed) AS if_made",
+            "try_divide(true_pos - made / 2, all_made) AS if_missed",
+        )
+        cases = join_in_lanes(cases, placements, [*models, "p1"], "case_id").selectExpr(
+            *cases.drop("p1").columns, f"if({LABEL} = 1, if_made, if_missed) AS place_{side}"
+        )
+    made, missed = (f"FILTER (WHERE {LABEL} = {label})" for label in (1, 0))
+    spread = " + ".join(
+        f"try_divide(var_samp(place_a - place_b) {rows}, count(*) {rows})" for rows in (made, missed)
+    )
+    measures = (
+        f"count(*) {made} AS made",
+        f"count(*) {missed} AS missed",
+        f"avg(place_a) {made} AS auc_a",
+        f"avg(place_b) {made} AS auc_b",
+        f"sqrt({spread}) AS std_error",
+        f"abs(avg(place_a - place_b) {made}) > {z}D * sqrt({spread}) AS significant",
+    )
+    return cases.groupBy(*models).agg(*map(F.expr, measures))
+
+
 def champion_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each experiment's run with the highest ROC area, and show its five metrics.
 

@@ -134,6 +134,7 @@ def _odd_report(random: Random, report_id: int) -> dict:
         "fl_date": _mostly(random, f"{day.month}/{day.day}/{day.year} 12:00:00 AM", spellings, 0.1),
         "op_unique_carrier": _code(random, _CARRIERS),
         "op_carrier_fl_num": _mostly(random, random.randrange(4), (None,)),
+        "tail_num": (None, "", "N1", "N1", "N2")[report_id % 5],
         "origin": _code(random, _AIRPORTS),
         "dest": _code(random, _AIRPORTS),
         "crs_dep_time": clock(leaves),
@@ -282,6 +283,7 @@ def _calls(random: Random) -> list[dict]:
     good = '{"predictions": [0.9]}'
     responses += [None, "", "null", "[0.9]", f"[{good}]", good[:-1], good[:-2], f" {good}\n"]
     responses += [good + "x", good + "}", good + good, good.upper(), good.replace('"', "'")]
+    responses += [good + ',"x":1', good + "," + good, good + '],"x":[1']
     return [{"call_id": call_id, "response": text} for call_id, text in enumerate(responses)]
 
 

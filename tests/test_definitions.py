@@ -14,6 +14,7 @@ JOBS = {name: job for name, job in all_jobs().items() if definition_sql(job)}
 # Between them these use every form of tiled join, tile count, range sum and level-wise search.
 SPLIT_HOT_GROUPS = (
     "auc_by_hub",
+    "auc_gap_significance",
     "backfill_with_restart",
     "best_hub_per_market",
     "carrier_transfer_matrix",
@@ -25,6 +26,7 @@ SPLIT_HOT_GROUPS = (
     "historical_safe_layover",
     "hub_hour_success",
     "inbound_flight_exposure",
+    "knock_on_delay_chains",
     "missed_connection_rebooking",
     "overnight_connection_pairs",
     "pair_preview",
@@ -32,6 +34,7 @@ SPLIT_HOT_GROUPS = (
     "riskiest_connections",
     "roc_pr_curve",
     "transfer_time_sensitivity",
+    "zone_aware_connections",
 )
 USE_SUMMARIES = (
     "connection_features",
