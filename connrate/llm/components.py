@@ -15,10 +15,10 @@ from connrate.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (``node``, ``parent``), each ``node`` with the smallest one it can reach.
 
-    That smallest node, the ``component``, has no row of its own. Two steps alternate, the small-star
-    and large-star operations of Kiveris et al. (2014): each task turns the links it holds into
-    stars, and each link then skips to its parent's parent. Even a long chain needs few passes, and
-    every pass is stored.
+    That smallest node, the ``component``, has no row of its own. Two steps alternate, the
+    small-star and large-star operations of Kiveris et al. (2014): each task turns the links it
+    holds into stars, and each link then skips to its parent's parent. Even a long chain needs few
+    passes, and every pass is stored.
     """
     downward = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
     forest = _local_stars(downward)

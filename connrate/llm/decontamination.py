@@ -42,15 +42,13 @@ class LeakSettings:
 def with_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """Add ``leaks``: each ``item`` of ``benchmark`` (``item_id``, ``text``) with its fewest ``edits``.
+    """Add ``leaks``: each ``item`` of ``benchmark`` (``item_id``, ``text``) and its ``edits``.
 
     They are sorted by item. Every row is searched on its own whole text; a null or empty one has no
     leaks. Repeated benchmark rows count once, and an item without an id is reported as null.
     """
-    searched = _searched(docs, benchmark, settings)
-    return searched.select(F.col("doc").withField("leaks", F.col("leaks")).alias("doc")).select(
-        "doc.*"
-    )
+    marked = F.col("doc").withField("leaks", F.col("leaks")).alias("doc")
+    return _searched(docs, benchmark, settings).select(marked).select("doc.*")
 
 
 def drop_leaks(
@@ -85,7 +83,8 @@ def _in_portions(benchmark: DataFrame, limit: int) -> tuple[DataFrame, list[int]
     portioned = items.withColumn("lane", F.pmod(F.xxhash64("item_id", "text"), lanes)).withColumn(
         "portion", F.floor(before / limit) * lanes + F.col("lane")
     )
-    return portioned, sorted(row.portion for row in portioned.select("portion").distinct().collect())
+    portions = portioned.select("portion").distinct().collect()
+    return portioned, sorted(row.portion for row in portions)
 
 
 def _leaks_of(items: DataFrame, settings: LeakSettings) -> Column:

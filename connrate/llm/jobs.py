@@ -151,7 +151,7 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(
     spark: SparkSession, data_dir: str, *, url_rules: Sequence[tuple[str, str, str]] = URL_RULES
 ) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL. Without one it is allowed."""
+    """Allow or block every page by the longest rule that fits its URL; allow it if none does."""
     rules = local_table(spark, url_rules, "verdict string, host string, path string")
     pages = read_table(spark, data_dir, PAGES).select("page_id", "url")
     return with_url_verdict(pages, rules).select("page_id", "url_verdict.*")

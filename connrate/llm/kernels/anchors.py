@@ -114,7 +114,9 @@ def cut_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.RecordBatch.from_struct_array(pa.array(spread, pa.struct(_FRAGMENTS)))
 
 
-def _spread(fragments: pa.RecordBatch, window: int, first_seen: dict[bytes, int]) -> Iterator[tuple]:
+def _spread(
+    fragments: pa.RecordBatch, window: int, first_seen: dict[bytes, int]
+) -> Iterator[tuple]:
     """Send each window around a frequent anchor by its own hash, and each only once per task.
 
     What an earlier document of this task holds is a repeat for sure. It goes on without content.

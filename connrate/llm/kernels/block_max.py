@@ -31,7 +31,7 @@ class BlockMaxIndex:
     def search(
         self, terms: np.ndarray, weights: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` best vectors that share a term, and their scores; lower numbers win ties."""
+        """The ``count`` best vectors that share a term, and their scores. The first win ties."""
         first = np.searchsorted(self._terms, terms)
         sizes = np.searchsorted(self._terms, terms, "right") - first
         cells, factors = ranges(first, sizes), np.repeat(weights, sizes)

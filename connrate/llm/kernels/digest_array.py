@@ -26,7 +26,7 @@ class DigestArray:
         self._digests = digests.to_numpy()
 
     def lookup(self, digests: pa.Array, keys: pa.Array) -> pa.Array:
-        """The value of each key, or null. Entries with its digest count only if the string is equal."""
+        """The value of each key, or null. An equal digest counts only with an equal string."""
         digests = digests.to_numpy()
         first = np.searchsorted(self._digests, digests)
         counts = np.searchsorted(self._digests, digests, "right") - first

@@ -1,9 +1,9 @@
 """Search texts for items by edit distance over words, through the CGK embedding.
 
-The embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a window. At each step it writes
-the current word and moves on or stays, by a coin that depends only on the step and the word. Two
-walks that an edit has put out of step meet again and then stay together, so few edits become few
-differing coordinates. Bits sampled from the coordinates are the keys of the hash tables.
+The embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a window. At each step it
+writes the current word and moves on or stays, by a coin that depends only on the step and the word.
+Two walks that an edit has put out of step meet again and then stay together, so few edits become
+few differing coordinates. Bits sampled from the coordinates are the keys of the hash tables.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _BATCH = 1 << 16
 
 @dataclass(frozen=True)
 class Walks:
-    """Several random walks over windows of ``width`` words, and the steps that their keys sample."""
+    """Random walks over windows of ``width`` words, and the steps that their keys sample."""
 
     width: int
     coins: np.ndarray
@@ -76,7 +76,7 @@ class Walks:
         return self.coins.shape[1]
 
     def keys(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The keys of the windows at ``starts``, by walk, key and window. Past its end a text is 0."""
+        """The keys of the windows at ``starts``, by walk, key and window. Padding is 0."""
         places = starts[:, None] + np.arange(len(self.coins) + 1)
         inside = places < np.minimum(ends, starts + self.width)[:, None]
         padded = (words.take(places, mode="clip") * inside).ravel()
@@ -145,9 +145,8 @@ class ItemIndex:
             batches = zip(*walks.keyed_windows(self._words, first, first + size), strict=True)
             keys, numbers = map(np.concatenate, batches)
             order, owners = np.argsort(keys), parts.astype(np.int32)[numbers]
-            self._tables[width] = _Tables(
-                walks, keys[order], owners[order], (size + edits).max(), (size - 2 - 3 * edits).min()
-            )
+            span, intact = (size + edits).max(), (size - 2 - 3 * edits).min()
+            self._tables[width] = _Tables(walks, keys[order], owners[order], span, intact)
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The smallest verified edit distance for each text and item, both by their positions."""
@@ -164,7 +163,7 @@ class ItemIndex:
         return found
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each collision as its text, its item, and the item-sized stretch where that would start."""
+        """Each collision as its text, its item, and the item-sized stretch where that starts."""
         widths_at = self._trigram_widths[self._trigrams(words)]
         texts = owners_of(np.diff(offsets))
         for width, tables in self._tables.items():

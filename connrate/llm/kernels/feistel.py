@@ -38,7 +38,7 @@ class KeyedShift:
         return chosen[::-1]
 
     def _permute(self, value: int, size: int, tweak: str, forward: bool) -> int:
-        """Run the network on the smallest square that holds ``size``, until a value falls inside."""
+        """Run the network on the smallest square that holds ``size``, until a value is inside."""
         side = isqrt(size - 1) + 1
         keyed = blake2b(f"{tweak}/{size}/".encode(), key=self._key)
 

@@ -48,7 +48,7 @@ def links_in_cells(
 
 
 def unary_counts(prints: np.ndarray, segments: Sequence[int]) -> np.ndarray:
-    """Each segment's bit count in unary. Two codes differ in as many bits as their Manhattan gap."""
+    """Each segment's bit count in unary, so that differing bits count the Manhattan distance."""
     codes, one = np.zeros_like(prints), np.uint64(1)
     for mask in segments:
         codes = codes << mask.bit_count() | (one << np.bitwise_count(prints & mask)) - one

@@ -78,7 +78,8 @@ class RunLengthIndex:
         key = letter * self._rows + row
         run = np.searchsorted(self._keys, key, "right") - 1
         depth = key - self._keys[run]
-        next_row, next_position, next_length = self._next_rows[run] + depth, position - 1, length + 1
+        next_row = self._next_rows[run] + depth
+        next_position, next_length = position - 1, length + 1
 
         # Where another letter precedes the match, the best suffix that the wanted one precedes is
         # at the near end of one of its two closest runs. Those ends are the sampled ones.

@@ -23,8 +23,9 @@ COUNTS_TYPE = "array<struct<term: bigint, count: bigint>>"
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
     """Per text, how often each term of the vocabulary occurs, by its number.
 
-    The vocabulary starts with ``OTHER_WORDS``, which is counted only beside some other term. It lets
-    a vector's direction tell a stray word in a long text from a text that is full of such words.
+    The vocabulary starts with ``OTHER_WORDS``, which is counted only beside some other term. It
+    lets a vector's direction tell a stray word in a long text from a text that is full of such
+    words.
     """
     forms, codes, owners = _forms_of_words(texts)
     terms = np.array([pc.index_in(form, vocabulary).fill_null(-1) for form in forms], np.int64)
@@ -70,7 +71,7 @@ def family_keys(texts: pa.Array) -> pa.Array:
 
 
 def _forms_of_words(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-    """The different words and their stems; and for each word of the texts, its row there and text."""
+    """The different words and their stems, each word's row among them, and the row of its text."""
     words, offsets = plain_words(texts)
     words = words.dictionary_encode()
     forms = [words.dictionary]

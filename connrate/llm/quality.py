@@ -68,7 +68,7 @@ def fit_references(
     texts, which junk hardly moves. Rows with a null language or without text add nothing, and
     equally common words are taken in alphabetical order.
     """
-    texts = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text != ''")
+    texts = docs.select(F.col("lang").cast("string"), "text").dropna().where("text != ''")
     words = texts.select("lang", F.explode(letter_words(F.col("text"))).alias("word"))
     vocabulary = materialize(words.groupBy("lang", "word").count())
     sizes = vocabulary.groupBy("lang").agg(F.expr("sum(count) AS size"))
@@ -120,7 +120,9 @@ def js_distance(counts: Column, shares: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)) / 2)
 
     def normalized(values: Column) -> Column:
-        return once(_sum(values), lambda total: F.transform(values, lambda n: F.try_divide(n, total)))
+        return once(
+            _sum(values), lambda total: F.transform(values, lambda n: F.try_divide(n, total))
+        )
 
     terms = F.zip_with(once(counts, normalized), shares, lambda p, q: part(p, q) + part(q, p))
     return F.sqrt(F.abs(_sum(terms)))
@@ -153,7 +155,9 @@ def _nearest_language(text: Column, references: Sequence[LanguageReference]) ->
             )
 
         counts = word_counts(F.filter(words, lambda word: word.isin(common)))
-        return once(counts, lambda n: F.array_min(F.transform(known, lambda each: compare(n, each))))
+        return once(
+            counts, lambda n: F.array_min(F.transform(known, lambda each: compare(n, each)))
+        )
 
     def with_classes(nearest: Column) -> Column:
         distance = js_distance(class_counts(text), nearest["reference"]["class_shares"])
@@ -168,14 +172,17 @@ def _verdict(counts: Column, fit: Column, rules: QualityRules) -> Column:
         return F.when(size >= max(1, least), fit[distance] ** 2 > limit**2 + noise)
 
     words, bins = counts["n_words"], F.size(fit["reference"]["word_shares"])
-    diverges = is_far(
+    odd_classes = is_far(
         "class_distance", rules.max_class_distance, words, rules.min_class_words, CLASS_COUNT
-    ) | is_far("word_distance", rules.max_word_distance, fit["size"], rules.min_histogram_words, bins)
+    )
+    odd_words = is_far(
+        "word_distance", rules.max_word_distance, fit["size"], rules.min_histogram_words, bins
+    )
     repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | repetitive
     return (
         counts.withField("base_failed", base_failed)
-        .withField("kept", ~base_failed & ~diverges.eqNullSafe(True))
+        .withField("kept", ~base_failed & ~(odd_classes | odd_words).eqNullSafe(True))
         .withField("language", fit["reference"]["lang"])
         .withField("class_distance", fit["class_distance"])
         .withField("word_distance", fit["word_distance"])

@@ -130,7 +130,9 @@ def write_shards(records: DataFrame, slot_map: SlotMap, folder: str) -> None:
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def _evened_out(shards: Sequence[int], slot_bytes: Mapping[int, int], count: int) -> tuple[int, ...]:
+def _evened_out(
+    shards: Sequence[int], slot_bytes: Mapping[int, int], count: int
+) -> tuple[int, ...]:
     """Each shard keeps its heaviest slots up to its share; the others go to the lightest shard."""
     share = sum(slot_bytes.values()) / count
     edited, loads, homeless = [slot % count for slot in range(len(shards))], [0] * count, []

@@ -95,8 +95,9 @@ def drop_near_duplicates(
     kept = matching(affected, count, "left_anti")
     if not repeated:
         return kept
-    rows = matching(affected.where("stays"), repeated, "left_semi").select(F.struct("*").alias("row"))
-    firsts = rows.groupBy("row.doc_id").agg(F.expr("min_by(row, to_json(row)) AS row"))
+    rows = matching(affected.where("stays"), repeated, "left_semi")
+    whole = rows.select(F.struct("*").alias("row"))
+    firsts = whole.groupBy("row.doc_id").agg(F.expr("min_by(row, to_json(row)) AS row"))
     return kept.union(firsts.select("row.*"))
 
 
@@ -118,7 +119,9 @@ def near_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     else:
         settled.append(_in_tiles(crowded))
 
-    link = partial(links_in_cells, segments=settings.segments(0), max_distance=settings.max_distance)
+    link = partial(
+        links_in_cells, segments=settings.segments(0), max_distance=settings.max_distance
+    )
     cells = stack(settled).repartition("cell")
     return map_sorted_groups(cells, ["cell"], link, LINKS_SCHEMA, _BATCH_ROWS)
 

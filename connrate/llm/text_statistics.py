@@ -51,7 +51,7 @@ def word_statistics(text: Column, window: int = 5) -> Column:
 
 
 def class_counts(text: Column, classes: Sequence[str] = _CHARACTER_CLASSES) -> Column:
-    """The number of characters in each class. Every class is sought in what the earlier ones left."""
+    """The number of characters in each class, which is sought in what the earlier ones left."""
     if not classes:
         return F.array(F.length(text))
     return once(

@@ -32,9 +32,8 @@ from connrate.llm.kernels.texts import text_slices
 from connrate.llm.tasks import from_text, share
 from connrate.sources.scratch import materialize, materialize_measured
 
-_VERDICT_TYPE = (
-    "struct<score: double, evidence: array<struct<example: bigint, similarity: double, toxic: int>>>"
-)
+_VERDICT_TYPE = """struct<
+    score: double, evidence: array<struct<example: bigint, similarity: double, toxic: int>>>"""
 
 # A term must multiply the odds of toxicity by this much to enter the vocabulary.
 _LEAST_ODDS_RATIO = 5
@@ -157,7 +156,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The labelled texts with the ``most`` smallest hashes of their id, one per family of copies."""
+    """The labelled texts with the ``most`` smallest id hashes, one per family of copies."""
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
     per_id = known.groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
     sample = per_id.orderBy(F.xxhash64("doc_id")).limit(most)
@@ -212,7 +211,7 @@ def _inverse_frequencies(docs: DataFrame, counts: Column, terms: int) -> np.ndar
 
 
 def _calibration(model: ToxicityModel, vectors: DataFrame) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept that best predict each example from the others' vote."""
+    """Platt scaling: the line that best predicts each example from the others' vote."""
     if model.base_rate == 0:
         return 0.0, -20.0
     shared = share(vectors.sparkSession, model)

@@ -27,17 +27,17 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def with_url_verdict(
     pages: DataFrame, rules: DataFrame, default: str = "allow", max_indexed_rules: int = 5_000_000
 ) -> DataFrame:
-    """Add ``url_verdict``: the ``host`` and ``path`` of ``url``, the deciding ``rule``, ``verdict``.
+    """Add ``url_verdict``: the ``host`` and ``path`` of ``url``, its ``rule`` and ``verdict``.
 
     ``rules`` has ``host``, ``path`` (empty, null or from a slash on) and ``verdict``, 'allow' or
     'block'; rows without a host or such a verdict are ignored. A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest rule decides, and 'block' wins a
     tie. If none fits, the rule is null and the verdict is ``default``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
-    from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row is
-    judged, repeated or not. More than ``max_indexed_rules`` rules are not sent to every executor
-    but joined, with the same result.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
+    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every
+    row is judged, repeated or not. More than ``max_indexed_rules`` rules are not sent to every
+    executor but joined, with the same result.
     """
     text = F.concat(_lower(F.col("host")), F.coalesce("path", F.lit("")))
     entries, count, depths, lengths = materialize_measured(
@@ -54,7 +54,7 @@ def with_url_verdict(
     )
     parts = "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), parts, group) for group in (1, 2))
-    parsed = pages.select(F.struct("*").alias("page"), _lower(host).alias("host"), path.alias("path"))
+    parsed = pages.select(F.struct("*"), _lower(host), path).toDF("page", "host", "path")
     decide = _by_digest_array if count <= max_indexed_rules else _by_join
     decided = decide(parsed, _possible_rules(depths, lengths), entries)
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")

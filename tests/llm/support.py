@@ -17,15 +17,17 @@ _COMMON_WORDS = "the of and to a in".split()
 
 # Names that the operators use for their results and for their own work.
 CLASHING_NAMES = """
-    anchor best cell content count counts doc draw family fingerprint host keys lane leaks n_rows node
+    anchor best cell content count counts doc draw family fingerprint host keys lane leaks n_rows
     page path placement pool quality rank record row score secrets shard spans start toxic toxicity
-    url_verdict virtual_slot word""".split() + ["odd.name"]
+    node url_verdict virtual_slot word""".split() + ["odd.name"]
 
 
 def prose(seed: int, words: int = 80) -> str:
     """Invented sentences, in which a third of the words are a few common ones."""
     draw = random.Random(seed)
-    chosen = [draw.choice(_COMMON_WORDS if draw.random() < 0.3 else _RARE_WORDS) for _ in range(words)]
+    chosen = [
+        draw.choice(_COMMON_WORDS if draw.random() < 0.3 else _RARE_WORDS) for _ in range(words)
+    ]
     sentences = (" ".join(chosen[at : at + 12]).capitalize() for at in range(0, words, 12))
     return ". ".join(sentences) + "."
 

@@ -49,14 +49,17 @@ def test_keys_too_wide_to_carry_their_position_are_sorted_all_the_same():
 
 def test_terms_are_words_and_the_stems_of_longer_words():
     texts = pa.array(["Foolish fool, fools!", "A fool", None])
-    tallies = [row for batch in term_tallies(texts, np.array([1, 0, 0])) for row in batch.to_pylist()]
+    tallies = [
+        row for batch in term_tallies(texts, np.array([1, 0, 0])) for row in batch.to_pylist()
+    ]
     assert {row["term"]: (row["examples"], row["toxic"]) for row in tallies} == {
         "a": (1, 0),
         **dict.fromkeys(["fool", "foo*"], (2, 1)),
         **dict.fromkeys(["foolish", "fools", "fool*", "foolis*"], (1, 1)),
     }
     counts = count_terms(texts, pa.array([OTHER_WORDS, "fool*", "fools"])).to_pylist()
-    assert [[tuple(e.values()) for e in row] for row in counts] == [[(0, 1), (1, 2), (2, 1)], [], []]
+    pairs = [[tuple(entry.values()) for entry in row] for row in counts]
+    assert pairs == [[(0, 1), (1, 2), (2, 1)], [], []]
 
 
 @pytest.mark.parametrize("block", [1, 4, 32])

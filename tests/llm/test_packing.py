@@ -35,7 +35,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_partitions(spark, i
         for doc_id, start, length, _, offset in sequence.pieces:
             placed.update((doc_id, start + at, ids[offset + at]) for at in range(length))
     assert placed == Counter((n, *each) for n, text in rows for each in enumerate(ids_of(text)))
-    assert sorted(pack_documents(docs.repartition(5), tokenizer_json(), settings).collect()) == sequences
+    reshuffled = pack_documents(docs.repartition(5), tokenizer_json(), settings)
+    assert sorted(reshuffled.collect()) == sequences
 
 
 def test_the_job_fills_its_windows_and_reports_the_right_digests(spark, ids_of):

@@ -47,7 +47,9 @@ def shape(text):
     return re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
 
 
-@pytest.mark.parametrize(("kind", "value"), [(k, v) for k, values in VALUES.items() for v in values])
+@pytest.mark.parametrize(
+    ("kind", "value"), [(k, v) for k, values in VALUES.items() for v in values]
+)
 def test_a_value_changes_within_its_format_and_comes_back(kind, value):
     text = f"Voilà: {value}."
     replaced, spans = replace_personal_data(text, KeyedShift(KEY, 1))

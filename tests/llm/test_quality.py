@@ -31,7 +31,9 @@ def plain_statistics(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     copied_lines = len(lines) - len(set(lines))
@@ -73,7 +75,11 @@ def test_the_job_agrees_with_the_labels_without_python_or_a_shuffle(spark):
     verdicts = quality_verdicts(spark, data)
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not any(kind in plan for kind in ("Python", "Arrow", "Exchange"))
-    labels = {row.doc_id: row.quality for row in spark.read.parquet(f"{data}/labels.parquet").collect()}
-    outcomes = Counter((labels.get(r.doc_id), r.kept) for r in verdicts.collect() if not r.base_failed)
+    labels = {
+        row.doc_id: row.quality for row in spark.read.parquet(f"{data}/labels.parquet").collect()
+    }
+    outcomes = Counter(
+        (labels.get(r.doc_id), r.kept) for r in verdicts.collect() if not r.base_failed
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -51,7 +51,9 @@ def test_literals_are_reported_where_they_reach_a_sensitive_name(spark):
     for (text, literals), row in zip(cases, scanned.select("secrets").collect(), strict=True):
         found = [text[span.start : span.end] for span in row.secrets if span.kind == "literal"]
         assert literals is None or found == literals, text[:80]
-        forms = [(span.kind, span.start, span.end) for span in row.secrets if span.kind != "literal"]
+        forms = [
+            (span.kind, span.start, span.end) for span in row.secrets if span.kind != "literal"
+        ]
         assert forms == known_forms(text or "")
     assert_extras_untouched(scanned, "secrets")
 

@@ -51,7 +51,11 @@ def test_the_job_equals_brute_force(spark):
 
 @pytest.mark.parametrize(
     "layout",
-    [{}, {"cell_rows": 12, "grid_levels": 2}, {"segment_bits": 8, "cell_rows": 40, "grid_levels": 1}],
+    [
+        {},
+        {"cell_rows": 12, "grid_levels": 2},
+        {"segment_bits": 8, "cell_rows": 40, "grid_levels": 1},
+    ],
 )
 def test_no_layout_of_the_grid_loses_or_invents_a_link(spark, layout):
     draw, values = random.Random(1), set()
@@ -73,7 +77,9 @@ def test_components_of_chains_and_a_hub_that_span_many_tasks(spark):
     with configured(spark, CRAMPED):
         found = rows_of(connected_components(local_table(spark, links, "node long, parent long")))
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert sorted(found) == sorted((node, first) for node, first in expected.items() if node != first)
+    assert sorted(found) == sorted(
+        (node, first) for node, first in expected.items() if node != first
+    )
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -38,8 +38,9 @@ def assert_equals_plain_removal(spark, texts, window, more_rows=()):
 
 def test_odd_rows_and_matches_just_long_enough(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=50))
-    texts = {5: f"<{passage}>", -3: f"({passage})", 6: f"[{passage[:49]}]", 7: None, 8: "", 9: "tiny"}
-    texts |= {10: "tiny", 11: prose(1) * 3, 12: prose(1) * 3, 13: "é" * 500, 14: "è" + "é" * 30 + "ê"}
+    texts = {5: f"<{passage}>", -3: f"({passage})", 6: f"[{passage[:49]}]"}
+    texts |= {7: None, 8: "", 9: "tiny", 10: "tiny"}
+    texts |= {11: prose(1) * 3, 12: prose(1) * 3, 13: "é" * 500, 14: "è" + "é" * 30 + "ê"}
     texts |= {15: passage[:25], 16: passage[25:], 17: passage, 18: prose(2, 40_000) + prose(1)}
     texts |= {1 << 60: prose(2, 40_000)[1000:]}
     assert_equals_plain_removal(spark, texts, 50, [(11, texts[11]), (9, "a"), (None, prose(2))])

@@ -23,7 +23,8 @@ def rude(seed):
 
 
 TEXTS = {n: rude(n) if n % 5 == 0 else prose(n) for n in range(300)}
-ODD_ROWS = [(300, None), (301, ""), (None, rude(1)), (5, rude(5)), (302, prose(7, 60_000) + rude(2))]
+ODD_ROWS = [(300, None), (301, ""), (None, rude(1)), (5, rude(5))]
+ODD_ROWS += [(302, prose(7, 60_000) + rude(2))]
 LABELS = [*((n, int(n % 5 == 0)) for n in range(200)), (None, 1), (201, None), (300, 0), (0, 1)]
 
 

@@ -11,8 +11,8 @@ from connrate.sources.local import local_table
 from tests.llm.support import assert_extras_untouched, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows, given_tables, rows_of
 
-RULES = [*URL_RULES, ("block", "Ads.Test", None), ("allow", "ads.test", ""), ("allow", "test", "/abc")]
-RULES += [("block", None, "/"), (None, "net", "/"), URL_RULES[0]]
+RULES = [*URL_RULES, ("block", "Ads.Test", None), ("allow", "ads.test", "")]
+RULES += [("allow", "test", "/abc"), ("block", None, "/"), (None, "net", "/"), URL_RULES[0]]
 
 LONG_PATH = "/de/" + "x" * 100_000
 
@@ -50,7 +50,8 @@ def test_the_longest_rule_decides_by_index_and_by_join(spark, max_indexed_rules)
 
 
 def test_without_rules_or_pages(spark):
-    assert judge(spark, ["http://a.org/"], [], default="block").first().url_verdict.verdict == "block"
+    unruled = judge(spark, ["http://a.org/"], [], default="block")
+    assert unruled.first().url_verdict.verdict == "block"
     assert judge(spark, [], RULES).collect() == []
 
 
