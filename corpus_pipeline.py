@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. The first four return the columns of ``documents``.
+Each stage takes all that the one before it kept. The first four return the columns of
+``documents``.
 """
 
 from __future__ import annotations
@@ -62,8 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the sequences.
 
-    Each stage's result is written as Parquet to the cluster's shared folder and read back, so a lost
-    executor never costs more than tasks of one stage. It is removed once the next one is written.
+    Each stage's result is written as Parquet to the cluster's shared folder and read back, so a
+    lost executor never costs more than tasks of one stage. It is removed once the next one is
+    written.
     """
     rows, earlier = read_table(spark, sf_dir, DOCUMENTS), None
     for name, stage in STAGES:
