@@ -15,7 +15,7 @@ _GROUP_MINUTES = 1 << 32
 def count_by_hub(
     legs: pa.Table, keys: Sequence[str], min_layover: int, max_layover: int, transfer: int
 ) -> pa.Table:
-    """The ``pairs`` and ``made`` per ``hub``, from arrivals and departures with their ``copies``."""
+    """The ``pairs`` and ``made`` per ``hub``, from arrivals and departures with ``copies``."""
     groups = np.zeros(len(legs), np.int64)
     for key in keys:
         groups = _numbered(pa.array(groups * len(legs) + _numbered(legs[key].combine_chunks())))
@@ -32,7 +32,8 @@ def count_by_hub(
     times, ranks = np.unique(left, return_inverse=True)
     made = weight_at_least(ranks, copies[leaving], first, end, np.searchsorted(times, ready))
     before = _totals_before(copies[leaving])
-    counts = {"pairs": (before[end] - before[first]) * copies[arrives], "made": made * copies[arrives]}
+    pairs = before[end] - before[first]
+    counts = {"pairs": pairs * copies[arrives], "made": made * copies[arrives]}
     by_hub = pa.table({"hub": legs["hub"].filter(arrives), **counts}).group_by("hub")
     return by_hub.aggregate([(name, "sum") for name in counts]).rename_columns(["hub", *counts])
 
@@ -51,7 +52,8 @@ def weight_at_least(
         total += np.where(needs_one, 0, weight_before[end] - weight_before[first])
         zeros = len(values) - ones_before[-1]
         first, end = (
-            np.where(needs_one, zeros + ones_before[at], at - ones_before[at]) for at in (first, end)
+            np.where(needs_one, zeros + ones_before[at], at - ones_before[at])
+            for at in (first, end)
         )
         zeros_first = np.argsort(ones.astype(bool), kind="stable")
         values, weights = values[zeros_first], weights[zeros_first]

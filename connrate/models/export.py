@@ -58,7 +58,9 @@ def _tree(nodes: Mapping[int, Row], top: int, slots: Sequence[Slot], scale: floa
         return {"log_odds": scale * node.prediction}
     slot, bounds, categories = node.split
     feature, by_code, other_codes = slots[slot]
-    first, second = (_tree(nodes, child, slots, scale) for child in (node.leftChild, node.rightChild))
+    first, second = (
+        _tree(nodes, child, slots, scale) for child in (node.leftChild, node.rightChild)
+    )
     if by_code is None:
         return {"feature": feature, "at_most": bounds[0], "yes": first, "no": second}
 

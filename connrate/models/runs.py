@@ -45,7 +45,9 @@ def train_runs(
     models = {spec.name: model for (spec, _), model in zip(fittable, fitted, strict=True)}
     metrics = measure([spec.name for spec, _ in trainings], models, test, WEIGHTED_METRICS)
     logged = log_runs(metric_rows(metrics, WEIGHTED_METRICS), output_dir, experiment)
-    areas = logged.where("metric = 'AUC_ROC'").selectExpr("run_name", "string(run_id)", "metric_value")
+    areas = logged.where("metric = 'AUC_ROC'").selectExpr(
+        "run_name", "string(run_id)", "metric_value"
+    )
     runs = {row.run_name: Run(*row) for row in areas.collect()}
 
     def keep(training: tuple[ModelSpec, LabelledSet]) -> Run:
@@ -55,7 +57,9 @@ def train_runs(
             save_model(spark, models[spec.name], folder)
             save_signature(models[spec.name], train.rows, folder)
         settings = {"name": spec.name, "encoding": encoding, "train_rows": train.size}
-        SharedPath(spark, f"{folder}/settings.json").write_text(json.dumps(settings | spec.settings))
+        SharedPath(spark, f"{folder}/settings.json").write_text(
+            json.dumps(settings | spec.settings)
+        )
         return runs[spec.name]
 
     return map_concurrently(spark, keep, trainings)

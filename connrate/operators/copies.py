@@ -39,6 +39,6 @@ def expand_runs(runs: DataFrame) -> DataFrame:
 
 
 def spread_copies(groups: DataFrame) -> DataFrame:
-    """Like ``expand_runs`` for whole groups, of which a large one is shared out among many tasks."""
+    """Like ``expand_runs`` for whole groups, with a large one shared out among many tasks."""
     runs = split_into_runs(groups, TASK_ROWS.of(groups.sparkSession) // 10 + 1)
     return expand_runs(runs.repartition(*runs.columns))

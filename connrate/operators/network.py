@@ -163,7 +163,9 @@ def _moves(routes: DataFrame, airports: DataFrame, size: int, damping: float) ->
     """
     leaves = max(damping, 0.5)
     flown = routes.join(airports, F.expr("origin = airport")).selectExpr(
-        "'=' || origin AS state", "'=' || dest AS next", f"{damping}D * flights / departures AS chance"
+        "'=' || origin AS state",
+        "'=' || dest AS next",
+        f"{damping}D * flights / departures AS chance",
     )
     jumps = airports.selectExpr(
         f"""stack(3, '=' || airport, 'jump', if(departures > 0, 1 - {damping}D, 1D),

@@ -22,8 +22,9 @@ def join_in_lanes(
     """Left-join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
     The rows of a frequent key are dealt into lanes by a hash of ``spread_by``, and its lookup rows
-    are repeated in each lane. Lanes are so wide that at most ``SUMMARY_ROWS`` keys can need several,
-    which bounds the list of those keys. ``rows`` is read three times, so it should be stored.
+    are repeated in each lane. Lanes are so wide that at most ``SUMMARY_ROWS`` keys can need
+    several, which bounds the list of those keys. ``rows`` is read three times, so it should be
+    stored.
     """
     keys = list(keys)
     width = max(_FEWEST_LANE_ROWS, ceil(rows.count() / SUMMARY_ROWS.of(rows.sparkSession)))

@@ -87,7 +87,8 @@ def hub_totals(legs: Legs) -> DataFrame:
         return part.arrivals.unionByName(part.departures, allowMissingColumns=True)
 
     quiet, cells = legs.split()
-    both, rows = both_sides(quiet).selectExpr("*", "1L AS copies", "0L AS tile"), 2 * legs.flight_count
+    both = both_sides(quiet).selectExpr("*", "1L AS copies", "0L AS tile")
+    rows = 2 * legs.flight_count
     if cells is not None:
         tiling = in_tiles(cells.stored(), TALLY_CELLS.of(legs.spark))
         both, rows = both.unionByName(both_sides(tiling.legs)), rows + tiling.rows

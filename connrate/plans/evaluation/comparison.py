@@ -54,7 +54,8 @@ def auc_gap_significance(spark: SparkSession, data_dir: str, *, z: float = 1.96)
     class that it is ranked rightly against, is read off the model's curve and not found by pairing.
     """
     models = ["model_a", "model_b"]
-    scores = read_known_scores(spark, data_dir).select("case_id", LABEL, "model_name", "p1").distinct()
+    known = read_known_scores(spark, data_dir)
+    scores = known.select("case_id", LABEL, "model_name", "p1").distinct()
     first, second = (scores.toDF("case_id", LABEL, f"model_{side}", f"p1_{side}") for side in "ab")
     cases = first.join(second, ["case_id", LABEL]).where("model_a < model_b")
     for side in "ab":
@@ -70,7 +71,8 @@ def auc_gap_significance(spark: SparkSession, data_dir: str, *, z: float = 1.96)
         )
     made, missed = (f"FILTER (WHERE {LABEL} = {label})" for label in (1, 0))
     spread = " + ".join(
-        f"try_divide(var_samp(place_a - place_b) {rows}, count(*) {rows})" for rows in (made, missed)
+        f"try_divide(var_samp(place_a - place_b) {rows}, count(*) {rows})"
+        for rows in (made, missed)
     )
     measures = (
         f"count(*) {made} AS made",

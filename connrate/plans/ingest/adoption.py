@@ -17,7 +17,8 @@ from connrate.sources.schemas import CORE_COLUMNS, REPORTS
 from connrate.sources.scratch import output_folder
 from connrate.sources.tables import PartitionedTable
 
-_COLUMNS = {"report_id": "bigint", "supplied_id": "bigint", "report_month": "string", **CORE_COLUMNS}
+_ADDED = {"report_id": "bigint", "supplied_id": "bigint", "report_month": "string"}
+_COLUMNS = _ADDED | CORE_COLUMNS
 
 
 def adopt_months(
@@ -43,6 +44,8 @@ def adopt_months(
 
     reports = stored.read()
     legs = Timetable.flown(reports).legs(rules, inbound=[F.col("report_id")])
-    counted = collapse_copies(reports).join(tally_connections(legs, "report_id"), "report_id", "left")
+    counted = collapse_copies(reports).join(
+        tally_connections(legs, "report_id"), "report_id", "left"
+    )
     per_copy = counted.withColumn("onward_pairs", F.expr("coalesce(pairs div copies, 0)"))
     return spread_copies(per_copy).select(*_COLUMNS, "onward_pairs")

@@ -44,8 +44,8 @@ def reports_to_advice(
 ) -> DataFrame:
     """Go from raw reports to gold tables, logged models and menus, and advise with the champion.
 
-    The champion has the highest ROC area, ties going to the first of the ``specs``, and is loaded by
-    its run id. If the training rows lack a class there are no curves, only the fallback layover.
+    The champion has the highest ROC area, ties going to the first of the ``specs``, and is loaded
+    by its run id. If the training rows lack a class there are no curves, only the fallback layover.
     """
     output = output_folder(spark, output_dir)
     gold = store_gold_tables(read_reports(spark, data_dir), output, rules, periods, sampling)

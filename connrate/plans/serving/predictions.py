@@ -83,9 +83,8 @@ def calibrated_itinerary_risk(
     Undersampling the made connections lowered the odds in ``raw_curve``, and ``curve`` raises them
     again. The safe layover is ``extrapolated`` if it is shorter than any that training sees.
     """
-    raw = itinerary_risk(
-        spark, data_dir, output_dir=output_dir, model_path=model_path, encoding=encoding, advice=advice
-    )
+    model = {"output_dir": output_dir, "model_path": model_path, "encoding": encoding}
+    raw = itinerary_risk(spark, data_dir, advice=advice, **model)
     factor = sampling.missed / sampling.made
     corrected = f"transform(curve, p -> {factor}D * p / ({factor - 1}D * p + 1)) AS curve"
     curves = raw.selectExpr("scenario_id", "curve AS raw_curve", corrected)

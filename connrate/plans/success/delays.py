@@ -46,7 +46,8 @@ def knock_on_delay_chains(
         .agg(*totals(*_CHAIN_TOTALS))
     )
     # A stretch without a root goes on with the aircraft's last chain of the weeks before.
-    before = Window.partitionBy("tail_num").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    by_week = Window.partitionBy("tail_num").orderBy("week")
+    before = by_week.rowsBetween(Window.unboundedPreceding, -1)
     last_roots = stretches.groupBy("tail_num", "week").agg(F.expr("max(root) AS root"))
     carried = last_roots.select("tail_num", "week", F.max("root").over(before).alias("carried"))
     return (
@@ -69,7 +70,9 @@ def _late_flights_with_roots(flights: DataFrame) -> DataFrame:
     The last day of a week is repeated in the next, where it only serves as the flights before.
     """
     leaves = f"unix_date(flight_date) * {DAY_MINUTES}L + dep_minute AS leaves"
-    own_week, next_days_week = (f"floor((leaves + {n}) / {_WEEK_MINUTES})" for n in (0, DAY_MINUTES))
+    own_week, next_days_week = (
+        f"floor((leaves + {n}) / {_WEEK_MINUTES})" for n in (0, DAY_MINUTES)
+    )
     in_order = Window.partitionBy("tail_num", "week").orderBy("leaves", "report_id")
     continues = f"""late_aircraft_delay > 0 AND previous.arr_delay >= {LATE_FROM}
         AND previous.dest = origin AND leaves - previous.leaves <= {DAY_MINUTES}"""
@@ -135,7 +138,7 @@ def flight_track_record(spark: SparkSession, data_dir: str, *, days: int = 90) -
 
 
 def _track_records(flights: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
-    """The known ``flights``, ``late_rate`` and ``p80_delay`` for each key and day that has a flight.
+    """The known ``flights``, ``late_rate`` and ``p80_delay`` for each key and day of a flight.
 
     Flights merge into counts per day and delay. One list of those serves a whole block of days, so
     its length is bounded by the calendar and the different delays, however busy the key is.
@@ -148,7 +151,8 @@ def _track_records(flights: DataFrame, keys: Sequence[str], days: int) -> DataFr
         .count()
         .withColumn("block", F.expr(f"explode({blocks})"))
         .groupBy(*keys, "block")
-        .agg(F.expr("sort_array(collect_list(struct(delay, known_from, known_to, count))) AS cells"))
+        .agg(F.expr("sort_array(collect_list(struct(delay, known_from, known_to, count)))"))
+        .toDF(*keys, "block", "cells")
     )
     asked = flights.groupBy(*keys, F.expr(f"floor(day / {_BLOCK_DAYS}) AS block"))
     late = f"aggregate(known, 0L, (n, cell) -> n + if(cell.delay >= {LATE_FROM}, cell.count, 0))"
@@ -159,8 +163,12 @@ def _track_records(flights: DataFrame, keys: Sequence[str], days: int) -> DataFr
         asked.agg(F.expr("collect_set(day) AS days"))
         .join(histories, [*keys, "block"])
         .withColumn("day", F.explode("days"))
-        .withColumn("known", F.expr("filter(cells, c -> day >= c.known_from AND day <= c.known_to)"))
+        .withColumn(
+            "known", F.expr("filter(cells, c -> day >= c.known_from AND day <= c.known_to)")
+        )
         .withColumn("flights", F.expr("aggregate(known, 0L, (n, cell) -> n + cell.count)"))
-        .withColumns({"late_rate": F.expr(f"try_divide({late}, flights)"), "p80_delay": F.expr(p80)})
+        .withColumns(
+            {"late_rate": F.expr(f"try_divide({late}, flights)"), "p80_delay": F.expr(p80)}
+        )
         .select(*keys, "day", "flights", "late_rate", "p80_delay")
     )

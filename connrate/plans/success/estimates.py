@@ -18,7 +18,7 @@ from connrate.sources.scratch import materialize
 # 2^14 registers give a distinct count a standard error of 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
-# Sketches that a task keeps in memory, 128 MB at most. Beyond them it sorts its pairs, which spills.
+# Sketches that a task keeps in memory, 128 MB at most. Beyond them it sorts its pairs.
 _SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8_000}
 
 

@@ -39,7 +39,6 @@ from connrate.rules import (
     Periods,
 )
 from connrate.session import map_concurrently, run_concurrently, spread_over_cores
-from connrate.sources.local import local_table
 from connrate.sources.readers import read_examples, read_reports
 from connrate.sources.scratch import materialize, output_folder
 

@@ -28,8 +28,8 @@ def model_run_registry(
 ) -> DataFrame:
     """Add training runs to the model registry, and check that every version can still be used.
 
-    Each of the ``specs`` is a run, and the last is run once more on the thinned examples. The result
-    has every version with its logged ROC area, and that of its model as loaded by run id.
+    Each of the ``specs`` is a run, and the last is run once more on the thinned examples. The
+    result has every version with its logged ROC area, and that of its model as loaded by run id.
     """
     output = output_folder(spark, output_dir)
     train, test = map(LabelledSet, read_examples(spark, data_dir))

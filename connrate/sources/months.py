@@ -27,7 +27,9 @@ def month_labels(period: Period) -> list[str]:
     return [f"{month.year}_{MONTH_NAMES[month.month - 1]}" for month in period.months()]
 
 
-def month_tables(prefix: str, labels: Sequence[str], bare_year: int | None = None) -> dict[str, str]:
+def month_tables(
+    prefix: str, labels: Sequence[str], bare_year: int | None = None
+) -> dict[str, str]:
     """The table ``prefix + label`` of each label. Those of ``bare_year`` name only the month."""
     return {label: prefix + label.removeprefix(f"{bare_year}_") for label in labels}
 

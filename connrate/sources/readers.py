@@ -35,7 +35,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the labelled examples.
 
-    With ``gold:`` before the location, they are the two tables that ``build_gold_tables`` put there.
+    With ``gold:`` before the location, they are the two tables that ``build_gold_tables`` put
+    there.
     """
     if not str(data_dir).startswith(GOLD_PREFIX):
         return read_table(spark, data_dir, EXAMPLES)

@@ -75,9 +75,8 @@ class PartitionedTable:
         untouched = earlier_files & self._files_of(values)
         emptied = {unquote(file.split("/")[-1 - len(self.partition_by)]) for file in untouched}
         nothing = rows.drop(*self.partition_by).limit(0)
-        map_concurrently(
-            self.spark, lambda name: nothing.write.parquet(f"{self.path}/{name}", "overwrite"), emptied
-        )
+        folders = [f"{self.path}/{name}" for name in emptied]
+        map_concurrently(self.spark, lambda path: nothing.write.parquet(path, "overwrite"), folders)
 
     def _folders_of(self, values: Collection) -> list[str]:
         wanted = {f"{self.partition_by[0]}={value}" for value in values}

@@ -28,7 +28,9 @@ def test_a_westbound_hop_that_lands_before_it_leaves_connects_on_the_same_day(sp
 def test_a_chain_runs_through_several_weeks_and_ends_after_a_pause(spark, tmp_path):
     late = {"tail_num": "N1", "arr_delay": 40.0, "late_aircraft_delay": 40.0}
     days = [*range(1, 21), 23]
-    shuttle = [report(day, "AB"[day % 2], "BA"[day % 2], 800, 900, **late, **on(day)) for day in days]
+    shuttle = [
+        report(day, "AB"[day % 2], "BA"[day % 2], 800, 900, **late, **on(day)) for day in days
+    ]
     data = write_tables(tmp_path, ontime_reports=[*shuttle, report(99, "A", "C", 945, 1100)])
     expected = [(1, "B", "N1", 20, 800, 1), (23, "B", "N1", 1, 40, 0)]
     assert_same_rows(rows_of(knock_on_delay_chains(spark, data)), expected)

@@ -98,7 +98,9 @@ def test_the_best_tuned_setting_is_about_as_good_as_the_layover(spark, data):
     assert best.auc_roc >= area_by_layover(data, validation) - 0.05
 
 
-def test_training_partitions_are_bounded_and_the_same_under_any_layout(spark, odd_data, monkeypatch):
+def test_training_partitions_are_bounded_and_the_same_under_any_layout(
+    spark, odd_data, monkeypatch
+):
     def scores():
         return rows_of(train_random_forest(spark, odd_data, spec=SMALL_MODELS[1]))
 
@@ -130,7 +132,9 @@ def test_later_runs_add_versions_and_leave_earlier_ones_usable(spark, odd_data,
 
 def test_reports_lead_to_the_advice_of_the_champions_saved_model(spark, data, tmp_path):
     sampling = GoldSampling(missed=1, made=0.05, test=0.5)
-    advice = reports_to_advice(spark, data, output_dir=tmp_path, sampling=sampling, specs=SMALL_MODELS)
+    advice = reports_to_advice(
+        spark, data, output_dir=tmp_path, sampling=sampling, specs=SMALL_MODELS
+    )
     rows, champion = advice.collect(), champion_runs(spark, tmp_path).first()
     assert {(row.run_id, row.auc_roc) for row in rows} == {(str(champion.run_id), champion.auc_roc)}
     assert champion.auc_roc >= 0.62 and champion.competing_runs == 2

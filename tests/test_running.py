@@ -80,7 +80,9 @@ def test_monthly_tables_are_stacked_by_name_in_any_case_order_and_width(
 def test_adopted_flights_get_lasting_ids_and_are_not_taken_for_copies(spark, two_flights, tmp_path):
     def adopt(*labels):
         adopted = adopt_months(spark, month_tables("a_", labels, 2024), output_dir=tmp_path)
-        return sorted(rows_of(adopted.select("report_month", "origin", "onward_pairs", "report_id")))
+        return sorted(
+            rows_of(adopted.select("report_month", "origin", "onward_pairs", "report_id"))
+        )
 
     reports = read_reports(spark, two_flights)
     nameless = reports.union(reports.where("report_id = 2")).select(*CORE_COLUMNS)
