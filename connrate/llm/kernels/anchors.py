@@ -1,12 +1,14 @@
 """Cut documents into fragments such that equal windows lie in fragments with equal anchors.
 
 A window is any run of ``window`` bytes. Its anchor is the smallest hash among its substrings of
-about half that length. A fragment is a run of neighbouring windows with one anchor.
+a fixed shorter length. A fragment is a run of neighbouring windows with one anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,13 @@ _FRAGMENTS = pa.schema(
         "start": pa.int32(),
         "windows": pa.int8(),
         "content": pa.binary(),
+        "echoes": pa.list_(pa.int32()),
     }
 )
 
+# Shorter substrings give fewer fragments, but more anchors that are shared by chance.
+_ANCHOR_SHARE = 0.4
+
 # Periodic text keeps its anchor indefinitely, so fragments are cut after this many windows.
 _MOST_WINDOWS = 64
 
@@ -105,7 +111,8 @@ def cut_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         anchors, starts, windows = (part.to_numpy() for part in docs["wanted"].flatten().flatten())
         lengths = windows.astype(np.int64) + window - 1
         content = binary_column(data[ranges(offsets[rows] + starts, lengths)], lengths)
-        columns = [anchors, docs["doc_id"].take(rows), starts, windows, content]
+        no_echoes = pa.nulls(len(rows), _FRAGMENTS.field("echoes").type)
+        columns = [anchors, docs["doc_id"].take(rows), starts, windows, content, no_echoes]
         fragments = pa.record_batch(columns, _FRAGMENTS)
         yield fragments.filter(anchors != 0)
         if len(first_seen) > _REMEMBERED:
@@ -120,32 +127,37 @@ def _spread(
     """Send each window around a frequent anchor by its own hash, and each only once per task.
 
     What an earlier document of this task holds is a repeat for sure. It goes on without content.
+    Further starts of a window in the same document go along with the first as its ``echoes``.
     """
 
     def route(content: bytes, seed: int = 0) -> int:
         return xxh64_intdigest(content, seed) >> 1
 
     fields = (fragments[name].to_pylist() for name in ("doc_id", "start", "windows", "content"))
-    for doc_id, start, windows, content in zip(*fields, strict=True):
-        if first_seen.setdefault(content, doc_id) < doc_id:
-            yield route(content, abs(doc_id)), doc_id, start, windows, None
-            continue
-        for shift in range(windows):
-            part = content[shift : shift + window]
-            if first_seen.setdefault(part, doc_id) < doc_id:
-                yield route(part, abs(doc_id)), doc_id, start + shift, 1, None
-            else:
-                yield route(part), doc_id, start + shift, 1, part
+    for doc_id, own in groupby(zip(*fields, strict=True), lambda fragment: fragment[0]):
+        unknown: dict[bytes, list[int]] = {}
+        for _, start, windows, content in own:
+            if first_seen.setdefault(content, doc_id) < doc_id:
+                yield route(content, abs(doc_id)), doc_id, start, windows, None, None
+                continue
+            for shift in range(windows):
+                part = content[shift : shift + window]
+                if first_seen.setdefault(part, doc_id) < doc_id:
+                    yield route(part, abs(doc_id)), doc_id, start + shift, 1, None, None
+                else:
+                    unknown.setdefault(part, []).append(start + shift)
+        for part, (start, *echoes) in unknown.items():
+            yield route(part), doc_id, start, 1, part, echoes or None
 
 
 def _fragments_of(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(docs["content"])
     if len(data) < window:
         return np.empty(0, np.uint64), np.empty(0, _ENTRY)
-    covered = window // 2
+    covered = hashed = ceil(_ANCHOR_SHARE * window)
     least = substring_hashes(data, slice(None, -covered), slice(covered, None))
     while covered < window:
-        step = min(covered - window // 2 + 1, window - covered)
+        step = min(covered - hashed + 1, window - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
 
     begins = np.append(True, least[1:] != least[:-1])

@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from connrate.llm.kernels.arrays import offsets_of, ranges, run_heads, runs
+from connrate.llm.kernels.arrays import offsets_of, owners_of, ranges, run_heads, runs, stable_order
 from connrate.llm.kernels.run_length_index import RunLengthIndex
-from connrate.llm.kernels.texts import flat_bytes
+from connrate.llm.kernels.texts import flat_bytes, mixed, substring_hashes
 
 
 def repeated_spans(fragments: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -24,9 +24,13 @@ def repeated_spans(fragments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
     matched = np.searchsorted(offsets, firsts, "right") - 1
     whole = np.flatnonzero(np.diff(offsets) == 0)
-    span_starts = np.append(starts[matched] + firsts - offsets[matched], starts[whole])
-    span_ends = span_starts + np.append(counts, windows[whole]) + window - 1
-    columns = [doc_ids[np.append(matched, whole)], span_starts, span_ends]
+    echoes = fragments["echoes"].take(matched)
+    echoed = np.repeat(matched, echoes.value_lengths().fill_null(0).to_numpy())
+    span_starts = np.concatenate(
+        [starts[matched] + firsts - offsets[matched], starts[whole], echoes.flatten().to_numpy()]
+    )
+    span_ends = span_starts + np.concatenate([counts, windows[whole], windows[echoed]]) + window - 1
+    columns = [doc_ids[np.concatenate([matched, whole, echoed])], span_starts, span_ends]
     return pa.record_batch(columns, ["doc_id", "start", "end"])
 
 
@@ -41,11 +45,24 @@ def _repeated_windows(
     fragment that is repeated throughout holds no first occurrence and drops out.
     """
     repeated, lengths = np.zeros(len(data), bool), np.diff(offsets)
+    hashes = substring_hashes(data, slice(None, -window), slice(window, None))
 
-    def stream(rows: np.ndarray, group: np.ndarray, later: np.ndarray) -> np.ndarray:
+    def worth_streaming(rows: np.ndarray, group: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Whether a row has an open window whose hash occurs in the other half of its group."""
+        counts = lengths[rows] - window + 1
+        at = ranges(offsets[rows], counts)
+        at, owners = at[~repeated[at]], owners_of(counts)[~repeated[at]]
+        keys = mixed(hashes[at] + group[owners].view(np.uint64)) >> 32
+        order = stable_order(keys)
+        owners, (firsts, sizes) = owners[order], runs(keys[order])
+        in_later_half = np.add.reduceat(later[owners], firsts, dtype=np.int32)
+        in_both = np.repeat((in_later_half > 0) & (in_later_half < sizes), sizes)
+        return np.bincount(owners[in_both], minlength=len(rows)) > 0
+
+    def stream(
+        rows: np.ndarray, group: np.ndarray, later: np.ndarray, paired: np.ndarray
+    ) -> np.ndarray:
         """Mark the later rows' matches in the earlier rows of their group; say which rows go on."""
-        firsts, sizes = runs(anchors[rows], group)
-        paired = np.repeat(later[firsts] != later[firsts + sizes - 1], sizes)
         sources, patterns = rows[paired & ~later], rows[paired & later]
         going = np.ones(len(rows), bool)
         if len(patterns):
@@ -60,10 +77,13 @@ def _repeated_windows(
 
     rows = np.flatnonzero(lengths)
     later = _document_ranks(anchors[rows], doc_ids[rows]) > 0
-    rows = rows[later & stream(rows, np.zeros_like(rows), later)]
+    firsts, sizes = runs(anchors[rows])
+    has_later = np.repeat(later[firsts + sizes - 1], sizes)
+    rows = rows[later & stream(rows, np.zeros_like(rows), later, has_later)]
     ranks = _document_ranks(anchors[rows], doc_ids[rows])
     for bit in reversed(range(int(ranks.max(initial=0)).bit_length())):
-        going = stream(rows, ranks >> bit + 1, ranks >> bit & 1 == 1)
+        halves = (rows, ranks >> bit + 1, ranks >> bit & 1 == 1)
+        going = stream(*halves, worth_streaming(*halves))
         rows, ranks = rows[going], ranks[going]
     return repeated
 

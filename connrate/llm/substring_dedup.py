@@ -39,7 +39,7 @@ _FRAGMENT_SCHEMA = "anchor bigint, doc_id bigint, start int, windows tinyint"
 
 # Bytes of text whose anchors one census bucket holds, and fragments that are matched at once.
 _BUCKET_BYTES = 32 << 20
-_MATCHED_AT_ONCE = 24_000
+_MATCHED_AT_ONCE = 40_000
 
 # An anchor is frequent if it occurs once per this many bytes of a task's share of the text.
 _BYTES_PER_FREQUENT = 256
@@ -87,7 +87,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         .agg(F.expr("collect_list(struct(anchor, start, windows)) AS wanted"))
     )
     fragments = corpus.join(wanted, "doc_id").mapInArrow(
-        partial(cut_fragments, window=window), f"{_FRAGMENT_SCHEMA}, content binary"
+        partial(cut_fragments, window=window),
+        f"{_FRAGMENT_SCHEMA}, content binary, echoes array<int>",
     )
     marks = map_sorted_groups(
         fragments.repartition(tasks, "anchor"),

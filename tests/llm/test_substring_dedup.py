@@ -55,6 +55,7 @@ def test_texts_that_overlap_in_every_way(spark, letters, window):
 
 def test_a_passage_in_most_documents(spark):
     texts = {n: f"{prose(n, 8)} {prose(-1, 12 + n % 3)} {prose(n + 5000, 8)}" for n in range(900)}
+    texts |= {n: texts[n] + " so on" * (10 + n % 30) for n in range(0, 900, 2)}
     assert_equals_plain_removal(spark, texts, 50)
 
 
