@@ -111,7 +111,8 @@ def cut_fragments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         anchors, starts, windows = (part.to_numpy() for part in docs["wanted"].flatten().flatten())
         lengths = windows.astype(np.int64) + window - 1
         content = binary_column(data[ranges(offsets[rows] + starts, lengths)], lengths)
-        no_echoes = pa.nulls(len(rows), _FRAGMENTS.field("echoes").type)
+        # Empty lists, since the JVM is very slow to write long runs of null lists to Arrow.
+        no_echoes = pa.repeat(pa.scalar([], _FRAGMENTS.field("echoes").type), len(rows))
         columns = [anchors, docs["doc_id"].take(rows), starts, windows, content, no_echoes]
         fragments = pa.record_batch(columns, _FRAGMENTS)
         yield fragments.filter(anchors != 0)
@@ -138,16 +139,16 @@ def _spread(
         unknown: dict[bytes, list[int]] = {}
         for _, start, windows, content in own:
             if first_seen.setdefault(content, doc_id) < doc_id:
-                yield route(content, abs(doc_id)), doc_id, start, windows, None, None
+                yield route(content, abs(doc_id)), doc_id, start, windows, None, []
                 continue
             for shift in range(windows):
                 part = content[shift : shift + window]
                 if first_seen.setdefault(part, doc_id) < doc_id:
-                    yield route(part, abs(doc_id)), doc_id, start + shift, 1, None, None
+                    yield route(part, abs(doc_id)), doc_id, start + shift, 1, None, []
                 else:
                     unknown.setdefault(part, []).append(start + shift)
         for part, (start, *echoes) in unknown.items():
-            yield route(part), doc_id, start, 1, part, echoes or None
+            yield route(part), doc_id, start, 1, part, echoes
 
 
 def _fragments_of(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
