@@ -12,9 +12,11 @@ from string import ascii_lowercase, digits
 
 from connrate.llm.kernels.feistel import KeyedShift
 
+# The name in an e-mail address may also have accented Latin, Greek and Cyrillic letters.
 _PATTERN = re.compile(
-    r"""(?<![\w%+]) (?=[\w.%+-]{1,64}+@|[A-Z]{2}\d|[\d(+]) (?:
-        (?P<email> (?<![.-]) [\w.%+-]{1,64}+ @ [A-Za-z0-9-]++ (?:\.[A-Za-z0-9-]++)+ )
+    r"""(?<![\w%+]) (?=[\w.%+\-À-ÖØ-öø-ɏΆ-ώЀ-ӿ]{1,64}+@|[A-Z]{2}\d|[\d(+]) (?:
+        (?P<email> (?<![.-]) [\w.%+\-À-ÖØ-öø-ɏΆ-ώЀ-ӿ]{1,64}+
+                   @ [A-Za-z0-9-]++ (?:\.[A-Za-z0-9-]++)+ )
       | (?P<iban> [A-Z]{2}\d\d (?: [A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){3,7} (?:[ ]\d{1,3})? ) )
       | (?<!\d[.-]) (?:
             (?P<card> \d{13,19} | \d{4}(?:[ -]\d{4}){3} | \d{4}[ -]\d{6}[ -]\d{4,5} )
@@ -22,7 +24,7 @@ _PATTERN = re.compile(
                      | \+1[ ]?\d{3}[ ]?\d{3}[ ]?\d{4} | \+[2-9](?:[ .-]?\d){7,14} )
           | (?P<ssn> \d{3}-\d\d-\d{4} )
           | (?P<ipv4> \d{1,3}(?:\.\d{1,3}){3} )
-          | (?P<date> \d{4}-\d\d-\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4} )
+          | (?P<date> \d{4}-\d\d-\d\d | \d{4}/\d\d/\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4} )
         ) (?![.-]\d)
     ) (?:(?!\w)|(?=T\d\d:))""",
     re.VERBOSE | re.ASCII,
@@ -34,6 +36,18 @@ _MONTH_RANGES = (range(1, 10), range(10, 13))
 _DAY_RANGES = (range(1, 10), range(10, 13), range(13, 32))
 _LEADING_DIGITS = ("01", "23456789")
 
+# A character of a name is replaced within its alphabet: digits, plain Latin, the accented letters
+# of western and of central Europe, Greek and Cyrillic.
+_ALPHABETS = (
+    digits,
+    ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "āăąćčďđēėęěğīįľłńňōőœřśşšťūůűųźżž",
+    "άέήίαβγδεζηθικλμνξοπρστυφχψωόύώ",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюяёєії",
+)
+_ALPHABET_OF = {each: letters for letters in _ALPHABETS for each in letters + letters.upper()}
+
 
 def replace_personal_data(text: str, shift: KeyedShift) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with stand-ins, and the kind, start and end of each."""
@@ -52,15 +66,17 @@ def replace_personal_data(text: str, shift: KeyedShift) -> tuple[str, list[tuple
 def _email(value: str, shift: KeyedShift) -> str | None:
     """The letters and digits before the @ change, whatever their case. The domain stays."""
     local, domain = value.split("@")
-    if not (own := [each for each in local.lower() if each.isalnum()]):
+    if not (own := [each.lower() for each in local if each in _ALPHABET_OF]):
         return None
-    options = [digits if each.isdigit() else ascii_lowercase for each in own]
+    options = [_ALPHABET_OF[each] for each in own]
     new = iter(shift.choices(own, options, f"email {domain.lower()}"))
 
-    def in_same_case(old: re.Match) -> str:
-        return next(new).upper() if old[0].isupper() else next(new)
+    def in_same_case(old: str) -> str:
+        if old not in _ALPHABET_OF:
+            return old
+        return next(new).upper() if old.isupper() else next(new)
 
-    return f"{re.sub('[A-Za-z0-9]', in_same_case, local)}@{domain}"
+    return f"{''.join(map(in_same_case, local))}@{domain}"
 
 
 def _card(value: str, shift: KeyedShift) -> str | None:
@@ -118,10 +134,10 @@ def _ipv4(value: str, shift: KeyedShift) -> str | None:
 
 
 def _date(value: str, shift: KeyedShift) -> str | None:
-    """A real day moves within its decade. With slashes the month comes first if it can."""
+    """A real day moves within its decade. With slashes the month precedes the day if it can."""
     parts = [int(part) for part in re.findall(r"\d+", value)]
     month_first = "/" in value and parts[0] <= 12
-    order = "ymd" if "-" in value else "mdy" if month_first else "dmy"
+    order = "ymd" if value[:4].isdigit() else "mdy" if month_first else "dmy"
     year, month, day = own = tuple(parts[order.index(field)] for field in "ymd")
     if not 1900 <= year < 2100 or not _exists(own):
         return None

@@ -26,7 +26,7 @@ VALUES = {
     "phone": ["+1 (212) 555-0147", "212.555.0147", "+12125550147", "+44 20 7946 0958"],
     "ssn": ["078-05-1120"],
     "ipv4": ["192.0.2.17", "10.200.0.1"],
-    "date": ["1984-02-29", "2/29/1984", "29.02.1984", "29/2/1984"],
+    "date": ["1984-02-29", "2/29/1984", "29.02.1984", "29/2/1984", "1984/02/29"],
 }
 
 
@@ -59,6 +59,16 @@ def test_a_value_changes_within_its_format_and_comes_back(kind, value):
     assert stand_in(text, b"another key") != replaced
 
 
+@pytest.mark.parametrize("name", ["josé", "Müller", "ÉLODIE", "weiß", "Łukasz", "Νίκος", "Ольга"])
+def test_the_whole_name_of_an_address_changes_in_any_alphabet(name):
+    text = f"An {name}@example.com!"
+    replaced, spans = replace_personal_data(text, KeyedShift(KEY, 1))
+    assert spans == [("email", 3, len(text) - 1)]
+    assert name[:3] not in replaced and stand_in(replaced, step=-1) == text
+    for old, new in zip(text, replaced, strict=True):
+        assert (old.isascii(), old.isupper()) == (new.isascii(), new.isupper())
+
+
 def test_stand_ins_pass_the_checks_of_their_format():
     assert passes_luhn(stand_in("4111111111111111"))
     iban = stand_in("GB82WEST12345698765432")
@@ -72,7 +82,8 @@ def test_other_spellings_of_a_value_stay_linked():
     assert len({digits(stand_in(card)) for card in VALUES["card"][:2]}) == 1
     assert len({digits(stand_in(phone))[-10:] for phone in VALUES["phone"][:3]}) == 1
     assert stand_in("JO@EXAMPLE.COM").lower() == stand_in("jo@example.com")
-    forms = zip(VALUES["date"], ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y"], strict=True)
+    spellings = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y", "%Y/%m/%d"]
+    forms = zip(VALUES["date"], spellings, strict=True)
     assert len({datetime.strptime(stand_in(day), form) for day, form in forms}) == 1
 
 
