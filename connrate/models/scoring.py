@@ -10,12 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connrate.functions.features import LAYOVER, predicted_label
+from connrate.functions.features import FEATURES, LAYOVER, predicted_label
 from connrate.models.export import is_boosted, to_portable
 from connrate.operators.itineraries import at_layovers, with_safe_layover
+from connrate.operators.skew import join_in_lanes
 from connrate.rules import LayoverAdvice
 from connrate.session import partitions_for
-from connrate.sources.scratch import materialize_measured
+from connrate.sources.scratch import materialize, materialize_measured
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ class LayoverAdvisor:
     """Gives itineraries a model's probability at every layover of a grid, and the safe layover.
 
     A tree's score changes only at its thresholds. Of the grid's layovers between two neighbouring
-    thresholds only the first is scored, which is exact and several times cheaper. An itinerary's
-    codes are encoded once for all its layovers.
+    thresholds only the first is scored, which is exact and several times cheaper. An itinerary is
+    scored once however often it is requested, and its codes are encoded once for all its layovers.
     """
 
     def __init__(self, model: PipelineModel, advice: LayoverAdvice) -> None:
@@ -59,15 +60,23 @@ class LayoverAdvisor:
 
     def advise(self, itineraries: DataFrame) -> DataFrame:
         """Add ``curve`` and the columns of ``with_safe_layover`` to ``valid_itineraries``."""
+        requests = materialize(itineraries)
+        features = [name for name in FEATURES if name != LAYOVER]
+        curves = self._curves(requests.select(*features).distinct())
+        answered = join_in_lanes(requests, curves, features, "scenario_id")
+        return with_safe_layover(answered.select(*requests.columns, "curve"), self._advice)
+
+    def _curves(self, itineraries: DataFrame) -> DataFrame:
         itineraries, count = materialize_measured(itineraries, "count(*)")
         partitions = partitions_for(itineraries.sparkSession, count * len(self._layovers))
-        encoded = self._code_encoder.transform(itineraries.repartition(partitions, "scenario_id"))
+        dealt = itineraries.repartition(partitions, *itineraries.columns)
+        encoded = self._code_encoder.transform(dealt)
         points = F.expr(f"sort_array(collect_list(struct({LAYOVER}, p1))) AS points")
         places = ", ".join(map(str, self._places))
-        curves = (
+        return (
             score(self._scorer, at_layovers(encoded, self._layovers))
             .groupBy(*itineraries.columns)
             .agg(points)
             .withColumn("curve", F.expr(f"transform(array({places}), place -> points[place].p1)"))
+            .drop("points")
         )
-        return with_safe_layover(curves.drop("points"), self._advice)
