@@ -36,7 +36,8 @@ def links_in_cells(
 ) -> pa.RecordBatch:
     """Links that connect exactly the nodes that chains of near fingerprints in a cell connect.
 
-    The rows are sorted by ``cell``. Fewer links than rows come back, however dense a cell is.
+    The rows are sorted by ``cell``, and each link leads to the first row of its set. Fewer links
+    than rows come back, however dense a cell is.
     """
     prints = cells["fingerprint"].to_numpy().view(np.uint64)
     points, roots = unary_counts(prints, segments), np.arange(len(cells))

@@ -102,7 +102,11 @@ def drop_near_duplicates(
 
 
 def near_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Links among stored rows (``node``, distinct ``fingerprint``) that connect all near pairs."""
+    """Links among stored rows (``node``, distinct ``fingerprint``) that connect all near pairs.
+
+    A node has at most one link per cell, to the smallest node that it reaches there. However large
+    a group is, none of its nodes is thus a hot key when the links are dealt by their larger end.
+    """
     crowded, settled = nodes.selectExpr("node", "fingerprint", "0L AS cell"), []
     for level in range(settings.grid_levels):
         placed = _in_grids(crowded, settings.segments(level), settings.max_distance)
@@ -123,7 +127,7 @@ def near_links(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
         links_in_cells, segments=settings.segments(0), max_distance=settings.max_distance
     )
     cells = stack(settled).repartition("cell")
-    return map_sorted_groups(cells, ["cell"], link, LINKS_SCHEMA, _BATCH_ROWS)
+    return map_sorted_groups(cells, ["cell", "node"], link, LINKS_SCHEMA, _BATCH_ROWS)
 
 
 def _in_grids(rows: DataFrame, segments: list[int], max_distance: int) -> DataFrame:

@@ -94,3 +94,14 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_no_node_of_a_large_group_gathers_its_links(spark):
+    # Every fingerprint has two bits, so all are near one another. The largest id comes first.
+    prints = [1 << high | 1 << low for high in range(30) for low in range(high)]
+    rows = [(-place, bits) for place, bits in enumerate(prints)]
+    nodes = spark.createDataFrame(rows, "node bigint, fingerprint bigint")
+    settings = SimHashSettings()
+    larger_ends = [max(link) for link in near_links(nodes, settings).collect()]
+    assert len(set(larger_ends)) == len(prints) - 1
+    assert max(map(larger_ends.count, larger_ends)) <= settings.max_distance + 1
