@@ -6,18 +6,29 @@ Each format's function returns a stand-in of the same length, or None if the val
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, digits
 
 from connrate.llm.kernels.feistel import KeyedShift
 
-# The name in an e-mail address may also have accented Latin, Greek and Cyrillic letters.
+# The English names of the months. Their first three letters are their short forms.
+_MONTHS = """january february march april may june
+    july august september october november december""".split()
+_MONTH_NUMBERS = {form: at for at, name in enumerate(_MONTHS, 1) for form in (name, name[:3])}
+
+# The days whose ordinal does not end in 'th'.
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+# The name in an e-mail address may also have accented Latin, Greek and Cyrillic letters. Only
+# global and link-local IPv6 addresses count, since others look like code: 'a::b', 'x[1::2]'.
 _PATTERN = re.compile(
-    r"""(?<![\w%+]) (?=[\w.%+\-À-ÖØ-öø-ɏΆ-ώЀ-ӿ]{1,64}+@|[A-Z]{2}\d|[\d(+]) (?:
+    r"""(?<![\w%+]) (?=[\w.%+\-À-ÖØ-öø-ɏΆ-ώЀ-ӿ]{1,64}+@|[A-Z\d(+]|fe80) (?:
         (?P<email> (?<![.-]) [\w.%+\-À-ÖØ-öø-ɏΆ-ώЀ-ӿ]{1,64}+
                    @ [A-Za-z0-9-]++ (?:\.[A-Za-z0-9-]++)+ )
       | (?P<iban> [A-Z]{2}\d\d (?: [A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){3,7} (?:[ ]\d{1,3})? ) )
+      | (?P<ipv6> (?i: (?:[23][\da-f]{3}|fe80) (?:::?[\da-f]{1,4}){2,7} (?:::)? ) ) (?![.-]\d)
       | (?<!\d[.-]) (?:
             (?P<card> \d{13,19} | \d{4}(?:[ -]\d{4}){3} | \d{4}[ -]\d{6}[ -]\d{4,5} )
           | (?P<phone> (?:\+?1[ .-]?)? (?:\(\d{3}\)[ ]?|\d{3}[.-]) \d{3}[ .-]\d{4}
@@ -25,6 +36,9 @@ _PATTERN = re.compile(
           | (?P<ssn> \d{3}-\d\d-\d{4} )
           | (?P<ipv4> \d{1,3}(?:\.\d{1,3}){3} )
           | (?P<date> \d{4}-\d\d-\d\d | \d{4}/\d\d/\d\d | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4} )
+          | (?P<named_date> (?: [ADFJMNOS][A-Za-z]{2,8} \.?[ ] \d\d?(?:st|nd|rd|th)? ,?[ ]
+                              | \d\d?(?:st|nd|rd|th)? (?:[ ]of)? [ -] [A-Za-z]{3,9} [.,]?[ -]
+                            ) (?:19|20)\d\d )
         ) (?![.-]\d)
     ) (?:(?!\w)|(?=T\d\d:))""",
     re.VERBOSE | re.ASCII,
@@ -33,6 +47,9 @@ _PATTERN = re.compile(
 # A stand-in stays in the range of its value, so it has as many digits and is read the same way.
 _OCTET_RANGES = (range(10), range(10, 100), range(100, 256))
 _MONTH_RANGES = (range(1, 10), range(10, 13))
+_MONTHS_BY_LETTERS = tuple(
+    [at for at, name in enumerate(_MONTHS, 1) if len(name) == letters] for letters in range(3, 10)
+)
 _DAY_RANGES = (range(1, 10), range(10, 13), range(13, 32))
 _LEADING_DIGITS = ("01", "23456789")
 
@@ -51,16 +68,25 @@ _ALPHABET_OF = {each: letters for letters in _ALPHABETS for each in letters + le
 
 def replace_personal_data(text: str, shift: KeyedShift) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with stand-ins, and the kind, start and end of each."""
-    spans = []
-
-    def stand_in(match: re.Match) -> str:
-        replaced = _FORMATS[match.lastgroup](match[0], shift)
-        if replaced is None:
-            return match[0]
-        spans.append((match.lastgroup, *match.span()))
-        return replaced
-
-    return _PATTERN.sub(stand_in, text), spans
+    parts, spans, copied, at = [], [], 0, 0
+    while longest := _PATTERN.search(text, at):
+        # What fails its check may still hold the start of a valid value.
+        at = longest.start() + 1
+        for match in _readings(longest):
+            if stand_in := _FORMATS[match.lastgroup](match[0], shift):
+                parts += [text[copied : match.start()], stand_in]
+                spans.append((match.lastgroup, *match.span()))
+                copied = at = match.end()
+                break
+    return "".join(parts) + text[copied:], spans
+
+
+def _readings(match: re.Match | None) -> Iterator[re.Match]:
+    """A match, and then what matches at its start without its last words, one after another."""
+    while match:
+        yield match
+        text, (start, end) = match.string, match.span()
+        match = _PATTERN.match(text, start, max(start, text.rfind(" ", start, end)))
 
 
 def _email(value: str, shift: KeyedShift) -> str | None:
@@ -133,19 +159,60 @@ def _ipv4(value: str, shift: KeyedShift) -> str | None:
     return _with_numbers(value, shift.choices(octets, options, f"ipv4 {options}"))
 
 
+def _ipv6(value: str, shift: KeyedShift) -> str | None:
+    """The first group and all leading zeros stay, so short and full spellings remain linked."""
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return None
+    options = {
+        at: "abcdef" if value[at].isalpha() else digits[1:] if at == group.start(1) else digits
+        for group in re.finditer(":0*+([^:]+)", value)
+        for at in range(*group.span(1))
+    }
+    own = [value[at].lower() for at in options]
+    new = shift.choices(own, list(options.values()), f"ipv6 {value[:4].lower()}")
+    characters = list(value)
+    for at, character in zip(options, new, strict=True):
+        characters[at] = character.upper() if value[at].isupper() else character
+    return "".join(characters)
+
+
 def _date(value: str, shift: KeyedShift) -> str | None:
-    """A real day moves within its decade. With slashes the month precedes the day if it can."""
+    """A date in figures. With slashes the month precedes the day if it can."""
     parts = [int(part) for part in re.findall(r"\d+", value)]
     month_first = "/" in value and parts[0] <= 12
     order = "ymd" if value[:4].isdigit() else "mdy" if month_first else "dmy"
-    year, month, day = own = tuple(parts[order.index(field)] for field in "ymd")
+    moved = _other_day([parts[order.index(field)] for field in "ymd"], _MONTH_RANGES, shift)
+    return moved and _with_numbers(value, [moved["ymd".index(field)] for field in order])
+
+
+def _named_date(value: str, shift: KeyedShift) -> str | None:
+    """A date with the month's name, which can only become a name of as many letters."""
+    name = re.search("[A-Za-z]{3,}", value)[0]
+    day, year = map(int, re.findall(r"\d+", value))
+    moved = _other_day([year, _MONTH_NUMBERS.get(name.lower(), 0), day], _MONTHS_BY_LETTERS, shift)
+    if not moved:
+        return None
+    year, month, day = moved
+    letters = zip(name, _MONTHS[month - 1], strict=False)
+    new_name = "".join(new.upper() if old.isupper() else new for old, new in letters)
+    written = _with_numbers(value.replace(name, new_name), [day, year])
+    return re.sub(r"(?<=\d)[a-z]{2}", _ORDINAL_ENDINGS.get(day, "th"), written)
+
+
+def _other_day(
+    own: list[int], month_ranges: Sequence[Sequence[int]], shift: KeyedShift
+) -> list[int] | None:
+    """Move a real day of the years 1900 to 2099, as year, month and day, within its decade."""
+    year, month, day = own
     if not 1900 <= year < 2100 or not _exists(own):
         return None
     decade = range(year - year % 10, year - year % 10 + 10)
-    options = [decade, _range_of(month, _MONTH_RANGES), _range_of(day, _DAY_RANGES)]
+    options = [decade, _range_of(month, month_ranges), _range_of(day, _DAY_RANGES)]
     while not _exists(own := shift.choices(own, options, f"date {options}")):
         continue
-    return _with_numbers(value, [own["ymd".index(field)] for field in order])
+    return own
 
 
 _FORMATS = {
@@ -155,7 +222,9 @@ _FORMATS = {
     "phone": _phone,
     "ssn": _ssn,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
     "date": _date,
+    "named_date": _named_date,
 }
 
 

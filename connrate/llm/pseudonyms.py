@@ -1,6 +1,6 @@
 """Replace personal data by keyed stand-ins of the same format.
 
-Card numbers, IBANs, phone numbers, social security numbers, IPv4 addresses, dates and the names in
+Card numbers, IBANs, phone numbers, social security numbers, IP addresses, dates and the names in
 e-mail addresses are validated and then permuted among the valid values of their format by a Feistel
 network. Equal values get equal stand-ins in all documents and runs with the same key, different
 ones never do, and no table of them is kept. It is one pass over the texts without a shuffle.
@@ -26,14 +26,19 @@ def pseudonymize(docs: DataFrame, key: bytes, spans_as: str | None = None) -> Da
     """Put stand-ins into ``text``, and their ``kind``, ``start`` and ``end`` into ``spans_as``.
 
     Each text keeps its length, and positions count code points. Null and empty texts, values that
-    fail their check and all other columns stay as they are. Of overlapping values the leftmost
-    counts. Rows are independent, so repeated rows stay equal.
+    fail their check and all other columns stay as they are. Of overlapping valid values the leftmost
+    counts. Rows are independent, so repeated rows stay equal. All spellings of a value get the same
+    stand-in, except that dates in figures and dates with a month's name are two formats.
     """
     return _shifted(docs, key, 1, spans_as)
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``. Whoever holds the key can, so it must be kept secret."""
+    """Undo ``pseudonymize``. Whoever holds the key can, so it must be kept secret.
+
+    Stand-ins are found like values. One that happens to form another valid value with the digits
+    next to it, as a card number in groups can after a year, is misread and does not come back.
+    """
     return _shifted(docs, key, -1, None)
 
 

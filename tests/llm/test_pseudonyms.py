@@ -26,6 +26,7 @@ VALUES = {
     "phone": ["+1 (212) 555-0147", "212.555.0147", "+12125550147", "+44 20 7946 0958"],
     "ssn": ["078-05-1120"],
     "ipv4": ["192.0.2.17", "10.200.0.1"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0000:8A2E:0370:7334", "fe80::1ff:fe23:4567"],
     "date": ["1984-02-29", "2/29/1984", "29.02.1984", "29/2/1984", "1984/02/29"],
 }
 
@@ -94,8 +95,46 @@ def test_values_next_to_each_other_are_all_replaced():
             assert stand_in(f"{first} {second}") == f"{stand_in(first)} {stand_in(second)}"
 
 
+def test_short_and_full_ipv6_addresses_stay_linked():
+    assert len({ip_address(stand_in(address)) for address in VALUES["ipv6"][:2]}) == 1
+
+
+def test_dates_with_month_names_stay_real_linked_and_distinct():
+    days = [date.fromordinal(date(1984, 1, 1).toordinal() + n) for n in range(366)]
+    moved = set()
+    for day in days:
+        for form in ("%B %d, %Y", "%d %B %Y", "%b. %d %Y", "%d-%b-%Y"):
+            for text in (day.strftime(form), day.strftime(form).upper()):
+                hidden = stand_in(text)
+                assert hidden != text and shape(hidden) == shape(text)
+                assert stand_in(hidden, step=-1) == text
+                moved.add((day, datetime.strptime(hidden, form)))
+    assert len(moved) == len({new for _, new in moved}) == len(days)
+
+
+def test_an_ordinal_gets_the_ending_of_its_new_day():
+    ordinals = "1st 2nd 3rd 4th 5th 6th 7th 8th 9th".split()
+    for text in (f"{ordinal} of June 1984" for ordinal in ordinals):
+        assert stand_in(text).split()[0] in ordinals and stand_in(stand_in(text), step=-1) == text
+
+
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("order 1234 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 2024"),
+        ("XY12 ", "BE68 5390 0754 7034", " PAID 17"),
+        ("Gate 12, ", "5 March 1984", ""),
+    ],
+)
+def test_a_longer_reading_that_fails_its_check_hides_no_value(before, value, after):
+    assert stand_in(value) != value
+    assert stand_in(before + value + after) == before + stand_in(value) + after
+
+
 def test_values_that_fail_their_check_stay():
     text = "4111111111111112 1985-02-29 300.1.2.3 666-12-3456 DE00370400440532013000 1.2.3.4.5 v2.0"
+    text += " x[1::2] 2024:12:31 2001:db8::1::2 June 31, 1984, Article 5, 1984, 12 items 2001"
     assert replace_personal_data(text, KeyedShift(KEY, 1)) == (text, [])
 
 
