@@ -8,14 +8,30 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-# A name and what binds it: an assignment or key, a macro definition, or an opening XML tag.
+# A text in which this is not found assigns nothing.
+SIGNS_OF_BINDING = r"[:=>]|#define|ENV|\w\(|\(\s*[\"']"
+
+# A name and what binds it: an entry with the fields 'name' and 'value', an assignment or key, a
+# macro or container variable, an opening XML tag, a setter, or the first argument of a call.
 _TARGET = re.compile(
-    r"""(?<![\w.-]) -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["'\]]*+ [ \t]*+
+    r"""\b (?i: (?:name|key) ["']?[ \t]*+[:=][ \t]*+["']? (?P<entry>[A-Za-z_][\w.-]*+) ["']?
+                ,?\s*+ ["']?value["']? [ \t]*+[:=][ \t]*+ )
+      | (?<![\w.-]) -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["'\]]*+ [ \t]*+
         (?: (?: :[ \t]*+[&\w\[\]]++[ \t]++ )? =(?![=>]) | := | => | :(?![:/]) ) [ \t]*+
-      | \#define [ \t]++ (?P<macro>\w++) [ \t]++
-      | < (?P<tag>[A-Za-z_][\w.-]*+) >""",
+      | (?:\#define|\bENV) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
+      | < (?P<tag>[A-Za-z_][\w.-]*+) >
+      | \b (?:set|with) (?P<setter>[A-Z_]\w*+) \( \s*+ (?!\w++\s*+[=:])
+      | (?<=\() \s*+ ["'] (?P<argument>[A-Za-z_][\w.-]*+) ["'] , \s*+ (?!\w++\s*+[=:])""",
+    re.VERBOSE | re.ASCII,
+)
+# Encoded data over several lines, in a multi-line string or a YAML block.
+_WRAPPED = re.compile(
+    r"""[rb]? (?:\"\"\"|'''|`(?=-----)|[|>][+-]?(?=\r?\n)) \s*+
+        (?P<lines> (?: (?:\r?\n[ \t]*+)? (?:-----[A-Z ]++-----|[\w+/.-]++=*+)
+                       (?=\r?\n|\"\"\"|'''|`|\Z) )++ )""",
     re.VERBOSE | re.ASCII,
 )
+_ARMOUR_AND_BREAKS = re.compile(r"-----[A-Z ]++-----|\r?\n[ \t]*+")
 _OPERAND = re.compile(
     r"""[rbuf]{0,2} (?P<quote>\"\"\"|'''|["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\n])*+) (?P=quote)
       | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;<>(){}\[\]])++) (?P<call>[(\[])?""",
@@ -51,21 +67,30 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
     constants: dict[str, Constant] = {}
     at = 0
     while target := _TARGET.search(text, at):
-        name, parts, at = target[target.lastgroup], [], target.end()
-        while operand := _OPERAND.match(text, at):
-            at = operand.end()
-            if operand["call"]:
-                break
-            parts += _parts_of(text, operand, constants)
-            if not (operator := _CONCATENATION.match(text, at)):
-                break
-            at = operator.end()
-        value = _concatenated(parts)
-        constants[name] = value if len(value.literals) <= _MOST_FOLDED else Constant()
+        name = target[target.lastgroup]
+        value, at = _value_at(text, target.end(), constants)
+        if target.lastgroup not in ("setter", "argument"):
+            constants[name] = value if len(value.literals) <= _MOST_FOLDED else Constant()
         if value.literals:
             yield name, value
 
 
+def _value_at(text: str, at: int, constants: dict[str, Constant]) -> tuple[Constant, int]:
+    """The constant part of the expression that starts here, and where that part ends."""
+    if wrapped := _WRAPPED.match(text, at):
+        return _literal(text, *wrapped.span("lines"), quoted=True), wrapped.end()
+    parts = []
+    while operand := _OPERAND.match(text, at):
+        at = operand.end()
+        if operand["call"]:
+            break
+        parts += _parts_of(text, operand, constants)
+        if not (operator := _CONCATENATION.match(text, at)):
+            break
+        at = operator.end()
+    return _concatenated(parts), at
+
+
 def _parts_of(text: str, operand: re.Match, constants: dict[str, Constant]) -> Iterator[Constant]:
     if operand["bare"] in constants:
         yield constants[operand["bare"]]
@@ -91,7 +116,7 @@ def _concatenated(parts: Sequence[Constant]) -> Constant:
 
 
 def _literal(text: str, start: int, end: int, quoted: bool) -> Constant:
-    if not (content := text[start:end]):
+    if not (content := _ARMOUR_AND_BREAKS.sub("", text[start:end])):
         return Constant()
     kinds = sum(1 << bit for bit, kind in enumerate(_KINDS) if kind.search(content))
     placeholder = _PLACEHOLDER.search(content) is not None

@@ -1,8 +1,9 @@
 """Find credentials in texts, by their form and by the names that they are assigned to.
 
-A lexer reads the assignments of source code, shell, JSON, YAML, INI and XML. It follows constants
-through other names, concatenation and interpolation, so ``a = "..."`` and later ``db_password = a``
-reports the literal. Spark scores each constant by its target's name and by its own make-up.
+A lexer reads the assignments of source code, shell, JSON, YAML, INI and XML, also where a setter, a
+call or an entry with a name and a value makes them. It follows constants through other names,
+concatenation and interpolation, so ``a = "..."`` and later ``db_password = a`` reports the literal.
+Spark scores each constant by its target's name and by its own make-up.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from connrate.functions.binding import once
-from connrate.llm.kernels.assignments import assignments
+from connrate.llm.kernels.assignments import SIGNS_OF_BINDING, assignments
 from connrate.llm.tasks import from_text
 
 # Forms that are reported wherever they stand: the pattern, and the least length of its last group.
@@ -85,7 +86,7 @@ def _lex(texts: pa.Array) -> list[tuple[list, list]]:
         for row, text in holding(pattern):
             matches = re.finditer(pattern, text, re.ASCII)
             found[row][0].extend((kind, *each.span()) for each in matches if len(each[1]) >= least)
-    for row, text in holding("[:=>]|#define"):
+    for row, text in holding(SIGNS_OF_BINDING):
         found[row][1].extend((name, tuple(value)) for name, value in assignments(text))
     return found
 

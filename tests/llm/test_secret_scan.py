@@ -10,6 +10,8 @@ from connrate.llm.secret_scan import with_secrets
 from tests.llm.support import assert_extras_untouched, documents, prose
 from tests.support import given_tables, rows_of
 
+KEY_BLOCK = "-----BEGIN MADE UP KEY-----\n  bWFkZSB1cA9+\n  Zm9yIGEgdGVzdA==\n  -----END KEY-----"
+
 # Texts with the literals that must be reported.
 CASES = [
     ('seed = "qT7!vLp2xw"\nalias = seed\nconnect(db_password=alias)', ["qT7!vLp2xw"]),
@@ -20,6 +22,16 @@ CASES = [
     ("é😀 db:\n  passphrase: T0p$ecretZ\n  host: db7.local", ["T0p$ecretZ"]),
     ('signing_key: str = "m4Kd93js"\npwd := "r7Tq11zz"', ["m4Kd93js", "r7Tq11zz"]),
     ('<Password>u8Ne44kk</Password>\n#define API_KEY "c3Pq00aa"', ["u8Ne44kk", "c3Pq00aa"]),
+    ("env:\n- name: DB_PASSWORD\n  value: h4Tt62vv\n- name: HOST\n  value: db7Local", ["h4Tt62vv"]),
+    ('<add key="ApiKey" value="e1Yy05nn"/>', ["e1Yy05nn"]),
+    ('[{"name": "AUTH_TOKEN", "value": "g8Uu13ss"}]', ["g8Uu13ss"]),
+    ("ENV DB_PASSWORD p3Ww90dd\nENV API_KEY=b6Oo27ff", ["p3Ww90dd", "b6Oo27ff"]),
+    ('k = "t9Ii48gg"; source.setPassword(k); source.setUser("jo8Kqa7s")', ["t9Ii48gg"]),
+    ("define('DB_PASSWORD', 'y2Aa71hh');", ["y2Aa71hh"]),
+    ('found = os.getenv("API_KEY", "d5Ss36jj")', ["d5Ss36jj"]),
+    ('login("jo", password="f7Dd84ll"); set_up(token="z0Ff59qq")', ["f7Dd84ll", "z0Ff59qq"]),
+    (f'private_key = """{KEY_BLOCK}"""\npublic_key = """{KEY_BLOCK}"""', [KEY_BLOCK]),
+    (f"private_key: |\n  {KEY_BLOCK}\nrun: |\n  TOKEN=v4Gg22rr", [KEY_BLOCK, "v4Gg22rr"]),
     ('x = "j5Rr81mm"\nx = read()\npassword = x', []),
     ('x = "j5Rr81mm"\npassword = x\ntoken = x', ["j5Rr81mm"]),
     ('password = "changeme123"\nsecret = os.environ["S3"]\ntoken = user_input', []),
