@@ -6,6 +6,7 @@ attention cost then form steps that all have the same number of tokens.
 
 One shuffle deals the documents at random into pools of bounded size, and a task tokenizes and packs
 a pool. Token ids are never shuffled, and the result does not depend on the input's partitions.
+A row that is repeated very often is dealt to many pools.
 """
 
 from __future__ import annotations
@@ -23,10 +24,18 @@ from pyspark.sql.types import StructType
 from connrate.llm.kernels.tiers import pack_pool
 from connrate.llm.kernels.tokens import TextEncoder
 from connrate.llm.tasks import share
+from connrate.operators.copies import collapse_copies
 from connrate.session import MOST_PARTITIONS
+from connrate.sources.scratch import broadcast_if_small, materialize_measured
 
 ID_BYTES = 4
 
+# What a row weighs in its pool. Even an empty text costs a piece.
+_ROW_BYTES = "(coalesce(octet_length(text), 0) + 16)"
+
+# Identical rows stay together in runs, of which at least this many fit a pool.
+_RUNS_PER_POOL = 16
+
 _SEQUENCES_SCHEMA = """
     sequence_id bigint, window int, step_id bigint, rank int, input_ids binary,
     pieces array<struct<
@@ -61,8 +70,6 @@ def pack_documents(
     is in exactly one piece, however long the text. A null or empty text is the end id alone. Each
     row is packed, also if it is repeated or has no id; equal lengths are taken in the order of ids.
     """
-    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 16)").first()[0] or 1
-    pools = ceil(size / settings.pool_bytes)
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_json))
     schema = StructType.fromDDL(_SEQUENCES_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -70,13 +77,45 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(_sequences(pool, encoder.value, settings), arrow_schema)
 
-    pooled = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int").alias("pool"),
-        F.col("doc_id").cast("bigint"),
-        F.make_valid_utf8("text").alias("text"),
+    return _in_pools(docs, settings.pool_bytes).groupBy("pool").applyInArrow(pack, schema)
+
+
+def _in_pools(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with its ``pool``, partitioned by that.
+
+    No hash tells identical rows apart, and a random draw would differ when a task is repeated. Such
+    rows are therefore counted, dealt in numbered runs, and repeated again after the shuffle.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    runs = rows.selectExpr("*", "xxhash64(doc_id, text) AS draw", "1L AS copies")
+    run_bytes = pool_bytes // _RUNS_PER_POOL
+    weights, size, heavy_count = materialize_measured(
+        runs.groupBy("draw").agg(
+            F.expr(f"sum({_ROW_BYTES}) AS bytes"),
+            F.expr(f"count(*) > 1 AND sum({_ROW_BYTES}) > {run_bytes} AS is_heavy"),
+        ),
+        "coalesce(sum(bytes), 1)",
+        "count_if(is_heavy)",
+    )
+    if heavy_count:
+        heavy = broadcast_if_small(weights.where("is_heavy").select("draw"), heavy_count)
+        groups = collapse_copies(runs.join(heavy, "draw", "left_semi"))
+        runs = runs.join(heavy, "draw", "left_anti").unionByName(_in_runs(groups, run_bytes))
+    pools = ceil(size / pool_bytes)
+    return (
+        runs.selectExpr(f"int(pmod(draw, {pools})) AS pool", "doc_id", "text", "copies")
+        .repartitionById(min(pools, MOST_PARTITIONS), "pool")
+        .withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+        .drop("copies", "copy")
+    )
+
+
+def _in_runs(groups: DataFrame, run_bytes: int) -> DataFrame:
+    """Cut each group of ``copies`` into runs of about ``run_bytes``, each with its own ``draw``."""
+    sized = groups.withColumn("most", F.expr(f"greatest(1L, {run_bytes}L div {_ROW_BYTES})"))
+    return sized.withColumn("first", F.expr("explode(sequence(0L, copies - 1, most))")).selectExpr(
+        "doc_id", "text", "xxhash64(draw, first) AS draw", "least(most, copies - first) AS copies"
     )
-    dealt = pooled.repartitionById(min(pools, MOST_PARTITIONS), "pool")
-    return dealt.groupBy("pool").applyInArrow(pack, schema)
 
 
 def _sequences(pool: pa.Table, encoder: TextEncoder, settings: PackingSettings) -> list[dict]:

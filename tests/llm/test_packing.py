@@ -39,6 +39,18 @@ def test_every_id_of_odd_rows_lies_in_one_piece_whatever_the_partitions(spark, i
     assert sorted(reshuffled.collect()) == sequences
 
 
+def test_a_row_that_is_repeated_very_often_is_dealt_to_many_pools(spark, ids_of):
+    rows = [(n, prose(n, 20)) for n in range(200)] + [(7, prose(7, 20))] * 900 + [(None, "")] * 900
+    settings = PackingSettings(windows=(64, 128), ranks=2, pool_bytes=8_000)
+    per_pool, per_document = Counter(), Counter()
+    for sequence in pack_documents(documents(spark, rows), tokenizer_json(), settings).collect():
+        for piece in sequence.pieces:
+            per_pool[sequence.sequence_id >> 32] += piece.length
+            per_document[piece.doc_id] += piece.length
+    assert per_document == {n: times * len(ids_of(t)) for (n, t), times in Counter(rows).items()}
+    assert len(per_pool) > 10 and max(per_pool.values()) < 2 * per_pool.total() / len(per_pool)
+
+
 def test_the_job_fills_its_windows_and_reports_the_right_digests(spark, ids_of):
     data = given_tables("sf0.001")
     texts = rows_of(spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text"))
