@@ -102,17 +102,18 @@ def rebalance(slot_map: SlotMap, records: DataFrame, shard_count: int) -> SlotMa
 def with_placement(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``placement``: the ``virtual_slot``, the ``shard`` and a ``position`` there from 0.
 
-    Positions are gapless and in a pseudo-random order that follows from the ids; repeated rows get
-    neighbouring ones. Each shard is numbered in many lanes, so no task sorts a whole shard.
-    ``records`` is read twice.
+    Positions are gapless and in a pseudo-random order that follows from the ids and keys; repeated
+    rows get neighbouring ones. Each shard is numbered in many lanes, so no task sorts a whole
+    shard, even if many records lack an id. ``records`` is read twice.
     """
-    draw = F.xxhash64("doc_id")
+    # Hashed twice, since the first hash of a record without an id is the one that picks its slot.
+    draw = F.xxhash64(F.xxhash64("doc_id", "group_key"))
     placed = records.select(
         F.struct("*").alias("record"),
         slot_map.slot().alias("virtual_slot"),
         slot_map.shard().alias("shard"),
         F.pmod(draw, max(1, _LANES // slot_map.shard_count)).alias("lane"),
-        F.array(draw, F.xxhash64("group_key")).alias("draw"),
+        draw.alias("draw"),
     )
     lanes_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))
     lanes = placed.groupBy("shard", "lane").count()
