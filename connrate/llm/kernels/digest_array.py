@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from connrate.llm.kernels.arrays import owners_of, ranges
 
+# What an entry takes in the file beside its two strings: the digest and two offsets.
+ENTRY_BYTES = 16
+
 
 def digest_file(entries: pa.Table) -> bytes:
     """The file for rows of ``digest``, ``key`` and ``value`` that are sorted by digest."""

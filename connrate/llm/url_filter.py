@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from connrate.functions.binding import once
 from connrate.llm.kernels.arrays import offsets_of
-from connrate.llm.kernels.digest_array import DigestArray, digest_file
+from connrate.llm.kernels.digest_array import ENTRY_BYTES, DigestArray, digest_file
 from connrate.operators.skew import join_in_lanes
 from connrate.sources.files import SharedPath
 from connrate.sources.scratch import materialize, materialize_measured, scratch_folder
@@ -25,7 +25,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def with_url_verdict(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", max_indexed_rules: int = 5_000_000
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_index_bytes: int = 256 << 20
 ) -> DataFrame:
     """Add ``url_verdict``: the ``host`` and ``path`` of ``url``, its ``rule`` and ``verdict``.
 
@@ -36,11 +36,11 @@ def with_url_verdict(
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every
-    row is judged, repeated or not. More than ``max_indexed_rules`` rules are not sent to every
-    executor but joined, with the same result.
+    row is judged, repeated or not. Rules whose digest array would exceed ``max_index_bytes`` are
+    not sent to every executor but joined, with the same result.
     """
     text = F.concat(_lower(F.col("host")), F.coalesce("path", F.lit("")))
-    entries, count, depths, lengths = materialize_measured(
+    entries, size, depths, lengths = materialize_measured(
         rules.where("host != '' AND verdict IN ('allow', 'block')")
         .groupBy(text.alias("key"))
         .agg(
@@ -48,14 +48,14 @@ def with_url_verdict(
             F.expr("max(size(split(host, '[.]'))) AS depth"),
             F.expr("max(length(coalesce(path, ''))) AS length"),
         ),
-        "count(*)",
+        f"coalesce(sum(octet_length(key) + octet_length(value) + {ENTRY_BYTES}), 0)",
         "collect_set(depth)",
         "collect_set(length)",
     )
     parts = "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), parts, group) for group in (1, 2))
     parsed = pages.select(F.struct("*"), _lower(host), path).toDF("page", "host", "path")
-    decide = _by_digest_array if count <= max_indexed_rules else _by_join
+    decide = _by_digest_array if size <= max_index_bytes else _by_join
     decided = decide(parsed, _possible_rules(depths, lengths), entries)
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     judged = F.col("page").withField("url_verdict", F.struct("host", "path", "best.rule", verdict))

@@ -41,10 +41,10 @@ def judge(spark, urls, rules, **options):
     return with_url_verdict(pages, rules, **options)
 
 
-@pytest.mark.parametrize("max_indexed_rules", [100, 0])
-def test_the_longest_rule_decides_by_index_and_by_join(spark, max_indexed_rules):
+@pytest.mark.parametrize("max_index_bytes", [1_000, 0])
+def test_the_longest_rule_decides_by_index_and_by_join(spark, max_index_bytes):
     cases = CASES + CASES[:1] * 300
-    judged = judge(spark, [case[0] for case in cases], RULES, max_indexed_rules=max_indexed_rules)
+    judged = judge(spark, [case[0] for case in cases], RULES, max_index_bytes=max_index_bytes)
     assert_same_rows(rows_of(judged.select("url", "url_verdict.*")), cases)
     assert_extras_untouched(judged, "url_verdict")
 
