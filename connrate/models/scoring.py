@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connrate.functions.features import FEATURES, LAYOVER, predicted_label
@@ -26,17 +26,21 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", predicted_label())
 
 
-def first_trees(model: PipelineModel, count: int) -> PipelineModel:
-    """A boosted model as it was after ``count`` trees. Only Spark's JVM class can be built so."""
+def staged_scores(model: PipelineModel, rows: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """Each row once per count of ``trees``, with the ``p1`` of a boosted model cut off there.
+
+    Every tree is applied once, whatever the number of counts.
+    """
     *encoder, booster = model.stages
-    gateway, whole = SparkSession.active().sparkContext._gateway, booster._java_obj
-    ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
-        gateway.jvm.System.arraycopy(source, 0, target, 0, count)
-    shorter = ml.classification.GBTClassificationModel(booster.uid, trees, weights)
-    return PipelineModel([*encoder, GBTClassificationModel(shorter)])
+    scored, terms = PipelineModel(encoder).transform(rows), []
+    for number, (tree, weight) in enumerate(zip(booster.trees, booster.treeWeights, strict=True)):
+        scored = tree.copy({tree.predictionCol: f"tree_{number}"}).transform(scored)
+        terms.append(f"{weight}D * tree_{number}")
+    # Spark's trees add up to half the log odds.
+    stages = (f"{count}, 1 / (1 + exp(-2 * ({' + '.join(terms[:count])})))" for count in counts)
+    return scored.selectExpr(
+        *rows.columns, f"stack({len(counts)}, {', '.join(stages)}) AS (trees, p1)"
+    )
 
 
 class LayoverAdvisor:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from connrate.functions.clock import flight_month
 from connrate.functions.features import FEATURES, GOLD_COLUMNS, LABEL, NUMERIC_FEATURES
 from connrate.models.encoding import Encoding
-from connrate.models.scoring import first_trees, score
+from connrate.models.scoring import score, staged_scores
 from connrate.models.store import log_runs
 from connrate.models.training import BOOSTED_TREES, LabelledSet, ModelSpec
 from connrate.operators.copies import collapse_copies, stack
@@ -56,19 +56,19 @@ def tune_gbt(
     train, _ = read_examples(spark, data_dir)
     fit = LabelledSet(train.where(f"travel_month < {first_validation_month}"))
     validation = LabelledSet(train.where(f"travel_month >= {first_validation_month}"))
+    run_name = "gbt_depth%d_trees%d"
     settings = {
-        f"gbt_depth{depth}_trees{trees}": (depth, trees)
+        run_name % (depth, trees): (depth, trees)
         for trees, depth in product(sorted(tree_counts), sorted(depths))
     }
     areas = {}
     if fit.has_both_classes and validation.has_both_classes:
         specs = [BOOSTED_TREES.with_settings(maxDepth=d, maxIter=max(tree_counts)) for d in depths]
-        longest = dict(zip(depths, fit.fit_each(specs, encoding), strict=True))
         scored = stack(
-            score(first_trees(longest[depth], trees), validation.rows).selectExpr(
-                f"'{name}' AS variant", LABEL, "p1"
+            staged_scores(model, validation.rows, tree_counts).selectExpr(
+                f"printf('{run_name}', {depth}, trees) AS variant", LABEL, "p1"
             )
-            for name, (depth, trees) in settings.items()
+            for depth, model in zip(depths, fit.fit_each(specs, encoding), strict=True)
         )
         areas = _roc_areas(scored)
 
