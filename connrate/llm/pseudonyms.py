@@ -26,9 +26,9 @@ def pseudonymize(docs: DataFrame, key: bytes, spans_as: str | None = None) -> Da
     """Put stand-ins into ``text``, and their ``kind``, ``start`` and ``end`` into ``spans_as``.
 
     Each text keeps its length, and positions count code points. Null and empty texts, values that
-    fail their check and all other columns stay as they are. Of overlapping valid values the leftmost
-    counts. Rows are independent, so repeated rows stay equal. All spellings of a value get the same
-    stand-in, except that dates in figures and dates with a month's name are two formats.
+    fail their check and all other columns stay as they are. Of overlapping valid values the
+    leftmost counts. Rows are independent, so repeated rows stay equal. All spellings of a value get
+    the same stand-in, except that dates in figures and dates with a month's name are two formats.
     """
     return _shifted(docs, key, 1, spans_as)
 
