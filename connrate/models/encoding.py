@@ -16,6 +16,7 @@ from typing import Literal, NamedTuple, get_args
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
+    OneHotEncoderModel,
     SQLTransformer,
     StringIndexer,
     StringIndexerModel,
@@ -115,6 +116,19 @@ def _columns(features: Sequence[str], form: str) -> list[str]:
     return [f"{name}_{form}" for name in features]
 
 
+def compact_columns(encoder: PipelineModel) -> dict[str, int | None]:
+    """The encoder's columns that say with one number per feature what its vector says, in order.
+
+    A code's index comes with the number of slots in its one-hot block, a plain number with None.
+    """
+    stages = {type(stage): stage for stage in encoder.stages}
+    if OneHotEncoderModel not in stages:
+        return dict.fromkeys(stages[VectorAssembler].getInputCols())
+    indexer = stages[StringIndexerModel]
+    blocks = zip(indexer.getOutputCols(), map(len, indexer.labelsArray), strict=True)
+    return dict(blocks) | dict.fromkeys(NUMERIC_FEATURES)
+
+
 def slot_meanings(model: PipelineModel) -> list[Slot]:
     """What each slot of a fitted model's vector holds."""
     stages, slots = {type(stage): stage for stage in model.stages}, []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -12,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from connrate.functions.features import FEATURES, LABEL, NUMERIC_FEATURES
-from connrate.models.encoding import Encoding, fit_encoder
+from connrate.models.boosting import boost, can_boost
+from connrate.models.encoding import Encoding, compact_columns, fit_encoder
 from connrate.operators.copies import collapse_copies, expand_runs, split_into_runs
 from connrate.session import map_concurrently
 from connrate.sources.scratch import shared_folder
@@ -26,6 +27,9 @@ MOST_PARTITION_ROWS = 50_000
 _FEWEST_PARTITION_ROWS = 5_000
 _PARTITIONS_OF_SMALL_SETS = 8
 
+# Boosted trees on more rows than this are fitted by ``boost``, which never forms the vectors.
+MOST_DENSE_BOOSTING_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -67,14 +71,22 @@ class LabelledSet:
         if not self.has_both_classes:
             raise ValueError("the training rows must hold both made and missed connections")
         encoder = fit_encoder(self.rows, encoding)
-        encoded = self.encoded_rows(encoder)
-
-        def fit_one(spec: ModelSpec) -> PipelineModel:
-            classifier = spec.classifier(labelCol=LABEL, **spec.settings).fit(encoded)
+        columns = compact_columns(encoder)
+        classifiers = [spec.classifier(labelCol=LABEL, **spec.settings) for spec in specs]
+        is_large = self.size > MOST_DENSE_BOOSTING_ROWS
+        boosted = [each for each in classifiers if is_large and can_boost(each)]
+        compact = self.encoded_rows(encoder, columns) if boosted else None
+        vectors = self.encoded_rows(encoder) if boosted != classifiers else None
+
+        def fit_one(classifier: Estimator) -> PipelineModel:
+            if classifier in boosted:
+                model = boost(classifier, compact, self.size, columns)
+            else:
+                model = classifier.fit(vectors)
             # A copy lacks the training summary, whose Spark session cannot always be serialized.
-            return PipelineModel([*encoder.stages, classifier.copy()])
+            return PipelineModel([*encoder.stages, model.copy()])
 
-        return map_concurrently(self.rows.sparkSession, fit_one, specs)
+        return map_concurrently(self.rows.sparkSession, fit_one, classifiers)
 
     def logistic_coefficients(self) -> dict[str, float]:
         """The unpenalised logistic regression on the numeric features, with its ``intercept``.
@@ -88,8 +100,10 @@ class LabelledSet:
         slopes = zip(NUMERIC_FEATURES, model.coefficients.toArray().tolist(), strict=True)
         return {"intercept": model.intercept, **dict(slopes)}
 
-    def encoded_rows(self, encoder: PipelineModel) -> DataFrame:
-        """The vectors and labels, in partitions and an order that follow from the rows alone.
+    def encoded_rows(
+        self, encoder: PipelineModel, columns: Iterable[str] = ("features",)
+    ) -> DataFrame:
+        """Encoded columns and labels, in partitions and an order that follow from the rows alone.
 
         Tree learners draw random numbers by partition and position. This way a fit depends neither
         on the input's files nor on the cluster or its settings. The checkpoint keeps the partitions
@@ -100,4 +114,4 @@ class LabelledSet:
         partitions = max(1, spread, ceil(self.size / MOST_PARTITION_ROWS))
         runs = split_into_runs(collapse_copies(self.rows.select(*FEATURES, LABEL)), _RUN_ROWS)
         dealt = runs.repartition(partitions, *runs.columns).sortWithinPartitions(*runs.columns)
-        return encoder.transform(expand_runs(dealt)).select("features", LABEL).checkpoint()
+        return encoder.transform(expand_runs(dealt)).select(*columns, LABEL).checkpoint()
