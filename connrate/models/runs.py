@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connrate.functions.features import LABEL
+from connrate.functions.features import FEATURES, LABEL, LAYOVER
 from connrate.models.encoding import Encoding
 from connrate.models.scoring import score
 from connrate.models.store import log_runs, run_folder, save_model, save_signature
 from connrate.models.training import LabelledSet, ModelSpec
 from connrate.operators.copies import stack
 from connrate.operators.evaluation import WEIGHTED_METRICS, classification_metrics, metric_rows
-from connrate.session import map_concurrently
+from connrate.session import map_concurrently, spread_over_cores
 from connrate.sources.files import SharedPath
 from connrate.sources.local import local_table
 from connrate.sources.scratch import materialize
@@ -40,9 +41,13 @@ def train_runs(
 ) -> list[Run]:
     """Fit differently named models, and keep each with its settings and metrics under a new run."""
     spark = test.rows.sparkSession
-    fittable = [(spec, train) for spec, train in trainings if train.has_both_classes]
-    fitted = map_concurrently(spark, lambda each: each[1].fit(each[0], encoding), fittable)
-    models = {spec.name: model for (spec, _), model in zip(fittable, fitted, strict=True)}
+
+    def fit_on(train: LabelledSet) -> Iterable[tuple[str, PipelineModel]]:
+        specs = [spec for spec, rows in trainings if rows is train]
+        return zip([spec.name for spec in specs], train.fit_each(specs, encoding), strict=True)
+
+    fittable = dict.fromkeys(train for _, train in trainings if train.has_both_classes)
+    models = dict(chain.from_iterable(map_concurrently(spark, fit_on, fittable)))
     metrics = measure([spec.name for spec, _ in trainings], models, test, WEIGHTED_METRICS)
     logged = log_runs(metric_rows(metrics, WEIGHTED_METRICS), output_dir, experiment)
     areas = logged.where("metric = 'AUC_ROC'").selectExpr(
@@ -80,8 +85,11 @@ def measure(
     columns = list(metrics.values())
     rows = {name: (name, *[None] * len(columns)) for name in names}
     if models and test.has_both_classes:
+        # Similar rows take the same paths through the trees, so they are scored faster in a row.
+        inputs = spread_over_cores(test.rows.select(*FEATURES, LABEL))
+        inputs = inputs.sortWithinPartitions(LAYOVER, "dest_a")
         scored = stack(
-            score(model, test.rows).select(F.lit(name).alias("model_name"), LABEL, "p1")
+            score(model, inputs).select(F.lit(name).alias("model_name"), LABEL, "p1")
             for name, model in models.items()
         )
         measured = classification_metrics(materialize(scored), ["model_name"])

@@ -30,6 +30,10 @@ _PARTITIONS_OF_SMALL_SETS = 8
 # Boosted trees on more rows than this are fitted by ``boost``, which never forms the vectors.
 MOST_DENSE_BOOSTING_ROWS = 100_000
 
+# A forest then keeps each row's node in each tree, and does not walk down from the roots at every
+# level. The trees are the same. One-hot rows leave no memory to spare for it.
+_KEEP_NODES = {"cacheNodeIds": True, "checkpointInterval": 25}
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -43,6 +47,12 @@ class ModelSpec:
         """The same kind of model with some settings changed."""
         return replace(self, settings={**self.settings, **changes})
 
+    def learner(self, encoding: Encoding) -> Estimator:
+        """The classifier, ready to be fitted on rows in that encoding."""
+        is_narrow_forest = self.classifier is RandomForestClassifier and encoding == "made_share"
+        tuning = _KEEP_NODES if is_narrow_forest else {}
+        return self.classifier(labelCol=LABEL, **{**tuning, **self.settings})
+
 
 # The two models of the experiment, with their standard sizes, learning rate and seed.
 RANDOM_FOREST = ModelSpec(
@@ -72,7 +82,7 @@ class LabelledSet:
             raise ValueError("the training rows must hold both made and missed connections")
         encoder = fit_encoder(self.rows, encoding)
         columns = compact_columns(encoder)
-        classifiers = [spec.classifier(labelCol=LABEL, **spec.settings) for spec in specs]
+        classifiers = [spec.learner(encoding) for spec in specs]
         is_large = self.size > MOST_DENSE_BOOSTING_ROWS
         boosted = [each for each in classifiers if is_large and can_boost(each)]
         compact = self.encoded_rows(encoder, columns) if boosted else None

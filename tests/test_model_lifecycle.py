@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from connrate.models import training
 from connrate.models.encoding import fit_encoder
+from connrate.models.runs import train_runs
+from connrate.models.scoring import score
 from connrate.models.store import load_run
 from connrate.models.training import BOOSTED_TREES, RANDOM_FOREST, LabelledSet
 from connrate.plans.evaluation.comparison import champion_runs
@@ -130,6 +133,26 @@ def test_later_runs_add_versions_and_leave_earlier_ones_usable(spark, odd_data,
     assert len(json.loads((run / "signature.json").read_text())["example_inputs"]) == 5
 
 
+def test_runs_share_their_encoding_and_a_forest_keeps_its_nodes(
+    spark, odd_data, tmp_path, monkeypatch
+):
+    train, test = map(LabelledSet, read_examples(spark, odd_data))
+    monkeypatch.setattr(training, "fit_encoder", encoder_fits := Mock(wraps=fit_encoder))
+    trainings = [(spec, train) for spec in SMALL_MODELS]
+    _, run = train_runs(trainings, test, "made_share", str(tmp_path), "shared")
+    forest = load_run(spark, tmp_path, run.run_id)
+    assert (encoder_fits.call_count, forest.stages[-1].getCacheNodeIds()) == (1, True)
+
+    plain = train.fit(SMALL_MODELS[1].with_settings(cacheNodeIds=False), "made_share")
+    kept, expected = (
+        sorted(rows_of(score(model, test.rows).select("example_id", "made_connection", "p1")))
+        for model in (forest, plain)
+    )
+    assert kept == expected
+    _, labels, scores = zip(*expected, strict=True)
+    assert run.auc_roc == pytest.approx(roc_area(labels, scores), abs=1e-12)
+
+
 def test_reports_lead_to_the_advice_of_the_champions_saved_model(spark, data, tmp_path):
     sampling = GoldSampling(missed=1, made=0.05, test=0.5)
     advice = reports_to_advice(
