adopt_monthly_tables: share shuffles when merging copies

Symptom: Adopting 804,004 reports (28 MB) wrote and read 382 MB of shuffle data.
Evidence: Both the id numbering and the join with the pair counts shuffled whole rows three times: to merge copies, for the window or join, and to spread the copies out again (119 MB and 146 MB).
Fix: Copies now merge in the sort that the window or join needs anyway. A count over 1,024 hash buckets finds rows with very many copies; only those merge beforehand, and rows are spread out again only if there are any. Ids do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 513 s, shuffle 3.98 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 3015 -> 2123 s, shuffle 23.77 -> 11.64 GB, spill 2.80 -> 0.00 GB, read 4.15 -> 4.73 GB, longest task 81 -> 33 s, peak JVM execution memory of a task 878 -> 403 MB; with hot keys, at 1 GB of input CPU 695 -> 591 s, shuffle 3.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connrate.limits import TASK_ROWS
+from connrate.operators.clustering import Clustering
+
+_IS_LAST = "_connrate_is_last"
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,11 +19,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
+def collapse_copies(rows: DataFrame, clustering: Clustering | None = None) -> DataFrame:
     """One row per group of identical rows, with its size as ``copies``.
 
     Copies merge before the shuffle. Rows that already have ``copies`` count that many times.
+
+    With a ``clustering``, only much-copied rows merge beforehand. The others merge after a shuffle
+    by its keys, so that a join or window on those keys needs no shuffle of its own.
     """
+    if clustering is not None:
+        return _collapse_clustered(rows, clustering)
     columns = [name for name in rows.columns if name != "copies"]
     size = "sum(copies)" if "copies" in rows.columns else "count(*)"
     return rows.groupBy(*columns).agg(F.expr(f"{size} AS copies"))
@@ -38,7 +46,38 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumn("copy", numbers).drop("first_copy", "copies")
 
 
-def spread_copies(groups: DataFrame) -> DataFrame:
-    """Like ``expand_runs`` for whole groups, with a large one shared out among many tasks."""
+def spread_copies(groups: DataFrame, clustering: Clustering | None = None) -> DataFrame:
+    """Like ``expand_runs`` for whole groups, with a large one shared out among many tasks.
+
+    If the ``clustering`` that they were collapsed with found no large group, no row is moved.
+    """
     runs = split_into_runs(groups, TASK_ROWS.of(groups.sparkSession) // 10 + 1)
+    if clustering is not None and clustering.much_copied is None:
+        return expand_runs(runs)
     return expand_runs(runs.repartition(*runs.columns))
+
+
+def _collapse_clustered(rows: DataFrame, clustering: Clustering) -> DataFrame:
+    """Merge copies in a sort by the keys and then all columns by name, which the next step reuses.
+
+    A grouping would hold the task's rows in hash tables on top of that sort.
+    """
+    if "copies" not in rows.columns:
+        rows = rows.withColumn("copies", F.expr("1L"))
+    if (much_copied := clustering.much_copied) is not None:
+        rows = rows.where(~much_copied).unionByName(collapse_copies(rows.where(much_copied)))
+    # Adding zero turns -0.0 into 0.0, as grouping does, so it does not matter which copy is kept.
+    unsigned = {
+        name: F.col(name) + F.lit(0).cast(kind)
+        for name, kind in rows.dtypes
+        if kind in ("float", "double")
+    }
+    in_order = Window.partitionBy(*clustering.keys).orderBy(*sorted(rows.drop("copies").columns))
+    alike = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    is_last = F.row_number().over(in_order) == F.count("*").over(in_order)
+    return (
+        clustering.shuffle(rows.withColumns(unsigned))
+        .withColumns({"copies": F.sum("copies").over(alike), _IS_LAST: is_last})
+        .where(_IS_LAST)
+        .drop(_IS_LAST)
+    )

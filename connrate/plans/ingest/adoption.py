@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connrate.operators.clustering import Clustering
 from connrate.operators.copies import collapse_copies, spread_copies
 from connrate.operators.legs import Timetable
 from connrate.operators.tally import tally_connections
@@ -44,8 +45,9 @@ def adopt_months(
 
     reports = stored.read()
     legs = Timetable.flown(reports).legs(rules, inbound=[F.col("report_id")])
-    counted = collapse_copies(reports).join(
+    by_id = Clustering.of(reports, ["report_id"], identity=["report_id"])
+    counted = collapse_copies(reports, by_id).join(
         tally_connections(legs, "report_id"), "report_id", "left"
     )
     per_copy = counted.withColumn("onward_pairs", F.expr("coalesce(pairs div copies, 0)"))
-    return spread_copies(per_copy).select(*_COLUMNS, "onward_pairs")
+    return spread_copies(per_copy, by_id).select(*_COLUMNS, "onward_pairs")

@@ -9,6 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from connrate.operators.clustering import Clustering
 from connrate.operators.copies import collapse_copies, spread_copies
 from connrate.rules import Period
 from connrate.sources.schemas import CORE_COLUMNS, REPORTS, SchemaError
@@ -21,6 +22,8 @@ MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "o
 _MONTH_BITS, _LANE_BITS, _NUMBER_BITS = 22, 8, 32
 _LOWEST_ID, _LOWEST_SUPPLIED_ID = -(1 << 63), -(1 << 62)
 
+_LANE_START = "_connrate_lane_start"
+
 
 def month_labels(period: Period) -> list[str]:
     """The labels of a period's monthly tables, such as ``2024_jan``."""
@@ -80,11 +83,14 @@ def _read_month(spark: SparkSession, label: str, name: str) -> DataFrame:
 
 
 def _with_new_ids(rows: DataFrame) -> DataFrame:
-    """Number the rows in an order that follows from their values. Copies merge before the sort."""
+    """Number the rows in an order that follows from their values. Copies merge in the same sort."""
     lane = F.pmod(F.xxhash64(*CORE_COLUMNS), 1 << _LANE_BITS)
-    in_lane = Window.partitionBy("report_month", lane).orderBy(*sorted(rows.columns))
     month = F.crc32("report_month") % (1 << _MONTH_BITS)
     lane_start = F.shiftleft(F.shiftleft(month, _LANE_BITS) + lane, _NUMBER_BITS) + _LOWEST_ID
-    first_id = lane_start + (F.sum("copies").over(in_lane) - F.col("copies"))
-    numbered = spread_copies(collapse_copies(rows).withColumn("report_id", first_id))
+    laned = rows.withColumn(_LANE_START, lane_start)
+    by_lane = Clustering.of(laned, [_LANE_START], identity=list(CORE_COLUMNS))
+    in_lane = Window.partitionBy(_LANE_START).orderBy(*sorted(laned.columns))
+    first_id = F.col(_LANE_START) + (F.sum("copies").over(in_lane) - F.col("copies"))
+    groups = collapse_copies(laned, by_lane).withColumn("report_id", first_id).drop(_LANE_START)
+    numbered = spread_copies(groups, by_lane)
     return numbered.withColumn("report_id", F.expr("report_id + copy")).drop("copy")

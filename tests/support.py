@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -72,6 +73,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def shuffles_carrying(result: DataFrame, column: str) -> int:
+    """How many shuffles in the plan of a result that has not run yet move the named column."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, in any order and up to the error of doubles."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
