flight_track_record: build histories after one shuffle

Symptom: Track records for 804,004 reports (28 MB) wrote and read 212 MB of shuffle data.
Evidence: 120 MB went into the route and hub histories, each shuffled as counts, as lists repeated for about four 32-day blocks, and as the days asked for. The route lists alone were 64 MB.
Fix: Flights are shuffled once, as flat rows, by key and 256-day span. Counts, asked days and each block's list are formed after that shuffle, which also removes a join. Busy keys still merge into counts beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 786 s, shuffle 2.42 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.52 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 180 -> 168 MB; at 6 GB of input CPU 4173 -> 2693 s, shuffle 13.16 -> 8.56 GB, spill 2.92 -> 0.00 GB, read 2.99 -> 3.20 GB, longest task 76 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 962 -> 729 s, shuffle 2.35 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.57 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 180 -> 168 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from connrate.functions.arithmetic import totals
 from connrate.functions.clock import DAY_MINUTES
+from connrate.operators.clustering import Clustering
+from connrate.operators.copies import collapse_copies
 from connrate.operators.flights import IS_COMPLETED, Calendar
 from connrate.operators.legs import Timetable
 from connrate.operators.skew import join_in_lanes
@@ -25,6 +27,10 @@ LATE_FROM = 15
 _WEEK_MINUTES = 7 * DAY_MINUTES
 _BLOCK_DAYS = 32
 
+# A flight is shuffled once for each span in which it is history. Longer spans repeat fewer flights,
+# but put more of a busy key into one task.
+_SPAN_DAYS = 8 * _BLOCK_DAYS
+
 _CHAIN_TOTALS = ("legs", "delay_mins", "broken_connections")
 
 
@@ -140,35 +146,52 @@ def flight_track_record(spark: SparkSession, data_dir: str, *, days: int = 90) -
 def _track_records(flights: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
     """The known ``flights``, ``late_rate`` and ``p80_delay`` for each key and day of a flight.
 
-    Flights merge into counts per day and delay. One list of those serves a whole block of days, so
-    its length is bounded by the calendar and the different delays, however busy the key is.
+    There is no row where nothing is known.
     """
-    blocks = f"sequence(floor(known_from / {_BLOCK_DAYS}), floor(known_to / {_BLOCK_DAYS}))"
-    histories = (
-        flights.withColumn("known_to", F.col("day") + days)
-        .where("delay IS NOT NULL AND known_from <= known_to")
-        .groupBy(*keys, "delay", "known_from", "known_to")
-        .count()
-        .withColumn("block", F.expr(f"explode({blocks})"))
-        .groupBy(*keys, "block")
-        .agg(F.expr("sort_array(collect_list(struct(delay, known_from, known_to, count)))"))
-        .toDF(*keys, "block", "cells")
-    )
-    asked = flights.groupBy(*keys, F.expr(f"floor(day / {_BLOCK_DAYS}) AS block"))
+    is_known = "c -> day >= c.known_from AND day <= c.known_to"
     late = f"aggregate(known, 0L, (n, cell) -> n + if(cell.delay >= {LATE_FROM}, cell.count, 0))"
     p80 = """aggregate(known, struct(0L AS seen, double(NULL) AS delay), (so_far, cell) ->
         if(5 * so_far.seen >= 4 * flights, so_far,
            struct(so_far.seen + cell.count AS seen, cell.delay AS delay))).delay"""
     return (
-        asked.agg(F.expr("collect_set(day) AS days"))
-        .join(histories, [*keys, "block"])
+        _histories(flights, keys, days)
         .withColumn("day", F.explode("days"))
-        .withColumn(
-            "known", F.expr("filter(cells, c -> day >= c.known_from AND day <= c.known_to)")
-        )
+        .where(f"exists(cells, {is_known})")
+        .withColumn("known", F.expr(f"filter(cells, {is_known})"))
         .withColumn("flights", F.expr("aggregate(known, 0L, (n, cell) -> n + cell.count)"))
         .withColumns(
             {"late_rate": F.expr(f"try_divide({late}, flights)"), "p80_delay": F.expr(p80)}
         )
         .select(*keys, "day", "flights", "late_rate", "p80_delay")
     )
+
+
+def _histories(flights: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """Per key and block: the ``days`` with a flight, and their history as ``cells`` by delay.
+
+    Flights merge into counts per day and delay, so a list's length is bounded by the calendar and
+    the different delays, however busy the key is. The lists of neighbouring blocks mostly overlap,
+    which is why they are cut from that of a whole span only after the shuffle.
+    """
+    spans = f"explode(sequence(floor(day / {_SPAN_DAYS}), floor((day + {days}) / {_SPAN_DAYS})))"
+    spanned = flights.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).selectExpr(
+        *keys, f"{spans} AS span", "day", "delay", "known_from"
+    )
+    group = [*keys, "span"]
+    counts = collapse_copies(spanned, Clustering.of(spanned, group, identity=group))
+    cells = """collect_list(struct(delay, known_from, known_to, copies AS count))
+        FILTER (WHERE delay IS NOT NULL AND known_from <= known_to)"""
+    own_days = f"collect_set(day) FILTER (WHERE floor(day / {_SPAN_DAYS}) = span)"
+    starts = f"array_distinct(transform(days, day -> day - pmod(day, {_BLOCK_DAYS})))"
+    return (
+        counts.withColumn("known_to", F.col("day") + days)
+        .groupBy(*group)
+        .agg(F.expr(f"{own_days} AS days"), F.expr(f"sort_array({cells}) AS cells"))
+        .withColumn("opens", F.expr(f"explode({starts})"))
+        .withColumn("closes", F.col("opens") + _BLOCK_DAYS)
+        .selectExpr(
+            *keys,
+            "filter(days, day -> day >= opens AND day < closes) AS days",
+            "filter(cells, c -> c.known_to >= opens AND c.known_from < closes) AS cells",
+        )
+    )

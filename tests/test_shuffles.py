@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from connrate.operators.clustering import Clustering
 from connrate.operators.copies import collapse_copies, spread_copies
+from connrate.plans.definitions import definition_sql
 from connrate.plans.ingest.adoption import adopt_months
+from connrate.plans.success.delays import flight_track_record
 from connrate.session import configured
 from connrate.sources.months import union_months
 from connrate.sources.readers import read_reports
 from connrate.sources.schemas import CORE_COLUMNS
 from tests.made_up import report, write_tables
-from tests.support import assert_same_rows, rows_of, shuffles_carrying
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, shuffles_carrying
 
 AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
@@ -72,3 +76,37 @@ def test_adoption_keeps_copies_null_rows_and_different_rows_of_one_id(spark, tmp
 def test_an_empty_month_is_adopted_as_no_rows(spark, tmp_path):
     assert rows_of(adopt_months(spark, as_month(spark, tmp_path, []))) == []
     assert rows_of(adopt_months(spark, {})) == []
+
+
+def flown(number, day, delay, loaded_after=0, **changes):
+    on = datetime(1969, 6, 1) + timedelta(day)
+    dated = {"fl_date": f"{on:%m/%d/%Y} 12:00:00 AM", "loaded_at": on + timedelta(loaded_after)}
+    return report(number, "AAA", "HUB", 800, 900, arr_delay=delay) | dated | changes
+
+
+def test_a_history_is_shuffled_once_and_never_as_lists(spark, tmp_path):
+    data = write_tables(tmp_path, ontime_reports=[flown(n, n, 20.0) for n in range(5)])
+    with configured(spark, AS_PLANNED):
+        records = flight_track_record(spark, data)
+        assert shuffles_carrying(records, "known_from") == 1
+        assert shuffles_carrying(records, "buf") == 0
+        # Besides the history: the count of rows per key and day, and the two sides of the join.
+        assert shuffles_carrying(records, "dest") == 4
+
+
+@pytest.mark.parametrize("reports", [0, 200, 1800])
+def test_track_records_reach_across_blocks_on_quiet_and_busy_routes(spark, tmp_path, reports):
+    delays, lags = (None, -5.0, 0.0, 14.0, 15.0, 15.0, 200.0), (0, 0, 0, 1, 40, 89, 90, 300)
+    rows = [flown(n, n * 3 % 599, delays[n % 7], lags[n % 8]) for n in range(reports)]
+    for n, code in enumerate(("op_unique_carrier", "origin", "dest", "fl_date", "cancelled")):
+        for row in rows[n::41]:
+            row[code] = None
+    data = write_tables(tmp_path, files=3, ontime_reports=rows + rows[::50])
+    assert_matches_sql(flight_track_record(spark, data), data, definition_sql(flight_track_record))
+
+
+def test_different_reports_of_one_id_each_get_a_track_record(spark, tmp_path):
+    rows = [flown(1, 0, 20.0, loaded_at=None), flown(1, 1, 0.0), flown(2, 2, None, report_id=None)]
+    records = flight_track_record(spark, write_tables(tmp_path, ontime_reports=rows))
+    expected = [(1, 0, None, None, 0, None), (1, 1, 1.0, 20.0, 1, 1.0)]
+    assert_same_rows(rows_of(records), [*expected, (None, 2, 0.5, 20.0, 2, 0.5)])
