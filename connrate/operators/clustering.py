apply_report_revisions: shuffle each report only once

Symptom: Merging 30,600 revisions into 804,004 reports (29 MB) wrote and read 131 MB of shuffle data.
Evidence: Every report moved three times: to drop copies (42 MB), to group it by table partition (41 MB), and to group it by the same partition again in the merge (41 MB).
Fix: Reports are grouped once, by a range shuffle whose sort also drops their copies. The merge keeps that grouping and shuffles only the revised rows, unless their ids exceed the existing broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 305 -> 320 s, shuffle 1.38 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.59 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 952 -> 843 s, shuffle 8.28 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 319 -> 307 s, shuffle 1.37 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.58 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -23,14 +23,18 @@ class Clustering:
 
     ``much_copied`` holds for every row whose copies would overload a task, and for the few rows
     that share its bucket. It is None if there is no such row. It never changes a result.
+    ``in_ranges`` keeps neighbouring keys in the same task, at the cost of one more scan.
     """
 
     keys: Sequence[str]
     size: int
     much_copied: Column | None
+    in_ranges: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> Clustering:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], identity: Sequence[str], in_ranges: bool = False
+    ) -> Clustering:
         """Count the rows by a hash of ``identity``, the columns that tell them apart.
 
         Different rows fill the buckets evenly, so one with twice its share holds many copies.
@@ -40,11 +44,12 @@ class Clustering:
         size = sum(sizes.values())
         limit = max(_FEWEST_CROWDED_ROWS, 2 * size / _BUCKETS)
         crowded = [number for number, count in sizes.items() if count > limit]
-        return cls(keys, size, bucket.isin(crowded) if crowded else None)
+        return cls(keys, size, bucket.isin(crowded) if crowded else None, in_ranges)
 
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Partition rows by the keys, more finely than the session does if their size needs it."""
         wanted = partitions_for(rows.sparkSession, self.size)
         default = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = [wanted] if wanted > default else []
-        return rows.repartition(*count, *self.keys)
+        partition = rows.repartitionByRange if self.in_ranges else rows.repartition
+        return partition(*count, *self.keys)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connrate.limits import SUMMARY_ROWS
+from connrate.operators.clustering import Clustering
+from connrate.operators.copies import collapse_copies
+from connrate.session import configured
 from connrate.sources.files import SharedPath
 from connrate.sources.schemas import CORE_COLUMNS, REVISIONS
 from connrate.sources.scratch import broadcast_if_small, materialize, materialize_measured
@@ -16,6 +20,10 @@ _RUN_IDS = 1 << 18
 _PARTITIONS = 1024
 _ID_BLOCK = f"int(pmod(report_id div {_RUN_IDS}, {_PARTITIONS})) AS id_block"
 
+# A task that copies stored files keeps a writer open for each of their partitions, where it would
+# otherwise sort all their rows. By default, Spark gives a task at most this many files.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Each report's latest revision, ties going to the highest id, and how many it has."""
@@ -61,7 +69,7 @@ class ReportTable:
         unknown, count = materialize_measured(unknown, "count(*)")
         if count:
             added = filed.join(broadcast_if_small(unknown, count), "report_id", "left_semi")
-            self._table.append(_unrevised(added))
+            self._table.append(_unrevised(materialize(added)))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply the revisions that the journal lacks, rewriting only the partitions they touch."""
@@ -81,18 +89,27 @@ class ReportTable:
         emptied = {name: F.expr(f"if(withdrawn, NULL, {name})") for name in CORE_COLUMNS}
         latest = winning_revisions(self._journal.read(blocks).distinct()).withColumns(emptied)
         changed = materialize(latest.selectExpr("*", _ID_BLOCK))
-        changed_ids = broadcast_if_small(changed.select("report_id"), changed.count())
+        spark, count = self._table.spark, changed.count()
+        changed_ids = broadcast_if_small(changed.select("report_id"), count)
         unchanged = self._table.read(blocks).join(changed_ids, "report_id", "left_anti")
-        self._table.replace(unchanged.unionByName(changed).hint("rebalance", "id_block"))
+        if count <= SUMMARY_ROWS.of(spark):
+            # The join has not moved the stored rows, so they are still grouped by partition.
+            with configured(spark, _WRITE_UNSORTED):
+                self._table.replace(unchanged.unionByName(changed.hint("rebalance", "id_block")))
+        else:
+            self._table.replace(unchanged.unionByName(changed).hint("rebalance", "id_block"))
         self._unfinished.write_text("")
 
 
 def _unrevised(filed: DataFrame) -> DataFrame:
-    rows = filed.distinct().selectExpr(
-        "*",
+    """Table rows for filed reports. One shuffle drops their copies and groups them for writing."""
+    # The date keeps different flights apart even if their ids are missing or alike.
+    keys = ["id_block", "report_id", "fl_date"]
+    by_id = Clustering.of(filed, keys, identity=["report_id"], in_ranges=True)
+    return collapse_copies(filed, by_id).selectExpr(
+        *filed.columns,
         "bigint(NULL) AS revision_id",
         "CAST(NULL AS timestamp_ntz) AS revised_at",
         "false AS withdrawn",
         "0L AS revisions",
     )
-    return rows.hint("rebalance", "id_block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +12,21 @@ from connrate.operators.clustering import Clustering
 from connrate.operators.copies import collapse_copies, spread_copies
 from connrate.plans.definitions import definition_sql
 from connrate.plans.ingest.adoption import adopt_months
+from connrate.plans.ingest.loading import apply_report_revisions
 from connrate.plans.success.delays import flight_track_record
 from connrate.session import configured
 from connrate.sources.months import union_months
 from connrate.sources.readers import read_reports
 from connrate.sources.schemas import CORE_COLUMNS
-from tests.made_up import report, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, shuffles_carrying
+from connrate.sources.tables import PartitionedTable
+from tests.made_up import report, write_table, write_tables
+from tests.support import (
+    NO_SUMMARIES,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    shuffles_carrying,
+)
 
 AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
@@ -110,3 +119,50 @@ def test_different_reports_of_one_id_each_get_a_track_record(spark, tmp_path):
     records = flight_track_record(spark, write_tables(tmp_path, ontime_reports=rows))
     expected = [(1, 0, None, None, 0, None), (1, 1, 1.0, 20.0, 1, 1.0)]
     assert_same_rows(rows_of(records), [*expected, (None, 2, 0.5, 20.0, 2, 0.5)])
+
+
+def revised(revision_id, of, **changes):
+    stamp = {"revision_id": revision_id, "revised_at": datetime(2024, 2, 1), "withdrawn": False}
+    return of | stamp | changes
+
+
+def test_reports_are_shuffled_once_to_be_stored_and_not_again_by_a_merge(
+    spark, tmp_path, monkeypatch
+):
+    reports = [report(n, "AAA", "HUB", 800, 1000) for n in range(9)]
+    data = write_tables(tmp_path, ontime_reports=reports, report_revisions=[revised(1, reports[0])])
+    replace, plans = PartitionedTable.replace, []
+
+    def note_plan(self, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(self, rows)
+
+    monkeypatch.setattr(PartitionedTable, "replace", note_plan)
+    with configured(spark, AS_PLANNED):
+        apply_report_revisions(spark, data)
+    storing, merging = plans
+    assert storing.count("Exchange") == storing.count("Sort [") == 1
+    assert "Exchange" not in merging.partition("LeftAnti")[0]
+
+
+@pytest.mark.parametrize(("copies", "settings"), [(2, {}), (200, {}), (2, NO_SUMMARIES)])
+def test_a_merge_keeps_null_rows_and_different_rows_of_one_id(spark, tmp_path, copies, settings):
+    reports = [report(n, origin, "HUB", 800, 1000) for n in (1, 2, 3) for origin in ("AAA", None)]
+    reports += [{}, without_id("BBB", "HUB", 800, 1000)]
+    revisions = [revised(8, reports[2], origin="CCC"), revised(9, reports[4], withdrawn=True)]
+    data = write_tables(tmp_path, 3, ontime_reports=reports * copies, report_revisions=revisions)
+    with configured(spark, settings):
+        merged = apply_report_revisions(spark, data).select("report_id", "revision_id", "origin")
+    kept = [(1, None, "AAA"), (1, None, None), (None, None, None), (None, None, "BBB")]
+    assert_same_rows(rows_of(merged), [*kept, (2, 8, "CCC")])
+
+
+def test_repeated_merges_do_not_add_files(spark, tmp_path):
+    reports = [report(n, "AAA", "HUB", 800, 1000) for n in range(9)]
+    data, files = write_tables(tmp_path / "data", files=3, ontime_reports=reports), []
+    for n in range(3):
+        write_table(Path(data), "report_revisions", [revised(n, reports[n])], part=n)
+        merged = apply_report_revisions(spark, data, output_dir=tmp_path)
+        assert_matches_sql(merged, data, definition_sql(apply_report_revisions))
+        files.append(len(merged.inputFiles()))
+    assert max(files) <= 2
